@@ -20,8 +20,8 @@ def fat_carb_ratio(fat: Column | None = None, carbohydrates: Column | None = Non
 
 def grade_code(letter: Column) -> Column:
     """0 to 4 for the letters a to e in either case; null for anything else, padded letters included."""
-    codes = F.create_map(*(F.lit(item) for code, grade in enumerate(GRADES) for item in (grade, code)))
-    return F.try_element_at(codes, F.lower(letter))
+    codes = ", ".join(f"'{grade}', {code}" for code, grade in enumerate(GRADES))
+    return F.try_element_at(F.expr(f"map({codes})"), F.lower(letter))
 
 
 def grade_letter(code: Column) -> Column:

@@ -16,7 +16,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or hyphens."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

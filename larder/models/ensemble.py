@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-from larder.models.routing import Forest, Router, bin_values
+from larder.models.routing import MASKED_LEVELS, Forest, Router, bin_values
 
 NODE_KEY = ("boost_round", "class_code", "node_no")
 NODE_SCHEMA = pa.schema(
@@ -92,25 +92,45 @@ class Scorer:
         self.forest = Forest(roots, feature, cut, nodes["missing_left"], left, right)
         self.leaf_values = nodes["leaf_value"]
 
-    @cached_property
-    def _router(self) -> Router:
-        return Router(self.forest, len(self.edges), self.n_bins)
-
     def scores(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """Class scores, as rows x classes, for one array of doubles per feature."""
-        scores = np.zeros((len(features[0]), len(self.classes)))
-        for rows, leaves in self._leaves(features):
-            scores[rows, self.outputs] = leaves.sum(axis=2)
+        bins = self._bins(features)
+        constant, groups = self._by_depth
+        scores = np.tile(constant, (bins.shape[1], 1))
+        for router, classes, first_trees in groups:
+            for rows, leaves in router.look_up(bins, self.leaf_values):
+                scores[rows, classes] += np.add.reduceat(leaves, first_trees, axis=1)
         return scores
 
+    def predictions(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """The class with the highest score, ties to the first."""
+        return self.classes[self.scores(features).argmax(axis=1)]
+
     def staged_scores(self, features: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
         """For slices of the rows: class scores after each boosting round, as rows x classes x rounds."""
-        for rows, leaves in self._leaves(features):
+        for rows, leaves in self._all_trees.look_up(self._bins(features), self.leaf_values):
             scores = np.zeros((len(leaves), len(self.classes), self.n_rounds))
-            scores[:, self.outputs] = leaves.cumsum(axis=2)
+            scores[:, self.outputs] = leaves.reshape(len(leaves), -1, self.n_rounds).cumsum(axis=2)
             yield rows, scores
 
-    def _leaves(self, features: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
-        bins = np.stack([bin_values(values, edges, self.n_bins) for values, edges in zip(features, self.edges)])
-        for rows, leaves in self._router.look_up(bins, self.leaf_values):
-            yield rows, leaves.reshape(-1, len(self.outputs), self.n_rounds)
+    def _bins(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        return np.stack([bin_values(values, edges, self.n_bins) for values, edges in zip(features, self.edges)])
+
+    @cached_property
+    def _all_trees(self) -> Router:
+        return Router(self.forest, len(self.edges), self.n_bins)
+
+    @cached_property
+    def _by_depth(self) -> tuple[np.ndarray, list[tuple[Router, np.ndarray, np.ndarray]]]:
+        """Lone leaves folded into a constant per class, and the other trees grouped so that shallow ones stay cheap.
+
+        Each group comes with its classes and the position of each class's first tree.
+        """
+        roots, depths = self.forest.roots, self.forest.depths()
+        classes = self.outputs.repeat(self.n_rounds)
+        constant = np.bincount(classes, self.leaf_values[roots] * (depths == 0), len(self.classes))
+        sizes, groups = np.where(depths > 0, depths.clip(3, MASKED_LEVELS + 1), 0), []
+        for size in np.unique(sizes[sizes > 0]):
+            router = Router(self.forest._replace(roots=roots[sizes == size]), len(self.edges), self.n_bins)
+            groups.append((router, *np.unique(classes[sizes == size], return_index=True)))
+        return constant, groups

@@ -6,7 +6,9 @@ taken. The masks of all tests on one feature are combined per bin beforehand, so
 feature instead of one branch per node. Any deeper levels are walked step by step.
 """
 
+import operator
 from collections.abc import Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,15 @@ class Forest(NamedTuple):
     left: np.ndarray
     right: np.ndarray
 
+    def depths(self) -> np.ndarray:
+        """The number of splits on each tree's longest path."""
+        depths, nodes, trees = np.zeros(len(self.roots), int), self.roots, np.arange(len(self.roots))
+        while len(nodes):
+            splits, trees = nodes[self.left[nodes] >= 0], trees[self.left[nodes] >= 0]
+            depths[trees] += 1
+            nodes, trees = np.concatenate([self.left[splits], self.right[splits]]), np.tile(trees, 2)
+        return depths
+
 
 def bin_values(values: np.ndarray, edges: np.ndarray, n_bins: int) -> np.ndarray:
     """For each value the number of edges at or below it. NaN gets the last of the `n_bins` bins."""
@@ -41,68 +52,83 @@ class Router:
     def __init__(self, forest: Forest, n_features: int, n_bins: int):
         self._forest = forest
         self._missing_bin = n_bins - 1
+        self._is_split = forest.left >= 0
+        # A leaf stands in for both of its children, which pads the top of every tree to a perfect binary tree.
+        self._children = np.arange(len(forest.left)).repeat(2).reshape(-1, 2)
+        np.copyto(self._children.T, (forest.left, forest.right), where=self._is_split)
+
         n_trees = len(forest.roots)
         max_levels = MASKED_LEVELS if n_features * n_bins * n_trees <= MAX_MASK_CELLS else 0
-
-        # Pad the top of every tree to a perfect binary tree; a leaf stands in for both of its children.
         levels = [forest.roots[:, None]]
-        while len(levels) <= max_levels and (forest.left[levels[-1]] >= 0).any():
-            nodes = levels[-1]
-            children = np.stack([forest.left[nodes], forest.right[nodes]], axis=2)
-            levels.append(np.where(children >= 0, children, nodes[:, :, None]).reshape(n_trees, -1))
-        n_exits = levels[-1].shape[1]
-        self._exits = levels[-1].ravel().astype(np.intp)
-        self._first_exit = np.arange(n_trees) * n_exits - 1
-        self._is_deeper = bool((forest.left[self._exits] >= 0).any())
-
-        word = np.min_scalar_type(2**n_exits - 1)
-        masks = np.full((n_features, n_bins if max_levels else 1, n_trees), np.iinfo(word).max, word)
-        tested = np.zeros(n_features, bool)
-        for nodes in levels[:-1]:
-            tree, place = np.nonzero(forest.left[nodes] >= 0)
-            split, span = nodes[tree, place], n_exits // nodes.shape[1]
-            cleared = ~(word.type(2 ** (span // 2) - 1) << (place * span).astype(word))
-            feature = forest.feature[split]
-            np.bitwise_and.at(masks, (feature, forest.cut[split], tree), cleared)
-            right = ~forest.missing_left[split]
-            np.bitwise_and.at(masks, (feature[right], -1, tree[right]), cleared[right])
-            tested[feature] = True
-        np.bitwise_and.accumulate(masks[:, :-1], axis=1, out=masks[:, :-1])
-        self._word = word
-        self._masks = [(feature, masks[feature]) for feature in np.flatnonzero(tested)]
-
-    def look_up(self, bins: np.ndarray, per_node: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For slices of the rows of `bins` (features x rows): `per_node` at the leaves reached, as rows x trees."""
+        while len(levels) <= max_levels and self._is_split.take(levels[-1]).any():
+            levels.append(self._children.take(levels[-1], axis=0).reshape(n_trees, -1))
+        exits = levels.pop()
+        self._exits = exits.ravel()
+        self._first_exit = np.arange(n_trees) * exits.shape[1] - 1
+        self._is_deeper = bool(self._is_split.take(exits).any())
+        self._word = np.min_scalar_type(2 ** exits.shape[1] - 1)
+        self._masks = self._build_masks(levels, n_features, n_bins) if levels else []
+
+    def look_up(self, bins: np.ndarray, per_node: np.ndarray | None = None) -> Iterator[tuple[slice, np.ndarray]]:
+        """For slices of the rows of `bins` (features x rows): the leaves reached, or `per_node` there, by tree."""
         n_rows, step = bins.shape[1], max(1, PAIRS_PER_SLICE // max(1, len(self._first_exit)))
-        per_exit = per_node[self._exits]
+        per_exit = self._exits if per_node is None or self._is_deeper else per_node[self._exits]
         for start in range(0, n_rows, step):
             rows = slice(start, min(start + step, n_rows))
-            exits = self._exits_taken(bins[:, rows])
+            found = gather(per_exit, self._exits_taken(bins[:, rows]))
             if self._is_deeper:
-                yield rows, per_node.take(self._descend(self._exits.take(exits), bins[:, rows]))
-            else:
-                yield rows, per_exit.take(exits, mode="wrap")
+                self._descend(found, bins[:, rows])
+                found = found if per_node is None else gather(per_node, found)
+            yield rows, found
+
+    def _build_masks(self, levels: list[np.ndarray], n_features: int, n_bins: int) -> list[tuple[int, np.ndarray]]:
+        """For each tested feature, the exits that stay open for each of its bins, as bins x trees."""
+        forest, nodes = self._forest, np.concatenate(levels, axis=1)
+        tree, place = np.divmod(np.flatnonzero(self._is_split.take(nodes)), nodes.shape[1])
+        split, cleared = nodes[tree, place], _masks_of_right_turns(len(levels)).take(place)
+        feature, goes_right = forest.feature.take(split).astype(np.intp), ~forest.missing_left.take(split)
+        masks = np.full((n_features, n_bins, len(nodes)), np.iinfo(self._word).max, self._word)
+        first_bin = feature * masks[0].size + tree
+        np.bitwise_and.at(masks.ravel(), first_bin + forest.cut.take(split).astype(np.intp) * len(nodes), cleared)
+        np.bitwise_and.accumulate(masks[:, :-1], axis=1, out=masks[:, :-1])
+        np.bitwise_and.at(masks.ravel(), first_bin[goes_right] + self._missing_bin * len(nodes), cleared[goes_right])
+        return [(tested, masks[tested]) for tested in np.flatnonzero(np.bincount(feature))]
 
     def _exits_taken(self, bins: np.ndarray) -> np.ndarray:
-        still_open = np.full((bins.shape[1], len(self._first_exit)), np.iinfo(self._word).max, self._word)
-        for feature, masks in self._masks:
-            still_open &= masks.take(bins[feature], axis=0)
+        per_feature = (masks.take(bins[feature], axis=0) for feature, masks in self._masks)
+        shape = bins.shape[1], len(self._first_exit)
+        still_open = reduce(operator.iand, per_feature) if self._masks else np.ones(shape, self._word)
         still_open ^= still_open - 1
         return np.bitwise_count(still_open) + self._first_exit
 
-    def _descend(self, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        forest, reached = self._forest, nodes.ravel()
-        moving = np.flatnonzero(forest.left.take(reached) >= 0)
+    def _descend(self, nodes: np.ndarray, bins: np.ndarray) -> None:
+        """Move `nodes` (rows x trees) down to leaves, in place."""
+        reached = nodes.ravel()
+        # Each row holds its bins twice, with missing values first above and then below every cut.
+        values = np.concatenate([bins, bins * (bins != self._missing_bin)]).T.astype(self._forest.cut.dtype, order="C")
+        tested = self._forest.feature + self._forest.missing_left * len(bins)
+        moving = np.flatnonzero(gather(self._is_split, reached))
         while len(moving):
-            split = reached[moving]
-            value = bins[forest.feature[split], moving // nodes.shape[1]]
-            goes_left = np.where(value == self._missing_bin, forest.missing_left[split], value < forest.cut[split])
-            child = np.where(goes_left, forest.left[split], forest.right[split])
-            reached[moving] = child
-            moving = moving[forest.left[child] >= 0]
-        return reached.reshape(nodes.shape)
+            split = gather(reached, moving)
+            value = gather(values, moving // nodes.shape[1] * values.shape[1] + gather(tested, split))
+            reached[moving] = child = gather(self._children, split + split + (value >= gather(self._forest.cut, split)))
+            moving = moving.compress(gather(self._is_split, child))
+
+
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """`values.flat[positions]` for positions that are known to be valid, in half the time of checked indexing."""
+    return values.take(positions, mode="wrap")
 
 
 def softmax(scores: np.ndarray, axis: int) -> np.ndarray:
     weights = np.exp(scores - scores.max(axis=axis, keepdims=True))
     return weights / weights.sum(axis=axis, keepdims=True)
+
+
+@cache
+def _masks_of_right_turns(n_levels: int) -> np.ndarray:
+    """For each split of a perfect tree, level by level: the exits that a row can still take after going right."""
+    n_exits = 2**n_levels
+    spans = (n_exits >> level for level in range(n_levels))
+    left_exits = [(2 ** (span // 2) - 1) << first for span in spans for first in range(0, n_exits, span)]
+    return ~np.array(left_exits, np.min_scalar_type(2**n_exits - 1))

@@ -48,7 +48,7 @@ class Predictor:
 
         @F.arrow_udf("int")
         def predict(*features: pa.Array) -> pa.Array:
-            return pa.array(scorer.value.classes[scorer.value.scores(_doubles(features)).argmax(axis=1)])
+            return pa.array(scorer.value.predictions(_doubles(features)))
 
         return predict(*feature_columns(df, self.model.feature_names))
 
@@ -59,9 +59,9 @@ class Predictor:
         @F.arrow_udf("array<int>")
         def predict(lists: pa.Array) -> pa.Array:
             flat = lists.flatten()
-            scores = scorer.value.scores(_doubles([flat.field(name) for name in names]))
+            predictions = scorer.value.predictions(_doubles([flat.field(name) for name in names]))
             offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, scorer.value.classes[scores.argmax(axis=1)], mask=lists.is_null())
+            return pa.ListArray.from_arrays(offsets, predictions, mask=lists.is_null())
 
         return predict(records)
 
@@ -123,8 +123,8 @@ class PredictorSet:
             for key, (scorer, places) in scorers.value.items():
                 rows = np.flatnonzero(named & (values == key))
                 if len(rows):
-                    scores = scorer.scores([features[place][rows] for place in places])
-                    prediction[rows], unscored[rows] = scorer.classes[scores.argmax(axis=1)], False
+                    prediction[rows] = scorer.predictions([features[place][rows] for place in places])
+                    unscored[rows] = False
             return pa.array(prediction, mask=unscored)
 
         return predict(model_id.cast("bigint"), *feature_columns(df, self._names))

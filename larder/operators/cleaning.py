@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.nutrition import RATIO_INPUTS, fat_carb_ratio, grade_code
-from larder.functions.values import column, finite, is_complete, is_missing
+from larder.functions.values import column, finite, is_complete, is_missing, quoted
 from larder.operators.outliers import (
     Fence,
     Fences,
@@ -23,7 +23,7 @@ from larder.schema import FILE_KEY, LABEL, NUTRIENTS, RATIO, require_columns
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns in that order, or `MissingColumnsError`."""
     require_columns(df, names)
-    return df.select(*map(column, names))
+    return df.selectExpr(*map(quoted, names))
 
 
 def drop_missing(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

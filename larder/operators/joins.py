@@ -2,60 +2,71 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.values import all_of, column
+from larder.functions.values import column, quoted
+from larder.workspace import materialize
 
 GROUP_ROWS = "group_rows"
 
 # A summary is broadcast only if its rows, measured as JSON text, take no more than this.
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 # Groups with more rows than this are spread over several tasks of a shuffle join.
 ROWS_PER_SALT = 2_000_000
 MAX_SALTS = 100_000
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` with `summary` on `keys`, null matching null.
+class GroupSummary:
+    """A stored table with a few rows per group of `keys`, and the size of that group in `group_rows`.
 
-    `summary` is read more than once, so it should be a stored table. It holds a few rows per group, with the size
-    of the group in `group_rows`. A small summary is broadcast and the rows are not shuffled; otherwise the large
-    groups are salted so that no task receives a whole one.
+    The table is measured while it is written. Further `figures` over it can be taken in the same pass.
     """
-    size = summary.agg(
-        F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("n_bytes"), F.sum(GROUP_ROWS).alias("n_rows")
-    ).first()
-    aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
-    condition = all_of(column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    if (size.n_bytes or 0) <= BROADCAST_BYTES:
-        summary = F.broadcast(summary)
-    else:
-        rows, summary = _salt_large_groups(rows, summary, F.xxhash64(*map(column, keys)), size.n_rows)
-        condition &= F.col("_row_salt") == F.col("_summary_salt")
-    joined = rows.join(summary.withColumnsRenamed(aliases), condition, how)
-    return joined.drop(*aliases.values(), "_row_salt", "_summary_salt")
-
-
-def _salt_large_groups(rows: DataFrame, summary: DataFrame, group: Column, n_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Give each row one of its group's salts, and repeat each summary row for all of them.
-
-    A salted group holds over 1 / MAX_SALTS of the rows, which bounds the broadcast list. The salt comes from the
-    input partition, so it also spreads exact copies and does not change when a task is retried.
-    """
-    rows_per_salt = max(ROWS_PER_SALT, n_rows // MAX_SALTS)
-    large = (
-        summary.where(F.col(GROUP_ROWS) > rows_per_salt)
-        .groupBy(group.alias("_group"))
-        .agg(F.ceil(F.max(GROUP_ROWS) / rows_per_salt).cast("int").alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, name: str, salt: Column) -> DataFrame:
-        joined = side.join(F.broadcast(large), group == F.col("_group"), "left")
-        return joined.withColumn(name, salt).drop("_group", "_salts")
-
-    return (
-        salted(rows, "_row_salt", F.spark_partition_id() % salts),
-        salted(summary, "_summary_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("shuffle_hash"),
-    )
+
+    def __init__(self, summary: DataFrame, keys: Sequence[str], **figures: Column):
+        measured = Observation()
+        figures |= {"n_bytes": F.expr("sum(octet_length(to_json(struct(*))))"), "n_rows": F.sum(GROUP_ROWS)}
+        observed = summary.observe(measured, *(figure.alias(name) for name, figure in figures.items()))
+        self.table = materialize(observed, "group-summary")
+        self.figures = {name: value or 0 for name, value in measured.get.items()}
+        self._keys = keys
+
+    def join_onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows` with the summary, null keys matching null keys.
+
+        A small summary is broadcast, and the rows are not shuffled. Otherwise the large groups are salted, so that
+        no task receives a whole one.
+        """
+        aliases = {key: f"_key_{number}" for number, key in enumerate(self._keys)}
+        conditions = [f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()]
+        if self.figures["n_bytes"] <= BROADCAST_BYTES:
+            summary = F.broadcast(self.table)
+        else:
+            rows, summary = self._salt_large_groups(rows)
+            conditions.append("_row_salt = _summary_salt")
+        joined = rows.join(summary.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
+        return joined.drop(*aliases.values(), "_row_salt", "_summary_salt")
+
+    def _salt_large_groups(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give each row one of its group's salts, and repeat each summary row for all of them.
+
+        A salted group holds over 1 / MAX_SALTS of the rows, which bounds the broadcast list. The salt comes from the
+        input partition, so it also spreads exact copies and does not change when a task is retried.
+        """
+        group = F.xxhash64(*map(column, self._keys))
+        rows_per_salt = max(ROWS_PER_SALT, self.figures["n_rows"] // MAX_SALTS)
+        large = (
+            self.table.where(F.col(GROUP_ROWS) > rows_per_salt)
+            .groupBy(group.alias("_group"))
+            .agg(F.ceil(F.max(GROUP_ROWS) / rows_per_salt).cast("int").alias("_salts"))
+        )
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, name: str, salt: Column) -> DataFrame:
+            joined = side.join(F.broadcast(large), group == F.col("_group"), "left")
+            return joined.withColumn(name, salt).drop("_group", "_salts")
+
+        return (
+            salted(rows, "_row_salt", F.spark_partition_id() % salts),
+            salted(self.table, "_summary_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge"),
+        )

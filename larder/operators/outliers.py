@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.values import column, finite, quoted
-from larder.operators.joins import GROUP_ROWS, join_summary
+from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.operators.quantiles import column_quantiles, group_quantiles
 from larder.schema import numeric_columns, require_columns
 from larder.sources.tables import small_table
-from larder.workspace import materialize
 
 QUARTILES = (0.25, 0.75)
 FENCE_FACTOR = 1.5
@@ -91,26 +90,25 @@ def fence_report(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def group_fences(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """A stored table with one row per group that has values.
+    """One row per group that has values.
 
     `lower_fences` and `upper_fences` follow the order of `names`; `n_flat` counts columns with equal quartiles.
     """
-    q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
-    reach = FENCE_FACTOR * (q3 - q1)
+    q1, q3 = "quantiles[0]", "quantiles[1]"
+    reach = f"{FENCE_FACTOR}D * ({q3} - {q1})"
     per_column = group_quantiles(df, names, QUARTILES, by).withColumns(
-        {"_lower": finite(q1 - reach), "_upper": finite(q3 + reach)}
+        {"_lower": finite(F.expr(f"{q1} - {reach}")), "_upper": finite(F.expr(f"{q3} + {reach}"))}
     )
 
     def in_order(side: str) -> Column:
         return F.array(*(F.expr(f"max(if(series = {number}, {side}, NULL))") for number in range(len(names))))
 
-    per_group = per_column.groupBy(*map(column, by)).agg(
+    return per_column.groupBy(*map(quoted, by)).agg(
         F.max(GROUP_ROWS).alias(GROUP_ROWS),
         in_order("_lower").alias("lower_fences"),
         in_order("_upper").alias("upper_fences"),
-        F.count_if(finite(q1) == q3).cast("int").alias("n_flat"),
+        F.expr(f"int(count_if({q3} - {q1} = 0)) AS n_flat"),
     )
-    return materialize(per_group, "group-fences")
 
 
 def flag_group_outliers(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -120,7 +118,7 @@ def flag_group_outliers(df: DataFrame, names: Sequence[str], by: Sequence[str])
         f"(NOT isnan({value}) AND ({value} < lower_fences[{number}] OR {value} > upper_fences[{number}]))"
         for number, value in enumerate(map(quoted, names))
     )
-    fenced = join_summary(df, group_fences(df, names, by), by, "left")
+    fenced = GroupSummary(group_fences(df, names, by), by).join_onto(df, "left")
     flagged = fenced.withColumn("is_group_outlier", F.expr(f"coalesce({' OR '.join(tests)}, false)"))
     return flagged.drop(GROUP_ROWS, "lower_fences", "upper_fences")
 

@@ -14,17 +14,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.values import any_of, column
-from larder.operators.joins import GROUP_ROWS, join_summary
+from larder.functions.values import column, quoted
+from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.sources.tables import small_table
-from larder.workspace import materialize
 
 # The first pass uses a logarithmic grid, which needs no knowledge of the data. Later ones cut a cell evenly.
 CELLS_PER_OCTAVE = 32
-GROUPED_CELLS_PER_OCTAVE = 2
-PARTS_PER_CELL = 4096
-# A grouped cell of at most this many values is finished by sorting its distinct values.
-SORTABLE_CELL = 500_000
+GROUPED_CELLS_PER_OCTAVE = 8
+PARTS_PER_CELL = 2**15
+# A cell of at most this many values is finished by sorting its distinct values.
+SORTABLE_CELL = 250_000
 # `order_statistics` collects its cells, and refuses input that would need more of them than this in one pass.
 MAX_COLLECTED_CELLS = 5_000_000
 
@@ -51,14 +50,14 @@ def column_quantiles(df: DataFrame, names: Sequence[str], probabilities: Sequenc
     def neighbours(count: int) -> list[int]:
         return [side(probability * (count - 1)) for probability in probabilities for side in (math.floor, math.ceil)]
 
-    found = order_statistics(as_series(df, [column(name) for name in names]), neighbours) if names else {}
+    found = order_statistics(as_series(df, [quoted(name) for name in names]), neighbours) if names else {}
     return {name: found.get(number, RankedValues()) for number, name in enumerate(names)}
 
 
-def as_series(df: DataFrame, values: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+def as_series(df: DataFrame, values: Sequence[Column | str], by: Sequence[Column] = ()) -> DataFrame:
     """One row (`by`..., series, value) for each value that is not missing; series numbers the expressions."""
     exploded = F.posexplode(F.array(*values).cast("array<double>")).alias("series", "value")
-    return df.select(*map(column, by), exploded).where("value IS NOT NULL AND NOT isnan(value)")
+    return df.select(*by, exploded).where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def order_statistics(
@@ -87,8 +86,10 @@ def order_statistics(
                 start, low, high = int(ends[cell] - sizes[cell]), lows[cell].item(), highs[cell].item()
                 if low == high or rank == start or sizes[cell] <= rank_error * found[series].count:
                     found[series].at[rank] = low
+                elif rank == ends[cell] - 1:
+                    found[series].at[rank] = high
                 else:
-                    unresolved[series, start] = (series, start, low, high)
+                    unresolved[series, start] = (series, start, int(sizes[cell]), low, high)
         if not unresolved:
             return found
         cells = _split_listed_cells(values, list(unresolved.values()))
@@ -102,32 +103,34 @@ def group_quantiles(
     Returns one row (`by`..., series, group_rows, quantiles) per group and column that has values. `series` is the
     column's position in `names`, and `group_rows` the number of its values.
     """
-    aliases = {key: f"_by_{number}" for number, key in enumerate(by)}
-    keyed = df.withColumns({alias: column(key) for key, alias in aliases.items()})
-    values = as_series(keyed, [column(name) for name in names], list(aliases.values()))
-    keys = [*aliases.values(), "series"]
-    positions = [F.expr(f"{probability!r}D * ({GROUP_ROWS} - 1)") for probability in probabilities]
-    holds_rank = any_of(_holds(side(position)) for position in positions for side in (F.floor, F.ceil))
+    groups = [f"_by_{number}" for number in range(len(by))]
+    keys = [*groups, "series"]
+    values = as_series(df, [quoted(name) for name in names], [column(key).alias(alias) for key, alias in zip(by, groups)])
+    positions = [f"({probability!r}D * ({GROUP_ROWS} - 1))" for probability in probabilities]
+    holds_rank = " OR ".join(_holds_sql(f"{side}{position}") for position in positions for side in ("floor", "ceil"))
 
     def keep_wanted(cells: DataFrame, siblings: Sequence[str]) -> DataFrame:
-        earlier = Window.partitionBy(*siblings).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = F.col("before") + F.sum("size").over(earlier) - F.col("size")
-        return cells.withColumn("before", before).where(holds_rank)
+        running = f"sum(size) OVER (PARTITION BY {', '.join(siblings)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
+        return cells.withColumn("before", F.expr(f"before + {running} - size")).where(holds_rank)
 
     cells = _cells(values, keys, _grid(GROUPED_CELLS_PER_OCTAVE))
     cells = cells.withColumns({GROUP_ROWS: F.sum("size").over(Window.partitionBy(*keys)), "before": F.lit(0)})
     cells = keep_wanted(cells, keys)
+    part = _part(SORTABLE_CELL, PARTS_PER_CELL)
     largest = math.inf
     while largest > SORTABLE_CELL:
-        cells = materialize(cells, "quantile-cells")
-        largest = cells.where("low < high").agg(F.max("size")).first()[0] or 0
-        inside = join_summary(values, cells, keys).where("value BETWEEN low AND high")
-        part = F.when(F.col("size") <= SORTABLE_CELL, F.col("value")).otherwise(_part(PARTS_PER_CELL))
-        cells = keep_wanted(_cells(inside, [*keys, GROUP_ROWS, "before"], part), [*keys, "before"])
+        summary = GroupSummary(cells, keys, largest=F.expr("max(if(low < high, size, 0))"))
+        largest = summary.figures["largest"]
+        if not largest:
+            cells = summary.table.repartition(*groups)
+            break
+        inside = summary.join_onto(values).where("value BETWEEN low AND high")
+        # A group has a bounded number of parts, so one shuffle by group can serve all the steps that follow.
+        parts = _cells(inside, [*keys, GROUP_ROWS, "before"], part).repartition(*groups)
+        cells = keep_wanted(parts, [*keys, "before"])
 
-    quantiles = F.array(*map(_interpolate, positions)).alias("quantiles")
-    result = cells.groupBy(*keys, GROUP_ROWS).agg(quantiles)
-    return result.withColumnsRenamed({alias: key for key, alias in aliases.items()})
+    quantiles = F.expr(f"array({', '.join(map(_interpolation_sql, positions))}) AS quantiles")
+    return cells.groupBy(*keys, GROUP_ROWS).agg(quantiles).withColumnsRenamed(dict(zip(groups, by)))
 
 
 def _grid(cells_per_octave: int) -> Column:
@@ -135,9 +138,9 @@ def _grid(cells_per_octave: int) -> Column:
     return F.expr(f"signum(value) * rint((log2(abs(double(value))) + 1100) * {cells_per_octave})")
 
 
-def _part(n_parts: int) -> Column:
-    """Which of `n_parts` equal stretches of its cell the value lies in."""
-    return F.expr(f"rint(try_divide(value - low, high - low) * {n_parts})")
+def _part(sortable: int, n_parts: int) -> Column:
+    """The value itself in a small cell; in a large one, which of `n_parts` equal stretches it lies in."""
+    return F.expr(f"if(size <= {sortable}, value, floor(try_divide(value - low, high - low) * {n_parts}))")
 
 
 def _cells(values: DataFrame, keys: Sequence[Column | str], cell: Column) -> DataFrame:
@@ -161,17 +164,17 @@ def _collect_cells(cells: DataFrame) -> dict[tuple[Hashable, int], tuple[np.ndar
 def _split_listed_cells(values: DataFrame, listed: list[tuple]) -> DataFrame:
     """The parts of the listed cells. There is at most one of those per wanted rank, so they are broadcast."""
     types = dict(values.dtypes)
-    schema = f"key {types['series']}, before bigint, low {types['value']}, high {types['value']}"
+    schema = f"key {types['series']}, before bigint, size bigint, low {types['value']}, high {types['value']}"
     cells = small_table(values.sparkSession, listed, schema)
     inside = values.join(F.broadcast(cells), F.expr("series <=> key AND value BETWEEN low AND high"))
-    n_parts = max(2, min(PARTS_PER_CELL, MAX_COLLECTED_CELLS // (2 * len(listed))))
-    return _cells(inside, ["series", "before"], _part(n_parts))
+    allowance = max(2, MAX_COLLECTED_CELLS // (2 * len(listed)))
+    return _cells(inside, ["series", "before"], _part(min(SORTABLE_CELL, allowance), min(PARTS_PER_CELL, allowance)))
 
 
-def _holds(rank: Column) -> Column:
-    return rank.between(F.col("before"), F.expr("before + size - 1"))
+def _holds_sql(rank: str) -> str:
+    return f"(before <= {rank} AND {rank} < before + size)"
 
 
-def _interpolate(position: Column) -> Column:
-    below, above = (F.max(F.when(_holds(side(position)), F.col("low"))) for side in (F.floor, F.ceil))
-    return F.when(below == above, below).otherwise(below + (above - below) * (position - F.floor(position)))
+def _interpolation_sql(position: str) -> str:
+    below, above = (f"max(if({_holds_sql(side + position)}, low, NULL))" for side in ("floor", "ceil"))
+    return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({position} - floor{position}))"

@@ -18,7 +18,11 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/batch_predict"
 RECORDS_PER_BODY = 100
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unread",
+}
 
 
 def check_requests(requests: DataFrame, nutrients: Sequence[str] = NUTRIENTS) -> DataFrame:
@@ -33,58 +37,44 @@ def check_requests(requests: DataFrame, nutrients: Sequence[str] = NUTRIENTS) ->
 
     `records` is set only if the status is ok. Each has the nutrients and the ratio, derived where none was sent.
     """
-    keys = [*nutrients, RATIO]
-    carried = [column(name) for name in requests.columns]
-    fields = ", ".join(f"{quoted(key)} variant" for key in keys)
-
-    # Spark's parser ignores text after the first value. So the body is parsed inside an array, followed by a seal
-    # that it cannot forge: the seal comes out as the second element only if the body is exactly one value.
-    is_single = F.col("endpoint") == SINGLE_ENDPOINT
-    seal = F.xxhash64("body").cast("string")
-    opening, closing = F.when(is_single, "[[").otherwise("["), F.when(is_single, "],").otherwise(",")
-    sealed = F.concat(opening, "body", closing, F.lit(f'[{{"{RATIO}":'), seal, F.lit("}]]"))
-    parsed = _evaluate_once(requests, carried, _parsed=F.from_json(sealed, f"array<array<struct<{fields}>>>", _STANDARD_JSON))
-
-    objects = F.get("_parsed", 0)
-    well_formed = (
-        (F.array_size("_parsed") == 2)
-        & (F.to_json(F.get(F.get("_parsed", 1), 0)[RATIO]) == seal)
-        & (~is_single | (F.array_size(objects) == 1))
-        & F.forall(objects, F.isnotnull)
-    )
+    keys = [quoted(key) for key in (*nutrients, RATIO)]
+    carried = [quoted(name) for name in requests.columns]
     # A value's JSON text casts to a double only if it is a number. Anything else but null is marked as NaN.
-    texts = ", ".join(f"to_json(record.{quoted(key)})" for key in keys)
-    numbers = F.expr(
-        f"""transform(get(_parsed, 0), record -> transform(array({texts}),
-              text -> if(text <> 'null', coalesce(try_cast(text AS double), double('NaN')), NULL)))"""
+    numbers = ", ".join(
+        f"if(sent.{key} IS NULL OR is_variant_null(sent.{key}), NULL, "
+        f"coalesce(try_cast(to_json(sent.{key}) AS double), double('NaN'))) AS {key}"
+        for key in keys
     )
-    has_all_keys = " AND ".join(f"exists(get(_parsed, 0), record -> record.{quoted(key)} IS NOT NULL)" for key in nutrients)
-    typed = _evaluate_once(parsed, carried, _numbers=F.when(well_formed, numbers), _has_all_keys=F.expr(has_all_keys))
-
-    status = F.expr(
-        """CASE WHEN _numbers IS NULL THEN 'malformed'
-                WHEN NOT _has_all_keys THEN 'absent_feature'
-                WHEN exists(_numbers, record -> exists(record, value -> abs(value) >= double('inf'))) THEN 'bad_value'
-                ELSE 'ok' END"""
+    typed = _evaluate_once(
+        _parse_bodies(requests, keys),
+        carried,
+        _numbers=F.expr(f"transform(_objects, sent -> struct({numbers}))"),
+        _has_all_keys=F.expr(" AND ".join(f"exists(_objects, sent -> sent.{key} IS NOT NULL)" for key in keys[:-1])),
+        _has_unreadable_value=F.col("_has_unreadable_value"),
     )
+    is_bad = " OR ".join(f"abs(record.{key}) >= double('inf')" for key in keys)
+    status = f"""CASE WHEN _numbers IS NULL THEN 'malformed'
+                      WHEN _has_unreadable_value THEN 'bad_value'
+                      WHEN NOT _has_all_keys THEN 'absent_feature'
+                      WHEN exists(_numbers, record -> {is_bad}) THEN 'bad_value'
+                      ELSE 'ok' END"""
 
-    def as_record(values: Column) -> Column:
-        sent = {key: values[place] for place, key in enumerate(keys)}
-        sent[RATIO] = F.coalesce(sent[RATIO], fat_carb_ratio(*(sent[name] for name in RATIO_INPUTS)))
-        return F.struct(*(value.alias(key) for key, value in sent.items()))
+    def with_ratio(record: Column) -> Column:
+        return record.withField(RATIO, F.coalesce(record[RATIO], fat_carb_ratio(*(record[key] for key in RATIO_INPUTS))))
 
-    return typed.withColumn("status", status).select(
+    return typed.withColumn("status", F.expr(status)).select(
         *carried,
         "status",
-        F.array_size("_numbers").alias("n_records"),
-        F.when(F.col("status") == "ok", F.transform("_numbers", as_record)).alias("records"),
+        F.expr("array_size(_numbers) AS n_records"),
+        F.when(F.expr("status = 'ok'"), F.transform("_numbers", with_ratio)).alias("records"),
     )
 
 
 def explode_records(checked: DataFrame, keep: Sequence[str], keep_refused: bool = False) -> DataFrame:
     """One row (`keep`..., record_no, features...) per record; with `keep_refused`, nulls for each refused request."""
-    explode = F.posexplode_outer if keep_refused else F.posexplode
-    return checked.select(*keep, explode("records").alias("record_no", "_record")).select(*keep, "record_no", "_record.*")
+    # An inner explode would make the optimizer build the records twice, the first time only to test for emptiness.
+    records = checked.select(*keep, F.posexplode_outer("records").alias("record_no", "_record"))
+    return (records if keep_refused else records.where("record_no IS NOT NULL")).select(*keep, "record_no", "_record.*")
 
 
 def distinct_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -144,6 +134,29 @@ def batch_records(df: DataFrame, size: int = RECORDS_PER_BODY, seed: int = DEFAU
     )
 
 
-def _evaluate_once(df: DataFrame, carried: Sequence[Column], **values: Column) -> DataFrame:
+def _parse_bodies(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append `_objects`, each body's records with their values as variants, or null if the body is malformed.
+
+    Spark's parser ignores text after the first value. So the body is parsed inside an array, followed by a seal that
+    it cannot forge: the seal comes out as the second element only if the body is exactly one value.
+    """
+    seal = "string(xxhash64(body))"
+    records = f"if(endpoint = '{SINGLE_ENDPOINT}', concat('[', body, ']'), body)"
+    sealed = f"""concat('{{"lists":[', {records}, ',[{{"{RATIO}":', {seal}, '}}]]}}')"""
+    schema = f"lists array<array<struct<{', '.join(f'{key} variant' for key in keys)}>>>, unread string"
+    carried = [quoted(name) for name in requests.columns]
+    parsed = _evaluate_once(requests, carried, _parsed=F.from_json(F.expr(sealed), schema, _PARSER_OPTIONS))
+    is_well_formed = f"""array_size(_parsed.lists) = 2
+        AND to_json(get(get(_parsed.lists, 1), 0).{RATIO}) = {seal}
+        AND (endpoint <> '{SINGLE_ENDPOINT}' OR array_size(get(_parsed.lists, 0)) = 1)
+        AND forall(get(_parsed.lists, 0), record -> record IS NOT NULL)"""
+    return parsed.selectExpr(
+        *carried,
+        f"if({is_well_formed}, get(_parsed.lists, 0), NULL) AS _objects",
+        "_parsed.unread IS NOT NULL AS _has_unreadable_value",
+    )
+
+
+def _evaluate_once(df: DataFrame, carried: Sequence[str], **values: Column) -> DataFrame:
     """Compute columns in a generator, which keeps the optimizer from copying them into every filter that follows."""
     return df.select(*carried, F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))

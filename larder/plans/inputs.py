@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.models.scoring import Predictor
 from larder.models.store import ModelCatalog, ModelRegistry
-from larder.operators.cleaning import Preprocessor
+from larder.operators.cleaning import preprocess
 from larder.operators.requests import parse_records
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, spread_out, table_path
 from larder.training.params import BoostingParams
 from larder.workspace import scratch_path
 
@@ -17,16 +17,17 @@ QUICK_PARAMS = BoostingParams(n_estimators=20, max_depth=4, learning_rate=0.3)
 
 
 def raw_foods_path(data_dir: str) -> str:
-    return f"{data_dir}/raw_foods.parquet"
+    return table_path(data_dir, "raw_foods")
 
 
 def raw_foods(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "raw_foods", spread)
+    foods = read_table(spark, data_dir, "raw_foods")
+    return spread_out(foods, raw_foods_path(data_dir)) if spread else foods
 
 
 def preprocessed_foods(spark: SparkSession, data_dir: str, keep: Sequence[str] = (), spread: bool = False) -> DataFrame:
-    foods = raw_foods(spark, data_dir, spread)
-    return Preprocessor.fit(foods).transform(foods, keep)
+    foods = preprocess(raw_foods(spark, data_dir), keep)
+    return spread_out(foods, raw_foods_path(data_dir)) if spread else foods
 
 
 def captured_requests(spark: SparkSession, data_dir: str) -> DataFrame:

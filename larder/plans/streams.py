@@ -13,7 +13,7 @@ from larder.plans.inputs import (
     registry_of_current_model,
 )
 from larder.schema import FILE_KEY, LABEL, NUTRIENTS
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, spread_out, table_path
 from larder.streaming.ingest import MergeStream, PreprocessStream
 from larder.streaming.monitoring import CpuAlarmStream, FeatureDriftStream, LatencyBySizeStream, RequestMetricsStream
 from larder.streaming.replay import RawFileFeed, RowFeed, replay
@@ -87,8 +87,9 @@ def cpu_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_by_batch_size_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and latency by the number of records in a request."""
-    requests = RowFeed(read_table(spark, data_dir, "predict_requests", spread=True), "logged_at")
-    log, job = _log_feed(spark, data_dir), LatencyBySizeStream(spark, output_path(spark, "latency"))
+    captured = spread_out(captured_requests(spark, data_dir), table_path(data_dir, "predict_requests"))
+    requests, log = RowFeed(captured, "logged_at"), _log_feed(spark, data_dir)
+    job = LatencyBySizeStream(spark, output_path(spark, "latency"))
     replay([requests, log], lambda: job.start(requests.stream, log.stream))
     return job.figures()
 

@@ -14,20 +14,25 @@ from pyspark.sql import SparkSession
 from larder.workspace import ScratchFolder
 
 _PACKAGE = "larder"
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
+def job_session() -> SparkSession:
+    """The session of a submitted job. Its master, resources and shuffle partitions come from spark-submit."""
+    return SparkSession.builder.appName(_PACKAGE).config(map=_SESSION_SETTINGS).getOrCreate()
+
+
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session for development and tests."""
-    defaults = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(_PACKAGE)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(_PACKAGE).config("spark.sql.shuffle.partitions", 8)
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -61,7 +66,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
                 archive.writestr(name, source)
-        target = ScratchFolder(spark, "library") / f"{_PACKAGE}-{context.applicationId}.zip"
+        target = ScratchFolder(spark, "library", scoped=False) / f"{_PACKAGE}-{context.applicationId}.zip"
         target.create(content.getvalue())
         context.addPyFile(target.uri)
         _shipped_to.add(context)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from larder.functions.values import column
+from larder.functions.values import quoted
 from larder.sources.filesystem import Location
 from larder.sources.parquet import escape_glob
 
@@ -18,7 +18,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), reba
     arranged = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
-    return stored.select(*map(column, df.columns)) if partition_by else stored
+    return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -32,7 +32,7 @@ def write_csv_report(report: DataFrame, path: str, order_by: Sequence[Column | s
 
     One task writes the file, so this is for reports of a bounded size, such as one row per feature.
     """
-    ordered = report.repartition(1).sortWithinPartitions(*order_by).select(*map(column, names))
+    ordered = report.repartition(1).sortWithinPartitions(*order_by).selectExpr(*map(quoted, names))
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     ordered.write.mode("overwrite").options(**options).csv(path)
     return report.sparkSession.read.schema(ordered.schema).options(**options, multiLine=True).csv(escape_glob(path))

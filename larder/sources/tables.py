@@ -10,22 +10,29 @@ from pyspark.sql.types import StructType
 from larder.sources.filesystem import Location
 
 # A file below this size may have too few row groups to occupy the cluster, and is cheap to redistribute.
-SPREAD_BELOW_BYTES = 2**30
+SPREAD_BELOW_BYTES = 2**29
 BYTES_PER_SPREAD_TASK = 2**18
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The file or folder `<name>.parquet` in `data_dir`.
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
-    Ask for `spread` ahead of costly row-wise work such as scoring: a table held in one modest file is then dealt
-    out over the cores. Larger tables already have enough splits and are never shuffled for this.
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The file or folder `<name>.parquet` in `data_dir`."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_out(df: DataFrame, source_path: str) -> DataFrame:
+    """Deal rows out over the cores if they come from one modest file, ahead of costly row-wise work such as scoring.
+
+    Larger sources have enough splits already and are never shuffled for this.
     """
-    location = Location(spark, data_dir) / f"{name}.parquet"
-    table = spark.read.parquet(location.path)
-    if spread and location.is_file() and location.size() < SPREAD_BELOW_BYTES:
-        n_tasks = min(spark.sparkContext.defaultParallelism, 2 + location.size() // BYTES_PER_SPREAD_TASK)
-        return table.repartition(n_tasks)
-    return table
+    source = Location(df.sparkSession, source_path)
+    if not source.is_file() or source.size() >= SPREAD_BELOW_BYTES:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(min(cores, 2 + source.size() // BYTES_PER_SPREAD_TASK))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

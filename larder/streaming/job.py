@@ -18,6 +18,12 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a mounted file system a plain rename is atomic, and spares the default manager's subprocess for every file.
+MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamJob:
@@ -33,7 +39,8 @@ class StreamJob:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        settings = {key: self.spark.conf.get(key, None) or value for key, value in STREAM_DEFAULTS.items()}
+        defaults = STREAM_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if self.folder.uri.startswith("file:") else {})
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
         settings["spark.sql.shuffle.partitions"] = str(shuffle_width(self.spark))
         with session_settings(self.spark, settings):
             checkpoint = f"{self.folder.path}/checkpoints/{name}"

@@ -9,6 +9,7 @@ import gc
 import pickle
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
@@ -16,16 +17,21 @@ from typing import Any, NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from larder.session import ship_library
 from larder.workspace import ScratchFolder
 
 BLOCK_ROWS = 2**15
-BLOCK_SCHEMA = "fit int, shard int, payload binary"
+BLOCK_SCHEMA = StructType().add("fit", "integer").add("shard", "integer").add("payload", "binary")
 # Partial sums are added up by the application itself only below this total size; above it they are shuffled.
-MAX_COLLECTED_BYTES = 96 * 2**20
+MAX_COLLECTED_BYTES = 24 * 2**20
 
-_PART_SCHEMA = "fit int, part int, payload binary"
+# Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
+# that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per core for the job itself.
+REWRITE_COST_PER_ROW = 100
+REWRITE_COST_PER_CORE = 6_000_000
+
+_PART_SCHEMA = StructType().add("fit", "integer").add("part", "integer").add("payload", "binary")
 
 
 class Block(NamedTuple):
@@ -51,7 +57,6 @@ class BlockTable(AbstractContextManager):
     """The blocks of one or more fits. Each fit's rows are divided into `n_shards` shards."""
 
     def __init__(self, blocks: DataFrame, n_shards: int, n_partitions: int):
-        ship_library(blocks.sparkSession)
         self._n_shards = n_shards
         self._n_partitions = n_partitions
         self._blocks = blocks.persist()
@@ -61,6 +66,7 @@ class BlockTable(AbstractContextManager):
         """Run one pass for all the fits together. Returns each fit's concluded parts, in order."""
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _prepare_worker()
             for fit, rows in groupby(_unpack(batches, summaries), itemgetter(0)):
                 for part, sums in enumerate(summaries[fit].partial_sums(block for _, _, block in rows)):
                     yield pack(fit=fit, part=part, payload=_Sparse.of(sums))
@@ -75,15 +81,20 @@ class BlockTable(AbstractContextManager):
 
         partials = self._blocks.mapInArrow(sum_blocks, _PART_SCHEMA)
         if self._n_shards * sum(summary.n_bytes for summary in summaries.values()) <= MAX_COLLECTED_BYTES:
-            conclusions = conclude(_collect(partials))
+            conclusions = conclude(_collect(partials, summaries))
         else:
             gathered = partials.repartition(self._n_partitions, "fit", "part").sortWithinPartitions("fit", "part")
-            conclusions = _collect(gathered.mapInArrow(conclude_in_task, _PART_SCHEMA))
+            conclusions = _collect(gathered.mapInArrow(conclude_in_task, _PART_SCHEMA), summaries)
         found = {fit: [row[2] for row in rows] for fit, rows in groupby(conclusions, itemgetter(0))}
         for fit in summaries.keys() - found.keys():
             found[fit] = [summaries[fit].conclude(*part) for part in enumerate(summaries[fit].partial_sums([]))]
         return found
 
+    def rewrite_cost(self, n_rows: int) -> int:
+        """How many evaluations of a tree on a row take as long as rewriting `n_rows` rows."""
+        cores = self._blocks.sparkSession.sparkContext.defaultParallelism
+        return REWRITE_COST_PER_CORE * cores + REWRITE_COST_PER_ROW * n_rows
+
     def rewrite(self, updates: Mapping[int, Callable[[Block], Block]]) -> None:
         """Replace the table by the updated blocks of the given fits. Other fits are dropped."""
 
@@ -139,15 +150,18 @@ class _Sparse(NamedTuple):
         return total
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], fits: Container[int]) -> Iterator[tuple[int, int, Any]]:
-    # A reused worker collects garbage after every task. Exempting the loaded libraries halves a short pass.
-    if not gc.get_freeze_count():
-        gc.freeze()
+def _collect(parts: DataFrame, fits: Container[int]) -> list[tuple[int, int, Any]]:
+    return sorted(_unpack(parts.toArrow().to_batches(), fits), key=itemgetter(0, 1))
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], fits: Container[int]) -> Iterator[tuple[int, int, Any]]:
     for batch in batches:
         for fit, key, payload in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
             if fit in fits:
                 yield fit, key, pickle.loads(payload.as_buffer())
 
 
-def _collect(parts: DataFrame) -> list[tuple[int, int, Any]]:
-    return [(fit, part, pickle.loads(payload)) for fit, part, payload in sorted(parts.collect(), key=itemgetter(0, 1))]
+@cache
+def _prepare_worker() -> None:
+    """A reused worker collects garbage after every task. Exempting the loaded libraries halves a short pass."""
+    gc.freeze()

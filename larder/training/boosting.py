@@ -22,11 +22,6 @@ from larder.training.data import TrainingData
 from larder.training.growth import NODE, GrowingEnsemble
 from larder.training.params import BoostingParams
 
-# Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
-# that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per core for the job itself.
-REWRITE_COST_PER_ROW = 100
-REWRITE_COST_PER_CORE = 10_000_000
-
 _PROGRESS_MANIFEST = "_progress.json"
 
 
@@ -92,12 +87,11 @@ def _run_passes(data: TrainingData, fits: Sequence[Fit], growing: dict[int, Grow
     """Advance every ensemble by one pass per step, until the caller has taken the last one out of `growing`."""
     if not growing:
         return
-    job_cost = REWRITE_COST_PER_CORE * data.spark.sparkContext.defaultParallelism
     evaluations = 0
     with data.blocks([data.binning(fit.subset, fit.features) for fit in fits]) as table:
         while growing:
             n_rows = {number: data.n_rows[fits[number].subset] for number in growing}
-            if evaluations > job_cost + REWRITE_COST_PER_ROW * sum(n_rows.values()):
+            if evaluations > table.rewrite_cost(sum(n_rows.values())):
                 table.rewrite({number: ensemble.settle().add_to_scores for number, ensemble in growing.items()})
                 evaluations = 0
             scans = {number: ensemble.begin_pass() for number, ensemble in growing.items()}

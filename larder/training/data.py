@@ -17,6 +17,7 @@ from larder.models.scoring import feature_columns
 from larder.operators.quantiles import RankedValues, as_series, order_statistics
 from larder.operators.sampling import DRAW
 from larder.schema import require_columns
+from larder.session import ship_library
 from larder.training.blocks import BLOCK_ROWS, BLOCK_SCHEMA, Block, BlockTable, pack
 
 MIN_BINS = 32
@@ -91,7 +92,8 @@ class TrainingData:
 
     def blocks(self, binnings: Sequence[Binning]) -> BlockTable:
         """The binned rows of each fit, which is known by its position in `binnings`."""
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        ship_library(self.spark)
+        cores = self.spark.sparkContext.defaultParallelism
         n_rows = max(self.n_rows[binning.subset] for binning in binnings)
         n_shards = max(2, min(math.ceil(2 * cores / (len(binnings) + 1)), n_rows // MIN_SHARD_ROWS))
         n_shards = max(n_shards, math.ceil(n_rows / MAX_SHARD_ROWS))

@@ -10,7 +10,7 @@ from functools import cached_property
 
 import numpy as np
 
-from larder.models.routing import Forest, Router, softmax
+from larder.models.routing import Forest, Router, gather, softmax
 from larder.training.blocks import Block
 from larder.training.params import BoostingParams
 
@@ -45,9 +45,9 @@ class RecentTrees:
 
     def route(self, block: Block) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For slices of a block: current scores (classes x rows), and the node reached in each unfinished tree."""
-        for rows, nodes in self._router.look_up(block.bins, np.arange(len(self.leaf_values))):
+        for rows, nodes in self._router.look_up(block.bins):
             scores = np.zeros((self.n_classes, len(nodes))) if block.scores is None else block.scores[:, rows].copy()
-            leaves = self.leaf_values.take(nodes[:, : self.n_finished].T, mode="wrap")
+            leaves = gather(self.leaf_values, nodes[:, : self.n_finished].T)
             scores[-self.n_outputs :] += leaves.reshape(-1, self.n_outputs, len(nodes)).sum(axis=0)
             yield rows, scores, nodes[:, self.n_finished :]
 
@@ -122,11 +122,13 @@ class SplitSearch:
                 weights *= block.draws[rows, None] * self.row_seeds < int(self.params.subsample * 2**32)
             if len(self.closed_nodes):
                 np.add.at(by_node, nodes[:, : trees.n_outputs].ravel(), weights[:, : trees.n_outputs].ravel())
-            starts = first_cell.take(nodes, mode="wrap")
+            starts = gather(first_cell, nodes)
             counted = np.flatnonzero((starts >= 0) & (weights != 0))
-            starts, weights, row = starts.ravel()[counted], weights.ravel()[counted], counted // nodes.shape[1]
+            starts, weights, row = gather(starts, counted), gather(weights, counted), counted // nodes.shape[1]
             for feature in features:
-                np.add.at(cells[feature], starts + block.bins[feature, rows].take(row, mode="wrap"), weights)
+                cell = gather(block.bins[feature, rows].astype(np.intp), row)
+                cell += starts
+                np.add.at(cells[feature], cell, weights)
         return by_node[self.closed_nodes], cells.reshape(trees.n_features, -1, trees.n_bins).swapaxes(0, 1)
 
 

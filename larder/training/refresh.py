@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from larder.models.ensemble import NODE_KEY, TreeEnsemble
 from larder.models.routing import Forest
 from larder.training.blocks import Block
-from larder.training.boosting import REWRITE_COST_PER_CORE, REWRITE_COST_PER_ROW
 from larder.training.data import Binning, TrainingData
 from larder.training.histograms import RecentTrees
 
@@ -38,11 +37,10 @@ def refresh_leaves(
     rounds = _RoundSlices(model)
     n_rows, gradient, hessian = sums = np.zeros((3, model.nodes.num_rows))
     values = np.zeros(model.nodes.num_rows)
-    rewrite_cost = REWRITE_COST_PER_CORE * spark.sparkContext.defaultParallelism + REWRITE_COST_PER_ROW * data.n_rows[0]
     stored = evaluations = 0
     with data.blocks([Binning(0, model.feature_names, model.scorer.edges)]) as table:
         for current in range(model.scorer.n_rounds):
-            if evaluations > rewrite_cost:
+            if evaluations > table.rewrite_cost(data.n_rows[0]):
                 table.rewrite({0: rounds.trees(values, stored, current, current).add_to_scores})
                 stored, evaluations = current, 0
             trees, nodes = rounds.trees(values, stored, current, current + 1), rounds.nodes(current, current + 1)

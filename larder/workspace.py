@@ -31,13 +31,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder(Location):
-    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+    """A new, uniquely named folder. It lasts until it is discarded, its `scratch_scope` ends or the application does."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, scoped: bool = True):
         super().__init__(spark, f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
-        if (scope := _scoped_folders.get()) is not None:
+        if scoped and (scope := _scoped_folders.get()) is not None:
             scope.append(self)
 
     def discard(self) -> None:
