@@ -58,7 +58,8 @@ class RawToModel:
         """Run one stage from the stored files, whether or not it was finished."""
         steps = dict(zip(STAGES, (self._build_dataset, self._preprocess, self._train, self._explain)))
         figures = steps[stage](spark)
-        self._receipt(spark, stage).create_json({"inputs": self._inputs(spark, stage), "figures": figures, "run": uuid.uuid4().hex})
+        receipt = {"inputs": self._inputs(spark, stage), "figures": figures, "run": uuid.uuid4().hex}
+        self._receipt(spark, stage).create_json(receipt)
 
     def is_finished(self, spark: SparkSession, stage: str) -> bool:
         receipt = self._receipt(spark, stage)

@@ -23,6 +23,7 @@ from larder.schema import LABEL, VERSION_KEY
 from larder.sources.filesystem import Location
 from larder.sources.parquet import load_parquet
 from larder.sources.sinks import require_separate, write_table
+from larder.sources.tables import spread_out
 from larder.workspace import cached, materialize
 
 
@@ -32,7 +33,8 @@ def predict_table(
     """Grade every row of a stored table with a saved model."""
     for source in (input_path, model_path):
         require_separate(Location(spark, source), Location(spark, output_path))
-    return store_predictions(load_parquet(spark, input_path), Predictor(spark, load_model(spark, model_path)), output_path, keep)
+    predictor = Predictor(spark, load_model(spark, model_path))
+    return store_predictions(spread_out(load_parquet(spark, input_path), input_path), predictor, output_path, keep)
 
 
 def store_predictions(

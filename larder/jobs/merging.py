@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.jobs.results import JobResult, report
 from larder.models.scoring import Predictor
@@ -58,7 +59,7 @@ class MergedFiles:
         """Add or replace every file in `foods`, each of which must be whole."""
         placeholders = foods.select(*FILE_KEY).distinct()
         rows = clean_by_file(foods, keep=["product_id"]).unionByName(placeholders, allowMissingColumns=True)
-        replace_partitions(rows.withColumns({name: F.col(name).cast("double") for name in NUTRIENTS}), self._path, FILE_KEY)
+        replace_partitions(rows.to(StructType.fromDDL(MERGED_SCHEMA)), self._path, FILE_KEY)
 
     def read(self) -> DataFrame:
         stored = self._spark.read.schema(MERGED_SCHEMA).parquet(escape_glob(self._path))

@@ -14,7 +14,8 @@ def gain_importance(nodes: DataFrame, features: DataFrame, by: Sequence[str] = (
     `by` tells models apart when the tables hold several. A feature without splits has zeros.
     """
     keys = [*by, "feature"]
-    used = nodes.where("left_no >= 0").groupBy(*keys).agg(F.count("*").alias("n_splits"), F.avg("gain").alias("mean_gain"))
+    splits = nodes.where("left_no >= 0")
+    used = splits.groupBy(*keys).agg(F.count("*").alias("n_splits"), F.avg("gain").alias("mean_gain"))
     return (
         features.join(used, keys, "left")
         .fillna(0, ["n_splits", "mean_gain"])

@@ -34,7 +34,8 @@ def permutation_importance(predictor: Predictor, df: DataFrame, label: str, seed
         }
     )
     is_correct = (predictor.prediction(variants) == column(label)).cast("int")
-    scored = variants.select("_variant", is_correct.alias("correct")).groupBy("_variant").agg(F.avg("correct").alias("accuracy"))
+    judged = variants.select("_variant", is_correct.alias("correct"))
+    scored = judged.groupBy("_variant").agg(F.avg("correct").alias("accuracy"))
     base = F.first("accuracy").over(Window.orderBy("_variant"))
     return (
         scored.withColumn("base_accuracy", base)

@@ -179,7 +179,8 @@ class _Tally:
         self._loss[places] += np.where(known, loss, np.inf).sum(axis=0)
 
     def to_arrow(self) -> pa.RecordBatch:
-        return pa.record_batch({"key": self._keys, "n_rows": self._n_rows, "n_correct": self._n_correct, "loss": self._loss})
+        columns = {"key": self._keys, "n_rows": self._n_rows, "n_correct": self._n_correct, "loss": self._loss}
+        return pa.record_batch(columns)
 
     @staticmethod
     def merge(tallies: DataFrame, key: Column) -> DataFrame:

@@ -20,7 +20,9 @@ BASELINE_DAYS = 7
 VALUE_BUCKETS = 10
 
 
-def mean_drift(records: DataFrame, nutrients: Sequence[str] = NUTRIENTS, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+def mean_drift(
+    records: DataFrame, nutrients: Sequence[str] = NUTRIENTS, baseline_days: int = BASELINE_DAYS
+) -> DataFrame:
     """Each nutrient's daily mean beside its mean over the first `baseline_days` calendar days."""
     daily = _per_day_and_nutrient(
         records.withColumn("request_day", F.to_date("received_at")),
@@ -30,7 +32,8 @@ def mean_drift(records: DataFrame, nutrients: Sequence[str] = NUTRIENTS, baselin
         },
     )
     feature = Window.partitionBy("feature")
-    daily = daily.withColumn("in_baseline", F.datediff("request_day", F.min("request_day").over(feature)) < baseline_days)
+    day_no = F.datediff("request_day", F.min("request_day").over(feature))
+    daily = daily.withColumn("in_baseline", day_no < baseline_days)
     baseline_mean = F.try_divide(*(_baseline_sum(F.col(name)) for name in ("total", "n_values")))
     return (
         daily.withColumns({"mean_value": F.try_divide("total", "n_values"), "baseline_mean": baseline_mean})
@@ -106,7 +109,9 @@ def client_data_quality(checked: DataFrame, fences: Fences) -> DataFrame:
 
 def _per_day_and_nutrient(records: DataFrame, figures: dict[str, str]) -> DataFrame:
     """Aggregate all nutrients side by side, then give each its own row."""
-    structs = (F.struct(F.lit(name).alias("feature"), F.expr(f"struct({sql})").alias("figures")) for name, sql in figures.items())
+    structs = (
+        F.struct(F.lit(name).alias("feature"), F.expr(f"struct({sql}) AS figures")) for name, sql in figures.items()
+    )
     daily = records.groupBy("request_day").agg(F.array(*structs).alias("nutrients"))
     return daily.select("request_day", F.inline("nutrients")).select("request_day", "feature", "figures.*")
 

@@ -40,7 +40,9 @@ def grade_mix(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def fill_missing_grades(foods: DataFrame, predictor: Predictor) -> DataFrame:
     """Append `grade_letter`, its `grade_source` and `n_missing`. Only foods without a valid grade are scored."""
     code = grade_code(F.col(LABEL))
-    declared = foods.where(code.isNotNull()).withColumns({"grade_letter": grade_letter(code), "grade_source": F.lit("declared")})
+    declared = foods.where(code.isNotNull()).withColumns(
+        {"grade_letter": grade_letter(code), "grade_source": F.lit("declared")}
+    )
     predicted = foods.where(code.isNull()).withColumns(
         {"grade_letter": grade_letter(predictor.prediction(foods)), "grade_source": F.lit("predicted")}
     )
@@ -77,7 +79,12 @@ def healthier_options(foods: DataFrame, predictor: Predictor, n_options: int = O
     )
     shelf = Window.partitionBy("country", "category").orderBy("prediction", "sugars_100g", "product_id")
     ranked = products.select(
-        "country", "category", F.row_number().over(shelf).alias("option_rank"), "product_id", "prediction", "sugars_100g"
+        "country",
+        "category",
+        F.row_number().over(shelf).alias("option_rank"),
+        "product_id",
+        "prediction",
+        "sugars_100g",
     )
     return ranked.where(F.col("option_rank") <= n_options)
 

@@ -105,7 +105,7 @@ def group_quantiles(
     """
     groups = [f"_by_{number}" for number in range(len(by))]
     keys = [*groups, "series"]
-    values = as_series(df, [quoted(name) for name in names], [column(key).alias(alias) for key, alias in zip(by, groups)])
+    values = as_series(df, list(map(quoted, names)), [column(key).alias(alias) for key, alias in zip(by, groups)])
     positions = [f"({probability!r}D * ({GROUP_ROWS} - 1))" for probability in probabilities]
     holds_rank = " OR ".join(_holds_sql(f"{side}{position}") for position in positions for side in ("floor", "ceil"))
 

@@ -60,7 +60,8 @@ def check_requests(requests: DataFrame, nutrients: Sequence[str] = NUTRIENTS) ->
                       ELSE 'ok' END"""
 
     def with_ratio(record: Column) -> Column:
-        return record.withField(RATIO, F.coalesce(record[RATIO], fat_carb_ratio(*(record[key] for key in RATIO_INPUTS))))
+        derived = fat_carb_ratio(*(record[key] for key in RATIO_INPUTS))
+        return record.withField(RATIO, F.coalesce(record[RATIO], derived))
 
     return typed.withColumn("status", F.expr(status)).select(
         *carried,
@@ -159,4 +160,5 @@ def _parse_bodies(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _evaluate_once(df: DataFrame, carried: Sequence[str], **values: Column) -> DataFrame:
     """Compute columns in a generator, which keeps the optimizer from copying them into every filter that follows."""
-    return df.select(*carried, F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    return df.select(*carried, F.inline_outer(F.array(row)))

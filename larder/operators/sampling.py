@@ -127,7 +127,9 @@ def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, position: str = "row_p
     drawn = with_draws(df, seed).withColumn("_range", F.shiftright(DRAW, 64 - POSITION_RANGE_BITS))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
-        drawn.groupBy("_range").count().select("_range", (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
+        drawn.groupBy("_range")
+        .count()
+        .select("_range", (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
     )
     place = F.row_number().over(Window.partitionBy("_range").orderBy(DRAW, F.expr(f"hash({_content_sql(df)})")))
     numbered = drawn.withColumn("_place", place).join(F.broadcast(offsets), "_range")

@@ -43,7 +43,8 @@ def latency_percentiles(log: DataFrame) -> DataFrame:
     """Exact median and tail latency per day and route."""
     keys = ["request_day", "route"]
     measured = log.where(measured_latency().isNotNull())
-    requests = _distinct_calls(measured, F.to_date("received_at").alias("request_day"), route().alias("route"), "latency_ms")
+    day = F.to_date("received_at").alias("request_day")
+    requests = _distinct_calls(measured, day, route().alias("route"), "latency_ms")
     latencies = materialize(requests, "latencies")
     found = group_quantiles(latencies, ["latency_ms"], list(LATENCY_PERCENTILES.values()), keys)
     return found.select(*keys, F.col(GROUP_ROWS).alias("n_requests"), *_percentile_columns())
@@ -86,7 +87,7 @@ def task_load(log: DataFrame, samples: DataFrame) -> DataFrame:
         .groupBy("task_id", hour_start("sampled_at").alias("window_start"))
         .agg(_mean_cpu(), F.max("memory_mib").alias("max_memory_mib"))
     )
-    over_target = (F.col("mean_cpu_percent") > CPU_TARGET_PERCENT) | (F.col("peak_per_second") > REQUESTS_PER_SECOND_TARGET)
+    over_target = F.expr(f"mean_cpu_percent > {CPU_TARGET_PERCENT} OR peak_per_second > {REQUESTS_PER_SECOND_TARGET}")
     return (
         traffic.join(usage, keys, "full")
         .fillna(0, ["n_requests", "peak_per_second"])

@@ -21,7 +21,8 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw foods that have no null or NaN in any column at all."""
-    return cleaning.drop_missing(raw_foods(spark, data_dir)).select("product_id", "file_id", "category", *NUTRIENTS, LABEL)
+    complete = cleaning.drop_missing(raw_foods(spark, data_dir))
+    return complete.select("product_id", "file_id", "category", *NUTRIENTS, LABEL)
 
 
 def filter_valid_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def scan_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw foods, loaded by URI from a dataset whose folder names hold the year and the country."""
     columns = ("product_id", "data_year", "country", "product_name", *NUTRIENTS, LABEL)
     path = output_path(spark, "dataset")
-    write_table(raw_foods(spark, data_dir).select(*columns).withColumnRenamed("data_year", "year"), path, ["year", "country"])
+    foods = raw_foods(spark, data_dir).select(*columns)
+    write_table(foods.withColumnRenamed("data_year", "year"), path, ["year", "country"])
     return load_dataset(spark, Location(spark, path).uri).withColumnRenamed("year", "data_year").select(*columns)
 
 

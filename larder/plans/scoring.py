@@ -100,7 +100,8 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to every captured batch request."""
     paths = output_path(spark, "replies"), output_path(spark, "refused")
-    return grading_jobs.answer_batch_requests(captured_requests(spark, data_dir), current_predictor(spark, data_dir), *paths)
+    captured, predictor = captured_requests(spark, data_dir), current_predictor(spark, data_dir)
+    return grading_jobs.answer_batch_requests(captured, predictor, *paths)
 
 
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +145,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's accuracy and log loss if it were cut after each boosting round."""
     foods = preprocessed_foods(spark, data_dir, spread=True)
-    return current_predictor(spark, data_dir).quality_by_round(foods, LABEL).select("boost_round", "accuracy", "log_loss")
+    quality = current_predictor(spark, data_dir).quality_by_round(foods, LABEL)
+    return quality.select("boost_round", "accuracy", "log_loss")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that the current model loses when each feature is shuffled."""
-    return permutation.permutation_importance(current_predictor(spark, data_dir), preprocessed_foods(spark, data_dir), LABEL)
+    predictor, foods = current_predictor(spark, data_dir), preprocessed_foods(spark, data_dir)
+    return permutation.permutation_importance(predictor, foods, LABEL)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
 -- uses: record_values
 WITH edges AS (
     SELECT feature, [sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)] AS edges
-    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM record_values WHERE in_baseline AND value IS NOT NULL GROUP BY 1)
+    FROM (
+        SELECT feature, list(value ORDER BY value) AS sorted
+        FROM record_values
+        WHERE in_baseline AND value IS NOT NULL
+        GROUP BY feature
+    )
 ), counts AS (
     SELECT request_day, in_baseline, feature, bucket, count(*) AS n_records, count(*) FILTER (own = bucket) AS n_inside
     FROM (

@@ -98,7 +98,8 @@ def retrain_on_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's grade and the model version that gave it. Version 1 is the model that served at the start."""
     requests, rules = _request_feed(spark, data_dir), read_table(spark, data_dir, "alarm_rules")
     registry = registry_of_current_model(spark, data_dir)
-    job = RetrainingStream(spark, output_path(spark, "retraining"), registry, raw_foods_path(data_dir), rules, QUICK_PARAMS)
+    folder, foods_path = output_path(spark, "retraining"), raw_foods_path(data_dir)
+    job = RetrainingStream(spark, folder, registry, foods_path, rules, QUICK_PARAMS)
     replay([requests], lambda: job.start(requests.stream))
     return job.graded.read()
 

@@ -35,7 +35,8 @@ from larder.workspace import materialize
 EMBEDDING_WIDTH = 64
 # A search over small models, for a first look at a new dataset.
 QUICK_SEARCH = BayesianSearch(
-    {"n_estimators": Range(5, 15), "max_depth": Range(2, 4), "learning_rate": DEFAULT_SPACE["learning_rate"]}, n_trials=12
+    {"n_estimators": Range(5, 15), "max_depth": Range(2, 4), "learning_rate": DEFAULT_SPACE["learning_rate"]},
+    n_trials=12,
 )
 
 _GRADE = f"int({LABEL}) AS grade"
@@ -50,7 +51,8 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preprocessed food with its side of the split and the newly saved default model's prediction."""
     trained = _train_from_files(spark, data_dir)
-    return Predictor(spark, trained.model).transform(trained.rows).selectExpr("product_id", _GRADE, "subset", "prediction")
+    scored = Predictor(spark, trained.model).transform(trained.rows)
+    return scored.selectExpr("product_id", _GRADE, "subset", "prediction")
 
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +83,10 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     params = BoostingParams(n_estimators=50, max_depth=3, learning_rate=0.3, subsample=0.8, colsample_bytree=0.8)
     validation = CrossValidation(preprocessed_foods(spark, data_dir), FEATURES, LABEL, GRADE_CODES)
     scores = validation.score(params)
+    mean = mean_accuracy(scores)
     return small_table(
         spark,
-        [(each.fold, validation.n_rows, each.n_test, each.n_correct, each.accuracy, mean_accuracy(scores)) for each in scores],
+        [(each.fold, validation.n_rows, each.n_test, each.n_correct, each.accuracy, mean) for each in scores],
         "fold int, n_rows bigint, n_test bigint, n_correct bigint, accuracy double, mean_accuracy double",
     )
 
@@ -91,7 +94,8 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preprocessed food with a two-class model's probability that it is graded A or B."""
     table = preprocessed_foods(spark, data_dir, ["product_id"]).withColumn("healthy", F.expr(f"int({LABEL} <= 1)"))
-    trained = training.train_on_table(table.drop(LABEL), output_path(spark, "model"), "healthy", classes=(0, 1), params=QUICK_PARAMS)
+    model_path = output_path(spark, "model")
+    trained = training.train_on_table(table.drop(LABEL), model_path, "healthy", classes=(0, 1), params=QUICK_PARAMS)
     probability = Predictor(spark, trained.model).likelihoods(trained.rows)["probabilities"][1]
     scored = trained.rows.select("product_id", "healthy", "subset", probability.alias("probability"))
     return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
@@ -102,7 +106,8 @@ def train_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     foods = raw_foods(spark, data_dir).select("product_id", *NUTRIENTS, LABEL)
     table = add_ratio(encode_labels(foods))
     trained = training.train_on_table(table, output_path(spark, "model"), classes=GRADE_CODES, params=QUICK_PARAMS)
-    scored = Predictor(spark, trained.model).transform(trained.rows).withColumn("n_missing", count_missing(foods, NUTRIENTS))
+    rows = trained.rows.withColumn("n_missing", count_missing(foods, NUTRIENTS))
+    scored = Predictor(spark, trained.model).transform(rows)
     return scored.selectExpr("product_id", _GRADE, "n_missing", "subset", "prediction")
 
 
@@ -116,7 +121,8 @@ def train_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     likelihoods = Predictor(spark, fit_model(table, features, "label", QUICK_PARAMS)).likelihoods(table)
     scored = table.select("vec_id", "label", likelihoods.alias("scored"))
-    return scored.selectExpr("vec_id", "label", "scored.prediction AS prediction", "array_max(scored.probabilities) AS confidence")
+    confidence = F.array_max("scored.probabilities").alias("confidence")
+    return scored.select("vec_id", "label", "scored.prediction", confidence)
 
 
 def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +144,8 @@ def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's leaves, refitted on the preprocessed foods."""
-    return training.refresh_serving_model(preprocessed_foods(spark, data_dir), registry_of_current_model(spark, data_dir))
+    table, registry = preprocessed_foods(spark, data_dir), registry_of_current_model(spark, data_dir)
+    return training.refresh_serving_model(table, registry)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,10 +178,13 @@ def raw_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.summary(spark)
 
 
-def _train_from_files(spark: SparkSession, data_dir: str, search: BayesianSearch | None = None) -> training.TrainingResult:
+def _train_from_files(
+    spark: SparkSession, data_dir: str, search: BayesianSearch | None = None
+) -> training.TrainingResult:
     table_path = output_path(spark, "preprocessed")
     datasets.preprocess_dataset(spark, raw_foods_path(data_dir), table_path, keep=["product_id"])
-    return training.train_and_evaluate(spark, table_path, output_path(spark, "model"), classes=GRADE_CODES, search=search)
+    model_path = output_path(spark, "model")
+    return training.train_and_evaluate(spark, table_path, model_path, classes=GRADE_CODES, search=search)
 
 
 def _tuning_report(spark: SparkSession, trained: training.TrainingResult) -> DataFrame:
@@ -183,7 +193,8 @@ def _tuning_report(spark: SparkSession, trained: training.TrainingResult) -> Dat
     for trial in trained.search.trials:
         params, is_best = replace(trained.search.base, **trial.settings), trial is trained.search.best
         settings = (getattr(params, name) for name in DEFAULT_SPACE)
-        rows.append((trial.number, *settings, trial.cv_accuracy, is_best, *sizes, trained.test_accuracy if is_best else None))
+        test_accuracy = trained.test_accuracy if is_best else None
+        rows.append((trial.number, *settings, trial.cv_accuracy, is_best, *sizes, test_accuracy))
     return small_table(
         spark,
         rows,

@@ -68,9 +68,12 @@ class ParquetFiles:
     def __init__(self, spark: SparkSession, root: str, pattern: str):
         self._spark = spark
         self._root = Location(spark, root)
-        below_root = self._reader().schema("unused int").load(escape_glob(root)).inputFiles() if self._root.exists() else []
+        if not self._root.exists():
+            raise FileNotFoundError(f"{root} does not exist")
+        below_root = self._reader().schema("unused int").load(escape_glob(root)).inputFiles()
         prefix = _without_scheme(self._root.uri).rstrip("/") + "/"
-        self.uris = [uri for uri in below_root if re.fullmatch(pattern, _without_scheme(unquote(uri)).removeprefix(prefix))]
+        relative_paths = {uri: _without_scheme(unquote(uri)).removeprefix(prefix) for uri in below_root}
+        self.uris = [uri for uri, relative in relative_paths.items() if re.fullmatch(pattern, relative)]
         self._n_below_root = len(below_root)
         if not self.uris:
             raise FileNotFoundError(f"no file below {root} matches {pattern}")
@@ -96,7 +99,8 @@ class ParquetFiles:
         """The files, grouped by schema. Tasks read the footers; only names and fingerprints come back."""
         ship_library(self._spark)
         files = self._spark.createDataFrame(pa.table({"uri": self.uris}))
-        described = files.mapInArrow(_read_footers, "uri string, schema binary").selectExpr("uri", "md5(schema) AS kind")
+        footers = files.mapInArrow(_read_footers, "uri string, schema binary")
+        described = footers.selectExpr("uri", "md5(schema) AS kind")
         groups = described.toArrow().sort_by("uri").group_by("kind", use_threads=False).aggregate([("uri", "list")])
         return groups["uri_list"].to_pylist()
 

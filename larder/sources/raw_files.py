@@ -55,7 +55,8 @@ def stage_raw_files(foods: DataFrame, staging: str, batch: Column | None = None)
     Returns the files for each value of `batch`, an integer that must be the same for all rows of a file.
     """
     spark = foods.sparkSession
-    staged = foods.withColumn("_file", F.concat_ws(",", F.lit(0) if batch is None else batch, *FILE_KEY)).drop(*FILE_KEY)
+    key = F.concat_ws(",", F.lit(0) if batch is None else batch, *FILE_KEY)
+    staged = foods.withColumn("_file", key).drop(*FILE_KEY)
     staged.repartition(shuffle_width(spark), "_file").write.partitionBy("_file").parquet(staging)
     batches: dict[int, list[str]] = {}
     folder = Location(spark, staging)

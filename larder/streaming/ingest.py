@@ -49,5 +49,6 @@ class PreprocessStream(StreamJob):
         return AppendTable(self.folder / "prepared", schema)
 
     def start(self, foods: DataFrame, dataset: DataFrame) -> list[StreamingQuery]:
-        preprocessor = Preprocessor.from_document(self._fixed("fences", lambda: Preprocessor.fit(dataset).to_document()))
+        fences = self._fixed("fences", lambda: Preprocessor.fit(dataset).to_document())
+        preprocessor = Preprocessor.from_document(fences)
         return [self._each_batch("prepared", preprocessor.transform(foods, self.KEEP), "append", self.prepared.write)]

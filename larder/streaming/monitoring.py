@@ -27,7 +27,8 @@ class RequestMetricsStream(StreamJob):
     @property
     def windows(self) -> UpsertTable:
         counts = "window_start timestamp_ntz, n_requests bigint, n_late bigint, n_errors bigint"
-        return UpsertTable(self.folder / "windows", f"{counts}, mean_latency_ms double, max_latency_ms double", ["window_start"])
+        schema = f"{counts}, mean_latency_ms double, max_latency_ms double"
+        return UpsertTable(self.folder / "windows", schema, ["window_start"])
 
     @property
     def late(self) -> AppendTable:
@@ -44,15 +45,20 @@ class RequestMetricsStream(StreamJob):
             return marked.dropDuplicates(["request_id", "_shipped"]).drop("_shipped")
 
         latency = F.when(~is_late, measured_latency())
-        windows = once(log).groupBy(F.window("received_at", self.WINDOW)).agg(
-            F.count_if(~is_late).alias("n_requests"),
-            F.count_if(is_late).alias("n_late"),
-            F.count_if(~is_late & is_error()).alias("n_errors"),
-            F.avg(latency).alias("mean_latency_ms"),
-            F.max(latency).alias("max_latency_ms"),
+        windows = (
+            once(log)
+            .groupBy(F.window("received_at", self.WINDOW))
+            .agg(
+                F.count_if(~is_late).alias("n_requests"),
+                F.count_if(is_late).alias("n_late"),
+                F.count_if(~is_late & is_error()).alias("n_errors"),
+                F.avg(latency).alias("mean_latency_ms"),
+                F.max(latency).alias("max_latency_ms"),
+            )
+            .withColumn("window_start", F.col("window.start"))
         )
         return [
-            self._each_batch("windows", windows.withColumn("window_start", F.col("window.start")), "update", self.windows.write),
+            self._each_batch("windows", windows, "update", self.windows.write),
             self._each_batch("late", once(log.where(is_late)), "append", self.late.write),
         ]
 
@@ -113,7 +119,7 @@ class CpuAlarmStream(StreamJob):
             .groupBy("task_id", F.window("sampled_at", self.SLICE))
             .agg(F.sort_array(F.collect_set(F.struct("sampled_at", "cpu_percent"))).alias("samples"))
         )
-        run_starts = F.filter("samples", lambda sample, place: ~_is_high(sample).eqNullSafe(_is_high(F.get("samples", place - 1))))
+        run_starts = F.filter("samples", _starts_a_run)
         runs = slices.select("task_id", F.col("window.start").alias("slice_start"), run_starts.alias("run_starts"))
         return [self._each_batch("slices", runs, "update", self._store)]
 
@@ -126,7 +132,8 @@ class CpuAlarmStream(StreamJob):
     def _store(self, touched: DataFrame, batch_id: int) -> None:
         """A slice's first run is a change only if the slice before it ended in the other state."""
         with cached(touched):
-            stored = self._slices.read(before_batch=batch_id).join(touched.select("task_id").distinct(), "task_id", "left_semi")
+            tasks = touched.select("task_id").distinct()
+            stored = self._slices.read(before_batch=batch_id).join(tasks, "task_id", "left_semi")
             slices = touched.unionByName(stored.join(touched, self._KEY, "left_anti"), allowMissingColumns=True)
             ended_high = _is_high(F.element_at("run_starts", -1))
             was_high = F.lag(ended_high, default=False).over(Window.partitionBy("task_id").orderBy("slice_start"))
@@ -171,3 +178,8 @@ class LatencyBySizeStream(StreamJob):
 
 def _is_high(sample: Column) -> Column:
     return sample["cpu_percent"] > CPU_TARGET_PERCENT
+
+
+def _starts_a_run(sample: Column, place: Column) -> Column:
+    """Whether an element of `samples` is the first, or differs in state from the one before it."""
+    return ~_is_high(sample).eqNullSafe(_is_high(F.get("samples", place - 1)))

@@ -29,7 +29,8 @@ class RowFeed:
         folder = Location(table.sparkSession, scratch_path(table.sparkSession, "feed"))
         self._staging, self._inbox = folder / "staging", folder / "inbox"
         self._inbox.make_folder()
-        table.withColumn("_delivery", _delivery_no(table, arrival)).write.partitionBy("_delivery").parquet(self._staging.path)
+        numbered = table.withColumn("_delivery", _delivery_no(table, arrival))
+        numbered.write.partitionBy("_delivery").parquet(self._staging.path)
         reader = table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)
 

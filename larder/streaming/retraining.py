@@ -68,7 +68,8 @@ class RetrainingStream(StreamJob):
             raise LookupError("no version is in service")
         version = earlier[-1]["version"]
         with cached(records), scratch_scope():
-            self.graded.write(self._predictor(version).transform(records).withColumn("model_version", F.lit(version)), batch_id)
+            graded = self._predictor(version).transform(records)
+            self.graded.write(graded.withColumn("model_version", F.lit(version)), batch_id)
             self._add_to_hours(records, batch_id)
             if len(earlier) == len(promotions):
                 self._retrain_if_alarmed(max(promotion.get("data_until", "") for promotion in earlier), batch_id)
@@ -81,7 +82,8 @@ class RetrainingStream(StreamJob):
     def _add_to_hours(self, records: DataFrame, batch_id: int) -> None:
         key = ["window_start", "metric"]
         metrics = (F.col(nutrient).alias(metric) for metric, nutrient in NUTRIENT_METRICS.items())
-        values = records.select(hour_start("received_at").alias(key[0]), *metrics).unpivot(key[0], None, key[1], "total")
+        hourly = records.select(hour_start("received_at").alias("window_start"), *metrics)
+        values = hourly.unpivot("window_start", None, "metric", "total")
         new = values.where("total IS NOT NULL").withColumns({"n_values": F.lit(1), "is_new": F.lit(True)})
         totals = (
             new.unionByName(self._hours.read(before_batch=batch_id), allowMissingColumns=True)

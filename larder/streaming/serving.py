@@ -63,7 +63,8 @@ class AccuracyStream(StreamJob):
         return UpsertTable(self.folder / "figures", schema, ["delivery_day"])
 
     def start(self, foods: DataFrame, predictor: Predictor) -> list[StreamingQuery]:
-        daily = accuracy(predictor.transform(encode_labels(foods)), LABEL, [F.to_date("delivered_at").alias("delivery_day")])
+        scored = predictor.transform(encode_labels(foods))
+        daily = accuracy(scored, LABEL, [F.to_date("delivered_at").alias("delivery_day")])
         return [self._each_batch("figures", daily, "complete", self._store)]
 
     def _store(self, daily: DataFrame, batch_id: int) -> None:

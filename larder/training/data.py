@@ -119,7 +119,8 @@ class TrainingData:
         n_bins = _bin_count(max(self.n_rows))
         found = order_statistics(series, _edge_ranks, rank_error=4 / n_bins, cells_per_octave=n_bins)
         values = (list(found.get(number, RankedValues()).at.values()) for number in range(len(keys)))
-        return {key: np.unique(np.clip(edges, -sys.float_info.max, sys.float_info.max)) for key, edges in zip(keys, values)}
+        largest = sys.float_info.max
+        return {key: np.unique(np.clip(edges, -largest, largest)) for key, edges in zip(keys, values)}
 
 
 class _BlockPacker(NamedTuple):

@@ -59,4 +59,5 @@ class BoostedTreesClassifier(Estimator, HasInputCols, HasLabelCol, HasPrediction
         features = self.getInputCols() if self.isSet(self.inputCols) else split_features_label(dataset, label)
         params = BoostingParams(**{field.name: self.getOrDefault(field.name) for field in fields(BoostingParams)})
         ensemble = fit_model(dataset, features, label, params)
-        return BoostedTreesModel(ensemble, predictionCol=self.getPredictionCol(), probabilityCol=self.getProbabilityCol())
+        outputs = {"predictionCol": self.getPredictionCol(), "probabilityCol": self.getProbabilityCol()}
+        return BoostedTreesModel(ensemble, **outputs)

@@ -51,9 +51,10 @@ def refresh_leaves(
     values[np.abs(values) <= NEGLIGIBLE] = 0
     kept = model.nodes.drop_columns(["leaf_value", "cover"])
     refreshed = kept.append_column("leaf_value", [values]).append_column("cover", [hessian])
-    report = pa.table({**{name: kept[name] for name in NODE_KEY}, "n_rows": n_rows.astype(np.int64), "new_value": values})
+    report = kept.select(NODE_KEY).append_column("n_rows", [n_rows.astype(int)]).append_column("new_value", [values])
     leaves = spark.createDataFrame(report.filter(model.scorer.forest.left < 0))
-    return RefreshedModel(replace(model, nodes=refreshed, params={**model.params, "learning_rate": learning_rate}), leaves)
+    params = {**model.params, "learning_rate": learning_rate}
+    return RefreshedModel(replace(model, nodes=refreshed, params=params), leaves)
 
 
 class _RoundSlices:

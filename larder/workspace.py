@@ -31,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder(Location):
-    """A new, uniquely named folder. It lasts until it is discarded, its `scratch_scope` ends or the application does."""
+    """A new, uniquely named folder that lasts until it is discarded, or its `scratch_scope` or the application ends."""
 
     def __init__(self, spark: SparkSession, purpose: str, scoped: bool = True):
         super().__init__(spark, f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")

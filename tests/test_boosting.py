@@ -51,11 +51,12 @@ def brute_force_tree(values, edges, gradient, hessian, rows, depth, params) -> n
         for edge in column_edges
         for missing_left in (False, True)
     )
-    allowed = [left for left in sides if min(hessian[left].sum(), hessian[rows & ~left].sum()) >= params.min_child_weight]
+    allowed = [left for left in sides if min(hessian @ left, hessian @ (rows & ~left)) >= params.min_child_weight]
     left = max(allowed, key=lambda side: worth(side) + worth(rows & ~side), default=None)
     if depth == 0 or left is None or worth(left) + worth(rows & ~left) <= worth(rows):
         return rows * -params.learning_rate * gradient[rows].sum() / (hessian[rows].sum() + params.reg_lambda)
-    return sum(brute_force_tree(values, edges, gradient, hessian, side, depth - 1, params) for side in (left, rows & ~left))
+    halves = left, rows & ~left
+    return sum(brute_force_tree(values, edges, gradient, hessian, half, depth - 1, params) for half in halves)
 
 
 @pytest.mark.parametrize("n_classes", [2, 3])
@@ -135,8 +136,9 @@ def test_a_resumed_fit_repeats_no_pass_and_reaches_the_same_model(spark, tmp_pat
 
 
 def test_a_split_can_learn_that_a_value_is_missing(spark):
-    rows = [(value, 0.0, None, 10) for value in (1.0, 2.0, INF)] * 20 + [(None, 0.0, None, -3), (NAN, 0.0, None, -3)] * 20
-    model = fit_model(small_table(spark, [*rows, (1.0, 1.0, 1.0, None)], SCHEMA), NAMES, "label", replace(SMALL, max_depth=1))
+    labelled = [(1.0, 10), (2.0, 10), (INF, 10), (None, -3), (NAN, -3), (1.0, None)]
+    rows = [(value, 0.0, None, label) for value, label in labelled] * 20
+    model = fit_model(small_table(spark, rows, SCHEMA), NAMES, "label", replace(SMALL, max_depth=1))
     assert model.scorer.predictions(np.array([[NAN, 0, 0], [1, 0, 0], [INF, 0, 0]]).T).tolist() == [-3, 10, 10]
 
 

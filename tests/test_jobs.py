@@ -152,7 +152,7 @@ def test_an_episode_is_notified_once_even_if_it_grows(spark, tmp_path):
 
 def test_the_command_line_runs_the_jobs_on_other_column_names(spark, raw_path, tmp_path):
     raw, table, model, report, graded = (str(tmp_path / name) for name in ("raw", "table", "model", "report", "graded"))
-    energy = F.col(NUTRIENTS[0]).cast("int").alias("energy-kcal_100g")
+    energy = F.col(NUTRIENTS[0]).try_cast("int").alias("energy-kcal_100g")
     spark.read.parquet(raw_path).select(energy, *NUTRIENTS[1:], LABEL).write.parquet(raw)
     main(["preprocess", raw, table, "--nutrients", "energy-kcal_100g", *NUTRIENTS[1:]])
     main(["train", table, model, "--n-estimators", "2", "--max-depth", "3"])

@@ -36,7 +36,8 @@ def test_vectorised_scores_equal_a_walk_down_the_trees(seed, depth, n_classes):
     walker = TreeWalker(model)
     expected = [walker.scores(dict(zip(NAMES, row))) for row in rows]
     assert model.scorer.scores(np.array(rows).T).tolist() == expected
-    assert [row[:, -1].tolist() for _, staged in model.scorer.staged_scores(np.array(rows).T) for row in staged] == expected
+    staged = np.concatenate([scores for _, scores in model.scorer.staged_scores(np.array(rows).T)])
+    assert staged[:, :, -1].tolist() == expected
 
 
 def test_models_too_large_for_masks_are_walked(monkeypatch):
@@ -59,7 +60,8 @@ def test_features_match_by_name_and_the_ratio_is_derived(spark):
 
 def test_equal_scores_go_to_the_lowest_class(spark):
     model = random_model(0, NAMES, depth=0)
-    model = replace(model, nodes=model.nodes.drop_columns("leaf_value").append_column("leaf_value", pa.repeat(400.0, 15)))
+    level = model.nodes.drop_columns("leaf_value").append_column("leaf_value", pa.repeat(400.0, 15))
+    model = replace(model, nodes=level)
     table = small_table(spark, [(None, 1.0, 2.0, 3)], "x double, y double, z double, label int")
     assert table.select(Predictor(spark, model).likelihoods(table)).first()[0] == (0, [0.2] * 5)
     assert_same_rows(PredictorSet(spark, {7: model}).quality(table, "label"), [(7, 1, 0, 0.0, math.log(5))])
@@ -71,10 +73,11 @@ def test_each_row_is_scored_by_the_model_that_was_live(spark):
     rows = [(at(minute), *row) for minute, row in enumerate(odd_rows(30))]
     table = small_table(spark, rows, "moment timestamp_ntz, x double, y double, z double")
     live = ModelCatalog(versions, versions).live_at(F.col("moment"))
+    walkers = {key: TreeWalker(model) for key, model in models.items()}
     ids = [None] * 10 + [5] * 10 + [3] * 10
     assert_same_rows(
         table.select("moment", live, PredictorSet(spark, models).prediction(table, live)),
-        [(row[0], key, key and TreeWalker(models[key]).prediction(dict(zip(NAMES, row[1:])))) for key, row in zip(ids, rows)],
+        [(row[0], key, key and walkers[key].prediction(dict(zip(NAMES, row[1:])))) for key, row in zip(ids, rows)],
     )
 
 
@@ -83,7 +86,8 @@ def test_saving_again_replaces_the_model(spark, tmp_path):
     for model in (random_model(1, n_rounds=5), random_model(2, ("z", "x"), n_classes=3)):
         save_model(spark, model, path)
         loaded = load_model(spark, path)
-        assert (loaded.feature_names, loaded.classes, loaded.params) == (model.feature_names, model.classes, model.params)
+        assert (loaded.feature_names, loaded.classes) == (model.feature_names, model.classes)
+        assert loaded.params == model.params
         assert loaded.nodes.equals(model.nodes)
 
 

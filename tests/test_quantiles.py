@@ -10,7 +10,6 @@ from larder.operators.joins import GroupSummary
 from larder.operators.quantiles import column_quantiles, group_quantiles, order_statistics
 from larder.sources.tables import small_table
 from tests.builders import INF, NAN, physical_plan
-from tests.compare import assert_same_rows
 
 PROBABILITIES = (0.0, 0.25, 0.5, 0.95, 1.0)
 
@@ -67,7 +66,8 @@ def test_group_quantiles_are_exact(spark, tiny_cells, monkeypatch, broadcast_byt
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     groups = awkward_columns() | {None: [3.0, 4.0], "": [7.0]}
     rows = [(key, value) for key, values in groups.items() for value in values] + [("gaps", NAN), ("signed", None)]
-    found = group_quantiles(small_table(spark, rows, "value string, x double"), ["x"], PROBABILITIES, ["value"]).collect()
+    table = small_table(spark, rows, "value string, x double")
+    found = group_quantiles(table, ["x"], PROBABILITIES, ["value"]).collect()
     assert {row.value: row.group_rows for row in found} == {key: len(values) for key, values in groups.items()}
     for row in found:
         assert row.quantiles == pytest.approx(np.quantile(groups[row.value], PROBABILITIES), rel=1e-14, abs=0)

@@ -32,7 +32,7 @@ def test_every_row_and_copy_gets_its_own_draw(spark, table):
     assert len({row[DRAW] for row in drawn}) == len(look_alikes)
 
 
-@pytest.mark.parametrize(("n_rows", "fraction", "size"), [(10, 0.5, 5), (5, 0.5, 2), (7, 0.5, 4), (9, 1.0, 9), (0, 0.5, 0)])
+@pytest.mark.parametrize("n_rows, fraction, size", [(10, 0.5, 5), (5, 0.5, 2), (7, 0.5, 4), (9, 1.0, 9), (0, 0.5, 0)])
 def test_sample_sizes_round_halves_to_even(spark, n_rows, fraction, size):
     sample = sorted_rows(sample_exact(spark.range(n_rows), fraction))
     assert len(sample) == len(set(sample)) == size

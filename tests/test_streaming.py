@@ -78,7 +78,8 @@ def test_an_upsert_table_shows_the_latest_whole_batch_of_each_key(spark, tmp_pat
 
 
 def test_each_request_is_answered_once_across_a_crash(spark, tmp_path, folder, monkeypatch):
-    inbox, job, predictor = Inbox(spark, tmp_path / "in", REQUESTS_DDL), ReplyStream(spark, folder), Predictor(spark, MODEL)
+    inbox, job = Inbox(spark, tmp_path / "in", REQUESTS_DDL), ReplyStream(spark, folder)
+    predictor = Predictor(spark, MODEL)
     inbox.deliver([request(1, 40), request(1, 40), (2, at(0), "/predict", "{"), (3, at(0), "/batch_predict", "[]")])
     run_to_end(job.start(inbox.stream, predictor))
     inbox.deliver([request(4, 2), request(1, 40)])
@@ -144,7 +145,8 @@ def test_requests_and_log_rows_match_whichever_comes_first(spark, tmp_path, fold
     requests, log = Inbox(spark, tmp_path / "requests", REQUESTS_DDL), Inbox(spark, tmp_path / "log", LOG_DDL)
     job = LatencyBySizeStream(spark, folder)
     first, second, uncaptured = (1, at(0), at(0), 200, 10.0), (2, at(0), at(0), 503, 30.0), (9, at(0), at(0), 500, 1.0)
-    for captured, logged in (([request(1, 1), request(3, 1)], [second, uncaptured]), ([request(2, 1)], [first, second])):
+    deliveries = [([request(1, 1), request(3, 1)], [second, uncaptured]), ([request(2, 1)], [first, second])]
+    for captured, logged in deliveries:
         requests.deliver(captured)
         log.deliver(logged)
         run_to_end(job.start(requests.stream, log.stream))
