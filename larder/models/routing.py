@@ -16,7 +16,7 @@ import numpy as np
 MASKED_LEVELS = 6
 MAX_MASK_CELLS = 2**24
 # Rows are routed in slices of about this many (row, tree) pairs, which keeps the work inside the CPU cache.
-PAIRS_PER_SLICE = 2**15
+PAIRS_PER_SLICE = 2**16
 
 
 class Forest(NamedTuple):

@@ -24,7 +24,7 @@ from larder.workspace import ScratchFolder
 BLOCK_ROWS = 2**15
 BLOCK_SCHEMA = StructType().add("fit", "integer").add("shard", "integer").add("payload", "binary")
 # Partial sums are added up by the application itself only below this total size; above it they are shuffled.
-MAX_COLLECTED_BYTES = 24 * 2**20
+MAX_COLLECTED_BYTES = 96 * 2**20
 
 # Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
 # that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per core for the job itself.
@@ -44,7 +44,7 @@ class Block(NamedTuple):
 
 
 class Summary(Protocol):
-    """Figures that one fit needs from a pass. They come in parts, each of which adds up over the blocks."""
+    """What one fit needs from a pass. Each part is an array of figures x cells that adds up over blocks."""
 
     n_bytes: int
 
@@ -126,7 +126,7 @@ def pack(payload: Any, **keys: int) -> pa.RecordBatch:
 
 
 class _Sparse(NamedTuple):
-    """An array without its zeros. Deep in a tree, most histogram cells are empty."""
+    """An array of figures x cells without its empty cells. Deep in a tree, most histogram cells are empty."""
 
     shape: tuple[int, ...]
     filled: np.ndarray
@@ -134,8 +134,9 @@ class _Sparse(NamedTuple):
 
     @classmethod
     def of(cls, array: np.ndarray) -> "_Sparse":
-        filled = array.ravel() != 0
-        values = array.ravel().take(np.flatnonzero(filled))
+        figures = array.reshape(len(array), -1)
+        filled = (figures != 0).any(axis=0)
+        values = figures.take(np.flatnonzero(filled), axis=1)
         if values.dtype == np.int64 and np.abs(values).max(initial=0) < 2**31:
             values = values.astype(np.int32)
         return cls(array.shape, np.packbits(filled), values)
@@ -146,7 +147,9 @@ class _Sparse(NamedTuple):
         for shape, filled, values in arrays:
             if total is None:
                 total = np.zeros(shape, np.promote_types(values.dtype, np.int64))
-            total.ravel()[np.flatnonzero(np.unpackbits(filled).view(bool))] += values
+            cells = np.flatnonzero(np.unpackbits(filled).view(bool))
+            for figure, addends in zip(total, values.astype(total.dtype)):
+                np.add.at(figure.ravel(), cells, addends)
         return total
 
 

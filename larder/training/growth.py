@@ -54,7 +54,7 @@ class GrowingEnsemble:
         self._passes_between_rounds = 1 if params.overlap_rounds else params.max_depth
         self._settled: list[np.ndarray] = []
         self._recent = np.zeros(0, NODE)
-        self._row_seeds, self._usable = self._draw_samples()
+        self._row_seeds, self._features = self._draw_samples()
 
     @property
     def finished_rounds(self) -> int:
@@ -78,8 +78,8 @@ class GrowingEnsemble:
         for start in range(0, max(1, len(open_nodes)), step):
             some = open_nodes[start : start + step]
             closed = closed_nodes[:0] if start else closed_nodes
-            usable = self._usable[nodes["tree"][some]]
-            searches.append(SplitSearch(trees, self.params, some, closed, row_seeds, usable, n_edges))
+            features = self._features[nodes["tree"][some]]
+            searches.append(SplitSearch(trees, self.params, some, closed, row_seeds, features, n_edges))
         return searches
 
     def end_pass(self, records: np.ndarray) -> None:
@@ -166,7 +166,8 @@ class GrowingEnsemble:
         n_trees, n_features = self.params.n_estimators * self._n_outputs, len(self.edges)
         draws = np.random.default_rng(self.params.seed % 2**64).integers(2**32, size=(n_trees, 1 + n_features))
         n_usable = max(1, int(self.params.colsample_bytree * n_features))
-        return draws[:, 0].astype(np.uint32) | 1, draws[:, 1:].argsort(axis=1).argsort(axis=1) < n_usable
+        features = np.sort(draws[:, 1:].argsort(axis=1)[:, :n_usable], axis=1)
+        return draws[:, 0].astype(np.uint32) | 1, features.astype(np.int16)
 
     def _awaited_nodes(self) -> tuple[np.ndarray, np.ndarray]:
         """Nodes that may still split, and the other leaves of a round that this pass ends."""
@@ -178,7 +179,8 @@ class GrowingEnsemble:
     def _add_leaves(self, trees: np.ndarray) -> np.ndarray:
         """Append one leaf per entry of `trees`, and return a view of the new records."""
         first = len(self._recent)
-        self._recent = np.concatenate([self._recent, np.zeros(len(trees), NODE)])
+        room = np.zeros(len(trees) * NODE.itemsize, np.uint8)
+        self._recent = np.concatenate([self._recent.view(np.uint8), room]).view(NODE)
         leaves = self._recent[first:]
         leaves["tree"], leaves["left"] = trees, -1
         return leaves

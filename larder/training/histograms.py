@@ -44,12 +44,13 @@ class RecentTrees:
         return Router(self.forest, self.n_features, self.n_bins)
 
     def route(self, block: Block) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For slices of a block: current scores (classes x rows), and the node reached in each unfinished tree."""
-        for rows, nodes in self._router.look_up(block.bins):
-            scores = np.zeros((self.n_classes, len(nodes))) if block.scores is None else block.scores[:, rows].copy()
-            leaves = gather(self.leaf_values, nodes[:, : self.n_finished].T)
-            scores[-self.n_outputs :] += leaves.reshape(-1, self.n_outputs, len(nodes)).sum(axis=0)
-            yield rows, scores, nodes[:, self.n_finished :]
+        """For slices of a block: current scores (classes x rows), and nodes reached (unfinished trees x rows)."""
+        for rows, by_row in self._router.look_up(block.bins):
+            nodes = by_row.T.copy()
+            scores = np.zeros((self.n_classes, len(by_row))) if block.scores is None else block.scores[:, rows].copy()
+            leaves = gather(self.leaf_values, nodes[: self.n_finished])
+            scores[-self.n_outputs :] += leaves.reshape(-1, self.n_outputs, len(by_row)).sum(axis=0)
+            yield rows, scores, nodes[self.n_finished :]
 
     def add_to_scores(self, block: Block) -> Block:
         return block._replace(scores=np.concatenate([scores for _, scores, _ in self.route(block)], axis=1))
@@ -66,7 +67,7 @@ class SplitSearch:
     """A request for the best split of each of `open_nodes`, and the derivative sums of `closed_nodes`.
 
     Closed nodes belong to the oldest unfinished round. `row_seeds` has one odd multiplier per unfinished tree, which
-    turns a row's draw into that tree's row sample, and `usable` marks the features that each open node may split on.
+    turns a row's draw into that tree's row sample, and `features` lists those that each open node may split on.
     """
 
     trees: RecentTrees
@@ -74,29 +75,27 @@ class SplitSearch:
     open_nodes: np.ndarray
     closed_nodes: np.ndarray
     row_seeds: np.ndarray
-    usable: np.ndarray
+    features: np.ndarray
     n_edges: np.ndarray
 
     @property
     def n_bytes(self) -> int:
-        return 16 * (len(self.open_nodes) * self.trees.n_features * self.trees.n_bins + len(self.closed_nodes))
+        return 16 * (self.features.size * self.trees.n_bins + len(self.closed_nodes))
 
     @property
     def _nodes_per_part(self) -> int:
-        return max(1, CELLS_PER_PART // (self.trees.n_features * self.trees.n_bins))
+        return max(1, CELLS_PER_PART // (self.features.shape[1] * self.trees.n_bins))
 
     def partial_sums(self, blocks: Iterable[Block]) -> list[np.ndarray]:
-        """Part 0 holds the sums of the closed nodes; the others hold histograms, 2 x nodes x features x bins."""
-        trees, n_open = self.trees, len(self.open_nodes)
+        """Part 0 holds the sums of the closed nodes; the others hold histograms, 2 x bins x nodes x features."""
         closed = np.zeros((2, len(self.closed_nodes)), np.int64)
-        histograms = np.zeros((2, n_open, trees.n_features, trees.n_bins), np.int64)
+        histograms = np.zeros((2, self.trees.n_bins, *self.features.shape), np.int64)
         for block in blocks:
             for total, packed in zip((closed, histograms), self._packed_sums(block)):
                 total[0] += packed >> HESSIAN_BITS
                 total[1] += packed & (2**HESSIAN_BITS - 1)
-        histograms[:, ~self.usable] = 0
         step = self._nodes_per_part
-        return [closed, *(histograms[:, start : start + step] for start in range(0, n_open, step))]
+        return [closed, *(histograms[:, :, start : start + step] for start in range(0, len(self.open_nodes), step))]
 
     def conclude(self, part: int, total: np.ndarray) -> np.ndarray:
         """One SPLIT record per node of the part."""
@@ -104,62 +103,68 @@ class SplitSearch:
             records = np.zeros(total.shape[1], SPLIT)
             records["total"] = total.T / UNITS
             return records
-        usable = self.usable[(part - 1) * self._nodes_per_part :][: total.shape[1]]
-        return best_splits(total / UNITS, usable * self.n_edges, self.params)
+        features = self.features[(part - 1) * self._nodes_per_part :][: total.shape[2]]
+        return best_splits(total * (1 / UNITS), features, self.n_edges, self.params)
 
     def _packed_sums(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        trees = self.trees
+        trees, n_open = self.trees, len(self.open_nodes)
         by_node = np.zeros(len(trees.leaf_values), np.int64)
-        cells = np.zeros((trees.n_features, len(self.open_nodes) * trees.n_bins), np.int64)
+        cells = np.zeros((trees.n_features, n_open, trees.n_bins), np.int64)
         first_cell = np.full(len(by_node), -1)
-        first_cell[self.open_nodes] = np.arange(len(self.open_nodes)) * trees.n_bins
-        features = np.flatnonzero(self.usable.any(axis=0))
+        first_cell[self.open_nodes] = np.arange(n_open) * trees.n_bins
+        features = np.flatnonzero(np.bincount(self.features.ravel()))
         for rows, scores, nodes in trees.route(block):
             gradient, hessian = trees.derivatives(scores, block.labels[rows])
             packed = (np.rint(gradient * UNITS) * 2**HESSIAN_BITS + np.ceil(hessian * UNITS)).astype(np.int64)
-            weights = np.tile(packed.T, nodes.shape[1] // trees.n_outputs)
+            weights = np.tile(packed, (len(nodes) // trees.n_outputs, 1))
             if self.params.subsample < 1:
-                weights *= block.draws[rows, None] * self.row_seeds < int(self.params.subsample * 2**32)
+                weights *= self.row_seeds[:, None] * block.draws[rows] < int(self.params.subsample * 2**32)
             if len(self.closed_nodes):
-                np.add.at(by_node, nodes[:, : trees.n_outputs].ravel(), weights[:, : trees.n_outputs].ravel())
+                np.add.at(by_node, nodes[: trees.n_outputs].ravel(), weights[: trees.n_outputs].ravel())
             starts = gather(first_cell, nodes)
             counted = np.flatnonzero((starts >= 0) & (weights != 0))
-            starts, weights, row = gather(starts, counted), gather(weights, counted), counted // nodes.shape[1]
+            row = counted - counted // nodes.shape[1] * nodes.shape[1]
+            starts, weights = gather(starts, counted), gather(weights, counted)
             for feature in features:
                 cell = gather(block.bins[feature, rows].astype(np.intp), row)
                 cell += starts
-                np.add.at(cells[feature], cell, weights)
-        return by_node[self.closed_nodes], cells.reshape(trees.n_features, -1, trees.n_bins).swapaxes(0, 1)
+                np.add.at(cells[feature].ravel(), cell, weights)
+        return by_node[self.closed_nodes], cells[self.features, np.arange(n_open)[:, None]].transpose(2, 0, 1).copy()
 
 
-def best_splits(histograms: np.ndarray, n_cuts: np.ndarray, params: BoostingParams) -> np.ndarray:
-    """The split with the highest gain for each node, among the first `n_cuts[node, feature]` cuts of each feature.
+def best_splits(
+    histograms: np.ndarray, features: np.ndarray, n_edges: np.ndarray, params: BoostingParams
+) -> np.ndarray:
+    """The split with the highest gain for each node, from histograms of its `features` whose last bin is "missing".
 
     Missing values are tried on both sides. Where a node has none, they will follow the heavier side.
     """
-    n_nodes, n_features, n_bins = histograms.shape[1:]
-    below, missing = histograms[..., :-1].cumsum(axis=-1), histograms[..., -1:]
-    total = below[..., -1:] + missing
+    below, missing = histograms[:, :-1], histograms[:, -1:]
+    for last_left in range(1, below.shape[1]):
+        below[:, last_left] += below[:, last_left - 1]
+    total = below[:, -1:] + missing
     least_weight, penalty = max(params.min_child_weight, 1 / UNITS), max(params.reg_lambda, 1e-12)
-    is_cut = np.arange(n_bins - 1) < n_cuts[:, :, None]
-    node = np.arange(n_nodes)
+    is_cut = np.arange(below.shape[1])[:, None, None] < n_edges[features]
+    node = np.arange(len(features))
 
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + penalty)
 
-    splits = np.zeros(n_nodes, SPLIT)
-    splits["total"] = total[:, node, total[1, :, :, 0].argmax(axis=1), 0].T
+    splits = np.zeros(len(node), SPLIT)
+    splits["total"] = total[:, 0, :, 0].T
     for missing_left in (False, True) if missing.any() else (False,):
         left = below + missing if missing_left else below
         right = total - left
-        candidates = (worth(left) + worth(right)) * (is_cut & (np.minimum(left[1], right[1]) >= least_weight))
-        feature, last_left = np.divmod(candidates.reshape(n_nodes, -1).argmax(axis=1), n_bins - 1)
+        candidates = worth(left) + worth(right)
+        candidates *= is_cut & (left[1] >= least_weight) & (right[1] >= least_weight)
+        choice = candidates.max(axis=0).argmax(axis=1)
+        last_left = candidates[:, node, choice].argmax(axis=0)
         found = splits.copy()
-        found["left"] = left[:, node, feature, last_left].T
-        found["gain"] = candidates[node, feature, last_left] - worth(splits["total"].T)
-        found["feature"], found["cut"] = feature, last_left + 1
+        found["left"] = left[:, last_left, node, choice].T
+        found["gain"] = candidates[last_left, node, choice] - worth(splits["total"].T)
+        found["feature"], found["cut"] = features[node, choice], last_left + 1
         left_is_heavier = 2 * found["left"][:, 1] > found["total"][:, 1]
-        found["missing_left"] = np.where(missing[1, node, feature, 0] > 0, missing_left, left_is_heavier)
+        found["missing_left"] = np.where(missing[1, 0, node, choice] > 0, missing_left, left_is_heavier)
         better = found["gain"] > np.maximum(splits["gain"], MIN_GAIN)
         splits[better] = found[better]
     return splits

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larder.models.ensemble import NODE_KEY, TreeEnsemble
@@ -101,7 +100,7 @@ class _LeafSums:
             for rows, scores, nodes in self.trees.route(block):
                 gradient, hessian = self.trees.derivatives(scores, block.labels[rows])
                 for total, weights in zip(sums, (None, gradient.ravel(), hessian.ravel())):
-                    total += np.bincount(nodes.T.ravel(), weights, len(total))
+                    total += np.bincount(nodes.ravel(), weights, len(total))
         return [sums[:, -self.n_nodes :]]
 
     def conclude(self, part: int, total: np.ndarray) -> np.ndarray:
