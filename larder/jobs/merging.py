@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from larder.jobs.results import JobResult, report
 from larder.models.scoring import Predictor
 from larder.operators.cleaning import clean_by_file, encode_labels
-from larder.schema import FILE_KEY, LABEL, MERGED_SCHEMA, NUTRIENTS
+from larder.schema import FEATURES, FILE_KEY, LABEL, MERGED_SCHEMA, NUTRIENTS
 from larder.sources.filesystem import Location
 from larder.sources.parquet import escape_glob
 from larder.sources.raw_files import SOURCE_FILE, RawFiles
@@ -63,4 +63,4 @@ class MergedFiles:
 
     def read(self) -> DataFrame:
         stored = self._spark.read.schema(MERGED_SCHEMA).parquet(escape_glob(self._path))
-        return stored.where(F.col(NUTRIENTS[0]).isNotNull()).select(*FILE_KEY, *stored.columns[: -len(FILE_KEY)])
+        return stored.where(F.col(NUTRIENTS[0]).isNotNull()).select(*FILE_KEY, "product_id", *FEATURES)

@@ -37,5 +37,6 @@ def spread_out(df: DataFrame, source_path: str) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of figures as a table that lives in the query plan, so that reading it needs no Python worker."""
-    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
