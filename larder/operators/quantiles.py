@@ -7,8 +7,10 @@ a scan with a map-side aggregate, so only counts are shuffled, and the result do
 """
 
 import math
-from collections.abc import Callable, Hashable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import column, quoted
 from larder.operators.joins import GROUP_ROWS, GroupSummary
-from larder.sources.tables import small_table
 
 # The first pass uses a logarithmic grid, which needs no knowledge of the data. Later ones cut a cell evenly.
 CELLS_PER_OCTAVE = 32
@@ -44,6 +45,19 @@ class RankedValues:
         return below if below == above else below + (above - below) * (position - math.floor(position))
 
 
+class _Cell(NamedTuple):
+    """`size` values from `low` to `high`, which have `before` smaller values ahead of them."""
+
+    before: int
+    size: int
+    low: float
+    high: float
+
+    def sql(self) -> str:
+        before, size, low, high = (f"{value}{'L' if isinstance(value, int) else 'D'}" for value in self)
+        return f"struct({before} AS before, {size} AS size, {low} AS low, {high} AS high)"
+
+
 def column_quantiles(df: DataFrame, names: Sequence[str], probabilities: Sequence[float]) -> dict[str, RankedValues]:
     """What `RankedValues.quantile` needs for exact quantiles of each column. Null and NaN are ignored."""
 
@@ -65,17 +79,17 @@ def order_statistics(
     ranks_for: Callable[[int], Sequence[int]],
     rank_error: float = 0.0,
     cells_per_octave: int = CELLS_PER_OCTAVE,
-) -> dict[Hashable, RankedValues]:
-    """For each of a few series in a (series, value) table, the values at the ranks `ranks_for(count)`.
+) -> dict[int, RankedValues]:
+    """For each of a few numbered series in a (series, value) table, the values at the ranks `ranks_for(count)`.
 
     With a `rank_error` above 0, an answer may lie up to that share of the series below its rank. Use
     `group_quantiles` when the number of series grows with the data.
     """
-    found: dict[Hashable, RankedValues] = {}
-    wanted: dict[Hashable, np.ndarray] = {}
+    found: dict[int, RankedValues] = {}
+    wanted: dict[int, np.ndarray] = {}
     cells = _cells(values, ["series", F.lit(0).alias("before")], _grid(cells_per_octave))
     while True:
-        unresolved = {}
+        unresolved = defaultdict(set)
         for (series, before), (sizes, lows, highs) in _collect_cells(cells).items():
             ends = before + np.cumsum(sizes)
             if series not in found:
@@ -89,10 +103,10 @@ def order_statistics(
                 elif rank == ends[cell] - 1:
                     found[series].at[rank] = high
                 else:
-                    unresolved[series, start] = (series, start, int(sizes[cell]), low, high)
+                    unresolved[series].add(_Cell(start, int(sizes[cell]), low, high))
         if not unresolved:
             return found
-        cells = _split_listed_cells(values, list(unresolved.values()))
+        cells = _split_listed_cells(values, unresolved)
 
 
 def group_quantiles(
@@ -105,7 +119,9 @@ def group_quantiles(
     """
     groups = [f"_by_{number}" for number in range(len(by))]
     keys = [*groups, "series"]
-    values = as_series(df, list(map(quoted, names)), [column(key).alias(alias) for key, alias in zip(by, groups)])
+    aliased = [column(key).alias(alias) for key, alias in zip(by, groups)]
+    values = as_series(df, list(map(quoted, names)), aliased)
+    rows = df.select(*aliased, F.array(*map(quoted, names)).cast("array<double>").alias("_values"))
     positions = [f"({probability!r}D * ({GROUP_ROWS} - 1))" for probability in probabilities]
     holds_rank = " OR ".join(_holds_sql(f"{side}{position}") for position in positions for side in ("floor", "ceil"))
 
@@ -119,12 +135,13 @@ def group_quantiles(
     part = _part(SORTABLE_CELL, PARTS_PER_CELL)
     largest = math.inf
     while largest > SORTABLE_CELL:
-        summary = GroupSummary(cells, keys, largest=F.expr("max(if(low < high, size, 0))"))
+        summary = GroupSummary(cells, groups, largest=F.expr("max(if(low < high, size, 0))"))
         largest = summary.figures["largest"]
         if not largest:
             cells = summary.table.repartition(*groups)
             break
-        inside = summary.join_onto(values).where("value BETWEEN low AND high")
+        paired = summary.join_onto(rows).withColumn("value", F.expr("_values[series]"))
+        inside = paired.where("value BETWEEN low AND high")
         # A group has a bounded number of parts, so one shuffle by group can serve all the steps that follow.
         parts = _cells(inside, [*keys, GROUP_ROWS, "before"], part).repartition(*groups)
         cells = keep_wanted(parts, [*keys, "before"])
@@ -134,8 +151,8 @@ def group_quantiles(
 
 
 def _grid(cells_per_octave: int) -> Column:
-    """The value's cell on a logarithmic grid. Doubles span under 1100 octaves each way, so signs never mix."""
-    return F.expr(f"signum(value) * rint((log2(abs(double(value))) + 1100) * {cells_per_octave})")
+    """The value's cell on a logarithmic grid. No double has a logarithm below -750, so signs never mix."""
+    return F.expr(f"signum(value) * rint((ln(abs(double(value))) + 750) * {round(cells_per_octave / math.log(2))})")
 
 
 def _part(sortable: int, n_parts: int) -> Column:
@@ -148,7 +165,7 @@ def _cells(values: DataFrame, keys: Sequence[Column | str], cell: Column) -> Dat
     return values.groupBy(*keys, cell.alias("_cell")).agg(*summary).drop("_cell")
 
 
-def _collect_cells(cells: DataFrame) -> dict[tuple[Hashable, int], tuple[np.ndarray, ...]]:
+def _collect_cells(cells: DataFrame) -> dict[tuple[int, int], tuple[np.ndarray, ...]]:
     """Sizes, lows and highs of the cells in ascending order, for each series and parent cell."""
     table = cells.limit(MAX_COLLECTED_CELLS + 1).toArrow()
     if table.num_rows > MAX_COLLECTED_CELLS:
@@ -161,14 +178,13 @@ def _collect_cells(cells: DataFrame) -> dict[tuple[Hashable, int], tuple[np.ndar
     }
 
 
-def _split_listed_cells(values: DataFrame, listed: list[tuple]) -> DataFrame:
-    """The parts of the listed cells. There is at most one of those per wanted rank, so they are broadcast."""
-    types = dict(values.dtypes)
-    schema = f"key {types['series']}, before bigint, size bigint, low {types['value']}, high {types['value']}"
-    cells = small_table(values.sparkSession, listed, schema)
-    inside = values.join(F.broadcast(cells), F.expr("series <=> key AND value BETWEEN low AND high"))
-    allowance = max(2, MAX_COLLECTED_CELLS // (2 * len(listed)))
-    return _cells(inside, ["series", "before"], _part(min(SORTABLE_CELL, allowance), min(PARTS_PER_CELL, allowance)))
+def _split_listed_cells(values: DataFrame, listed: dict[int, set[_Cell]]) -> DataFrame:
+    """The parts of the listed cells of each series. There is at most one per wanted rank, so they are plan literals."""
+    entries = (f"{series}L, array({', '.join(map(_Cell.sql, sorted(cells)))})" for series, cells in listed.items())
+    paired = values.selectExpr("*", f"inline(try_element_at(map({', '.join(entries)}), series))")
+    allowance = max(2, MAX_COLLECTED_CELLS // (2 * sum(map(len, listed.values()))))
+    part = _part(min(SORTABLE_CELL, allowance), min(PARTS_PER_CELL, allowance))
+    return _cells(paired.where("value BETWEEN low AND high"), ["series", "before"], part)
 
 
 def _holds_sql(rank: str) -> str:

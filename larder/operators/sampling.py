@@ -24,7 +24,7 @@ DEFAULT_FOLDS = 3
 # Copies of one row are numbered in runs of this length, and the runs are spread over the cluster.
 COPIES_PER_RUN = 100_000
 # Rows are numbered within ranges of draws that share this many leading bits.
-POSITION_RANGE_BITS = 16
+POSITION_RANGE_BITS = 14
 
 
 def with_draws(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -109,12 +109,12 @@ def stratified_folds(df: DataFrame, label: str, n_folds: int = DEFAULT_FOLDS, se
     def fold_ends(count: int) -> list[int]:
         return [-(-count * fold // n_folds) - 1 for fold in range(1, n_folds)]
 
-    drawn, draw = stored_draws(df, seed), _redraw(f"folds {seed}")
-    classes = order_statistics(drawn.select(column(label).alias("series"), draw.alias("value")), fold_ends)
+    drawn, draw, stratum = stored_draws(df, seed), _redraw(f"folds {seed}"), F.xxhash64(column(label))
+    classes = order_statistics(drawn.select(stratum.alias("series"), draw.alias("value")), fold_ends)
     fold = F.when(F.lit(False), 0)
     for value, ranked in classes.items():
         ends_passed = sum((draw > ranked.at[rank]).cast("int") for rank in fold_ends(ranked.count))
-        fold = fold.when(column(label).eqNullSafe(value), ends_passed)
+        fold = fold.when(stratum == value, ends_passed)
     return drawn.withColumn("fold", fold)
 
 

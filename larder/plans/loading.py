@@ -7,7 +7,6 @@ from larder.operators import sampling
 from larder.operators.cleaning import nutrient_coverage
 from larder.plans.inputs import output_path, preprocessed_foods, raw_foods, raw_foods_path
 from larder.schema import LABEL, NUTRIENTS, VERSION_KEY
-from larder.session import shuffle_width
 from larder.sources.filesystem import Location
 from larder.sources.parquet import load_dataset, load_parquet
 from larder.sources.sinks import write_csv_report, write_table
@@ -26,7 +25,7 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_parquet_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw foods, loaded from a flat folder of several files."""
-    return load_parquet(spark, _flat_folder(raw_foods(spark, data_dir).select(*_FOOD_COLUMNS)))
+    return load_parquet(spark, _flat_folder(raw_foods(spark, data_dir, spread=True).select(*_FOOD_COLUMNS)))
 
 
 def scan_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved dataset: exactly a quarter of a folder of raw foods."""
-    folder = _flat_folder(raw_foods(spark, data_dir))
+    folder = _flat_folder(raw_foods(spark, data_dir, spread=True))
     built = datasets.build_dataset(spark, folder, output_path(spark, "dataset"), SAMPLE_FRACTION)
     return built.table.select(*_FOOD_COLUMNS)
 
@@ -86,7 +85,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.selectExpr(*VERSION_KEY, _GRADE, "fold")
 
 
-def _flat_folder(df: DataFrame) -> str:
-    folder = output_path(df.sparkSession, "files")
-    df.repartition(max(2, shuffle_width(df.sparkSession))).write.parquet(folder)
+def _flat_folder(foods: DataFrame) -> str:
+    folder = output_path(foods.sparkSession, "files")
+    foods.write.parquet(folder)
     return folder

@@ -16,10 +16,16 @@ from larder.workspace import ScratchFolder
 _PACKAGE = "larder"
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -31,8 +37,8 @@ def job_session() -> SparkSession:
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(_PACKAGE).config("spark.sql.shuffle.partitions", 8)
-    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(_PACKAGE)
+    return builder.config(map={**_SESSION_SETTINGS, **_SMALL_DATA_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

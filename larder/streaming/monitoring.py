@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.traffic import is_error, measured_latency
 from larder.functions.values import finite
-from larder.operators.requests import check_requests, parse_records
+from larder.operators.requests import check_requests, drop_redelivered, parse_records
 from larder.operators.service import CPU_TARGET_PERCENT
 from larder.schema import NUTRIENTS
 from larder.streaming.job import StreamJob
@@ -17,8 +17,7 @@ from larder.workspace import cached
 class RequestMetricsStream(StreamJob):
     """Keeps traffic, errors and latency per five minutes, and sets aside requests that were logged too late.
 
-    The log must arrive in order of `logged_at`, give or take `disorder`. A redelivered row repeats its first
-    `logged_at`, so it is either still remembered or behind the watermark, and the remembered ids stay bounded.
+    The log must arrive in order of `logged_at`, give or take `disorder`, which bounds the ids that are remembered.
     """
 
     WINDOW = "5 minutes"
@@ -37,16 +36,9 @@ class RequestMetricsStream(StreamJob):
 
     def start(self, log: DataFrame, disorder: str = "1 hour") -> list[StreamingQuery]:
         is_late = F.expr(f"logged_at > received_at + INTERVAL {self.LATE_AFTER}")
-        # Watermarks need a zoned timestamp. Counting from the epoch gives one whatever the session's time zone.
-        shipped = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', logged_at))")
-
-        def once(rows: DataFrame) -> DataFrame:
-            marked = rows.withColumn("_shipped", shipped).withWatermark("_shipped", disorder)
-            return marked.dropDuplicates(["request_id", "_shipped"]).drop("_shipped")
-
         latency = F.when(~is_late, measured_latency())
         windows = (
-            once(log)
+            drop_redelivered(log, disorder)
             .groupBy(F.window("received_at", self.WINDOW))
             .agg(
                 F.count_if(~is_late).alias("n_requests"),
@@ -59,7 +51,7 @@ class RequestMetricsStream(StreamJob):
         )
         return [
             self._each_batch("windows", windows, "update", self.windows.write),
-            self._each_batch("late", once(log.where(is_late)), "append", self.late.write),
+            self._each_batch("late", drop_redelivered(log.where(is_late), disorder), "append", self.late.write),
         ]
 
 
@@ -74,20 +66,18 @@ class FeatureDriftStream(StreamJob):
         schema = "window_start timestamp_ntz, feature string, n_values bigint, mean_value double, shift double"
         return UpsertTable(self.folder / "windows", schema, ["window_start", "feature"])
 
-    def start(self, requests: DataFrame, training: DataFrame) -> list[StreamingQuery]:
-        moments = [F.array(F.avg(name), F.stddev_samp(name)).alias(name) for name in NUTRIENTS]
+    def start(self, requests: DataFrame, training: DataFrame, disorder: str | None = None) -> list[StreamingQuery]:
+        """Requests count however late they are. With a known `disorder`, old request ids are forgotten."""
+        moments = (F.array(finite(F.avg(name)), finite(F.stddev_samp(name))).alias(name) for name in NUTRIENTS)
         baseline = self._fixed("baseline", lambda: training.agg(*moments).first().asDict())
         figures = (
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.count(name).alias("n_values"),
-                F.avg(name).alias("mean_value"),
-                F.try_divide(F.avg(name) - F.lit(mean), finite(F.lit(deviation).cast("double"))).alias("shift"),
+            F.expr(f"struct('{name}' AS feature, count({name}) AS n_values, avg({name}) AS mean_value)").withField(
+                "shift", F.try_divide(F.avg(name) - F.lit(mean), F.lit(deviation))
             )
             for name, (mean, deviation) in baseline.items()
         )
         windows = (
-            parse_records(requests)
+            parse_records(requests, disorder=disorder)
             .groupBy(F.window("received_at", self.WINDOW, self.SLIDE))
             .agg(F.array(*figures).alias("figures"))
             .select(F.col("window.start").alias("window_start"), F.inline("figures"))

@@ -15,7 +15,7 @@ from larder.sources.filesystem import Location
 from larder.sources.raw_files import publish_raw_files, stage_raw_files
 from larder.workspace import scratch_path
 
-N_DELIVERIES = 4
+N_DELIVERIES = 3
 
 
 class Feed(Protocol):

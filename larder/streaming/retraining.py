@@ -53,8 +53,8 @@ class RetrainingStream(StreamJob):
         schema = "request_id bigint, record_no int, received_at timestamp_ntz, model_version int, prediction int"
         return AppendTable(self.folder / "graded", schema)
 
-    def start(self, requests: DataFrame) -> list[StreamingQuery]:
-        return [self._each_batch("graded", parse_records(requests), "append", self._handle)]
+    def start(self, requests: DataFrame, disorder: str | None = None) -> list[StreamingQuery]:
+        return [self._each_batch("graded", parse_records(requests, disorder=disorder), "append", self._handle)]
 
     @property
     def _hours(self) -> UpsertTable:

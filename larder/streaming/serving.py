@@ -25,8 +25,10 @@ class ReplyStream(StreamJob):
     def refused(self) -> AppendTable:
         return AppendTable(self.folder / "refused", "request_id bigint, endpoint string, status string, body string")
 
-    def start(self, requests: DataFrame, predictor: Predictor) -> list[StreamingQuery]:
-        answered = answer_requests(distinct_requests(requests.where(F.col("endpoint") == SINGLE_ENDPOINT)), predictor)
+    def start(self, requests: DataFrame, predictor: Predictor, disorder: str | None = None) -> list[StreamingQuery]:
+        """With a known `disorder` of the arrivals, such as "1 hour", old request ids are forgotten."""
+        single = requests.where(F.col("endpoint") == SINGLE_ENDPOINT)
+        answered = answer_requests(distinct_requests(single, disorder=disorder), predictor)
         answered = answered.withColumn("prediction", F.get("predictions", 0)).drop("predictions")
         return [self._each_batch("replies", answered, "append", self._store)]
 

@@ -6,32 +6,35 @@ executor therefore only means that some blocks are read again.
 """
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import cache
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.workspace import ScratchFolder
 
 BLOCK_ROWS = 2**15
-BLOCK_SCHEMA = StructType().add("fit", "integer").add("shard", "integer").add("payload", "binary")
-# Partial sums are added up by the application itself only below this total size; above it they are shuffled.
+# Partial sums are added up by the application itself only below this total size. Above it they are shuffled, in as
+# many steps as it takes for no task to add up more than about FAN_IN versions of a part.
 MAX_COLLECTED_BYTES = 96 * 2**20
-
+FAN_IN = 64
 # Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
 # that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per core for the job itself.
 REWRITE_COST_PER_ROW = 100
 REWRITE_COST_PER_CORE = 6_000_000
 
-_PART_SCHEMA = StructType().add("fit", "integer").add("part", "integer").add("payload", "binary")
+_PARCEL_FIELDS = pa.schema({"fit": pa.int32(), "part": pa.int32(), "payload": pa.binary()})
+PARCEL_SCHEMA = from_arrow_schema(_PARCEL_FIELDS)
 
 
 class Block(NamedTuple):
@@ -43,6 +46,18 @@ class Block(NamedTuple):
     scores: np.ndarray | None = None
 
 
+class Parcel(NamedTuple):
+    """One row of the tables here: a block and its shard's number, or sums and the number of their part."""
+
+    fit: int
+    part: int
+    payload: Any
+
+    def to_arrow(self) -> pa.RecordBatch:
+        columns = [[self.fit], [self.part], [pickle.dumps(self.payload, protocol=5)]]
+        return pa.record_batch(columns, schema=_PARCEL_FIELDS)
+
+
 class Summary(Protocol):
     """What one fit needs from a pass. Each part is an array of figures x cells that adds up over blocks."""
 
@@ -59,54 +74,49 @@ class BlockTable(AbstractContextManager):
     def __init__(self, blocks: DataFrame, n_shards: int, n_partitions: int):
         self._n_shards = n_shards
         self._n_partitions = n_partitions
+        self._n_cores = blocks.sparkSession.sparkContext.defaultParallelism
         self._blocks = blocks.persist()
         self._folder: ScratchFolder | None = None
 
     def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, list]:
         """Run one pass for all the fits together. Returns each fit's concluded parts, in order."""
 
-        def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _prepare_worker()
-            for fit, rows in groupby(_unpack(batches, summaries), itemgetter(0)):
-                for part, sums in enumerate(summaries[fit].partial_sums(block for _, _, block in rows)):
-                    yield pack(fit=fit, part=part, payload=_Sparse.of(sums))
-
-        def conclude(partials: Iterable[tuple[int, int, _Sparse]]) -> Iterator[tuple[int, int, Any]]:
-            for (fit, part), rows in groupby(partials, itemgetter(0, 1)):
-                yield fit, part, summaries[fit].conclude(part, _Sparse.total(sums for _, _, sums in rows))
+        def sum_blocks(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
+            for fit, own in groupby(blocks, attrgetter("fit")):
+                for part, sums in enumerate(summaries[fit].partial_sums(block.payload for block in own)):
+                    yield Parcel(fit, part, _Sparse.of(sums))
 
-        def conclude_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, part, conclusion in conclude(_unpack(batches, summaries)):
-                yield pack(fit=fit, part=part, payload=conclusion)
+        def conclude(partials: Iterable[Parcel]) -> Iterator[Parcel]:
+            for fit, part, total in _add_up(partials):
+                yield Parcel(fit, part, summaries[fit].conclude(part, total))
 
-        partials = self._blocks.mapInArrow(sum_blocks, _PART_SCHEMA)
+        fits = set(summaries)
+        partials = _map_parcels(self._blocks, fits, sum_blocks)
         if self._n_shards * sum(summary.n_bytes for summary in summaries.values()) <= MAX_COLLECTED_BYTES:
-            conclusions = conclude(_collect(partials, summaries))
+            conclusions = conclude(_collect(partials, fits))
         else:
-            gathered = partials.repartition(self._n_partitions, "fit", "part").sortWithinPartitions("fit", "part")
-            conclusions = _collect(gathered.mapInArrow(conclude_in_task, _PART_SCHEMA), summaries)
-        found = {fit: [row[2] for row in rows] for fit, rows in groupby(conclusions, itemgetter(0))}
-        for fit in summaries.keys() - found.keys():
-            found[fit] = [summaries[fit].conclude(*part) for part in enumerate(summaries[fit].partial_sums([]))]
+            conclusions = _collect(_map_parcels(self._gather_parts(partials, fits), fits, conclude), fits)
+        found = {fit: [part.payload for part in parts] for fit, parts in groupby(conclusions, attrgetter("fit"))}
+        for without_rows in fits - found.keys():
+            summary = summaries[without_rows]
+            found[without_rows] = [summary.conclude(*part) for part in enumerate(summary.partial_sums([]))]
         return found
 
     def rewrite_cost(self, n_rows: int) -> int:
         """How many evaluations of a tree on a row take as long as rewriting `n_rows` rows."""
-        cores = self._blocks.sparkSession.sparkContext.defaultParallelism
-        return REWRITE_COST_PER_CORE * cores + REWRITE_COST_PER_ROW * n_rows
+        return REWRITE_COST_PER_CORE * self._n_cores + REWRITE_COST_PER_ROW * n_rows
 
     def rewrite(self, updates: Mapping[int, Callable[[Block], Block]]) -> None:
         """Replace the table by the updated blocks of the given fits. Other fits are dropped."""
 
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, shard, block in _unpack(batches, updates):
-                yield pack(fit=fit, shard=shard, payload=updates[fit](block))
+        def update(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
+            return (block._replace(payload=updates[block.fit](block.payload)) for block in blocks)
 
         spark = self._blocks.sparkSession
         folder = ScratchFolder(spark, "training-blocks")
-        self._blocks.mapInArrow(update, BLOCK_SCHEMA).write.parquet(f"{folder.path}/blocks")
+        _map_parcels(self._blocks, set(updates), update).write.parquet(f"{folder.path}/blocks")
         self.close()
-        stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder.path}/blocks")
+        stored = spark.read.schema(PARCEL_SCHEMA).parquet(f"{folder.path}/blocks")
         self._blocks = stored.coalesce(self._n_partitions).sortWithinPartitions("fit").persist()
         self._folder = folder
 
@@ -118,11 +128,15 @@ class BlockTable(AbstractContextManager):
     def __exit__(self, *error) -> None:
         self.close()
 
-
-def pack(payload: Any, **keys: int) -> pa.RecordBatch:
-    """One row of integer keys and a pickled payload."""
-    columns = {name: pa.array([key], pa.int32()) for name, key in keys.items()}
-    return pa.record_batch({**columns, "payload": pa.array([pickle.dumps(payload, protocol=5)], pa.binary())})
+    def _gather_parts(self, partials: DataFrame, fits: set[int]) -> DataFrame:
+        """Bring all sums of a part together in one partition, adding them up in groups on the way."""
+        n_groups = math.ceil(self._n_shards / FAN_IN)
+        while n_groups > 1:
+            grouped = partials.withColumn("group", F.spark_partition_id() % n_groups)
+            grouped = grouped.repartition(self._n_cores, "fit", "part", "group").drop("group")
+            partials = _map_parcels(grouped.sortWithinPartitions("fit", "part"), fits, _add_up_sparse)
+            n_groups = math.ceil(n_groups / FAN_IN)
+        return partials.repartition(self._n_cores, "fit", "part").sortWithinPartitions("fit", "part")
 
 
 class _Sparse(NamedTuple):
@@ -153,15 +167,35 @@ class _Sparse(NamedTuple):
         return total
 
 
-def _collect(parts: DataFrame, fits: Container[int]) -> list[tuple[int, int, Any]]:
-    return sorted(_unpack(parts.toArrow().to_batches(), fits), key=itemgetter(0, 1))
+def _add_up(partials: Iterable[Parcel]) -> Iterator[Parcel]:
+    """One dense total for each run of sparse sums of the same fit and part."""
+    for (fit, part), own in groupby(partials, attrgetter("fit", "part")):
+        yield Parcel(fit, part, _Sparse.total(sums.payload for sums in own))
+
+
+def _add_up_sparse(partials: Iterable[Parcel]) -> Iterator[Parcel]:
+    return (total._replace(payload=_Sparse.of(total.payload)) for total in _add_up(partials))
+
+
+def _map_parcels(table: DataFrame, fits: set[int], step: Callable[[Iterator[Parcel]], Iterator[Parcel]]) -> DataFrame:
+    """Apply `step` to each partition's parcels of the given fits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _prepare_worker()
+        return (parcel.to_arrow() for parcel in step(_unpack(batches, fits)))
+
+    return table.mapInArrow(run, PARCEL_SCHEMA)
+
+
+def _collect(table: DataFrame, fits: Container[int]) -> list[Parcel]:
+    return sorted(_unpack(table.toArrow().to_batches(), fits), key=attrgetter("fit", "part"))
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], fits: Container[int]) -> Iterator[tuple[int, int, Any]]:
+def _unpack(batches: Iterable[pa.RecordBatch], fits: Container[int]) -> Iterator[Parcel]:
     for batch in batches:
-        for fit, key, payload in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+        for fit, part, payload in zip(batch["fit"].to_pylist(), batch["part"].to_pylist(), batch["payload"]):
             if fit in fits:
-                yield fit, key, pickle.loads(payload.as_buffer())
+                yield Parcel(fit, part, pickle.loads(payload.as_buffer()))
 
 
 @cache

@@ -18,7 +18,7 @@ from larder.operators.quantiles import RankedValues, as_series, order_statistics
 from larder.operators.sampling import DRAW
 from larder.schema import require_columns
 from larder.session import ship_library
-from larder.training.blocks import BLOCK_ROWS, BLOCK_SCHEMA, Block, BlockTable, pack
+from larder.training.blocks import BLOCK_ROWS, PARCEL_SCHEMA, Block, BlockTable, Parcel
 
 MIN_BINS = 32
 MAX_BINS = 256
@@ -107,9 +107,9 @@ class TrainingData:
             *(value.alias(f"feature_{number}") for number, value in enumerate(self._values)),
         ).where(" OR ".join(f"in_{subset}" for subset in used))
         packer = _BlockPacker(self.features, self.classes, binnings)
-        blocks = inputs.repartition(n_shards).mapInArrow(packer.pack_rows, BLOCK_SCHEMA)
+        blocks = inputs.repartition(n_shards).mapInArrow(packer.pack_rows, PARCEL_SCHEMA)
         if len(binnings) > 1:
-            place = (F.col("fit") * n_shards + F.col("shard")) % n_partitions
+            place = (F.col("fit") * n_shards + F.col("part")) % n_partitions
             blocks = blocks.repartitionById(n_partitions, place).sortWithinPartitions("fit")
         return BlockTable(blocks, n_shards, n_partitions)
 
@@ -139,7 +139,7 @@ class _BlockPacker(NamedTuple):
                 if len(rows):
                     columns = zip(binning.features, binning.edges)
                     bins = np.stack([bin_values(values[name][rows], edges, binning.n_bins) for name, edges in columns])
-                    yield pack(fit=fit, shard=shard, payload=Block(bins, labels[rows], draws[rows]))
+                    yield Parcel(fit, shard, Block(bins, labels[rows], draws[rows])).to_arrow()
 
 
 def _bin_count(n_values: int) -> int:

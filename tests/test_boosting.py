@@ -92,6 +92,7 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(spark, monkeypatch
     # These limits make a small table take the paths of a large one.
     monkeypatch.setattr(data, "MAX_SHARD_ROWS", 130)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
     monkeypatch.setattr(blocks, "REWRITE_COST_PER_CORE", 0)
     monkeypatch.setattr(blocks, "REWRITE_COST_PER_ROW", 1)
     monkeypatch.setattr(growth, "CELLS_PER_SCAN", 1200)
