@@ -39,11 +39,10 @@ def rank_features(nodes: DataFrame, feature_names: Sequence[str], top_n: int | N
 def describe_trees(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of figures per tree, enough to tell whether a copy of a model is whole."""
     is_split = F.col("left_no") >= 0
+    link = F.when(is_split, F.struct("node_no", F.array("left_no", "right_no")))
     trees = nodes.groupBy(*by, "boost_round", "class_code").agg(
         F.count("*").cast("int").alias("n_nodes"),
-        F.map_from_entries(F.collect_list(F.when(is_split, F.struct("node_no", F.array("left_no", "right_no"))))).alias(
-            "children"
-        ),
+        F.map_from_entries(F.collect_list(link)).alias("children"),
         F.count_if(is_split & F.col("missing_left")).cast("int").alias("n_missing_left"),
         F.sum(F.when(is_split, F.col("threshold")).otherwise(0.0)).alias("threshold_sum"),
         F.sum(F.when(is_split, F.col("gain")).otherwise(0.0)).alias("gain_sum"),
@@ -54,7 +53,7 @@ def describe_trees(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     depth = F.expr(
         """aggregate(
              map_keys(children),
-             named_struct('level', array(int(NULL), 0), 'depth', 0),
+             named_struct('level', CAST(array(0) AS array<int>), 'depth', 0),
              (walk, step) -> named_struct(
                'level', flatten(transform(walk.level, node -> coalesce(try_element_at(children, node), array()))),
                'depth', walk.depth + int(exists(walk.level, node -> try_element_at(children, node) IS NOT NULL))),

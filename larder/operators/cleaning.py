@@ -1,6 +1,6 @@
 """From raw foods to model-ready rows: over a whole table, or file by file."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,13 @@ def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.selectExpr(*map(quoted, names))
 
 
+def as_doubles(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Widen the named columns, so that outputs have one schema whether or not a source stores whole numbers."""
+    types = dict(df.dtypes)
+    narrow = {name: column(name).cast("double") for name in names if types[name] != "double"}
+    return df.withColumns(narrow) if narrow else df
+
+
 def drop_missing(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any of the columns, by default in any column at all."""
     return df.where(is_complete(df, df.columns if names is None else names))
@@ -79,7 +86,8 @@ class Preprocessor:
     def transform(self, foods: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Columns: `keep`, which are only carried along, then the nutrients, the grade code and the ratio."""
         complete = drop_missing(select_columns(foods, [*keep, *self.inputs]), self.inputs)
-        return encode_labels(add_ratio(complete.where(~is_outlier(self.fences))), self.label)
+        inside = as_doubles(complete.where(~is_outlier(self.fences)), self.fences)
+        return encode_labels(add_ratio(inside), self.label)
 
     def stage_counters(self, foods: DataFrame) -> dict[str, Column]:
         """For each step in order, an aggregate over `foods` that counts the rows left after it."""
@@ -132,7 +140,7 @@ def clean_by_file(
     Columns: `file_key`, `keep`, the nutrients and the ratio. Grades play no part.
     """
     complete = drop_missing(select_columns(foods, [*file_key, *keep, *nutrients]), nutrients)
-    return add_ratio(remove_outliers(complete, nutrients, by=file_key))
+    return add_ratio(remove_outliers(as_doubles(complete, nutrients), nutrients, by=file_key))
 
 
 def file_cleaning_report(

@@ -152,7 +152,7 @@ def group_quantiles(
 
 def _grid(cells_per_octave: int) -> Column:
     """The value's cell on a logarithmic grid. No double has a logarithm below -750, so signs never mix."""
-    return F.expr(f"signum(value) * rint((ln(abs(double(value))) + 750) * {round(cells_per_octave / math.log(2))})")
+    return F.expr(f"floor(signum(value) * (ln(abs(double(value))) + 750) * {round(cells_per_octave / math.log(2))})")
 
 
 def _part(sortable: int, n_parts: int) -> Column:

@@ -12,6 +12,7 @@ from larder.models import inspection, permutation, scoring, store
 from larder.operators import evaluation, grading, requests
 from larder.operators.cleaning import Preprocessor, filter_valid_labels
 from larder.plans.inputs import (
+    REPORTED_FEATURES,
     captured_records,
     captured_requests,
     current_predictor,
@@ -23,8 +24,6 @@ from larder.plans.inputs import (
 from larder.schema import FEATURES, GRADE_CODES, GRADES, LABEL, VERSION_KEY
 from larder.sources.sinks import write_table
 
-REPORTED_FEATURES = 5
-
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw foods as the current model reads them: its features in its order, the ratio derived."""
@@ -162,13 +161,6 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.gain_importance(catalog.nodes, features, by=["model_id"])
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All features of the current model, ranked by importance."""
-    catalog = model_catalog(spark, data_dir)
-    current = catalog.history[-1]
-    return inspection.rank_features(catalog.nodes.where(F.col("model_id") == current.model_id), current.feature_names)
-
-
 def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV report of the saved current model's five most important features."""
     model_path = output_path(spark, "model")

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from larder.functions.values import count_missing
 from larder.jobs import datasets, training
 from larder.jobs.end_to_end import RawToModel
+from larder.models.inspection import rank_features
 from larder.models.scoring import Predictor
 from larder.models.store import save_model
 from larder.operators.cleaning import add_ratio, encode_labels
 from larder.operators.sampling import stored_draws
 from larder.plans.inputs import (
     QUICK_PARAMS,
+    REPORTED_FEATURES,
+    model_catalog,
     output_path,
     preprocessed_foods,
     raw_foods,
     raw_foods_path,
     registry_of_current_model,
 )
-from larder.plans.scoring import top_features
 from larder.schema import FEATURES, GRADE_CODES, LABEL, NUTRIENTS
 from larder.sources.filesystem import Location
 from larder.sources.tables import read_table, small_table
@@ -44,7 +46,7 @@ _GRADE = f"int({LABEL}) AS grade"
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default classifier's accuracy and log loss on its own training rows, after each boosting round."""
-    table = materialize(preprocessed_foods(spark, data_dir, spread=True), "preprocessed")
+    table = materialize(preprocessed_foods(spark, data_dir), "preprocessed")
     return Predictor(spark, fit_model(table, FEATURES, LABEL, classes=GRADE_CODES)).quality_by_round(table, LABEL)
 
 
@@ -164,9 +166,19 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _experiments(preprocessed_foods(spark, data_dir, ["data_year"])).backtest("data_year")
 
 
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that matter most to a quick model fitted on today's preprocessed foods."""
+    table = materialize(preprocessed_foods(spark, data_dir), "preprocessed")
+    model = fit_model(table, FEATURES, LABEL, QUICK_PARAMS, GRADE_CODES)
+    return rank_features(spark.createDataFrame(model.nodes), model.feature_names, REPORTED_FEATURES)
+
+
 def retrain_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy with only the current model's four most important features, and with eight."""
-    ranking = [row.feature for row in top_features(spark, data_dir).orderBy("importance_rank").collect()]
+    catalog = model_catalog(spark, data_dir)
+    current = catalog.history[-1]
+    ranked = rank_features(catalog.nodes.where(F.col("model_id") == current.model_id), current.feature_names)
+    ranking = [row.feature for row in ranked.orderBy("importance_rank").collect()]
     return _experiments(preprocessed_foods(spark, data_dir)).top_features(ranking, [4, 8])
 
 

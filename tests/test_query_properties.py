@@ -169,6 +169,11 @@ def test_backtest_trains_on_earlier_years_only(run):
     assert years.query("n_train >= 1000 and n_test >= 400").accuracy.between(0.62, 0.92).all()
 
 
+def test_top_features(run):
+    ranking = run(training.top_features).sort_values("importance_rank")
+    assert ranking.importance_rank.tolist() == [1, 2, 3, 4, 5] and ranking.importance.is_monotonic_decreasing
+
+
 def test_fewer_features_cost_accuracy(run):
     four, eight = run(training.retrain_top_features).itertuples()
     assert eight.feature_names.startswith(four.feature_names)
