@@ -15,15 +15,20 @@ from larder.sources.parquet import escape_glob
 
 MANIFEST = "_model.json"
 MAX_VERSIONS = 10_000
+NODES_PER_FILE = 250_000
 
 
 def save_model(spark: SparkSession, model: TreeEnsemble, path: str) -> None:
     """Replace the folder at `path` by the model's nodes as Parquet and a manifest, which is written last."""
-    spark.createDataFrame(model.nodes).coalesce(1).write.mode("overwrite").parquet(path)
+    write_nodes(spark, model.nodes, path)
     manifest = {"feature_names": model.feature_names, "classes": model.classes, "params": dict(model.params)}
     (Location(spark, path) / MANIFEST).create_json(manifest)
 
 
+def write_nodes(spark: SparkSession, nodes: pa.Table, path: str) -> None:
+    spark.createDataFrame(nodes).coalesce(1 + nodes.num_rows // NODES_PER_FILE).write.mode("overwrite").parquet(path)
+
+
 def has_model(spark: SparkSession, path: str) -> bool:
     """Whether a whole model lies at `path`."""
     return (Location(spark, path) / MANIFEST).exists()

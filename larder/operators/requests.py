@@ -1,6 +1,6 @@
 """JSON requests to the grading service: checking and parsing bodies, and building bodies and replies.
 
-All parsing runs in the JVM. A body is parsed once, and a bad one is reported by its status instead of an error.
+All parsing runs in the JVM. A bad body is reported by its status instead of an error.
 """
 
 from collections.abc import Sequence
@@ -18,11 +18,10 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/batch_predict"
 RECORDS_PER_BODY = 100
 
-_PARSER_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
+_PARSER_OPTIONS_SQL = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"""
+# 52 bits of the body's hash, which a double holds exactly.
+_SEAL_SQL = "shiftright(xxhash64(body), 12)"
 
 
 def check_requests(requests: DataFrame, nutrients: Sequence[str] = NUTRIENTS) -> DataFrame:
@@ -39,35 +38,27 @@ def check_requests(requests: DataFrame, nutrients: Sequence[str] = NUTRIENTS) ->
     """
     keys = [quoted(key) for key in (*nutrients, RATIO)]
     carried = [quoted(name) for name in requests.columns]
-    # A value's JSON text casts to a double only if it is a number. Anything else but null is marked as NaN.
-    numbers = ", ".join(
-        f"if(sent.{key} IS NULL OR is_variant_null(sent.{key}), NULL, "
-        f"coalesce(try_cast(to_json(sent.{key}) AS double), double('NaN'))) AS {key}"
-        for key in keys
-    )
-    typed = _evaluate_once(
-        _parse_bodies(requests, keys),
-        carried,
-        _numbers=F.expr(f"transform(_objects, sent -> struct({numbers}))"),
-        _has_all_keys=F.expr(" AND ".join(f"exists(_objects, sent -> sent.{key} IS NOT NULL)" for key in keys[:-1])),
-        _has_unreadable_value=F.col("_has_unreadable_value"),
-    )
-    is_bad = " OR ".join(f"abs(record.{key}) >= double('inf')" for key in keys)
-    status = f"""CASE WHEN _numbers IS NULL THEN 'malformed'
-                      WHEN _has_unreadable_value THEN 'bad_value'
-                      WHEN NOT _has_all_keys THEN 'absent_feature'
-                      WHEN exists(_numbers, record -> {is_bad}) THEN 'bad_value'
-                      ELSE 'ok' END"""
+    parsed = _evaluate_once(requests, carried, _parsed=_parse_sql(keys, "double"))
+    objects = "get(_parsed.lists, 0)"
+    is_well_formed = f"""array_size(_parsed.lists) = 2
+        AND get(get(_parsed.lists, 1), 0).{RATIO} = {_SEAL_SQL}
+        AND (endpoint <> '{SINGLE_ENDPOINT}' OR array_size({objects}) = 1)
+        AND forall({objects}, record -> record IS NOT NULL)"""
+    is_infinite = f"greatest({', '.join(f'abs(record.{key})' for key in keys)}) = double('inf')"
+    status = f"""CASE WHEN ({is_well_formed}) IS NOT TRUE THEN 'malformed'
+        WHEN _parsed.unread IS NOT NULL OR NOT ({_has_all_sql(objects, keys[:-1])}) THEN {_closer_look_sql(keys)}
+        WHEN exists({objects}, record -> {is_infinite}) THEN 'bad_value'
+        ELSE 'ok' END"""
 
     def with_ratio(record: Column) -> Column:
         derived = fat_carb_ratio(*(record[key] for key in RATIO_INPUTS))
         return record.withField(RATIO, F.coalesce(record[RATIO], derived))
 
-    return typed.withColumn("status", F.expr(status)).select(
+    return _evaluate_once(parsed, [*carried, "_parsed"], status=status).select(
         *carried,
         "status",
-        F.expr("array_size(_numbers) AS n_records"),
-        F.when(F.expr("status = 'ok'"), F.transform("_numbers", with_ratio)).alias("records"),
+        F.expr(f"if(status = 'malformed', NULL, array_size({objects})) AS n_records"),
+        F.when(F.expr("status = 'ok'"), F.transform(F.expr(objects), with_ratio)).alias("records"),
     )
 
 
@@ -151,30 +142,43 @@ def batch_records(df: DataFrame, size: int = RECORDS_PER_BODY, seed: int = DEFAU
     )
 
 
-def _parse_bodies(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append `_objects`, each body's records with their values as variants, or null if the body is malformed.
+def _sealed_sql() -> str:
+    """A JSON document whose `lists` holds the body's records and then a seal that the body cannot forge.
 
-    Spark's parser ignores text after the first value. So the body is parsed inside an array, followed by a seal that
-    it cannot forge: the seal comes out as the second element only if the body is exactly one value.
+    Spark's parser ignores text after the first value, but the seal is the second list only if the body is one value.
     """
-    seal = "string(xxhash64(body))"
     records = f"if(endpoint = '{SINGLE_ENDPOINT}', concat('[', body, ']'), body)"
-    sealed = f"""concat('{{"lists":[', {records}, ',[{{"{RATIO}":', {seal}, '}}]]}}')"""
-    schema = f"lists array<array<struct<{', '.join(f'{key} variant' for key in keys)}>>>, unread string"
-    carried = [quoted(name) for name in requests.columns]
-    parsed = _evaluate_once(requests, carried, _parsed=F.from_json(F.expr(sealed), schema, _PARSER_OPTIONS))
-    is_well_formed = f"""array_size(_parsed.lists) = 2
-        AND to_json(get(get(_parsed.lists, 1), 0).{RATIO}) = {seal}
-        AND (endpoint <> '{SINGLE_ENDPOINT}' OR array_size(get(_parsed.lists, 0)) = 1)
-        AND forall(get(_parsed.lists, 0), record -> record IS NOT NULL)"""
-    return parsed.selectExpr(
-        *carried,
-        f"if({is_well_formed}, get(_parsed.lists, 0), NULL) AS _objects",
-        "_parsed.unread IS NOT NULL AS _has_unreadable_value",
-    )
+    return f"""concat('{{"lists":[', {records}, ',[{{"{RATIO}":', string({_SEAL_SQL}), '}}]]}}')"""
+
+
+def _parse_sql(keys: Sequence[str], value_type: str) -> str:
+    """The sealed document's `lists`, and `unread`, which is set if some value did not fit the type."""
+    fields = ", ".join(f"{key} {value_type}" for key in keys)
+    return f"from_json({_sealed_sql()}, 'lists array<array<struct<{fields}>>>, unread string', {_PARSER_OPTIONS_SQL})"
+
+
+def _closer_look_sql(keys: Sequence[str]) -> str:
+    """The status of a well-formed body that doubles cannot settle, as they show null, absent and misfit values alike.
+
+    Variants tell those apart, at over twice the cost. A value's JSON text casts to a double only if it is a number.
+    """
+    objects = "get(exact.lists, 0)"
+    texts = f"array({', '.join(f'to_json(record.{key})' for key in keys)})"
+    is_bad = "text <> 'null' AND (abs(try_cast(text AS double)) < double('inf')) IS NOT TRUE"
+    # The parser recovers from broken syntax inside a value that it converts, but not inside one that it skips.
+    is_broken = f"from_json({_sealed_sql()}, 'unused int, unread string', {_PARSER_OPTIONS_SQL}).unread IS NOT NULL"
+    status = f"""CASE WHEN exact.unread IS NOT NULL THEN if({is_broken}, 'malformed', 'bad_value')
+        WHEN NOT ({_has_all_sql(objects, keys[:-1])}) THEN 'absent_feature'
+        WHEN exists({objects}, record -> exists({texts}, text -> {is_bad})) THEN 'bad_value'
+        ELSE 'ok' END"""
+    return f"transform(array({_parse_sql(keys, 'variant')}), exact -> {status})[0]"
+
+
+def _has_all_sql(objects: str, keys: Sequence[str]) -> str:
+    return " AND ".join(f"exists({objects}, record -> record.{key} IS NOT NULL)" for key in keys)
 
 
-def _evaluate_once(df: DataFrame, carried: Sequence[str], **values: Column) -> DataFrame:
+def _evaluate_once(df: DataFrame, carried: Sequence[str], **values: str) -> DataFrame:
     """Compute columns in a generator, which keeps the optimizer from copying them into every filter that follows."""
-    row = F.struct(*(value.alias(name) for name, value in values.items()))
-    return df.select(*carried, F.inline_outer(F.array(row)))
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in values.items())
+    return df.selectExpr(*carried, f"inline_outer(array(struct({fields})))")

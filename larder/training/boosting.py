@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.functions.values import column
 from larder.models.ensemble import TreeEnsemble
 from larder.models.scoring import align_features
+from larder.models.store import write_nodes
 from larder.operators.sampling import DRAW, stored_draws
 from larder.sources.filesystem import Location
 from larder.training.data import TrainingData
@@ -123,7 +124,7 @@ class _Progress:
     def save(self) -> None:
         state, nodes = self._folder / f"pass-{self._ensemble.n_passes:08d}", self._ensemble.nodes()
         table = pa.table({name: nodes[name].copy() for name in NODE.names} | {"position": np.arange(len(nodes))})
-        self._spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(state.path)
+        write_nodes(self._spark, table, state.path)
         (state / _PROGRESS_MANIFEST).create_json({"fit": self._identity, "n_passes": self._ensemble.n_passes})
 
     def restore(self) -> None:

@@ -5,10 +5,19 @@ from dataclasses import asdict, fields
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, HasProbabilityCol
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 
 from larder.models.ensemble import TreeEnsemble
 from larder.models.scoring import Predictor
+from larder.models.store import load_model, save_model
 from larder.training.boosting import fit_model
 from larder.training.data import split_features_label
 from larder.training.params import BoostingParams
@@ -18,14 +27,21 @@ def _param(name: str, converter) -> Param:
     return Param(Params._dummy(), name, f"{name}, as in BoostingParams", converter)
 
 
-class BoostedTreesModel(Model, HasPredictionCol, HasProbabilityCol):
+class BoostedTreesModel(Model, HasPredictionCol, HasProbabilityCol, MLReadable, MLWritable):
     """Appends the predicted class, as a double like other `pyspark.ml` models, and an array of probabilities."""
 
-    def __init__(self, ensemble: TreeEnsemble, **params):
+    def __init__(self, ensemble: TreeEnsemble | None = None, **params):
         super().__init__()
         self.ensemble = ensemble
         self._set(**params)
 
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         likelihoods = Predictor(dataset.sparkSession, self.ensemble).likelihoods(dataset)
         return dataset.withColumns(
@@ -36,7 +52,15 @@ class BoostedTreesModel(Model, HasPredictionCol, HasProbabilityCol):
         )
 
 
-class BoostedTreesClassifier(Estimator, HasInputCols, HasLabelCol, HasPredictionCol, HasProbabilityCol):
+class BoostedTreesClassifier(
+    Estimator,
+    HasInputCols,
+    HasLabelCol,
+    HasPredictionCol,
+    HasProbabilityCol,
+    DefaultParamsReadable,
+    DefaultParamsWritable,
+):
     """Multiclass boosted trees over plain numeric columns: `inputCols`, or else every column but the label."""
 
     n_estimators = _param("n_estimators", TypeConverters.toInt)
@@ -61,3 +85,16 @@ class BoostedTreesClassifier(Estimator, HasInputCols, HasLabelCol, HasPrediction
         ensemble = fit_model(dataset, features, label, params)
         outputs = {"predictionCol": self.getPredictionCol(), "probabilityCol": self.getProbabilityCol()}
         return BoostedTreesModel(ensemble, **outputs)
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        save_model(self.sparkSession, self.instance.ensemble, f"{path}/ensemble")
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> BoostedTreesModel:
+        model = super().load(path)
+        model.ensemble = load_model(self.sparkSession, f"{path}/ensemble")
+        return model

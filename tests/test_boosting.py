@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -172,9 +172,10 @@ def test_refreshed_leaves_equal_a_row_by_row_refit(spark, monkeypatch):
     assert_same_rows(refresh_leaves(model, as_table(spark, values, labels), "label").leaves, expected)
 
 
-def test_the_estimator_works_in_an_ml_pipeline(spark):
+def test_the_estimator_works_in_a_saved_ml_pipeline(spark, tmp_path):
     table = as_table(spark, *noisy_rows())
     classifier = BoostedTreesClassifier(n_estimators=50, max_depth=3, learning_rate=0.5)
-    fitted = Pipeline(stages=[classifier]).fit(table, {classifier.n_estimators: 3})
+    Pipeline(stages=[classifier]).fit(table, {classifier.n_estimators: 3}).save(str(tmp_path / "fitted"))
+    fitted = PipelineModel.load(str(tmp_path / "fitted"))
     assert fitted.stages[0].ensemble.scorer.n_rounds == 3
     assert MulticlassClassificationEvaluator(metricName="accuracy").evaluate(fitted.transform(table)) > 0.75

@@ -1,6 +1,8 @@
 """The bodies here are made up for the tests, and many are corrupt on purpose."""
 
 import json
+import random
+import re
 
 import pytest
 
@@ -28,6 +30,7 @@ CASES = [
     (ONE, record('"note": {"fat_100g": "n/a", "a": 1, "a": 2}, "text": "]} NaN, \\" ,]"'), "ok", 1),
     (MANY, f"[{GOOD}, {{}}]", "ok", 2),
     ("/other", f"[{GOOD}]", "ok", 1),
+    (ONE, record('"fat_100g": null, "sugars_100g": 1e999'), "bad_value", 1),
     (MANY, "[]", "absent_feature", 0),
     (ONE, GOOD.replace("fat_100g", "Fat_100g"), "absent_feature", 1),
     (ONE, '{"fat_100g": "x"}', "absent_feature", 1),
@@ -61,6 +64,12 @@ CASES = [
             f'{GOOD}],[{{"fat_carb_ratio":0}}]]}}',
             GOOD.replace('"', "'"),
             record('"x": NaN'),
+            record('"fat_100g": NaN'),
+            record('"fat_100g": -Infinity'),
+            record('"fat_100g": [1 2]'),
+            record('"fat_100g": "\\q"'),
+            record('"fat_100g": "raw\ttab"'),
+            record('"fat_100g": 1.'),
             record('"x": 01'),
             record('"x": "raw\ttab"'),
             record('"x": "\\q"'),
@@ -91,7 +100,12 @@ def test_status(verdicts, number):
 
 
 def test_records_keep_their_order_and_their_last_values(spark):
-    members = ['"fat_100g": 3e0', '"fat_carb_ratio": 9', '"carbohydrates_100g": -0.000001', '"\\u0066at_100g": null']
+    members = [
+        '"fat_100g": [{"x": 1}], "fat_100g": 3e0',
+        '"fat_carb_ratio": 9',
+        '"carbohydrates_100g": -0.000001',
+        '"\\u0066at_100g": null',
+    ]
     body = f"[{', '.join(map(record, members))}, {{}}]"
     table = requests(spark, [(MANY, body), (ONE, "{}")])
     assert_same_rows(
@@ -117,9 +131,10 @@ def test_replies_follow_the_order_of_the_records(spark):
     assert "Exchange" not in physical_plan(answered)
 
 
-def test_a_body_is_parsed_once_and_in_the_jvm(spark, data_root):
+def test_bodies_are_parsed_in_the_jvm_and_no_parse_is_repeated_in_the_plan(spark, data_root):
     plan = physical_plan(parse_records(spark.read.parquet(f"{data_root}/sf0.001/predict_requests.parquet")))
-    assert plan.count("from_json") == 1 and "Python" not in plan
+    assert sorted(re.findall(r"from_json\(StructField\(lists.*?(Double|Variant)Type", plan)) == ["Double", "Variant"]
+    assert "Python" not in plan
 
 
 def test_exported_bodies_hold_every_row_exactly(spark):
@@ -132,3 +147,37 @@ def test_exported_bodies_hold_every_row_exactly(spark):
     assert all(tuple(record) == FEATURES for record in records)
     expected = [*rows[:-1], (None, None, None, *[1e-300] * 5)]
     assert sorted_rows(record.values() for record in records) == sorted_rows(expected)
+
+
+def strict_verdict(endpoint: str, body: str) -> tuple[str, int | None]:
+    """The status and record count by Python's own JSON parser."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        document = json.loads(body, parse_constant=refuse, parse_int=float)
+    except ValueError:
+        return "malformed", None
+    records = [document] if endpoint == ONE else document
+    if not isinstance(records, list) or not all(isinstance(each, dict) for each in records):
+        return "malformed", None
+    if set(NUTRIENTS) - {key for each in records for key in each}:
+        return "absent_feature", len(records)
+    values = [each[key] for each in records for key in FEATURES if each.get(key) is not None]
+    return "ok" if all(isinstance(value, float) and abs(value) < INF for value in values) else "bad_value", len(records)
+
+
+def test_randomly_damaged_bodies_get_the_verdict_of_a_strict_parser(spark):
+    generator, bodies = random.Random(0), []
+    splinters = [*'{}[]",:\\ \n\t-+.eE019', "", "null", "true", '""', "{}", "[]", "1e999", ",{}", "NaN", "\x00", "é"]
+    extras = ["", '"fat_100g": null', '"fat_100g": "a b", "fat_100g": 2', '"fat_100g": {"a": [1, "b"]}', '"n": ["x"]']
+    for _ in range(20_000):
+        endpoint, body = generator.choice([ONE, MANY]), record(generator.choice(extras), 10)
+        body = body if endpoint == ONE else f"[{body}, {{}}]"
+        for _ in range(generator.randint(1, 2)):
+            place = generator.choice([0, 1, *range(len(body) - 45, len(body) + 1)])
+            body = body[:place] + generator.choice(splinters) + body[place + generator.randrange(3) :]
+        bodies.append((endpoint, body))
+    for row in check_requests(requests(spark, bodies).repartition(8)).drop("records").collect():
+        assert (row.status, row.n_records) == strict_verdict(row.endpoint, row.body), row.body
