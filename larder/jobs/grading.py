@@ -24,7 +24,7 @@ from larder.sources.filesystem import Location
 from larder.sources.parquet import load_parquet
 from larder.sources.sinks import require_separate, write_table
 from larder.sources.tables import spread_out
-from larder.workspace import cached, materialize
+from larder.workspace import materialize
 
 
 def predict_table(
@@ -66,17 +66,17 @@ def regrade(foods: DataFrame, old: TreeEnsemble, new: TreeEnsemble, changes_path
 def validate_requests(requests: DataFrame, output_path: str, refused_path: str) -> DataFrame:
     """Store every request's status, and set the refused ones aside with their bodies."""
     checked = check_requests(distinct_requests(requests)).withColumn("body", refused_body()).drop("records")
-    with cached(checked):
-        write_table(refusals(checked), refused_path)
-        return write_table(checked.drop("body"), output_path)
+    checked = materialize(checked, "statuses")
+    write_table(refusals(checked), refused_path)
+    return write_table(checked.drop("body"), output_path)
 
 
 def answer_batch_requests(requests: DataFrame, predictor: Predictor, replies_path: str, refused_path: str) -> DataFrame:
     """Store a reply to every request for the batch endpoint, and set the refused ones aside with their bodies."""
     batches = distinct_requests(requests.where(F.col("endpoint") == BATCH_ENDPOINT))
-    with cached(answer_requests(batches, predictor).drop("predictions")) as answered:
-        write_table(refusals(answered), refused_path)
-        return write_table(answered.select("request_id", "status", "n_records", "response"), replies_path)
+    answered = materialize(answer_requests(batches, predictor).drop("predictions"), "answers")
+    write_table(refusals(answered), refused_path)
+    return write_table(answered.select("request_id", "status", "n_records", "response"), replies_path)
 
 
 def replay_requests(requests: DataFrame, catalog: ModelCatalog, output_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from larder.functions.nutrition import RATIO_INPUTS, fat_carb_ratio
 from larder.functions.values import column, finite, quoted
 from larder.models.scoring import Predictor
+from larder.operators.redelivery import drop_redelivered
 from larder.operators.sampling import DEFAULT_SEED, shuffle_rows
 from larder.schema import NUTRIENTS, RATIO
 
@@ -69,23 +70,9 @@ def explode_records(checked: DataFrame, keep: Sequence[str], keep_refused: bool
     return (records if keep_refused else records.where("record_no IS NOT NULL")).select(*keep, "record_no", "_record.*")
 
 
-def drop_redelivered(rows: DataFrame, disorder: str | None = None) -> DataFrame:
-    """Each `request_id` once. Log shippers deliver some rows again, as exact copies.
-
-    A stream remembers every id, unless it is known to arrive in order of `logged_at`, give or take `disorder`. A copy
-    repeats the first `logged_at`, so it is then either still remembered or behind the watermark.
-    """
-    if disorder is None:
-        return rows.dropDuplicates(["request_id"])
-    # Watermarks need a zoned timestamp. Counting from the epoch gives one whatever the session's time zone.
-    shipped = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', logged_at))")
-    marked = rows.withColumn("_shipped", shipped).withWatermark("_shipped", disorder)
-    return marked.dropDuplicates(["request_id", "_shipped"]).drop("_shipped")
-
-
 def distinct_requests(requests: DataFrame, keep: Sequence[str] = (), disorder: str | None = None) -> DataFrame:
     """Each request's id, endpoint, body and `keep` columns once."""
-    return drop_redelivered(requests, disorder).select(*dict.fromkeys(["request_id", "endpoint", "body", *keep]))
+    return drop_redelivered(requests, ["endpoint", "body", *keep], disorder)
 
 
 def parse_records(

@@ -21,7 +21,8 @@ DEFAULT_SEED = 42
 DEFAULT_TEST_SIZE = 0.2
 DEFAULT_FOLDS = 3
 
-# Copies of one row are numbered in runs of this length, and the runs are spread over the cluster.
+# The first copies of a row are numbered where they were counted. Further ones are spread over the cluster in runs.
+FIRST_COPIES = 32
 COPIES_PER_RUN = 100_000
 # Rows are numbered within ranges of draws that share this many leading bits.
 POSITION_RANGE_BITS = 14
@@ -35,14 +36,14 @@ def with_draws(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """
     names = [quoted(name) for name in df.columns]
     counted = df.groupBy(*names).agg(F.count("*").alias("_copies"))
-    first_runs = counted.withColumn("_start", F.lit(0).cast("bigint"))
+    first_runs = counted.selectExpr(*names, "0L AS _start", f"least(_copies, {FIRST_COPIES}) AS _end")
     later_runs = (
-        counted.where(F.col("_copies") > COPIES_PER_RUN)
-        .withColumn("_start", F.expr(f"explode(sequence({COPIES_PER_RUN}L, _copies - 1, {COPIES_PER_RUN}L))"))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_start", "_copies")
+        counted.where(f"_copies > {FIRST_COPIES}")
+        .selectExpr("*", f"explode(sequence({FIRST_COPIES}L, _copies - 1, {COPIES_PER_RUN}L)) AS _start")
+        .selectExpr(*names, "_start", f"least(_copies, _start + {COPIES_PER_RUN}) AS _end")
+        .repartition(df.sparkSession.sparkContext.defaultParallelism, F.expr(f"hash(_start, {_content_sql(df)})"))
     )
-    copy_no = f"explode(sequence(_start, least(_start + {COPIES_PER_RUN}, _copies) - 1)) AS _copy_no"
-    copies = first_runs.unionByName(later_runs).selectExpr(*names, copy_no)
+    copies = first_runs.unionByName(later_runs).selectExpr(*names, "explode(sequence(_start, _end - 1)) AS _copy_no")
     return copies.selectExpr(*names, f"xxhash64({int(seed)}L, {_content_sql(df)}, _copy_no) AS {DRAW}")
 
 

@@ -57,7 +57,8 @@ def stage_raw_files(foods: DataFrame, staging: str, batch: Column | None = None)
     spark = foods.sparkSession
     key = F.concat_ws(",", F.lit(0) if batch is None else batch, *FILE_KEY)
     staged = foods.withColumn("_file", key).drop(*FILE_KEY)
-    staged.repartition(shuffle_width(spark), "_file").write.partitionBy("_file").parquet(staging)
+    writer = staged.repartition(shuffle_width(spark), "_file").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("_file").parquet(staging)
     batches: dict[int, list[str]] = {}
     folder = Location(spark, staging)
     for name in folder.names():

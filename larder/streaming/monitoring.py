@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.traffic import is_error, measured_latency
 from larder.functions.values import finite
-from larder.operators.requests import check_requests, drop_redelivered, parse_records
+from larder.operators.redelivery import drop_redelivered
+from larder.operators.requests import check_requests, parse_records
 from larder.operators.service import CPU_TARGET_PERCENT
 from larder.schema import NUTRIENTS
 from larder.streaming.job import StreamJob
@@ -35,10 +36,11 @@ class RequestMetricsStream(StreamJob):
         return AppendTable(self.folder / "late", f"{times}, status_code int, latency_ms double")
 
     def start(self, log: DataFrame, disorder: str = "1 hour") -> list[StreamingQuery]:
+        columns = ["received_at", "logged_at", "status_code", "latency_ms"]
         is_late = F.expr(f"logged_at > received_at + INTERVAL {self.LATE_AFTER}")
         latency = F.when(~is_late, measured_latency())
         windows = (
-            drop_redelivered(log, disorder)
+            drop_redelivered(log, columns, disorder)
             .groupBy(F.window("received_at", self.WINDOW))
             .agg(
                 F.count_if(~is_late).alias("n_requests"),
@@ -49,9 +51,10 @@ class RequestMetricsStream(StreamJob):
             )
             .withColumn("window_start", F.col("window.start"))
         )
+        late = drop_redelivered(log.where(is_late), columns, disorder)
         return [
             self._each_batch("windows", windows, "update", self.windows.write),
-            self._each_batch("late", drop_redelivered(log.where(is_late), disorder), "append", self.late.write),
+            self._each_batch("late", late, "append", self.late.write),
         ]
 
 
@@ -90,47 +93,57 @@ class CpuAlarmStream(StreamJob):
     """Keeps the moments at which each container's CPU rose above the target or recovered.
 
     A late sample can add or remove changes anywhere in a container's past, so the samples stay in the state. They are
-    keyed by container and slice of time: a busy container is spread over many keys, and a late sample reopens only
-    its own slice and the first change of the next one.
+    keyed by container and minute: a busy container is spread over many keys, and a late sample reopens only its own
+    minute and the opening sample of the next one.
     """
 
-    SLICE = "10 minutes"
-    _KEY = ["task_id", "slice_start"]
+    _KEY = ["task_id", "minute"]
+    _SAMPLE = "struct<sampled_at timestamp_ntz, cpu_percent double>"
 
     def changes(self) -> DataFrame:
         """One row (task_id, sampled_at, new_state, cpu_percent) per change of state."""
-        samples = self._slices.read().select("task_id", F.explode("changes").alias("sample"))
+        within = self._changes_within.read().select("task_id", F.explode("changes").alias("sample"))
+        samples = within.unionByName(self._openings.read().where("is_change").select("task_id", "sample"))
         new_state = F.when(_is_high(F.col("sample")), "ALARM").otherwise("OK").alias("new_state")
         return samples.select("task_id", "sample.sampled_at", new_state, "sample.cpu_percent")
 
     def start(self, samples: DataFrame) -> list[StreamingQuery]:
-        slices = (
+        minutes = (
             samples.where(finite(F.col("cpu_percent")).isNotNull())
-            .groupBy("task_id", F.window("sampled_at", self.SLICE))
+            .groupBy("task_id", F.window("sampled_at", "1 minute"))
             .agg(F.sort_array(F.collect_set(F.struct("sampled_at", "cpu_percent"))).alias("samples"))
+            .select(
+                "task_id",
+                F.col("window.start").alias("minute"),
+                F.element_at("samples", 1).alias("sample"),
+                F.filter("samples", _differs_from_previous).alias("changes"),
+                _is_high(F.element_at("samples", -1)).alias("ends_high"),
+            )
         )
-        run_starts = F.filter("samples", _starts_a_run)
-        runs = slices.select("task_id", F.col("window.start").alias("slice_start"), run_starts.alias("run_starts"))
-        return [self._each_batch("slices", runs, "update", self._store)]
+        return [self._each_batch("changes", minutes, "update", self._store)]
+
+    @property
+    def _changes_within(self) -> UpsertTable:
+        """The changes after each minute's opening sample, which depend on that minute alone."""
+        schema = f"task_id bigint, minute timestamp_ntz, changes array<{self._SAMPLE}>"
+        return UpsertTable(self.folder / "changes_within", schema, self._KEY)
 
     @property
-    def _slices(self) -> UpsertTable:
-        samples = "array<struct<sampled_at timestamp_ntz, cpu_percent double>>"
-        schema = f"task_id bigint, slice_start timestamp_ntz, run_starts {samples}, changes {samples}"
-        return UpsertTable(self.folder / "slices", schema, self._KEY)
-
-    def _store(self, touched: DataFrame, batch_id: int) -> None:
-        """A slice's first run is a change only if the slice before it ended in the other state."""
-        with cached(touched):
-            tasks = touched.select("task_id").distinct()
-            stored = self._slices.read(before_batch=batch_id).join(tasks, "task_id", "left_semi")
-            slices = touched.unionByName(stored.join(touched, self._KEY, "left_anti"), allowMissingColumns=True)
-            ended_high = _is_high(F.element_at("run_starts", -1))
-            was_high = F.lag(ended_high, default=False).over(Window.partitionBy("task_id").orderBy("slice_start"))
-            continues = F.col("was_high") == _is_high(F.col("run_starts")[0])
-            changes = F.slice("run_starts", continues.cast("int") + 1, F.size("run_starts"))
-            corrected = slices.withColumn("was_high", was_high).where(~changes.eqNullSafe(F.col("changes")))
-            self._slices.write(corrected.withColumn("changes", changes), batch_id)
+    def _openings(self) -> UpsertTable:
+        """Each minute's opening sample, which is a change if the container's minute before ended in the other state."""
+        schema = f"task_id bigint, minute timestamp_ntz, sample {self._SAMPLE}, ends_high boolean, is_change boolean"
+        return UpsertTable(self.folder / "openings", schema, self._KEY)
+
+    def _store(self, minutes: DataFrame, batch_id: int) -> None:
+        with cached(minutes):
+            self._changes_within.write(minutes, batch_id)
+            touched, tasks = minutes.drop("changes"), minutes.select("task_id").distinct()
+            stored = self._openings.read(before_batch=batch_id).join(tasks, "task_id", "left_semi")
+            openings = touched.unionByName(stored.join(touched, self._KEY, "left_anti"), allowMissingColumns=True)
+            was_high = F.lag("ends_high", default=False).over(Window.partitionBy("task_id").orderBy("minute"))
+            judged = openings.withColumn("verdict", was_high != _is_high(F.col("sample")))
+            corrected = judged.where("verdict IS DISTINCT FROM is_change").withColumn("is_change", F.col("verdict"))
+            self._openings.write(corrected, batch_id)
 
 
 class LatencyBySizeStream(StreamJob):
@@ -170,6 +183,6 @@ def _is_high(sample: Column) -> Column:
     return sample["cpu_percent"] > CPU_TARGET_PERCENT
 
 
-def _starts_a_run(sample: Column, place: Column) -> Column:
-    """Whether an element of `samples` is the first, or differs in state from the one before it."""
-    return ~_is_high(sample).eqNullSafe(_is_high(F.get("samples", place - 1)))
+def _differs_from_previous(sample: Column, place: Column) -> Column:
+    """Whether an element of `samples` is in another state than the one before it; null for the first."""
+    return _is_high(sample) != _is_high(F.get("samples", place - 1))

@@ -184,3 +184,45 @@ def test_retraining_stream_grades_every_record_once(run, sql):
     graded, key = run(streams.retrain_on_drift_stream), ["request_id", "record_no"]
     assert_same_rows(graded[key].values, sql(statement("parse_records"))[key].values)
     assert graded.model_version.nunique() > 1
+
+
+def test_permutation_importance_starts_from_the_exact_accuracy(run, sql):
+    features = run(scoring.permutation_importance)
+    assert features.base_accuracy.tolist() == pytest.approx([sql(statement("accuracy")).accuracy[0]] * len(FEATURES))
+    assert features.accuracy_drop.max() > 0.1
+
+
+def test_training_loss_falls_with_every_boosting_round(run):
+    losses = run(training.train_classifier).sort_values("boost_round").log_loss
+    assert len(losses) == 100 and losses.is_monotonic_decreasing
+
+
+def test_every_food_reaches_one_refreshed_leaf_of_each_tree(run, preprocessed):
+    leaves = run(training.refresh_leaves)
+    assert (leaves.groupby(["boost_round", "class_code"]).n_rows.sum() == len(preprocessed)).all()
+    # At first every probability is 0.2, so a leaf's value tells how many of its rows have the tree's grade.
+    first = leaves.query("boost_round == 0").eval("hits = 10 * new_value * (1 + 0.32 * n_rows) + 0.2 * n_rows")
+    assert first.groupby("class_code").hits.sum().to_dict() == pytest.approx(Counter(preprocessed[LABEL]))
+
+
+def test_the_better_model_serves(run):
+    current, challenger = run(training.retrain_and_promote).itertuples()
+    assert 0.75 < challenger.accuracy < 0.92
+    assert challenger.is_serving == (challenger.n_correct > current.n_correct) != current.is_serving
+
+
+def test_raw_to_model(run, preprocessed):
+    stages = run(training.raw_to_model).set_index("item")
+    assert stages.n_rows["train"] + stages.n_rows["test"] == stages.n_rows["preprocessed"] == len(preprocessed)
+    assert 0.75 < stages.score["test"] < 0.92 and stages.score["importance"] == pytest.approx(1)
+
+
+@pytest.mark.parametrize(
+    "query, n_trials, least_accuracy",
+    [(training.bayesian_search, 12, 0.66), pytest.param(training.tune_and_evaluate, 32, 0.75, marks=pytest.mark.slow)],
+)
+def test_the_best_trial_is_refitted_and_evaluated(run, query, n_trials, least_accuracy):
+    trials = run(query)
+    (best,) = trials[trials.is_best].itertuples()
+    assert len(trials) == n_trials and best.Index == trials.cv_accuracy.idxmax()
+    assert trials.test_accuracy.count() == 1 and least_accuracy < best.test_accuracy < 0.92

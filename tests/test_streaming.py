@@ -136,9 +136,9 @@ def test_late_cpu_samples_add_and_remove_state_changes(spark, tmp_path, folder):
     inbox.deliver([(1, at(0), 40.0), (1, at(100), 90.0), (1, at(101), NAN), (1, at(102), 80.0), (2, at(0), 41.0)])
     run_to_end(job.start(inbox.stream))
     assert_same_rows(job.changes(), [(1, at(100), "ALARM", 90.0), (2, at(0), "ALARM", 41.0)])
-    inbox.deliver([(1, at(50), 70.0), (1, at(50), 70.0), (2, at(1), 3.0), (2, at(0), 41.0)])
+    inbox.deliver([(1, at(50), 70.0), (1, at(50), 70.0), (2, at(0.5), 3.0), (2, at(0), 41.0)])
     run_to_end(job.start(inbox.stream))
-    assert_same_rows(job.changes(), [(1, at(50), "ALARM", 70.0), (2, at(0), "ALARM", 41.0), (2, at(1), "OK", 3.0)])
+    assert_same_rows(job.changes(), [(1, at(50), "ALARM", 70.0), (2, at(0), "ALARM", 41.0), (2, at(0.5), "OK", 3.0)])
 
 
 def test_requests_and_log_rows_match_whichever_comes_first(spark, tmp_path, folder):
