@@ -134,5 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--keep", nargs="+", help="columns to store with the prediction; all by default")
     stages = command("raw-to-model", _raw_to_model, sample, columns, fitting, seed)
     stages.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    command("query", _query).add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    query = command("query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())
     return parser

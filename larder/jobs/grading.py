@@ -24,7 +24,7 @@ from larder.sources.filesystem import Location
 from larder.sources.parquet import load_parquet
 from larder.sources.sinks import require_separate, write_table
 from larder.sources.tables import spread_out
-from larder.workspace import materialize
+from larder.workspace import materialize, scratch_scope
 
 
 def predict_table(
@@ -63,6 +63,7 @@ def regrade(foods: DataFrame, old: TreeEnsemble, new: TreeEnsemble, changes_path
     return grade_moves(regraded)
 
 
+@scratch_scope()
 def validate_requests(requests: DataFrame, output_path: str, refused_path: str) -> DataFrame:
     """Store every request's status, and set the refused ones aside with their bodies."""
     checked = check_requests(distinct_requests(requests)).withColumn("body", refused_body()).drop("records")
@@ -71,6 +72,7 @@ def validate_requests(requests: DataFrame, output_path: str, refused_path: str)
     return write_table(checked.drop("body"), output_path)
 
 
+@scratch_scope()
 def answer_batch_requests(requests: DataFrame, predictor: Predictor, replies_path: str, refused_path: str) -> DataFrame:
     """Store a reply to every request for the batch endpoint, and set the refused ones aside with their bodies."""
     batches = distinct_requests(requests.where(F.col("endpoint") == BATCH_ENDPOINT))

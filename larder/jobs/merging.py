@@ -14,10 +14,12 @@ from larder.sources.filesystem import Location
 from larder.sources.parquet import escape_glob
 from larder.sources.raw_files import SOURCE_FILE, RawFiles
 from larder.sources.sinks import replace_partitions, require_separate, write_table
+from larder.workspace import scratch_scope
 
 YEAR_AND_COUNTRY = ("data_year", "country")
 
 
+@scratch_scope()
 def merge_partitions(
     spark: SparkSession, root: str, output_path: str, keep: Sequence[str] = (), nutrients: Sequence[str] = NUTRIENTS
 ) -> JobResult:
@@ -32,12 +34,14 @@ def merge_partitions(
     return report("merge_partitions", merged, files=len(files), merged=merged.count())
 
 
+@scratch_scope()
 def merge_labelled(foods: DataFrame, output_path: str) -> DataFrame:
     """Store the per-file merge with its encoded grades, by year and country, so that it can be trained on."""
     merged = clean_by_file(foods, keep=["product_id", LABEL]).drop("file_id")
     return write_table(encode_labels(merged), output_path, YEAR_AND_COUNTRY)
 
 
+@scratch_scope()
 def merge_and_score(foods: DataFrame, predictor: Predictor, output_path: str) -> DataFrame:
     """Store the per-file merge with a prediction for each food, by year and country."""
     return write_table(predictor.transform(clean_by_file(foods, keep=["product_id"])), output_path, YEAR_AND_COUNTRY)
@@ -55,6 +59,7 @@ class MergedFiles:
         self._spark = spark
         self._path = path
 
+    @scratch_scope()
     def upsert(self, foods: DataFrame) -> None:
         """Add or replace every file in `foods`, each of which must be whole."""
         placeholders = foods.select(*FILE_KEY).distinct()

@@ -146,7 +146,7 @@ def clean_by_file(
 def file_cleaning_report(
     foods: DataFrame, file_key: Sequence[str] = FILE_KEY, nutrients: Sequence[str] = NUTRIENTS
 ) -> DataFrame:
-    """Per file, what `clean_by_file` keeps and where global fences would judge otherwise.
+    """Per file, what `clean_by_file` keeps and where global fences would decide otherwise.
 
     A file in the wrong units is consistent in itself, so it shows up as a large `n_file_only`.
     """

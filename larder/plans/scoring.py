@@ -1,4 +1,4 @@
-"""Queries that grade foods and requests with the deployed models, and that judge and explain those models."""
+"""Queries that grade foods and requests with the deployed models, and that evaluate and explain those models."""
 
 from functools import reduce
 

@@ -1,4 +1,4 @@
-"""Experiments that fit several models in shared passes and judge each on rows it has not seen."""
+"""Experiments that fit several models in shared passes and score each on rows it has not seen."""
 
 from collections.abc import Mapping, Sequence
 

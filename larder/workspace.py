@@ -47,7 +47,7 @@ class ScratchFolder(Location):
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders made inside a block when it ends, so that a long-running job leaves none behind."""
+    """Discard the scratch folders made inside a block or decorated function as soon as it ends."""
     folders: list[ScratchFolder] = []
     token = _scoped_folders.set(folders)
     try:

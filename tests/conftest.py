@@ -5,11 +5,17 @@ from pyspark.sql import SparkSession
 
 from larder.session import local_session
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+JVM_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     shared = str(tmp_path_factory.mktemp("shared"))
-    session = local_session(settings={"spark.checkpoint.dir": shared, "spark.driver.memory": "4g"})
+    session = local_session(settings={"spark.checkpoint.dir": shared, **JVM_SETTINGS})
     session.sparkContext.setLogLevel("OFF")
     return session
 
