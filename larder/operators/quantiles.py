@@ -151,8 +151,9 @@ def group_quantiles(
 
 
 def _grid(cells_per_octave: int) -> Column:
-    """The value's cell on a logarithmic grid. No double has a logarithm below -750, so signs never mix."""
-    return F.expr(f"floor(signum(value) * (ln(abs(double(value))) + 750) * {round(cells_per_octave / math.log(2))})")
+    """The value's cell on a logarithmic grid. Doubles span under 1100 octaves each way, so signs never mix."""
+    scale, offset = cells_per_octave / math.log(2), 1100 * cells_per_octave + 0.5
+    return F.expr(f"floor(signum(value) * (ln(abs(double(value))) * {scale}D + {offset}D))")
 
 
 def _part(sortable: int, n_parts: int) -> Column:
