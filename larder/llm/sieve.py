@@ -1,0 +1,38 @@
+"""A bitmap of keys that picks rows out of a large table without shuffling that table."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from larder.workspace import materialize
+
+# The bitmap has at most this many 64-bit words, whatever the number of keys. That bounds its broadcast at 16 MiB.
+SIEVE_WORDS = 2**20
+
+
+class KeySieve:
+    """Lets through every row whose 64-bit hash key is among the given ones, and by chance some others.
+
+    Callers follow it with an exact step. The more keys there are, the more other rows pass, which costs time only.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column):
+        words = rows.groupBy(_word(key).alias("sieve_word")).agg(F.bit_or(_bit(key)).alias("sieve_bits"))
+        self._words = materialize(words, "sieve")
+
+    def mark(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add a boolean column that says whether the row passes."""
+        joined = rows.join(F.broadcast(self._words), _word(key) == F.col("sieve_word"), "left")
+        passes = F.coalesce(F.col("sieve_bits"), F.lit(0)).bitwiseAND(_bit(key)) != 0
+        return joined.withColumn(name, passes).drop("sieve_word", "sieve_bits")
+
+    def sift(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows that pass."""
+        return self.mark(rows, key, "sieve_passes").where("sieve_passes").drop("sieve_passes")
+
+
+def _word(key: Column) -> Column:
+    return F.shiftrightunsigned(key, 6) % SIEVE_WORDS
+
+
+def _bit(key: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
