@@ -1,14 +1,16 @@
 """The cached table that boosting passes run over.
 
-Rows are binned once and packed into blocks of arrays, so a pass costs no per-row conversion. Blocks are spread over
-the cluster and never change in place: new scores are written to the shared scratch folder as a new table. A lost
-executor therefore only means that some blocks are read again.
+Rows are binned once and packed into blocks of arrays, so a pass costs no per-row conversion. Fits on the same rows and
+bins share their blocks, and add only their own scores. Blocks are spread over the cluster and never change in place:
+new scores are written to the shared scratch folder as a new table. A lost executor therefore only means that some
+blocks are read again.
 """
 
 import gc
 import math
 import pickle
-from collections.abc import Callable, Container, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import cache
 from itertools import groupby
@@ -24,21 +26,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from larder.workspace import ScratchFolder
 
 BLOCK_ROWS = 2**15
-# Partial sums are added up by the application itself only below this total size. Above it they are shuffled, in as
-# many steps as it takes for no task to add up more than about FAN_IN versions of a part.
+# Partial sums are added up by the application itself only below this total size. Above it they are shuffled in parts,
+# in as many steps as it takes for no task to add up more than about FAN_IN versions of a part.
 MAX_COLLECTED_BYTES = 96 * 2**20
+BYTES_PER_CELL = 32
+CELLS_PER_PART = 2**16
 FAN_IN = 64
 # Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
-# that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per core for the job itself.
+# that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per shard for the job itself.
 REWRITE_COST_PER_ROW = 100
-REWRITE_COST_PER_CORE = 6_000_000
+REWRITE_COST_PER_SHARD = 6_000_000
 
 _PARCEL_FIELDS = pa.schema({"fit": pa.int32(), "part": pa.int32(), "payload": pa.binary()})
 PARCEL_SCHEMA = from_arrow_schema(_PARCEL_FIELDS)
 
 
 class Block(NamedTuple):
-    """Up to BLOCK_ROWS rows: bins (features x rows), class positions, draws, and scores (classes x rows)."""
+    """Up to BLOCK_ROWS rows: bins (features x rows), class positions, draws, and one fit's scores (classes x rows)."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -46,8 +50,18 @@ class Block(NamedTuple):
     scores: np.ndarray | None = None
 
 
+class SharedBlock(NamedTuple):
+    """A block without scores, and the scores of each fit that reads it; None until a fit has stored some."""
+
+    rows: Block
+    scores: Mapping[int, np.ndarray | None]
+
+    def seen_by(self, fits: Iterable[int]) -> Iterator[tuple[int, Block]]:
+        return ((fit, self.rows._replace(scores=self.scores[fit])) for fit in fits if fit in self.scores)
+
+
 class Parcel(NamedTuple):
-    """One row of the tables here: a block and its shard's number, or sums and the number of their part."""
+    """One row of the tables here: a shared block and the first fit that reads it, or a numbered part of a result."""
 
     fit: int
     part: int
@@ -58,68 +72,100 @@ class Parcel(NamedTuple):
         return pa.record_batch(columns, schema=_PARCEL_FIELDS)
 
 
-class Summary(Protocol):
-    """What one fit needs from a pass. Each part is an array of figures x cells that adds up over blocks."""
+class Sums(NamedTuple):
+    """An array of figures x cells, given by its filled `cells` in order. Deep in a tree, most cells are empty."""
 
-    n_bytes: int
+    cells: np.ndarray
+    figures: np.ndarray
 
-    def partial_sums(self, blocks: Iterable[Block]) -> list[np.ndarray]: ...
+    @staticmethod
+    def joined(parts: Iterable["Sums"]) -> "Sums":
+        return Sums(*(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
 
-    def conclude(self, part: int, total: np.ndarray) -> Any: ...
+
+class Summary(Protocol):
+    """What one fit needs from a pass: sums that add up over blocks."""
+
+    n_cells: int
+
+    def of(self, block: Block | None) -> Sums:
+        """The sums of a block, or those of no rows at all."""
 
 
 class BlockTable(AbstractContextManager):
-    """The blocks of one or more fits. Each fit's rows are divided into `n_shards` shards."""
+    """The blocks of one or more fits, with the rows divided into `n_shards` partitions."""
 
-    def __init__(self, blocks: DataFrame, n_shards: int, n_partitions: int):
+    def __init__(self, blocks: DataFrame, n_shards: int):
         self._n_shards = n_shards
-        self._n_partitions = n_partitions
         self._n_cores = blocks.sparkSession.sparkContext.defaultParallelism
         self._blocks = blocks.persist()
         self._folder: ScratchFolder | None = None
 
-    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, list]:
-        """Run one pass for all the fits together. Returns each fit's concluded parts, in order."""
+    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, Sums]:
+        """Run one pass for all the fits together."""
+        n_cells = sum(summary.n_cells for summary in summaries.values())
+        is_shuffled = self._n_shards * n_cells * BYTES_PER_CELL > MAX_COLLECTED_BYTES
+        part_cells = CELLS_PER_PART if is_shuffled else n_cells
 
         def sum_blocks(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
-            for fit, own in groupby(blocks, attrgetter("fit")):
-                for part, sums in enumerate(summaries[fit].partial_sums(block.payload for block in own)):
-                    yield Parcel(fit, part, _Sparse.of(sums))
-
-        def conclude(partials: Iterable[Parcel]) -> Iterator[Parcel]:
-            for fit, part, total in _add_up(partials):
-                yield Parcel(fit, part, summaries[fit].conclude(part, total))
-
-        fits = set(summaries)
-        partials = _map_parcels(self._blocks, fits, sum_blocks)
-        if self._n_shards * sum(summary.n_bytes for summary in summaries.values()) <= MAX_COLLECTED_BYTES:
-            conclusions = conclude(_collect(partials, fits))
-        else:
-            conclusions = _collect(_map_parcels(self._gather_parts(partials, fits), fits, conclude), fits)
-        found = {fit: [part.payload for part in parts] for fit, parts in groupby(conclusions, attrgetter("fit"))}
-        for without_rows in fits - found.keys():
-            summary = summaries[without_rows]
-            found[without_rows] = [summary.conclude(*part) for part in enumerate(summary.partial_sums([]))]
-        return found
+            for fit, (cells, figures) in _sum_blocks((block.payload for block in blocks), summaries).items():
+                bounds = np.searchsorted(cells, np.arange(0, summaries[fit].n_cells + part_cells, part_cells))
+                for part, span in enumerate(map(slice, bounds, bounds[1:])):
+                    yield Parcel(fit, part, _narrowed(Sums(cells[span] - part * part_cells, figures[:, span])))
+
+        def add_up(partials: Iterable[Parcel]) -> Iterator[Parcel]:
+            for (fit, part), own in groupby(partials, attrgetter("fit", "part")):
+                total = _Total(min(part_cells, summaries[fit].n_cells))
+                for partial in own:
+                    total.add(partial.payload)
+                yield Parcel(fit, part, total.sums())
+
+        partials = _map_parcels(self._blocks, sum_blocks)
+        n_versions = self._n_shards if is_shuffled else 1
+        while n_versions > 1:
+            n_versions = math.ceil(n_versions / FAN_IN)
+            grouped = partials.withColumn("group", F.spark_partition_id() % n_versions)
+            grouped = grouped.repartition(self._n_cores, "fit", "part", "group").drop("group")
+            partials = _map_parcels(grouped.sortWithinPartitions("fit", "part"), add_up)
+
+        parts = defaultdict(list)
+        for fit, part, (cells, figures) in add_up(_collect(partials)):
+            parts[fit].append(Sums(cells + part * part_cells, figures))
+        return {fit: Sums.joined(parts[fit] or [summary.of(None)]) for fit, summary in summaries.items()}
 
     def rewrite_cost(self, n_rows: int) -> int:
         """How many evaluations of a tree on a row take as long as rewriting `n_rows` rows."""
-        return REWRITE_COST_PER_CORE * self._n_cores + REWRITE_COST_PER_ROW * n_rows
+        return REWRITE_COST_PER_SHARD * self._n_shards + REWRITE_COST_PER_ROW * n_rows
 
-    def rewrite(self, updates: Mapping[int, Callable[[Block], Block]]) -> None:
-        """Replace the table by the updated blocks of the given fits. Other fits are dropped."""
+    def rewrite(self, rescore: Mapping[int, Callable[[Block], np.ndarray]]) -> None:
+        """Replace the table by one with new scores for the given fits. Other fits are dropped."""
 
         def update(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
-            return (block._replace(payload=updates[block.fit](block.payload)) for block in blocks)
+            updated = (block._replace(payload=_rescored(block.payload, rescore)) for block in blocks)
+            return (block for block in updated if block.payload.scores)
 
         spark = self._blocks.sparkSession
         folder = ScratchFolder(spark, "training-blocks")
-        _map_parcels(self._blocks, set(updates), update).write.parquet(f"{folder.path}/blocks")
+        _map_parcels(self._blocks, update).write.parquet(f"{folder.path}/blocks")
         self.close()
         stored = spark.read.schema(PARCEL_SCHEMA).parquet(f"{folder.path}/blocks")
-        self._blocks = stored.coalesce(self._n_partitions).sortWithinPartitions("fit").persist()
+        self._blocks = stored.coalesce(self._n_shards).persist()
         self._folder = folder
 
+    def run_side_by_side(self, work: Mapping[int, Callable[["HeldBlocks"], Any]], first_readers: list[int]) -> dict:
+        """Give each fit's work a task of its own, in the order of `work`, with all the blocks that the fit reads."""
+        order = list(work)
+        places = self._blocks.select("*", F.posexplode(F.lit(order)).alias("place", "reader"))
+        own = places.where(F.col("fit") == F.lit(first_readers)[F.col("reader")]).repartitionById(len(order), "place")
+
+        def run(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
+            for fit, held in groupby(blocks, attrgetter("fit")):
+                yield Parcel(fit, 0, work[fit](HeldBlocks([block.payload for block in held])))
+
+        results = _collect(_map_parcels(own.selectExpr("reader AS fit", "part", "payload"), run))
+        done = {result.fit: result.payload for result in results}
+        return {fit: done[fit] if fit in done else work[fit](HeldBlocks([])) for fit in order}
+
     def close(self) -> None:
         self._blocks.unpersist()
         if self._folder:
@@ -128,74 +174,86 @@ class BlockTable(AbstractContextManager):
     def __exit__(self, *error) -> None:
         self.close()
 
-    def _gather_parts(self, partials: DataFrame, fits: set[int]) -> DataFrame:
-        """Bring all sums of a part together in one partition, adding them up in groups on the way."""
-        n_groups = math.ceil(self._n_shards / FAN_IN)
-        while n_groups > 1:
-            grouped = partials.withColumn("group", F.spark_partition_id() % n_groups)
-            grouped = grouped.repartition(self._n_cores, "fit", "part", "group").drop("group")
-            partials = _map_parcels(grouped.sortWithinPartitions("fit", "part"), fits, _add_up_sparse)
-            n_groups = math.ceil(n_groups / FAN_IN)
-        return partials.repartition(self._n_cores, "fit", "part").sortWithinPartitions("fit", "part")
 
+class HeldBlocks:
+    """The passes of a `BlockTable`, over blocks that one task holds."""
 
-class _Sparse(NamedTuple):
-    """An array of figures x cells without its empty cells. Deep in a tree, most histogram cells are empty."""
+    def __init__(self, blocks: list[SharedBlock]):
+        self._blocks = blocks
 
-    shape: tuple[int, ...]
-    filled: np.ndarray
-    values: np.ndarray
+    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, Sums]:
+        return _sum_blocks(self._blocks, summaries) or {fit: summary.of(None) for fit, summary in summaries.items()}
 
-    @classmethod
-    def of(cls, array: np.ndarray) -> "_Sparse":
-        figures = array.reshape(len(array), -1)
-        filled = (figures != 0).any(axis=0)
-        values = figures.take(np.flatnonzero(filled), axis=1)
-        if values.dtype == np.int64 and np.abs(values).max(initial=0) < 2**31:
-            values = values.astype(np.int32)
-        return cls(array.shape, np.packbits(filled), values)
+    def rewrite_cost(self, n_rows: int) -> int:
+        return 0
 
-    @staticmethod
-    def total(arrays: Iterable["_Sparse"]) -> np.ndarray:
-        total = None
-        for shape, filled, values in arrays:
-            if total is None:
-                total = np.zeros(shape, np.promote_types(values.dtype, np.int64))
-            cells = np.flatnonzero(np.unpackbits(filled).view(bool))
-            for figure, addends in zip(total, values.astype(total.dtype)):
-                np.add.at(figure.ravel(), cells, addends)
-        return total
+    def rewrite(self, rescore: Mapping[int, Callable[[Block], np.ndarray]]) -> None:
+        self._blocks = [_rescored(block, rescore) for block in self._blocks]
+
+
+class _Total:
+    """Adds up sums. They are spread into a dense array only once there is a second addend."""
+
+    def __init__(self, n_cells: int):
+        self._n_cells = n_cells
+        self._first: Sums | None = None
+        self._dense = self._filled = None
+
+    def add(self, sums: Sums) -> None:
+        sums = Sums(sums.cells.astype(np.intp, copy=False), sums.figures + np.int64(0))
+        if self._first is None:
+            self._first = sums
+            return
+        if self._dense is None:
+            self._dense = np.zeros((len(sums.figures), self._n_cells), sums.figures.dtype)
+            self._filled = np.zeros(self._n_cells, bool)
+            self.add(self._first)
+        self._filled[sums.cells] = True
+        for total, addends in zip(self._dense, sums.figures):
+            np.add.at(total, sums.cells, addends)
+
+    def sums(self) -> Sums:
+        if self._dense is None:
+            return self._first
+        cells = np.flatnonzero(self._filled)
+        return Sums(cells, self._dense.take(cells, axis=1))
+
+
+def _sum_blocks(blocks: Iterable[SharedBlock], summaries: Mapping[int, Summary]) -> dict[int, Sums]:
+    totals: dict[int, _Total] = {}
+    for shared in blocks:
+        for fit, block in shared.seen_by(summaries):
+            totals.setdefault(fit, _Total(summaries[fit].n_cells)).add(summaries[fit].of(block))
+    return {fit: total.sums() for fit, total in totals.items()}
 
 
-def _add_up(partials: Iterable[Parcel]) -> Iterator[Parcel]:
-    """One dense total for each run of sparse sums of the same fit and part."""
-    for (fit, part), own in groupby(partials, attrgetter("fit", "part")):
-        yield Parcel(fit, part, _Sparse.total(sums.payload for sums in own))
+def _rescored(shared: SharedBlock, rescore: Mapping[int, Callable[[Block], np.ndarray]]) -> SharedBlock:
+    return SharedBlock(shared.rows, {fit: rescore[fit](block) for fit, block in shared.seen_by(rescore)})
 
 
-def _add_up_sparse(partials: Iterable[Parcel]) -> Iterator[Parcel]:
-    return (total._replace(payload=_Sparse.of(total.payload)) for total in _add_up(partials))
+def _narrowed(sums: Sums) -> Sums:
+    fits_32_bits = sums.figures.dtype == np.int64 and np.abs(sums.figures).max(initial=0) < 2**31
+    return Sums(sums.cells.astype(np.int32), sums.figures.astype(np.int32) if fits_32_bits else sums.figures)
 
 
-def _map_parcels(table: DataFrame, fits: set[int], step: Callable[[Iterator[Parcel]], Iterator[Parcel]]) -> DataFrame:
-    """Apply `step` to each partition's parcels of the given fits."""
+def _map_parcels(table: DataFrame, step: Callable[[Iterator[Parcel]], Iterator[Parcel]]) -> DataFrame:
+    """Apply `step` to each partition's parcels."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _prepare_worker()
-        return (parcel.to_arrow() for parcel in step(_unpack(batches, fits)))
+        return (parcel.to_arrow() for parcel in step(_unpack(batches)))
 
     return table.mapInArrow(run, PARCEL_SCHEMA)
 
 
-def _collect(table: DataFrame, fits: Container[int]) -> list[Parcel]:
-    return sorted(_unpack(table.toArrow().to_batches(), fits), key=attrgetter("fit", "part"))
+def _collect(table: DataFrame) -> list[Parcel]:
+    return sorted(_unpack(table.toArrow().to_batches()), key=attrgetter("fit", "part"))
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], fits: Container[int]) -> Iterator[Parcel]:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
     for batch in batches:
         for fit, part, payload in zip(batch["fit"].to_pylist(), batch["part"].to_pylist(), batch["payload"]):
-            if fit in fits:
-                yield Parcel(fit, part, pickle.loads(payload.as_buffer()))
+            yield Parcel(fit, part, pickle.loads(payload.as_buffer()))
 
 
 @cache

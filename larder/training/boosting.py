@@ -1,13 +1,13 @@
 """Gradient-boosted trees for two or more classes, fitted by passes over a distributed table.
 
 In each pass the executors sum derivative histograms over their own blocks, the sums are merged, and the best splits
-extend the trees. Fits that run together, such as the folds of a cross-validation, share their passes.
+extend the trees by one level. Every tree is fitted to the derivatives that all earlier rounds leave. Fits that run
+together, such as the folds of a cross-validation, share their blocks and their passes.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import zip_longest
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,16 @@ from larder.models.scoring import align_features
 from larder.models.store import write_nodes
 from larder.operators.sampling import DRAW, stored_draws
 from larder.sources.filesystem import Location
-from larder.training.data import TrainingData
+from larder.training.blocks import BlockTable, HeldBlocks
+from larder.training.data import Binning, TrainingData, first_readers
 from larder.training.growth import NODE, GrowingEnsemble
 from larder.training.params import BoostingParams
 
+# One pass builds at most about this many histogram cells, which bounds its memory however deep the trees grow.
+CELLS_PER_PASS = 2**23
+# A fit on at most this many bin values, a few MiB, may be given to a task of its own.
+MAX_HELD_VALUES = 2**21
+
 _PROGRESS_MANIFEST = "_progress.json"
 
 
@@ -50,61 +56,86 @@ def fit_model(
 
 def fit_together(data: TrainingData, fits: Sequence[Fit]) -> Iterator[tuple[int, TreeEnsemble]]:
     """Fit several models in shared passes. Yields each with its position in `fits` as soon as it is finished."""
+    if not fits:
+        return
     growing = {number: _start(data, fit) for number, fit in enumerate(fits)}
-    with closing(_run_passes(data, fits, growing)) as passes:
-        for _ in passes:
-            for number in [number for number, ensemble in growing.items() if ensemble.is_finished]:
+    with data.blocks([_binning(data, fit) for fit in fits]) as table:
+        for number in _grow(table, growing, [data.n_rows[fit.subset] for fit in fits]):
+            if growing[number].finished_rounds == fits[number].params.n_estimators:
                 yield number, growing.pop(number).model()
 
 
+def fit_many(data: TrainingData, fits: Sequence[Fit]) -> Iterator[tuple[int, TreeEnsemble]]:
+    """The models of `fit_together`, for a search with enough fits to occupy the cluster by themselves.
+
+    While the binned rows are small, scheduling thousands of passes costs far more than running them. Each fit then
+    runs its passes in a task of its own, the longest first. Sums are exact, so the trees are the same either way.
+    """
+    if not fits or max(data.n_rows) * len(data.features) > MAX_HELD_VALUES:
+        return fit_together(data, fits)
+    by_length = sorted(enumerate(fits), key=lambda pair: -pair[1].params.n_estimators * pair[1].params.max_depth)
+    work = {number: partial(_fit_held, number, _start(data, fit)) for number, fit in by_length}
+    binnings = [_binning(data, fit) for fit in fits]
+    with data.blocks(binnings) as table:
+        return iter(sorted(table.run_side_by_side(work, first_readers(binnings)).items()))
+
+
 def fit_resumable(
     data: TrainingData, params: BoostingParams, progress_path: str, save_every: int = 10, stop_after: int | None = None
 ) -> TreeEnsemble:
     """Fit one model, saving progress every few rounds and continuing from the latest progress found.
 
-    The model equals that of an uninterrupted fit. With `stop_after`, only that many rounds are finished for now.
+    The model equals that of an uninterrupted fit. With `stop_after`, only that many rounds are fitted for now.
     """
     ensemble = _start(data, Fit(params))
     progress = _Progress(data.spark, progress_path, ensemble, data.n_rows[0])
     progress.restore()
-    saved, last_round = ensemble.finished_rounds, min(params.n_estimators, stop_after or params.n_estimators)
-    with closing(_run_passes(data, [Fit(params)], {0: ensemble})) as passes:
-        while saved < last_round:
-            next(passes)
-            if ensemble.finished_rounds >= min(saved + save_every, last_round):
+    last_round = min(params.n_estimators, stop_after or params.n_estimators)
+    with data.blocks([_binning(data, Fit(params))]) as table:
+        rounds = _grow(table, {0: ensemble}, data.n_rows)
+        while ensemble.finished_rounds < last_round:
+            next(rounds)
+            if ensemble.finished_rounds % save_every == 0 or ensemble.finished_rounds == last_round:
                 progress.save()
-                saved = ensemble.finished_rounds
     return ensemble.model()
 
 
+def _binning(data: TrainingData, fit: Fit) -> Binning:
+    return data.binning(fit.subset, fit.features, fit.params.max_bins)
+
+
 def _start(data: TrainingData, fit: Fit) -> GrowingEnsemble:
     if fit.params.subsample < 1 and not data.has_draws:
         raise ValueError("sampling rows needs a table with draws; see sampling.stored_draws")
-    binning = data.binning(fit.subset, fit.features)
+    binning = _binning(data, fit)
     return GrowingEnsemble(fit.params, binning.features, data.classes, binning.edges, binning.n_bins)
 
 
-def _run_passes(data: TrainingData, fits: Sequence[Fit], growing: dict[int, GrowingEnsemble]) -> Iterator[None]:
-    """Advance every ensemble by one pass per step, until the caller has taken the last one out of `growing`."""
-    if not growing:
-        return
-    evaluations = 0
-    with data.blocks([data.binning(fit.subset, fit.features) for fit in fits]) as table:
-        while growing:
-            n_rows = {number: data.n_rows[fits[number].subset] for number in growing}
-            if evaluations > table.rewrite_cost(sum(n_rows.values())):
-                table.rewrite({number: ensemble.settle().add_to_scores for number, ensemble in growing.items()})
-                evaluations = 0
-            scans = {number: ensemble.begin_pass() for number, ensemble in growing.items()}
-            records = {number: [] for number in growing}
-            for searches in zip_longest(*scans.values()):
-                due = {number: search for number, search in zip(scans, searches) if search}
-                for number, parts in table.summarise(due).items():
-                    records[number] += parts
-            for number, ensemble in growing.items():
-                ensemble.end_pass(np.concatenate(records[number]))
-                evaluations += scans[number][0].trees.n_finished * n_rows[number]
-            yield
+def _fit_held(number: int, ensemble: GrowingEnsemble, blocks: HeldBlocks) -> TreeEnsemble:
+    for _ in _grow(blocks, {number: ensemble}, {number: 1}):
+        pass
+    return ensemble.model()
+
+
+def _grow(
+    table: BlockTable | HeldBlocks, ensembles: Mapping[int, GrowingEnsemble], n_rows: Sequence[int] | Mapping[int, int]
+) -> Iterator[int]:
+    """Run passes until all the ensembles are complete. Yields an ensemble's number whenever it finishes a round."""
+    rounds, scans, evaluations = {}, {}, 0
+    while due := {key: own for key, own in ensembles.items() if own.finished_rounds < own.params.n_estimators}:
+        evaluations += sum(ensemble.n_unsettled * n_rows[number] for number, ensemble in due.items())
+        if evaluations > table.rewrite_cost(sum(n_rows[number] for number in due)):
+            table.rewrite({number: ensemble.settle().scores for number, ensemble in due.items()})
+            evaluations = 0
+        for number in due.keys() - rounds.keys():
+            rounds[number] = due[number].grow_round(CELLS_PER_PASS // len(due))
+            scans[number] = next(rounds[number])
+        for number, sums in table.summarise({key: own.scan(scans[key]) for key, own in due.items()}).items():
+            try:
+                scans[number] = rounds[number].send(sums)
+            except StopIteration:
+                del rounds[number]
+                yield number
 
 
 class _Progress:
@@ -122,10 +153,10 @@ class _Progress:
         }
 
     def save(self) -> None:
-        state, nodes = self._folder / f"pass-{self._ensemble.n_passes:08d}", self._ensemble.nodes()
+        state, nodes = self._folder / f"round-{self._ensemble.finished_rounds:08d}", self._ensemble.nodes()
         table = pa.table({name: nodes[name].copy() for name in NODE.names} | {"position": np.arange(len(nodes))})
         write_nodes(self._spark, table, state.path)
-        (state / _PROGRESS_MANIFEST).create_json({"fit": self._identity, "n_passes": self._ensemble.n_passes})
+        (state / _PROGRESS_MANIFEST).create_json({"fit": self._identity})
 
     def restore(self) -> None:
         states = (self._folder / name for name in reversed(self._folder.names()))
@@ -139,4 +170,4 @@ class _Progress:
         nodes = np.zeros(table.num_rows, NODE)
         for name in NODE.names:
             nodes[name] = table[name].to_numpy()
-        self._ensemble.restore(nodes, manifest["n_passes"])
+        self._ensemble.restore(nodes)

@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +17,14 @@ from larder.operators.quantiles import RankedValues, as_series, order_statistics
 from larder.operators.sampling import DRAW
 from larder.schema import require_columns
 from larder.session import ship_library
-from larder.training.blocks import BLOCK_ROWS, PARCEL_SCHEMA, Block, BlockTable, Parcel
+from larder.training.blocks import BLOCK_ROWS, PARCEL_SCHEMA, Block, BlockTable, Parcel, SharedBlock
+from larder.training.params import DEFAULT_BINS
 
-MIN_BINS = 32
-MAX_BINS = 256
+# A bin edge lies at most this share of one bin below its exact rank.
+EDGE_ERROR = 1 / 8
 MAX_CLASSES = 1000
 # Every shard sends its own histograms, so shards are kept large enough to be worth that, and small enough to cache.
-MIN_SHARD_ROWS = 4096
+MIN_SHARD_ROWS = 10_000
 MAX_SHARD_ROWS = 4_000_000
 
 
@@ -71,7 +71,8 @@ class TrainingData:
         self._label = column(label).cast("int")
         self._rows = df.where(self._label.isNotNull())
         self._values = feature_columns(df, features)
-        self._edges: dict[tuple[int, str], np.ndarray] = {}
+        self._edges: dict[int, dict[tuple[int, str], np.ndarray]] = {}
+        self._binnings: dict[tuple, Binning] = {}
 
         counted = self._rows.groupBy(self._label).agg(F.array(*map(F.count_if, self._subsets)))
         counts = {label: sizes for label, sizes in counted.limit(MAX_CLASSES + 1).collect() if any(sizes)}
@@ -84,20 +85,20 @@ class TrainingData:
         self.n_rows: list[int] = by_class.sum(axis=0).tolist()
         self.n_classes_seen: list[int] = (by_class > 0).sum(axis=0).tolist()
 
-    def binning(self, subset: int = 0, features: Sequence[str] | None = None) -> Binning:
-        """Bins that hold about equal numbers of the subset's own rows."""
-        self._edges = self._edges or self._find_edges()
-        features = self.features if features is None else features
-        return Binning(subset, features, [self._edges[subset, name] for name in features])
+    def binning(self, subset: int = 0, features: Sequence[str] | None = None, max_bins: int = DEFAULT_BINS) -> Binning:
+        """Bins that hold about equal numbers of the subset's own rows. Equal requests get the same object."""
+        if max_bins not in self._edges:
+            self._edges[max_bins] = self._find_edges(max_bins)
+        features = self.features if features is None else tuple(features)
+        binning = Binning(subset, features, [self._edges[max_bins][subset, name] for name in features])
+        return self._binnings.setdefault((subset, features, max_bins), binning)
 
     def blocks(self, binnings: Sequence[Binning]) -> BlockTable:
-        """The binned rows of each fit, which is known by its position in `binnings`."""
+        """The binned rows of each fit, which is known by its position in `binnings`. Each binning is stored once."""
         ship_library(self.spark)
-        cores = self.spark.sparkContext.defaultParallelism
-        n_rows = max(self.n_rows[binning.subset] for binning in binnings)
-        n_shards = max(2, min(math.ceil(2 * cores / (len(binnings) + 1)), n_rows // MIN_SHARD_ROWS))
-        n_shards = max(n_shards, math.ceil(n_rows / MAX_SHARD_ROWS))
-        n_partitions = max(min(cores, n_shards * len(binnings)), math.ceil(n_rows * len(binnings) / MAX_SHARD_ROWS))
+        n_rows = sum(self.n_rows[binning.subset] for binning in binnings)
+        n_shards = min(self.spark.sparkContext.defaultParallelism, n_rows // MIN_SHARD_ROWS)
+        n_shards = max(2, n_shards, math.ceil(n_rows / MAX_SHARD_ROWS))
 
         used = sorted({binning.subset for binning in binnings})
         inputs = self._rows.select(
@@ -107,50 +108,46 @@ class TrainingData:
             *(value.alias(f"feature_{number}") for number, value in enumerate(self._values)),
         ).where(" OR ".join(f"in_{subset}" for subset in used))
         packer = _BlockPacker(self.features, self.classes, binnings)
-        blocks = inputs.repartition(n_shards).mapInArrow(packer.pack_rows, PARCEL_SCHEMA)
-        if len(binnings) > 1:
-            place = (F.col("fit") * n_shards + F.col("part")) % n_partitions
-            blocks = blocks.repartitionById(n_partitions, place).sortWithinPartitions("fit")
-        return BlockTable(blocks, n_shards, n_partitions)
+        return BlockTable(inputs.repartition(n_shards).mapInArrow(packer.pack_rows, PARCEL_SCHEMA), n_shards)
+
+    def _find_edges(self, max_bins: int) -> dict[tuple[int, str], np.ndarray]:
+        def edge_ranks(n_values: int) -> list[int]:
+            """Evenly spaced ranks. The first is the minimum, whose cut sets missing values apart from all others."""
+            return [n_values * step // (max_bins - 2) for step in range(max_bins - 2)]
 
-    def _find_edges(self) -> dict[tuple[int, str], np.ndarray]:
         keys = [(subset, name) for subset in range(len(self._subsets)) for name in self.features]
         series = as_series(self._rows, [F.when(subset, value) for subset in self._subsets for value in self._values])
-        n_bins = _bin_count(max(self.n_rows))
-        found = order_statistics(series, _edge_ranks, rank_error=4 / n_bins, cells_per_octave=n_bins)
+        found = order_statistics(series, edge_ranks, rank_error=EDGE_ERROR / max_bins, cells_per_octave=4 * max_bins)
         values = (list(found.get(number, RankedValues()).at.values()) for number in range(len(keys)))
         largest = sys.float_info.max
         return {key: np.unique(np.clip(edges, -largest, largest)) for key, edges in zip(keys, values)}
 
 
+def first_readers(binnings: Sequence[Binning]) -> list[int]:
+    """For each fit, the first one that has the same binning."""
+    firsts: dict[int, int] = {}
+    return [firsts.setdefault(id(binning), fit) for fit, binning in enumerate(binnings)]
+
+
 class _BlockPacker(NamedTuple):
     features: tuple[str, ...]
     classes: tuple[int, ...]
     binnings: Sequence[Binning]
 
     def pack_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
+        firsts = first_readers(self.binnings)
         for table in _regroup(batches, BLOCK_ROWS):
             values = {name: table[f"feature_{number}"].to_numpy() for number, name in enumerate(self.features)}
             labels = np.searchsorted(self.classes, table["label"].to_numpy()).astype(np.uint16)
             draws = table["draw"].to_numpy().astype(np.uint32)
-            for fit, binning in enumerate(self.binnings):
+            for first in sorted(set(firsts)):
+                binning = self.binnings[first]
                 rows = np.flatnonzero(table[f"in_{binning.subset}"].to_numpy())
                 if len(rows):
                     columns = zip(binning.features, binning.edges)
                     bins = np.stack([bin_values(values[name][rows], edges, binning.n_bins) for name, edges in columns])
-                    yield Parcel(fit, shard, Block(bins, labels[rows], draws[rows])).to_arrow()
-
-
-def _bin_count(n_values: int) -> int:
-    """Rice's rule, twice the cube root of the count: finer cuts than that cannot be told apart by the data."""
-    return min(MAX_BINS, max(MIN_BINS, round(2 * math.cbrt(n_values))))
-
-
-def _edge_ranks(n_values: int) -> list[int]:
-    """Evenly spaced ranks. The first is the minimum, whose cut sets missing values apart from all others."""
-    n_edges = _bin_count(n_values) - 2
-    return [n_values * step // n_edges for step in range(n_edges)]
+                    scores = {fit: None for fit, own in enumerate(firsts) if own == first}
+                    yield Parcel(first, 0, SharedBlock(Block(bins, labels[rows], draws[rows]), scores)).to_arrow()
 
 
 def _regroup(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

@@ -71,7 +71,7 @@ class BoostedTreesClassifier(
     reg_lambda = _param("reg_lambda", TypeConverters.toFloat)
     min_child_weight = _param("min_child_weight", TypeConverters.toFloat)
     seed = _param("seed", TypeConverters.toInt)
-    overlap_rounds = _param("overlap_rounds", TypeConverters.toBoolean)
+    max_bins = _param("max_bins", TypeConverters.toInt)
 
     def __init__(self, **params):
         super().__init__()

@@ -1,6 +1,6 @@
 """The trees of one fit while they grow. This side sees only chosen splits, never rows."""
 
-from collections.abc import Sequence
+from collections.abc import Generator, Sequence
 from dataclasses import asdict
 
 import numpy as np
@@ -8,11 +8,10 @@ import pyarrow as pa
 
 from larder.models.ensemble import TreeEnsemble
 from larder.models.routing import Forest
-from larder.training.histograms import RecentTrees, SplitSearch
+from larder.training.blocks import Sums
+from larder.training.histograms import NodeHistograms, RecentTrees, best_splits, with_siblings
 from larder.training.params import BoostingParams
 
-# One scan builds at most this many histogram cells per fit, which bounds a task's memory however deep trees grow.
-CELLS_PER_SCAN = 2**22
 # Leaf values are multiples of this, so that scores add up exactly in any order.
 LEAF_GRAIN = 2.0**-26
 
@@ -23,7 +22,6 @@ NODE = np.dtype(
         ("feature", "i2"),
         ("cut", "i2"),
         ("missing_left", "?"),
-        ("is_open", "?"),
         ("left", "i4"),
         ("leaf_value", "f8"),
         ("gain", "f8"),
@@ -34,7 +32,7 @@ NODE = np.dtype(
 
 
 class GrowingEnsemble:
-    """Grows every unfinished tree by one level per pass. A round ends `max_depth` passes after it starts."""
+    """Grows the trees of one round by a level per pass. The next round starts only when they are all finished."""
 
     def __init__(
         self,
@@ -48,60 +46,48 @@ class GrowingEnsemble:
         self.feature_names = tuple(feature_names)
         self.classes = tuple(classes)
         self.edges = edges
-        self.n_passes = 0
+        self.finished_rounds = 0
         self._n_bins = n_bins
+        self._n_edges = np.array([len(own) for own in edges])
         self._n_outputs = 1 if len(classes) == 2 else len(classes)
-        self._passes_between_rounds = 1 if params.overlap_rounds else params.max_depth
         self._settled: list[np.ndarray] = []
         self._recent = np.zeros(0, NODE)
         self._row_seeds, self._features = self._draw_samples()
+        self._node_cells = self._features.shape[1] * n_bins
 
     @property
-    def finished_rounds(self) -> int:
-        return max(0, (self.n_passes - self.params.max_depth) // self._passes_between_rounds + 1)
-
-    @property
-    def is_finished(self) -> bool:
-        return self.finished_rounds >= self.params.n_estimators
-
-    def begin_pass(self) -> list[SplitSearch]:
-        """Start a round if one is due, and return the scans that this pass needs; nearly always one."""
-        new_round, waited = divmod(self.n_passes, self._passes_between_rounds)
-        if not waited and new_round < self.params.n_estimators:
-            self._add_leaves(new_round * self._n_outputs + np.arange(self._n_outputs))["is_open"] = True
-        nodes, trees = self._recent, self._as_trees(self._recent)
-        open_nodes, closed_nodes = self._awaited_nodes()
-        row_seeds = self._row_seeds[nodes["tree"][trees.forest.roots[trees.n_finished :]]]
-        n_edges = np.array([len(edges) for edges in self.edges])
-        step = max(1, CELLS_PER_SCAN // (len(self.edges) * self._n_bins))
-        searches = []
-        for start in range(0, max(1, len(open_nodes)), step):
-            some = open_nodes[start : start + step]
-            closed = closed_nodes[:0] if start else closed_nodes
-            features = self._features[nodes["tree"][some]]
-            searches.append(SplitSearch(trees, self.params, some, closed, row_seeds, features, n_edges))
-        return searches
-
-    def end_pass(self, records: np.ndarray) -> None:
-        """Apply the SPLIT records that this pass's scans returned, in the order of the scans."""
-        open_nodes, closed_nodes = self._awaited_nodes()
-        awaited = np.concatenate([closed_nodes, open_nodes])
-        self._recent["is_open"] = False
-        self._weigh(awaited, records["total"])
-
-        parents, splits = awaited[records["cut"] > 0], records[records["cut"] > 0]
-        first_child = len(self._recent)
-        children = self._add_leaves(self._recent["tree"][parents].repeat(2))
-        for name in ("feature", "cut", "missing_left", "gain"):
-            self._recent[name][parents] = splits[name]
-        self._recent["left"][parents] = first_child + 2 * np.arange(len(parents))
-        self._recent["leaf_value"][parents] = 0
-        sides = np.stack([splits["left"], splits["total"] - splits["left"]], axis=1).reshape(-1, 2)
-        self._weigh(first_child + np.arange(len(children)), sides)
-
-        self.n_passes += 1
-        unfinished = children["tree"] >= self.finished_rounds * self._n_outputs
-        children["is_open"] = unfinished & (children["cover"] >= 2 * self.params.min_child_weight)
+    def n_unsettled(self) -> int:
+        """The finished trees that the stored scores do not include yet."""
+        return self.finished_rounds * self._n_outputs - int(self._recent["tree"][0]) if len(self._recent) else 0
+
+    def grow_round(self, max_cells: int) -> Generator[np.ndarray, Sums, None]:
+        """Yield the nodes to `scan` next, with at most about `max_cells` between them, and take their histograms.
+
+        Of two siblings only the lighter is scanned; the other's histogram is the parent's minus that. A level too wide
+        for that is scanned in parts. Nodes are counted from the round's first, as `settle` may run between scans.
+        """
+        roots = self._add_leaves(self.finished_rounds * self._n_outputs + np.arange(self._n_outputs))
+        level, parents, step = np.arange(len(roots)), None, max(1, max_cells // self._node_cells)
+        for _ in range(self.params.max_depth):
+            splits = []
+            for nodes in np.split(level, range(step, len(level), step)):
+                if parents is not None and len(level) <= step:
+                    lighter = yield nodes[: len(nodes) // 2]
+                    histograms = with_siblings(lighter, *parents, self._node_cells, self._n_bins)
+                else:
+                    histograms = yield nodes
+                n_edges = self._n_edges[self._features[self._unfinished["tree"][nodes]]]
+                splits.append(best_splits(histograms, n_edges, self._n_bins, self.params))
+            parent_slots, level = self._split(level, np.concatenate(splits))
+            parents = (histograms, parent_slots) if len(splits) == 1 else None
+            if not len(level):
+                break
+        self.finished_rounds += 1
+
+    def scan(self, nodes: np.ndarray) -> NodeHistograms:
+        own = slice(self.finished_rounds * self._n_outputs, (self.finished_rounds + 1) * self._n_outputs)
+        trees, places = self._as_trees(self._recent), nodes + len(self._recent) - len(self._unfinished)
+        return NodeHistograms(trees, places, self._features[own], self._row_seeds[own], self.params.subsample)
 
     def settle(self) -> RecentTrees:
         """Hand over the recently finished trees, whose leaves the caller must now add to the stored scores."""
@@ -111,21 +97,21 @@ class GrowingEnsemble:
         return self._as_trees(self._settled[-1])
 
     def nodes(self) -> np.ndarray:
-        """All NODE records, those of unfinished trees included. Children come after their parents."""
+        """All NODE records. Children come after their parents."""
         parts = [*self._settled, self._recent]
         sizes = [len(part) for part in parts]
         nodes = np.concatenate(parts)
         nodes["left"] += np.repeat(np.cumsum(sizes) - sizes, sizes) * (nodes["left"] >= 0)
         return nodes
 
-    def restore(self, nodes: np.ndarray, n_passes: int) -> None:
-        """Continue from what `nodes` returned after `n_passes`, on blocks that hold no scores yet."""
-        self._settled, self._recent, self.n_passes = [], nodes, n_passes
+    def restore(self, nodes: np.ndarray) -> None:
+        """Continue from what `nodes` returned at the end of a round, on blocks that hold no scores yet."""
+        self._settled, self._recent = [], nodes
+        self.finished_rounds = (int(nodes["tree"].max()) + 1) // self._n_outputs
 
     def model(self) -> TreeEnsemble:
-        """The finished rounds as a model."""
+        """The rounds so far as a model. None may be unfinished."""
         nodes = self.nodes()
-        nodes = _select(nodes, nodes["tree"] < self.finished_rounds * self._n_outputs)
         by_tree = np.argsort(nodes["tree"], kind="stable")
         node_no = np.empty(len(nodes), np.int32)
         node_no[by_tree] = np.arange(len(nodes)) - np.searchsorted(nodes["tree"][by_tree], nodes["tree"][by_tree])
@@ -169,12 +155,36 @@ class GrowingEnsemble:
         features = np.sort(draws[:, 1:].argsort(axis=1)[:, :n_usable], axis=1)
         return draws[:, 0].astype(np.uint32) | 1, features.astype(np.int16)
 
-    def _awaited_nodes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Nodes that may still split, and the other leaves of a round that this pass ends."""
-        nodes = self._recent
-        ending, waited = divmod(self.n_passes + 1 - self.params.max_depth, self._passes_between_rounds)
-        ends_now = (nodes["tree"] // self._n_outputs == ending) & (waited == 0)
-        return np.flatnonzero(nodes["is_open"]), np.flatnonzero(ends_now & (nodes["left"] < 0) & ~nodes["is_open"])
+    @property
+    def _unfinished(self) -> np.ndarray:
+        """A view of the nodes of the current round."""
+        return self._recent[np.count_nonzero(self._recent["tree"] < self.finished_rounds * self._n_outputs) :]
+
+    def _split(self, level: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply each node's SPLIT record.
+
+        Returns the places in `level` of the nodes with a child that may split again, and the next level: the lighter
+        child of each of those, and then the heavier ones.
+        """
+        first_child = len(self._recent)
+        round_start = first_child - len(self._unfinished)
+        self._weigh(round_start + level, splits["total"])
+
+        slots = np.flatnonzero(splits["cut"] > 0)
+        parents, splits, lefts = round_start + level[slots], splits[slots], first_child + 2 * np.arange(len(slots))
+        trees = self._recent["tree"][parents]
+        children = self._add_leaves(trees.repeat(2))
+        splits["feature"] = self._features[trees, splits["feature"]]
+        for name in ("feature", "cut", "missing_left", "gain"):
+            self._recent[name][parents] = splits[name]
+        self._recent["left"][parents], self._recent["leaf_value"][parents] = lefts, 0
+        sides = np.stack([splits["left"], splits["total"] - splits["left"]], axis=1).reshape(-1, 2)
+        self._weigh(first_child + np.arange(len(children)), sides)
+
+        covers = children["cover"].reshape(-1, 2)
+        is_open = covers.max(axis=1) >= 2 * self.params.min_child_weight
+        by_weight = lefts[:, None] + covers.argsort(axis=1, kind="stable")
+        return slots[is_open], by_weight[is_open].T.ravel() - round_start
 
     def _add_leaves(self, trees: np.ndarray) -> np.ndarray:
         """Append one leaf per entry of `trees`, and return a view of the new records."""

@@ -4,14 +4,14 @@ The method is that of Chen and Guestrin (KDD 2016). Derivatives are summed as fi
 and with them the trees, are the same under any partitioning and in any order.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
 from larder.models.routing import Forest, Router, gather, softmax
-from larder.training.blocks import Block
+from larder.training.blocks import Block, Sums
 from larder.training.params import BoostingParams
 
 # Derivatives are counted in units of 1 / UNITS. Within a block, both share one 64-bit integer: the second
@@ -19,7 +19,6 @@ from larder.training.params import BoostingParams
 UNITS = 2**16
 HESSIAN_BITS = 31
 MIN_GAIN = 1e-6
-CELLS_PER_PART = 2**16
 
 # The best split of a node. `total` and `left` hold sums of the first and second derivative; no split has cut 0.
 SPLIT = np.dtype(
@@ -29,7 +28,7 @@ SPLIT = np.dtype(
 
 @dataclass
 class RecentTrees:
-    """The trees that the stored scores do not include yet, round by round: first finished, then unfinished ones."""
+    """The trees that the stored scores do not include yet, round by round. Only the last round can be unfinished."""
 
     forest: Forest
     leaf_values: np.ndarray
@@ -52,8 +51,8 @@ class RecentTrees:
             scores[-self.n_outputs :] += leaves.reshape(-1, self.n_outputs, len(by_row)).sum(axis=0)
             yield rows, scores, nodes[self.n_finished :]
 
-    def add_to_scores(self, block: Block) -> Block:
-        return block._replace(scores=np.concatenate([scores for _, scores, _ in self.route(block)], axis=1))
+    def scores(self, block: Block) -> np.ndarray:
+        return np.concatenate([scores for _, scores, _ in self.route(block)], axis=1)
 
     def derivatives(self, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and second derivative of the log loss by each score that has trees, as outputs x rows."""
@@ -63,108 +62,104 @@ class RecentTrees:
 
 
 @dataclass
-class SplitSearch:
-    """A request for the best split of each of `open_nodes`, and the derivative sums of `closed_nodes`.
+class NodeHistograms:
+    """A request for the derivative sums of some `nodes` of the unfinished round, in cells of nodes x features x bins.
 
-    Closed nodes belong to the oldest unfinished round. `row_seeds` has one odd multiplier per unfinished tree, which
-    turns a row's draw into that tree's row sample, and `features` lists those that each open node may split on.
+    `features` lists those that each of the round's trees may split on. `row_seeds` has one odd multiplier per tree,
+    which turns a row's draw into that tree's row sample. The first bin of a feature is reported even if it is empty.
     """
 
     trees: RecentTrees
-    params: BoostingParams
-    open_nodes: np.ndarray
-    closed_nodes: np.ndarray
-    row_seeds: np.ndarray
+    nodes: np.ndarray
     features: np.ndarray
-    n_edges: np.ndarray
-
-    @property
-    def n_bytes(self) -> int:
-        return 16 * (self.features.size * self.trees.n_bins + len(self.closed_nodes))
+    row_seeds: np.ndarray
+    subsample: float
 
     @property
-    def _nodes_per_part(self) -> int:
-        return max(1, CELLS_PER_PART // (self.features.shape[1] * self.trees.n_bins))
-
-    def partial_sums(self, blocks: Iterable[Block]) -> list[np.ndarray]:
-        """Part 0 holds the sums of the closed nodes; the others hold histograms, 2 x bins x nodes x features."""
-        closed = np.zeros((2, len(self.closed_nodes)), np.int64)
-        histograms = np.zeros((2, self.trees.n_bins, *self.features.shape), np.int64)
-        for block in blocks:
-            for total, packed in zip((closed, histograms), self._packed_sums(block)):
-                total[0] += packed >> HESSIAN_BITS
-                total[1] += packed & (2**HESSIAN_BITS - 1)
-        step = self._nodes_per_part
-        return [closed, *(histograms[:, :, start : start + step] for start in range(0, len(self.open_nodes), step))]
-
-    def conclude(self, part: int, total: np.ndarray) -> np.ndarray:
-        """One SPLIT record per node of the part."""
-        if part == 0:
-            records = np.zeros(total.shape[1], SPLIT)
-            records["total"] = total.T / UNITS
-            return records
-        features = self.features[(part - 1) * self._nodes_per_part :][: total.shape[2]]
-        return best_splits(total * (1 / UNITS), features, self.n_edges, self.params)
-
-    def _packed_sums(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        trees, n_open = self.trees, len(self.open_nodes)
-        by_node = np.zeros(len(trees.leaf_values), np.int64)
-        cells = np.zeros((trees.n_features, n_open, trees.n_bins), np.int64)
-        first_cell = np.full(len(by_node), -1)
-        first_cell[self.open_nodes] = np.arange(n_open) * trees.n_bins
-        features = np.flatnonzero(np.bincount(self.features.ravel()))
-        for rows, scores, nodes in trees.route(block):
+    def n_cells(self) -> int:
+        return len(self.nodes) * self.features.shape[1] * self.trees.n_bins
+
+    def of(self, block: Block | None) -> Sums:
+        trees, packed_sums = self.trees, np.zeros(self.n_cells, np.int64)
+        first_cell = np.full(len(trees.leaf_values), -1)
+        first_cell[self.nodes] = np.arange(0, self.n_cells, self.features.shape[1] * trees.n_bins)
+        feature_starts = trees.n_bins * np.arange(self.features.shape[1])[:, None]
+        for rows, scores, nodes in trees.route(block) if block else []:
             gradient, hessian = trees.derivatives(scores, block.labels[rows])
             packed = (np.rint(gradient * UNITS) * 2**HESSIAN_BITS + np.ceil(hessian * UNITS)).astype(np.int64)
-            weights = np.tile(packed, (len(nodes) // trees.n_outputs, 1))
-            if self.params.subsample < 1:
-                weights *= self.row_seeds[:, None] * block.draws[rows] < int(self.params.subsample * 2**32)
-            if len(self.closed_nodes):
-                np.add.at(by_node, nodes[: trees.n_outputs].ravel(), weights[: trees.n_outputs].ravel())
             starts = gather(first_cell, nodes)
-            counted = np.flatnonzero((starts >= 0) & (weights != 0))
-            row = counted - counted // nodes.shape[1] * nodes.shape[1]
-            starts, weights = gather(starts, counted), gather(weights, counted)
-            for feature in features:
-                cell = gather(block.bins[feature, rows].astype(np.intp), row)
-                cell += starts
-                np.add.at(cells[feature].ravel(), cell, weights)
-        return by_node[self.closed_nodes], cells[self.features, np.arange(n_open)[:, None]].transpose(2, 0, 1).copy()
-
-
-def best_splits(
-    histograms: np.ndarray, features: np.ndarray, n_edges: np.ndarray, params: BoostingParams
-) -> np.ndarray:
-    """The split with the highest gain for each node, from histograms of its `features` whose last bin is "missing".
-
-    Missing values are tried on both sides. Where a node has none, they will follow the heavier side.
+            is_counted = starts >= 0
+            if self.subsample < 1:
+                is_counted &= self.row_seeds[:, None] * block.draws[rows] < int(self.subsample * 2**32)
+            for tree, features in enumerate(self.features):
+                counted = np.flatnonzero(is_counted[tree])
+                cells = feature_starts + gather(starts[tree], counted)
+                cells += block.bins[features, rows].take(counted, axis=1)
+                np.add.at(packed_sums, cells.ravel(), np.tile(gather(packed[tree], counted), len(features)))
+        is_filled = packed_sums != 0
+        is_filled[:: trees.n_bins] = True
+        cells = np.flatnonzero(is_filled)
+        packed = gather(packed_sums, cells)
+        return Sums(cells, np.stack([packed >> HESSIAN_BITS, packed & (2**HESSIAN_BITS - 1)]))
+
+
+def with_siblings(built: Sums, parents: Sums, parent_slots: np.ndarray, node_cells: int, n_bins: int) -> Sums:
+    """The histograms of the built nodes, followed by those of their siblings: the parent's minus the built one's.
+
+    `parent_slots` gives, in ascending order, the place of each built node's parent among `parents`.
+    """
+    firsts, ends = np.searchsorted(parents.cells, [parent_slots * node_cells, (parent_slots + 1) * node_cells])
+    sizes = ends - firsts
+    chosen = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+    cells = gather(parents.cells, chosen) + np.repeat((np.arange(len(sizes)) - parent_slots) * node_cells, sizes)
+    places = np.empty(len(sizes) * node_cells, np.int32)
+    places[cells] = np.arange(len(cells), dtype=np.int32)
+    figures, shared = parents.figures.take(chosen, axis=1), gather(places, built.cells).astype(np.intp)
+    for total, part in zip(figures, built.figures):
+        np.subtract.at(total, shared, part)
+    is_filled = (figures[0] | figures[1]) != 0
+    is_filled[places[::n_bins]] = True
+    filled = np.flatnonzero(is_filled)
+    return Sums.joined([built, Sums(gather(cells, filled) + len(places), figures.take(filled, axis=1))])
+
+
+def best_splits(histograms: Sums, n_edges: np.ndarray, n_bins: int, params: BoostingParams) -> np.ndarray:
+    """The split with the highest gain for each node. Its `feature` is a column of `n_edges`, nodes x features.
+
+    A feature's last bin holds the missing values, which are tried on both sides. Where a node has none, they will
+    follow the heavier side. Ties go to the first feature and the lowest cut.
     """
-    below, missing = histograms[:, :-1], histograms[:, -1:]
-    for last_left in range(1, below.shape[1]):
-        below[:, last_left] += below[:, last_left - 1]
-    total = below[:, -1:] + missing
+    cells, figures = histograms
+    bounds = np.searchsorted(cells, np.arange(n_edges.size + 1) * n_bins)
+    firsts, lasts, sizes = bounds[:-1], bounds[1:] - 1, np.diff(bounds)
+    node_bounds = bounds[:: n_edges.shape[1]]
+    running = np.cumsum(figures, axis=1)
+    earlier = running[:, firsts] - figures[:, firsts]
+    below = (running - np.repeat(earlier, sizes, axis=1)) * (1 / UNITS)
+    missing = figures[:, lasts] * (cells[lasts] % n_bins == n_bins - 1) / UNITS
+    is_cut = cells < np.repeat(cells[firsts] + n_edges.ravel(), sizes)
     least_weight, penalty = max(params.min_child_weight, 1 / UNITS), max(params.reg_lambda, 1e-12)
-    is_cut = np.arange(below.shape[1])[:, None, None] < n_edges[features]
-    node = np.arange(len(features))
 
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + penalty)
 
-    splits = np.zeros(len(node), SPLIT)
-    splits["total"] = total[:, 0, :, 0].T
+    splits = np.zeros(len(n_edges), SPLIT)
+    splits["total"] = (running[:, lasts] - earlier).T[:: n_edges.shape[1]] / UNITS
+    total = np.repeat(splits["total"].T, np.diff(node_bounds), axis=1)
     for missing_left in (False, True) if missing.any() else (False,):
-        left = below + missing if missing_left else below
+        left = below + np.repeat(missing, sizes, axis=1) * is_cut if missing_left else below
         right = total - left
         candidates = worth(left) + worth(right)
-        candidates *= is_cut & (left[1] >= least_weight) & (right[1] >= least_weight)
-        choice = candidates.max(axis=0).argmax(axis=1)
-        last_left = candidates[:, node, choice].argmax(axis=0)
+        candidates *= is_cut & (np.minimum(left[1], right[1]) >= least_weight)
+        highest = np.maximum.reduceat(candidates, node_bounds[:-1])
+        leaders = np.flatnonzero(candidates == np.repeat(highest, np.diff(node_bounds)))
+        best = leaders[np.searchsorted(leaders, node_bounds[:-1])]
+        histogram, last_left = np.divmod(cells[best], n_bins)
         found = splits.copy()
-        found["left"] = left[:, last_left, node, choice].T
-        found["gain"] = candidates[last_left, node, choice] - worth(splits["total"].T)
-        found["feature"], found["cut"] = features[node, choice], last_left + 1
+        found["left"], found["gain"] = left[:, best].T, highest - worth(splits["total"].T)
+        found["feature"], found["cut"] = histogram % n_edges.shape[1], last_left + 1
         left_is_heavier = 2 * found["left"][:, 1] > found["total"][:, 1]
-        found["missing_left"] = np.where(missing[1, 0, node, choice] > 0, missing_left, left_is_heavier)
+        found["missing_left"] = np.where(missing[1, histogram] > 0, missing_left, left_is_heavier)
         better = found["gain"] > np.maximum(splits["gain"], MIN_GAIN)
         splits[better] = found[better]
     return splits

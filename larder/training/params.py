@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from larder.operators.sampling import DEFAULT_SEED
 
+DEFAULT_BINS = 256
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -14,9 +16,7 @@ class BoostingParams:
     subsample, colsample_bytree: share of the rows and of the features that each tree sees.
     reg_lambda: L2 penalty on leaf values.
     min_child_weight: least sum of second derivatives on either side of a split.
-    overlap_rounds: start a new round in every pass over the data, so that a fit takes `n_estimators + max_depth - 1`
-        passes instead of `n_estimators * max_depth`. The upper splits of a tree are then chosen before the trees just
-        ahead of it are finished. Its last splits and all its leaf values still follow from every earlier tree.
+    max_bins: quantile bins per feature, the one for missing values included, for a table of any size.
     """
 
     n_estimators: int = 100
@@ -27,7 +27,7 @@ class BoostingParams:
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
     seed: int = DEFAULT_SEED
-    overlap_rounds: bool = True
+    max_bins: int = DEFAULT_BINS
 
     def __post_init__(self):
         if self.n_estimators < 1 or self.max_depth < 1:
@@ -36,3 +36,5 @@ class BoostingParams:
             raise ValueError("subsample and colsample_bytree must lie above 0 and at most at 1")
         if self.learning_rate <= 0 or self.reg_lambda < 0 or self.min_child_weight < 0:
             raise ValueError("learning_rate must be positive; reg_lambda and min_child_weight must not be negative")
+        if not 3 <= self.max_bins <= 4096:
+            raise ValueError("max_bins must be from 3 to 4096")

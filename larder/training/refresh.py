@@ -1,6 +1,5 @@
 """Refitting a model's leaf values on new rows while keeping its splits."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from larder.models.ensemble import NODE_KEY, TreeEnsemble
 from larder.models.routing import Forest
-from larder.training.blocks import Block
+from larder.training.blocks import Block, Sums
 from larder.training.data import Binning, TrainingData
 from larder.training.histograms import RecentTrees
 
@@ -40,10 +39,10 @@ def refresh_leaves(
     with data.blocks([Binning(0, model.feature_names, model.scorer.edges)]) as table:
         for current in range(model.scorer.n_rounds):
             if evaluations > table.rewrite_cost(data.n_rows[0]):
-                table.rewrite({0: rounds.trees(values, stored, current, current).add_to_scores})
+                table.rewrite({0: rounds.trees(values, stored, current, current).scores})
                 stored, evaluations = current, 0
             trees, nodes = rounds.trees(values, stored, current, current + 1), rounds.nodes(current, current + 1)
-            (sums[:, nodes],) = table.summarise({0: _LeafSums(trees, nodes.stop - nodes.start)})[0]
+            sums[:, nodes] = table.summarise({0: _LeafSums(trees, nodes.stop - nodes.start)})[0].figures
             values[nodes] = -learning_rate * gradient[nodes] / np.maximum(hessian[nodes] + reg_lambda, 1e-12)
             evaluations += trees.n_finished * data.n_rows[0]
 
@@ -85,23 +84,15 @@ class _RoundSlices:
 
 @dataclass
 class _LeafSums:
-    """Row count and derivative sums for the last `n_nodes` nodes, which form the one unfinished round."""
+    """Row count and derivative sums for the last `n_cells` nodes, which form the one unfinished round."""
 
     trees: RecentTrees
-    n_nodes: int
+    n_cells: int
 
-    @property
-    def n_bytes(self) -> int:
-        return 24 * self.n_nodes
-
-    def partial_sums(self, blocks: Iterable[Block]) -> list[np.ndarray]:
+    def of(self, block: Block | None) -> Sums:
         sums = np.zeros((3, len(self.trees.leaf_values)))
-        for block in blocks:
-            for rows, scores, nodes in self.trees.route(block):
-                gradient, hessian = self.trees.derivatives(scores, block.labels[rows])
-                for total, weights in zip(sums, (None, gradient.ravel(), hessian.ravel())):
-                    total += np.bincount(nodes.ravel(), weights, len(total))
-        return [sums[:, -self.n_nodes :]]
-
-    def conclude(self, part: int, total: np.ndarray) -> np.ndarray:
-        return total
+        for rows, scores, nodes in self.trees.route(block) if block else []:
+            gradient, hessian = self.trees.derivatives(scores, block.labels[rows])
+            for total, weights in zip(sums, (None, gradient.ravel(), hessian.ravel())):
+                total += np.bincount(nodes.ravel(), weights, len(total))
+        return Sums(np.arange(self.n_cells), sums[:, -self.n_cells :])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from larder.models.routing import softmax
 from larder.operators.sampling import stored_draws
 from larder.sources.tables import small_table
-from larder.training import blocks, data, growth
+from larder.training import blocks, boosting, data
 from larder.training.blocks import BlockTable
-from larder.training.boosting import Fit, fit_model, fit_resumable, fit_together
+from larder.training.boosting import Fit, fit_many, fit_model, fit_resumable, fit_together
 from larder.training.data import TrainingData
 from larder.training.estimator import BoostedTreesClassifier
 from larder.training.params import BoostingParams
@@ -60,10 +60,10 @@ def brute_force_tree(values, edges, gradient, hessian, rows, depth, params) -> n
 
 
 @pytest.mark.parametrize("n_classes", [2, 3])
-def test_without_overlap_the_fit_equals_brute_force_boosting(spark, n_classes):
+def test_the_fit_equals_brute_force_boosting(spark, n_classes):
     values, labels = noisy_rows()
     labels = np.minimum(labels, n_classes - 1)
-    params = replace(SMALL, n_estimators=3, max_depth=2, overlap_rounds=False)
+    params = replace(SMALL, n_estimators=3)
     table = TrainingData(as_table(spark, values, labels), NAMES, "label")
     scores, everything = np.zeros((n_classes, len(labels))), np.ones(len(labels), bool)
     for _ in range(params.n_estimators):
@@ -71,12 +71,12 @@ def test_without_overlap_the_fit_equals_brute_force_boosting(spark, n_classes):
         for code in [1] if n_classes == 2 else range(n_classes):
             p = probability[code]
             derivatives = p - (labels == code), (1 if n_classes == 2 else 2) * p * (1 - p)
-            scores[code] += brute_force_tree(values, table.binning().edges, *derivatives, everything, 2, params)
+            scores[code] += brute_force_tree(values, table.binning().edges, *derivatives, everything, 3, params)
     ((_, model),) = fit_together(table, [Fit(params)])
     assert model.scorer.scores(values) == pytest.approx(scores.T, abs=1e-3)
 
 
-def test_with_overlap_every_leaf_is_still_a_newton_step_from_all_earlier_trees(spark):
+def test_every_leaf_of_deep_trees_is_a_newton_step_from_all_earlier_trees(spark):
     table = as_table(spark, *noisy_rows())
     model = fit_model(table, NAMES, "label", replace(SMALL, max_depth=8))
     refitted = refresh_leaves(model, table, "label", SMALL.learning_rate).model
@@ -93,9 +93,10 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(spark, monkeypatch
     monkeypatch.setattr(data, "MAX_SHARD_ROWS", 130)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    monkeypatch.setattr(blocks, "REWRITE_COST_PER_CORE", 0)
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 0)
     monkeypatch.setattr(blocks, "REWRITE_COST_PER_ROW", 1)
-    monkeypatch.setattr(growth, "CELLS_PER_SCAN", 1200)
+    monkeypatch.setattr(blocks, "CELLS_PER_PART", 1000)
+    monkeypatch.setattr(boosting, "CELLS_PER_PASS", 4000)
     reordered = as_table(spark, values[:, ::-1], labels[::-1]).repartition(3)
     assert fit_model(reordered, NAMES, "label", SAMPLED).nodes.equals(expected.nodes)
 
@@ -109,6 +110,39 @@ def test_fits_that_share_passes_equal_fits_on_their_own(spark):
     assert not models[2].scorer.leaf_values.any()
 
 
+def test_fits_in_tasks_of_their_own_equal_fits_in_shared_passes(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 0)
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_ROW", 8)
+    rows = stored_draws(as_table(spark, *noisy_rows()))
+    table = TrainingData(rows, NAMES, "label", subsets=[F.col("z") < 25, F.col("z") > 9, F.lit(False)])
+    fits = [Fit(SMALL), Fit(replace(SAMPLED, max_depth=5)), Fit(SAMPLED, subset=1), Fit(SMALL, subset=2)]
+    shared, apart = dict(fit_together(table, fits)), dict(fit_many(table, fits))
+    assert all(apart[number].nodes.equals(shared[number].nodes) for number in range(len(fits)))
+
+
+def test_fits_on_the_same_rows_share_one_copy_of_them(spark):
+    table = TrainingData(as_table(spark, *noisy_rows()), NAMES, "label")
+    with table.blocks([table.binning()]) as one, table.blocks([table.binning()] * 12) as twelve:
+        sizes = [stored._blocks.agg(F.sum(F.length("payload"))).first()[0] for stored in (one, twelve)]
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+@pytest.mark.parametrize("n_rows", [600, 30_000])
+def test_a_table_of_any_size_gets_256_bins_of_nearly_equal_size(spark, n_rows):
+    values, labels = noisy_rows(n_rows)
+    binning = TrainingData(as_table(spark, values, labels), NAMES, "label").binning()
+    ranks = np.searchsorted(np.sort(values[0]), binning.edges[0])
+    assert binning.n_bins == 256 and np.abs(ranks - n_rows * np.arange(254) // 254).max() <= n_rows / 256 / 8
+
+
+def test_a_round_ends_as_soon_as_no_node_can_split(spark, monkeypatch):
+    passes, summarise = [], BlockTable.summarise
+    monkeypatch.setattr(BlockTable, "summarise", lambda *arguments: passes.append(1) or summarise(*arguments))
+    rows = [(float(label), 0.0, 0.0, label) for label in (0, 1)] * 50
+    fit_model(small_table(spark, rows, SCHEMA), NAMES, "label", replace(SMALL, max_depth=12))
+    assert len(passes) == 2 * SMALL.n_estimators
+
+
 def test_losing_the_cached_blocks_changes_nothing(spark, monkeypatch):
     table = as_table(spark, *noisy_rows())
     expected, summarise = fit_model(table, NAMES, "label", SMALL), BlockTable.summarise
@@ -118,7 +152,7 @@ def test_losing_the_cached_blocks_changes_nothing(spark, monkeypatch):
         return summarise(self, summaries)
 
     monkeypatch.setattr(BlockTable, "summarise", summarise_after_a_loss)
-    monkeypatch.setattr(blocks, "REWRITE_COST_PER_CORE", 0)
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 0)
     monkeypatch.setattr(blocks, "REWRITE_COST_PER_ROW", 1)
     assert fit_model(table, NAMES, "label", SMALL).nodes.equals(expected.nodes)
 
@@ -129,9 +163,9 @@ def test_a_resumed_fit_repeats_no_pass_and_reaches_the_same_model(spark, tmp_pat
     passes, summarise = [], BlockTable.summarise
     monkeypatch.setattr(BlockTable, "summarise", lambda *arguments: passes.append(1) or summarise(*arguments))
     assert fit_resumable(table, SAMPLED, str(tmp_path), stop_after=2).scorer.n_rounds == 2
-    (tmp_path / "pass-99999999").mkdir()
+    (tmp_path / "round-99999999").mkdir()
     assert fit_resumable(table, SAMPLED, str(tmp_path)).nodes.equals(straight.nodes)
-    assert len(passes) == SAMPLED.n_estimators + SAMPLED.max_depth - 1
+    assert len(passes) == SAMPLED.n_estimators * SAMPLED.max_depth
     with pytest.raises(ValueError, match="other data or settings"):
         fit_resumable(table, SMALL, str(tmp_path))
 
@@ -154,7 +188,7 @@ def test_unusable_labels_and_settings_are_rejected(spark):
 
 
 def test_refreshed_leaves_equal_a_row_by_row_refit(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "REWRITE_COST_PER_CORE", 0)
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 0)
     monkeypatch.setattr(blocks, "REWRITE_COST_PER_ROW", 1)
     values, labels = noisy_rows(60)
     model = random_model(1, NAMES, n_classes=3, n_rounds=4)
