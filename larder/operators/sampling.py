@@ -10,10 +10,11 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
 from larder.functions.values import column, quoted
 from larder.operators.quantiles import order_statistics
+from larder.operators.sieve import KeySieve
 from larder.workspace import materialize
 
 DRAW = "_draw"
@@ -27,28 +28,24 @@ COPIES_PER_RUN = 100_000
 # Rows are numbered within ranges of draws that share this many leading bits.
 POSITION_RANGE_BITS = 14
 
+_KEY = ("_content_high", "_content_low")
+
 
 def with_draws(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Append a uniform draw to every row, independent for each copy of a repeated row.
 
-    Copies are counted by a map-side aggregate and then written out again, so even a row that makes up much of
-    the table crosses the shuffle once per input partition.
+    Copies are counted on a 128-bit hash of their content by a map-side aggregate, and then written out again, so even
+    a row that makes up much of the table crosses the shuffle once per input partition.
     """
-    names = [quoted(name) for name in df.columns]
-    counted = df.groupBy(*names).agg(F.count("*").alias("_copies"))
-    first_runs = counted.selectExpr(*names, "0L AS _start", f"least(_copies, {FIRST_COPIES}) AS _end")
-    later_runs = (
-        counted.where(f"_copies > {FIRST_COPIES}")
-        .selectExpr("*", f"explode(sequence({FIRST_COPIES}L, _copies - 1, {COPIES_PER_RUN}L)) AS _start")
-        .selectExpr(*names, "_start", f"least(_copies, _start + {COPIES_PER_RUN}) AS _end")
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, F.expr(f"hash(_start, {_content_sql(df)})"))
-    )
-    copies = first_runs.unionByName(later_runs).selectExpr(*names, "explode(sequence(_start, _end - 1)) AS _copy_no")
-    return copies.selectExpr(*names, f"xxhash64({int(seed)}L, {_content_sql(df)}, _copy_no) AS {DRAW}")
+    drawn = _draw_copies(_count_copies(df.withColumns(_content_key(df))), seed)
+    return drawn.select(*map(column, df.columns), DRAW)
 
 
 def sample_exact(df: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly `fraction * n` rows, halves rounded to even, drawn without replacement."""
+    """Exactly `fraction * n` rows, halves rounded to even, drawn without replacement.
+
+    The draw is made on content hashes alone. Whole rows are then moved only if they can be in the sample.
+    """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
     if fraction == 1:
@@ -57,16 +54,14 @@ def sample_exact(df: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> Da
     size = round(fraction * n_rows)
     if size == 0:
         return df.limit(0)
-    # Only the lowest draws can be chosen, so only those are stored. The margin doubles should it ever fall short.
-    margin = 10 * math.sqrt(size) + 100
-    while True:
-        bound = min(int((size + margin) / n_rows * 2**64) - 2**63, 2**63 - 1)
-        candidates = materialize(with_draws(df, seed).where(F.col(DRAW) <= bound), "sample")
-        draws = candidates.select(F.lit(0).alias("series"), F.col(DRAW).alias("value"))
-        found = order_statistics(draws, lambda count: [size - 1] if count >= size else [])
-        if found and found[0].at:
-            return candidates.where(F.col(DRAW) <= found[0].at[size - 1]).drop(DRAW)
-        margin *= 2
+    keyed = df.withColumns(_content_key(df))
+    lowest, cut = _lowest_draws(_draw_copies(_count_copies(keyed.select(*_KEY)), seed), n_rows, size)
+    first_copy_is_chosen = F.expr(_draw_sql(seed, "0L")) <= cut
+    later_copies = KeySieve(lowest.where(~first_copy_is_chosen), F.col(_KEY[0]))
+    likely = later_copies.mark(keyed, F.col(_KEY[0]), "_likely").where(first_copy_is_chosen | F.col("_likely"))
+    contents = _count_copies(likely.drop("_likely")).drop("_copies")
+    chosen = contents.join(_count_copies(lowest.select(*_KEY)), list(_KEY))
+    return _draw_copies(chosen, seed).select(*map(column, df.columns))
 
 
 def nested_samples(drawn: DataFrame, fractions: list[float]) -> list[Column]:
@@ -125,7 +120,7 @@ def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, position: str = "row_p
     Rows are numbered within equally likely ranges of draws, in parallel. The table of range offsets has at most
     2 ** POSITION_RANGE_BITS rows, which bounds both its running sum and its broadcast.
     """
-    drawn = with_draws(df, seed).withColumn("_range", F.shiftright(DRAW, 64 - POSITION_RANGE_BITS))
+    drawn = stored_draws(df, seed).withColumn("_range", F.shiftright(DRAW, 64 - POSITION_RANGE_BITS))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
         drawn.groupBy("_range")
@@ -142,15 +137,59 @@ def stored_draws(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return df if DRAW in df.columns else materialize(with_draws(df, seed), "draws")
 
 
+def _content_key(df: DataFrame) -> dict[str, Column]:
+    return {name: F.expr(f"xxhash64('{name}', {_content_sql(df)})") for name in _KEY}
+
+
+def _count_copies(keyed: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its `_copies`."""
+    values = (f"first({name}) AS {name}" for name in map(quoted, keyed.drop(*_KEY).columns))
+    return keyed.groupBy(*_KEY).agg(F.count("*").alias("_copies"), *map(F.expr, values))
+
+
+def _draw_copies(counted: DataFrame, seed: int) -> DataFrame:
+    """Write out the `_copies` of each keyed row, each with its draw."""
+    names = [quoted(name) for name in counted.drop("_copies").columns]
+    first_runs = counted.selectExpr(*names, "0L AS _start", f"least(_copies, {FIRST_COPIES}) AS _end")
+    later_runs = (
+        counted.where(f"_copies > {FIRST_COPIES}")
+        .selectExpr("*", f"explode(sequence({FIRST_COPIES}L, _copies - 1, {COPIES_PER_RUN}L)) AS _start")
+        .selectExpr(*names, "_start", f"least(_copies, _start + {COPIES_PER_RUN}) AS _end")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_start", *_KEY)
+    )
+    copies = first_runs.unionByName(later_runs).selectExpr(*names, "explode(sequence(_start, _end - 1)) AS _copy_no")
+    return copies.selectExpr(*names, f"{_draw_sql(seed, '_copy_no')} AS {DRAW}")
+
+
+def _draw_sql(seed: int, copy_no: str) -> str:
+    return f"xxhash64({int(seed)}L, {', '.join(_KEY)}, {copy_no})"
+
+
+def _lowest_draws(drawn: DataFrame, n_rows: int, size: int) -> tuple[DataFrame, int]:
+    """The `size` rows with the lowest draws, and the highest of those draws."""
+    # Only the lowest draws can be chosen, so only those are stored. The margin doubles should it ever fall short.
+    margin = 10 * math.sqrt(size) + 100
+    while True:
+        bound = min(int((size + margin) / n_rows * 2**64) - 2**63, 2**63 - 1)
+        candidates = materialize(drawn.where(F.col(DRAW) <= bound), "sample")
+        draws = candidates.select(F.lit(0).alias("series"), F.col(DRAW).alias("value"))
+        found = order_statistics(draws, lambda count: [size - 1] if count >= size else [])
+        if found and found[0].at:
+            return candidates.where(F.col(DRAW) <= found[0].at[size - 1]), found[0].at[size - 1]
+        margin *= 2
+
+
 def _redraw(purpose: str) -> Column:
     """A draw that is independent of the same row's draws for other purposes."""
     return F.xxhash64(F.lit(purpose), DRAW)
 
 
 def _content_sql(df: DataFrame) -> str:
-    """Hash inputs that tell any two different rows apart. Spark's hashes skip nulls, also inside nested values."""
+    """Hash inputs that tell any two different rows apart. Spark's hashes skip nulls, and take -0.0 for 0.0."""
     inputs = []
     for field in sorted(df.schema, key=lambda field: field.name):
         name = quoted(field.name)
         inputs += [name if isinstance(field.dataType, AtomicType) else f"to_json(array({name}))", f"{name} IS NULL"]
+        if isinstance(field.dataType, DoubleType | FloatType):
+            inputs.append(f"if({name} = 0, string({name}), NULL)")
     return ", ".join(inputs)

@@ -1,11 +1,13 @@
 """Comparing tables without regard to row order, and opening a data folder in DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.session import session_settings
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -38,6 +40,20 @@ def sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
 
+def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """The bytes that all shuffles write while a table is built and computed."""
+
+    def written() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = written()
+        build().write.format("noop").mode("overwrite").save()
+        return written() - before
+
+
 def _sort_key(value) -> tuple:
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return 0, value is None

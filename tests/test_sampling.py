@@ -6,8 +6,9 @@ import pytest
 from larder.operators import sampling
 from larder.operators.sampling import DRAW, sample_exact, shuffle_rows, stratified_folds, train_test_split, with_draws
 from larder.sources.tables import small_table
+from larder.workspace import materialize
 from tests.builders import NAN
-from tests.compare import assert_same_rows, sorted_rows
+from tests.compare import assert_same_rows, shuffled_bytes, sorted_rows
 
 # A third of the rows are copies of one row.
 ROWS = [(number, number % 4) for number in range(602)] + [(None, 0)] * 301
@@ -51,6 +52,19 @@ def test_a_sample_depends_on_rows_and_seed_only(table, reordered):
     assert 50 < sample.count((None, 0)) < 100
 
 
+def test_negative_zero_survives(spark):
+    zeros = small_table(spark, [(0.0,), (-0.0,)] * 10, "x double")
+    assert Counter(str(row.x) for row in with_draws(zeros).collect()) == {"0.0": 10, "-0.0": 10}
+    assert sorted(Counter(str(row.x) for row in sample_exact(zeros, 0.95).collect()).values()) == [9, 10]
+
+
+def test_a_small_sample_shuffles_a_small_share_of_the_bytes(spark):
+    text = "concat_ws('', transform(sequence(0, 15), n -> sha2(string(id * 16 + n), 256))) AS text"
+    rows = materialize(spark.range(20_000).selectExpr("id", text), "wide-rows")
+    whole = shuffled_bytes(spark, lambda: rows.repartition("id"))
+    assert shuffled_bytes(spark, lambda: sample_exact(rows, 0.01)) < 0.05 * whole
+
+
 def test_a_split_is_complete_exact_and_repeatable(table, reordered):
     split = sorted_rows(train_test_split(table).drop(DRAW))
     assert split == sorted_rows(train_test_split(reordered).drop(DRAW))
