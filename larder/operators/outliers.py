@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import column, finite, quoted
 from larder.operators.joins import GROUP_ROWS, GroupSummary
-from larder.operators.quantiles import column_quantiles, group_quantiles
+from larder.operators.quantiles import column_quantiles, narrowed_quantiles, sorted_quantiles, split_by_group_size
 from larder.schema import numeric_columns, require_columns
 from larder.sources.tables import small_table
 
@@ -89,14 +89,14 @@ def fence_report(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return fences_table(df.sparkSession, fences).join(outside, "feature")
 
 
-def group_fences(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per group that has values.
+def group_fences(quartiles: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group, from the `group_quantiles` of its columns at QUARTILES.
 
     `lower_fences` and `upper_fences` follow the order of `names`; `n_flat` counts columns with equal quartiles.
     """
     q1, q3 = "quantiles[0]", "quantiles[1]"
     reach = f"{FENCE_FACTOR}D * ({q3} - {q1})"
-    per_column = group_quantiles(df, names, QUARTILES, by).withColumns(
+    per_column = quartiles.withColumns(
         {"_lower": finite(F.expr(f"{q1} - {reach}")), "_upper": finite(F.expr(f"{q3} + {reach}"))}
     )
 
@@ -112,13 +112,22 @@ def group_fences(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> Data
 
 
 def flag_group_outliers(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Append `is_group_outlier`, judged by the fences of the row's own group, and that group's `n_flat`."""
+    """Append `is_group_outlier`, judged by the fences of the row's own group, and that group's `n_flat`.
+
+    Ordinary groups are shuffled once, and meet their fences where these are computed. Very large ones stay in place.
+    """
     require_columns(df, [*names, *by])
     tests = (
         f"(NOT isnan({value}) AND ({value} < lower_fences[{number}] OR {value} > upper_fences[{number}]))"
         for number, value in enumerate(map(quoted, names))
     )
-    fenced = GroupSummary(group_fences(df, names, by), by).join_onto(df, "left")
+    ordinary, large = split_by_group_size(df, by)
+    gathered = ordinary.withColumn("_group", F.struct(*map(quoted, by))).repartition("_group")
+    fences = group_fences(sorted_quantiles(gathered, names, QUARTILES, ["_group", *by]), names, ["_group", *by])
+    fenced = gathered.join(fences.drop(*by).hint("shuffle_hash"), "_group", "left").drop("_group")
+    if large is not None:
+        fences = group_fences(narrowed_quantiles(large, names, QUARTILES, by), names, by)
+        fenced = fenced.unionByName(GroupSummary(fences, by).join_onto(large, "left"))
     flagged = fenced.withColumn("is_group_outlier", F.expr(f"coalesce({' OR '.join(tests)}, false)"))
     return flagged.drop(GROUP_ROWS, "lower_fences", "upper_fences")
 

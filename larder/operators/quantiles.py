@@ -1,4 +1,4 @@
-"""Exact quantiles that never gather a column, or one group of it, in a single task.
+"""Exact quantiles that never gather a column, or a large group of it, in a single task.
 
 Spark's `percentile` keeps every distinct value of a group in one aggregation buffer. Here the values are counted
 into *cells* instead: disjoint ranges, each known by its size and its least and greatest value. Running totals show
@@ -25,6 +25,8 @@ GROUPED_CELLS_PER_OCTAVE = 8
 PARTS_PER_CELL = 2**15
 # A cell of at most this many values is finished by sorting its distinct values.
 SORTABLE_CELL = 250_000
+# A group of at most this many rows is gathered by one shuffle and sorted. Only larger ones are narrowed.
+SORTABLE_GROUP = 2_000_000
 # `order_statistics` collects its cells, and refuses input that would need more of them than this in one pass.
 MAX_COLLECTED_CELLS = 5_000_000
 
@@ -117,12 +119,42 @@ def group_quantiles(
     Returns one row (`by`..., series, group_rows, quantiles) per group and column that has values. `series` is the
     column's position in `names`, and `group_rows` the number of its values.
     """
+    ordinary, large = split_by_group_size(df, by)
+    found = sorted_quantiles(ordinary, names, probabilities, by)
+    return found if large is None else found.unionByName(narrowed_quantiles(large, names, probabilities, by))
+
+
+def split_by_group_size(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can sort, and those of the few larger groups, if there are any."""
+    sizes = df.groupBy(*map(quoted, by)).agg(F.count("*").alias(GROUP_ROWS))
+    large = GroupSummary(sizes.where(F.col(GROUP_ROWS) > SORTABLE_GROUP), by)
+    if not large.figures["n_rows"]:
+        return df, None
+    return large.join_onto(df, "left_anti"), large.join_onto(df, "left_semi")
+
+
+def sorted_quantiles(
+    df: DataFrame, names: Sequence[str], probabilities: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """`group_quantiles` for any number of groups of at most SORTABLE_GROUP rows, in one shuffle."""
+    keys = [quoted(key) for key in by]
+    lists = ", ".join(f"sort_array(collect_list(nanvl(double({quoted(name)}), NULL)))" for name in names)
+    gathered = df.groupBy(*keys).agg(F.expr(f"array({lists}) AS _lists"))
+    series = gathered.selectExpr(*keys, "posexplode_outer(_lists) AS (series, _sorted)")
+    counted = series.withColumn(GROUP_ROWS, F.size("_sorted").cast("bigint")).where(f"{GROUP_ROWS} > 0")
+    return counted.select(*keys, "series", GROUP_ROWS, _interpolated(probabilities, "_sorted[int({})]".format))
+
+
+def narrowed_quantiles(
+    df: DataFrame, names: Sequence[str], probabilities: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """`group_quantiles` for groups of any size. The rows stay in place while the groups' cells fit a broadcast."""
     groups = [f"_by_{number}" for number in range(len(by))]
     keys = [*groups, "series"]
     aliased = [column(key).alias(alias) for key, alias in zip(by, groups)]
     values = as_series(df, list(map(quoted, names)), aliased)
     rows = df.select(*aliased, F.array(*map(quoted, names)).cast("array<double>").alias("_values"))
-    positions = [f"({probability!r}D * ({GROUP_ROWS} - 1))" for probability in probabilities]
+    positions = map(_position_sql, probabilities)
     holds_rank = " OR ".join(_holds_sql(f"{side}{position}") for position in positions for side in ("floor", "ceil"))
 
     def keep_wanted(cells: DataFrame, siblings: Sequence[str]) -> DataFrame:
@@ -146,7 +178,7 @@ def group_quantiles(
         parts = _cells(inside, [*keys, GROUP_ROWS, "before"], part).repartition(*groups)
         cells = keep_wanted(parts, [*keys, "before"])
 
-    quantiles = F.expr(f"array({', '.join(map(_interpolation_sql, positions))}) AS quantiles")
+    quantiles = _interpolated(probabilities, lambda rank: f"max(if({_holds_sql(rank)}, low, NULL))")
     return cells.groupBy(*keys, GROUP_ROWS).agg(quantiles).withColumnsRenamed(dict(zip(groups, by)))
 
 
@@ -192,6 +224,15 @@ def _holds_sql(rank: str) -> str:
     return f"(before <= {rank} AND {rank} < before + size)"
 
 
-def _interpolation_sql(position: str) -> str:
-    below, above = (f"max(if({_holds_sql(side + position)}, low, NULL))" for side in ("floor", "ceil"))
-    return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({position} - floor{position}))"
+def _position_sql(probability: float) -> str:
+    return f"({probability!r}D * ({GROUP_ROWS} - 1))"
+
+
+def _interpolated(probabilities: Sequence[float], value_sql: Callable[[str], str]) -> Column:
+    """The array `quantiles`, given SQL for the value at a rank."""
+    quantiles = []
+    for position in map(_position_sql, probabilities):
+        below, above = value_sql(f"floor{position}"), value_sql(f"ceil{position}")
+        between = f"{below} + ({above} - {below}) * ({position} - floor{position})"
+        quantiles.append(f"if({below} = {above}, {below}, {between})")
+    return F.expr(f"array({', '.join(quantiles)}) AS quantiles")

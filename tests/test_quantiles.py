@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from larder.operators import joins, quantiles
 from larder.operators.joins import GroupSummary
+from larder.operators.outliers import remove_outliers
 from larder.operators.quantiles import column_quantiles, group_quantiles, order_statistics
 from larder.sources.tables import small_table
 from tests.builders import INF, NAN, physical_plan
+from tests.compare import shuffled_bytes, sorted_rows
 
 PROBABILITIES = (0.0, 0.25, 0.5, 0.95, 1.0)
 
@@ -29,6 +31,7 @@ def tiny_cells(monkeypatch):
     """Makes small inputs take the repeated refinement that large ones need."""
     monkeypatch.setattr(quantiles, "SORTABLE_CELL", 20)
     monkeypatch.setattr(quantiles, "PARTS_PER_CELL", 64)
+    monkeypatch.setattr(quantiles, "SORTABLE_GROUP", 1)
 
 
 def test_column_quantiles_are_exact(spark, tiny_cells):
@@ -73,6 +76,24 @@ def test_group_quantiles_are_exact(spark, tiny_cells, monkeypatch, broadcast_byt
         assert row.quantiles == pytest.approx(np.quantile(groups[row.value], PROBABILITIES), rel=1e-14, abs=0)
 
 
+def test_sorted_and_narrowed_groups_keep_exactly_the_same_rows(spark, monkeypatch):
+    groups = awkward_columns() | {None: [1.0, 2.0, 3.0, 4.0, 99.0, NAN, None], "wild": [-INF, 1.0, 2.0, INF, INF, 1e9]}
+    table = small_table(spark, [(key, x) for key, values in groups.items() for x in values], "key string, x double")
+    kept = []
+    for sortable in (1000, 100, 0):
+        monkeypatch.setattr(quantiles, "SORTABLE_GROUP", sortable)
+        kept.append(repr(sorted_rows(remove_outliers(table, by=["key"]).selectExpr("key", "x + 0"))))
+    assert kept[0] == kept[1] == kept[2] and "99.0)" not in kept[0]
+
+
+def test_many_small_groups_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    spark.range(100_000).selectExpr("id % 5000 AS file", "randn(1) AS x", "randn(2) AS y").write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    one_shuffle = shuffled_bytes(spark, lambda: rows.repartition("file"))
+    assert shuffled_bytes(spark, lambda: remove_outliers(rows, by=["file"])) < 1.5 * one_shuffle
+
+
 def test_a_large_group_is_spread_over_tasks_when_the_summary_is_too_big_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10_000)
