@@ -19,8 +19,10 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/batch_predict"
 RECORDS_PER_BODY = 100
 
-_PARSER_OPTIONS_SQL = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"""
+_PARSER_OPTIONS_SQL = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread',
+    'maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"""
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # 52 bits of the body's hash, which a double holds exactly.
 _SEAL_SQL = "shiftright(xxhash64(body), 12)"
 
@@ -38,20 +40,24 @@ def check_requests(requests: DataFrame, nutrients: Sequence[str] = NUTRIENTS) ->
     `records` is set only if the status is ok. Each has the nutrients and the ratio, derived where none was sent.
     """
     keys = [quoted(key) for key in (*nutrients, RATIO)]
+    as_doubles = f"struct<{', '.join(f'{key} double' for key in keys)}>"
     carried = [quoted(name) for name in requests.columns]
-    parsed = _evaluate_once(requests, carried, _parsed=_parse_sql(keys, "double"))
+    parsed = _evaluate_once(requests, carried, _parsed=_parse_sql(_sealed_sql(), as_doubles))
     objects = "get(_parsed.lists, 0)"
     is_well_formed = f"""array_size(_parsed.lists) = 2
         AND get(get(_parsed.lists, 1), 0).{RATIO} = {_SEAL_SQL}
         AND (endpoint <> '{SINGLE_ENDPOINT}' OR array_size({objects}) = 1)
         AND forall({objects}, record -> record IS NOT NULL)"""
     is_infinite = f"greatest({', '.join(f'abs(record.{key})' for key in keys)}) = double('inf')"
+    has_all = " AND ".join(f"exists({objects}, record -> record.{key} IS NOT NULL)" for key in keys[:-1])
     status = f"""CASE WHEN ({is_well_formed}) IS NOT TRUE THEN 'malformed'
-        WHEN _parsed.unread IS NOT NULL OR NOT ({_has_all_sql(objects, keys[:-1])}) THEN {_closer_look_sql(keys)}
+        WHEN _parsed.unread IS NOT NULL OR NOT ({has_all}) THEN {_closer_look_sql(nutrients)}
         WHEN exists({objects}, record -> {is_infinite}) THEN 'bad_value'
         ELSE 'ok' END"""
 
     def with_ratio(record: Column) -> Column:
+        if not set(RATIO_INPUTS) <= set(nutrients):
+            return record
         derived = fat_carb_ratio(*(record[key] for key in RATIO_INPUTS))
         return record.withField(RATIO, F.coalesce(record[RATIO], derived))
 
@@ -63,6 +69,12 @@ def check_requests(requests: DataFrame, nutrients: Sequence[str] = NUTRIENTS) ->
     )
 
 
+def required_keys(feature_names: Sequence[str]) -> list[str]:
+    """What a request must hold for a model with these features. The ratio is derived from its inputs."""
+    needed = [*feature_names, *(RATIO_INPUTS if RATIO in feature_names else ())]
+    return [name for name in dict.fromkeys(needed) if name != RATIO]
+
+
 def explode_records(checked: DataFrame, keep: Sequence[str], keep_refused: bool = False) -> DataFrame:
     """One row (`keep`..., record_no, features...) per record; with `keep_refused`, nulls for each refused request."""
     # An inner explode would make the optimizer build the records twice, the first time only to test for emptiness.
@@ -93,12 +105,12 @@ def batch_reply(predictions: Column) -> Column:
 
 
 def answer_requests(requests: DataFrame, predictor: Predictor) -> DataFrame:
-    """Check and score each request where it stands, without a shuffle. Nothing is cleaned first.
+    """Check and score each request where it stands, by the model's own feature names, without a shuffle.
 
     Appends `status`, `n_records`, `predictions` and the JSON `response`; the last two are null for a refused request.
-    `body` is kept only for refused requests.
+    `body` is kept only for refused requests. Nothing is cleaned first.
     """
-    checked = check_requests(requests)
+    checked = check_requests(requests, required_keys(predictor.model.feature_names))
     is_single = F.col("endpoint") == SINGLE_ENDPOINT
     response = F.when(is_single, single_reply(F.get("predictions", 0))).otherwise(batch_reply(F.col("predictions")))
     scored = checked.withColumn("predictions", predictor.predictions_within(F.col("records")))
@@ -129,40 +141,43 @@ def batch_records(df: DataFrame, size: int = RECORDS_PER_BODY, seed: int = DEFAU
     )
 
 
-def _sealed_sql() -> str:
+def _sealed_sql(body: str = "body") -> str:
     """A JSON document whose `lists` holds the body's records and then a seal that the body cannot forge.
 
     Spark's parser ignores text after the first value, but the seal is the second list only if the body is one value.
     """
-    records = f"if(endpoint = '{SINGLE_ENDPOINT}', concat('[', body, ']'), body)"
+    records = f"if(endpoint = '{SINGLE_ENDPOINT}', concat('[', {body}, ']'), {body})"
     return f"""concat('{{"lists":[', {records}, ',[{{"{RATIO}":', string({_SEAL_SQL}), '}}]]}}')"""
 
 
-def _parse_sql(keys: Sequence[str], value_type: str) -> str:
-    """The sealed document's `lists`, and `unread`, which is set if some value did not fit the type."""
-    fields = ", ".join(f"{key} {value_type}" for key in keys)
-    return f"from_json({_sealed_sql()}, 'lists array<array<struct<{fields}>>>, unread string', {_PARSER_OPTIONS_SQL})"
+def _parse_sql(document: str, record_type: str) -> str:
+    """A sealed document's `lists`, and `unread`, which is set if some value did not fit the type."""
+    schema = _text_sql(f"lists array<array<{record_type}>>, unread string")
+    return f"from_json({document}, {schema}, {_PARSER_OPTIONS_SQL})"
 
 
-def _closer_look_sql(keys: Sequence[str]) -> str:
+def _closer_look_sql(nutrients: Sequence[str]) -> str:
     """The status of a well-formed body that doubles cannot settle, as they show null, absent and misfit values alike.
 
-    Variants tell those apart, at over twice the cost. A value's JSON text casts to a double only if it is a number.
+    Every value can be read as text. Each string, keys included, first gets a mark in front, so that a value's text
+    casts to a double only if it is a number.
     """
-    objects = "get(exact.lists, 0)"
-    texts = f"array({', '.join(f'to_json(record.{key})' for key in keys)})"
-    is_bad = "text <> 'null' AND (abs(try_cast(text AS double)) < double('inf')) IS NOT TRUE"
+    marked = _sealed_sql(f"""regexp_replace(body, {_text_sql(_JSON_STRING)}, '"~$1"')""")
+    keys = [_text_sql(f"~{name}") for name in (*nutrients, RATIO)]
+    has_all = f"forall(array({', '.join(keys[:-1])}), name -> exists(objects, one -> map_contains_key(one, name)))"
+    last_text = "try_element_at(filter(map_entries(one), member -> member.key = name), -1).value"
+    is_bad = f"(abs(try_cast(coalesce({last_text}, '0') AS double)) < double('inf')) IS NOT TRUE"
     # The parser recovers from broken syntax inside a value that it converts, but not inside one that it skips.
     is_broken = f"from_json({_sealed_sql()}, 'unused int, unread string', {_PARSER_OPTIONS_SQL}).unread IS NOT NULL"
-    status = f"""CASE WHEN exact.unread IS NOT NULL THEN if({is_broken}, 'malformed', 'bad_value')
-        WHEN NOT ({_has_all_sql(objects, keys[:-1])}) THEN 'absent_feature'
-        WHEN exists({objects}, record -> exists({texts}, text -> {is_bad})) THEN 'bad_value'
+    status = f"""CASE WHEN NOT {has_all} THEN 'absent_feature'
+        WHEN exists(objects, one -> exists(array({", ".join(keys)}), name -> {is_bad})) THEN 'bad_value'
         ELSE 'ok' END"""
-    return f"transform(array({_parse_sql(keys, 'variant')}), exact -> {status})[0]"
+    as_text = f"get({_parse_sql(marked, 'map<string, string>')}.lists, 0)"
+    return f"if({is_broken}, 'malformed', transform(array({as_text}), objects -> {status})[0])"
 
 
-def _has_all_sql(objects: str, keys: Sequence[str]) -> str:
-    return " AND ".join(f"exists({objects}, record -> record.{key} IS NOT NULL)" for key in keys)
+def _text_sql(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _evaluate_once(df: DataFrame, carried: Sequence[str], **values: str) -> DataFrame:

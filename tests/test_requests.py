@@ -28,6 +28,12 @@ CASES = [
     (ONE, record('"fat_100g": null'), "ok", 1),
     (ONE, record('"fat_100g": "x", "fat_100g": 2E+1'), "ok", 1),
     (ONE, record('"note": {"fat_100g": "n/a", "a": 1, "a": 2}, "text": "]} NaN, \\" ,]"'), "ok", 1),
+    (ONE, '{"fat_100g": {"a": 1, "a": 2}, ' + GOOD[1:], "ok", 1),
+    (ONE, '{"fat_100g": {"a": 1, "a": 2}}', "absent_feature", 1),
+    (ONE, record(f'"fat_100g": 0.{"3" * 1200}'), "ok", 1),
+    (ONE, record(f'"fiber_100g": null, "fat_100g": 0.{"3" * 1200}, "note": "{"x\\\\" * 50_000}"'), "ok", 1),
+    (ONE, record(f'"fat_100g": {"3" * 1200}'), "bad_value", 1),
+    (ONE, record('"fat_100g": "1"'), "bad_value", 1),
     (MANY, f"[{GOOD}, {{}}]", "ok", 2),
     ("/other", f"[{GOOD}]", "ok", 1),
     (ONE, record('"fat_100g": null, "sugars_100g": 1e999'), "bad_value", 1),
@@ -131,9 +137,17 @@ def test_replies_follow_the_order_of_the_records(spark):
     assert "Exchange" not in physical_plan(answered)
 
 
+def test_the_model_decides_which_keys_a_request_needs(spark):
+    model = random_model(seed=4, features=["energy-kcal_100g", "it's.odd"])
+    sent = {"energy-kcal_100g": 12, "it's.odd": None, "fiber_100g": "unknown"}
+    answered = answer_requests(requests(spark, [(ONE, json.dumps(sent)), (ONE, GOOD)]), Predictor(spark, model))
+    reply = f'{{"prediction":{TreeWalker(model).prediction(sent)}}}'
+    assert_same_rows(answered.select("status", "response"), [("ok", reply), ("absent_feature", None)])
+
+
 def test_bodies_are_parsed_in_the_jvm_and_no_parse_is_repeated_in_the_plan(spark, data_root):
     plan = physical_plan(parse_records(spark.read.parquet(f"{data_root}/sf0.001/predict_requests.parquet")))
-    assert sorted(re.findall(r"from_json\(StructField\(lists.*?(Double|Variant)Type", plan)) == ["Double", "Variant"]
+    assert sorted(re.findall(r"from_json\(StructField\(lists.*?(Double|Map)Type", plan)) == ["Double", "Map"]
     assert "Python" not in plan
 
 
