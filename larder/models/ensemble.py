@@ -94,7 +94,7 @@ class Scorer:
 
     def scores(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """Class scores, as rows x classes, for one array of doubles per feature."""
-        bins = self._bins(features)
+        bins = self.bins(features)
         constant, groups = self._by_depth
         scores = np.tile(constant, (bins.shape[1], 1))
         for router, classes, first_trees in groups:
@@ -108,12 +108,13 @@ class Scorer:
 
     def staged_scores(self, features: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
         """For slices of the rows: class scores after each boosting round, as rows x classes x rounds."""
-        for rows, leaves in self._all_trees.look_up(self._bins(features), self.leaf_values):
+        for rows, leaves in self._all_trees.look_up(self.bins(features), self.leaf_values):
             scores = np.zeros((len(leaves), len(self.classes), self.n_rounds))
             scores[:, self.outputs] = leaves.reshape(len(leaves), -1, self.n_rounds).cumsum(axis=2)
             yield rows, scores
 
-    def _bins(self, features: Sequence[np.ndarray]) -> np.ndarray:
+    def bins(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """The features as the forest's cuts compare them, features x rows."""
         return np.stack([bin_values(values, edges, self.n_bins) for values, edges in zip(features, self.edges)])
 
     @cached_property

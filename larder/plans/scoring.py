@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.nutrition import grade_code
 from larder.jobs import grading as grading_jobs
 from larder.jobs import merging, training
-from larder.models import inspection, permutation, scoring, store
+from larder.models import explanation, inspection, permutation, scoring, store
 from larder.operators import evaluation, grading, requests
 from larder.operators.cleaning import Preprocessor, filter_valid_labels
 from larder.plans.inputs import (
@@ -45,6 +45,12 @@ def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr(*VERSION_KEY, "scored.prediction AS prediction", *probabilities)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every raw food, how much each feature pushed the current model towards or away from its predicted grade."""
+    foods, model = raw_foods(spark, data_dir, spread=True), model_catalog(spark, data_dir).current()
+    return write_table(explanation.explain_predictions(foods, model, VERSION_KEY), output_path(spark, "explanations"))
+
+
 def format_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON reply that the service would give for every raw food."""
     foods = raw_foods(spark, data_dir, spread=True)
