@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.datasets import build_dataset, preprocess_dataset
 from larder.jobs.end_to_end import STAGES, RawToModel
-from larder.jobs.grading import predict_table
-from larder.jobs.merging import merge_partitions
+from larder.jobs.grading import answer_stored_requests, explain_table, predict_table
+from larder.jobs.merging import merge_labelled_files, merge_partitions
 from larder.jobs.training import importance_report, train_and_evaluate
 from larder.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_SIZE
 from larder.plans import cleaning, loading, monitoring, scoring, streams, training
-from larder.schema import LABEL, NUTRIENTS
+from larder.schema import ID_COLUMNS, LABEL, NUTRIENTS
 from larder.session import job_session
 from larder.sources.parquet import DEFAULT_REGION, ObjectStore
 from larder.sources.sinks import write_table
@@ -54,37 +54,52 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean each file in the year and country folders by itself, and merge them."""
-    merge_partitions(spark, options.input, options.output, options.keep, options.nutrients)
+    arguments = spark, options.input, options.output, options.keep, options.nutrients
+    if options.label:
+        merge_labelled_files(*arguments, options.label, _store(options))
+    else:
+        merge_partitions(*arguments, _store(options))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit the classifier, report its held-out quality and save it."""
     search = BayesianSearch(n_trials=options.trials) if options.search else None
     settings = {"ids": options.ids, "params": _params(options), "test_size": options.test_size, "search": search}
-    train_and_evaluate(spark, options.input, options.output, options.label, **settings)
+    train_and_evaluate(spark, options.input, options.output, options.label, _store(options), **settings)
 
 
 def _importance(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a saved model's most important features as CSV."""
-    importance_report(spark, options.input, options.output, options.top_n).show(truncate=False)
+    importance_report(spark, options.input, options.output, options.top_n, _store(options)).show(truncate=False)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Grade every row of a table with a saved model."""
-    predict_table(spark, options.input, options.model, options.output, options.keep)
+    predict_table(spark, options.input, options.model, options.output, options.keep, _store(options))
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store each feature's contribution to every row's predicted grade."""
+    explain_table(spark, options.input, options.model, options.output, options.keep, _store(options))
+
+
+def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer stored JSON requests with a saved model."""
+    answer_stored_requests(spark, options.input, options.model, options.output, _store(options))
 
 
 def _raw_to_model(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the unfinished stages from raw files to the importance report."""
     settings = options.fraction, options.test_size, options.seed, tuple(options.keep), tuple(options.nutrients)
-    job = RawToModel(options.input, options.output, *settings, _params(options))
+    job = RawToModel(options.input, options.output, *settings, _params(options), _store(options))
     job.run(spark, options.stop_after)
     job.summary(spark).show()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a data folder and store its result."""
-    write_table(named_queries()[options.name](spark, options.input), f"{options.output}/{options.name}").show()
+    data_dir, output = _store(options).resolve(spark, options.input, options.output)
+    write_table(named_queries()[options.name](spark, data_dir), f"{output}/{options.name}").show()
 
 
 def _store(options: argparse.Namespace) -> ObjectStore:
@@ -96,11 +111,12 @@ def _params(options: argparse.Namespace) -> BoostingParams:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, store, columns, seed, sample, fitting = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    paths, model, columns, seed, sample, fitting = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     paths.add_argument("input", help="path or URI to read")
     paths.add_argument("output", help="path or URI to write")
-    store.add_argument("--bucket", help="paths that start with this name are S3 addresses")
-    store.add_argument("--region", default=DEFAULT_REGION)
+    paths.add_argument("--bucket", help="paths that start with this name are S3 addresses")
+    paths.add_argument("--region", default=DEFAULT_REGION)
+    model.add_argument("--model", required=True, help="path or URI of a saved model")
     columns.add_argument("--nutrients", nargs="+", default=NUTRIENTS, help="the measured columns")
     columns.add_argument("--keep", nargs="+", default=(), help="columns to carry along, such as ids")
     seed.add_argument("--seed", type=int, default=DEFAULT_SEED)
@@ -118,20 +134,21 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("dataset", _dataset, sample, seed, store)
-    preprocess = command("preprocess", _preprocess, columns, store)
+    command("dataset", _dataset, sample, seed)
+    preprocess = command("preprocess", _preprocess, columns)
     preprocess.add_argument("--label", default=LABEL)
     preprocess.add_argument("--estimate", action="store_true", help="sketch the quartiles in one scan")
-    command("merge", _merge, columns)
+    command("merge", _merge, columns).add_argument("--label", help="keep and encode this grade, for training")
     train = command("train", _train, fitting, seed)
     train.add_argument("--label", default=LABEL)
-    train.add_argument("--ids", nargs="+", default=("product_id",), help="columns that are no features")
+    train.add_argument("--ids", nargs="+", default=ID_COLUMNS, help="columns that are no features")
     train.add_argument("--search", action="store_true", help="tune the parameters by Bayesian search first")
     train.add_argument("--trials", type=int, default=DEFAULT_TRIALS)
     command("importance", _importance).add_argument("--top-n", type=int, help="features to keep; all by default")
-    predict = command("predict", _predict)
-    predict.add_argument("--model", required=True)
+    predict = command("predict", _predict, model)
     predict.add_argument("--keep", nargs="+", help="columns to store with the prediction; all by default")
+    command("explain", _explain, model).add_argument("--keep", nargs="+", default=(), help="columns that name a row")
+    command("answer", _answer, model)
     stages = command("raw-to-model", _raw_to_model, sample, columns, fitting, seed)
     stages.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     query = command("query", _query)

@@ -15,6 +15,7 @@ from larder.operators.evaluation import accuracy
 from larder.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_SIZE
 from larder.schema import GRADE_CODES, LABEL, NUTRIENTS
 from larder.sources.filesystem import Location
+from larder.sources.parquet import ObjectStore
 from larder.sources.tables import small_table
 from larder.training.params import BoostingParams
 
@@ -40,6 +41,7 @@ class RawToModel:
     ids: Sequence[str] = ()
     nutrients: Sequence[str] = NUTRIENTS
     params: BoostingParams = BoostingParams()
+    store: ObjectStore = ObjectStore()
 
     def path(self, stage: str) -> str:
         return f"{self.work_dir}/{stage}"
@@ -72,7 +74,7 @@ class RawToModel:
         return small_table(spark, figures, "item string, n_rows bigint, score double")
 
     def _receipt(self, spark: SparkSession, stage: str) -> Location:
-        return Location(spark, f"{self.path(stage)}/{_RECEIPT}")
+        return Location(spark, *self.store.resolve(spark, f"{self.path(stage)}/{_RECEIPT}"))
 
     def _inputs(self, spark: SparkSession, stage: str) -> str:
         """A digest of the settings and of the run of the stage before, so that a stale output is noticed."""
@@ -81,11 +83,12 @@ class RawToModel:
         return hashlib.sha256(repr(self).encode() + upstream).hexdigest()
 
     def _build_dataset(self, spark: SparkSession) -> _Figures:
-        built = build_dataset(spark, self.raw_path, self.path("dataset"), self.sample_fraction, self.seed)
+        built = build_dataset(spark, self.raw_path, self.path("dataset"), self.sample_fraction, self.seed, self.store)
         return [("dataset", built.counts["kept"], None)]
 
     def _preprocess(self, spark: SparkSession) -> _Figures:
-        cleaned = preprocess_dataset(spark, self.path("dataset"), self.path("preprocessed"), self.ids, self.nutrients)
+        paths = self.path("dataset"), self.path("preprocessed")
+        cleaned = preprocess_dataset(spark, *paths, self.ids, self.nutrients, store=self.store)
         return [("preprocessed", cleaned.table.count(), None)]
 
     def _train(self, spark: SparkSession) -> _Figures:
@@ -93,6 +96,7 @@ class RawToModel:
             spark,
             self.path("preprocessed"),
             self.path("model"),
+            store=self.store,
             ids=self.ids,
             classes=GRADE_CODES,
             params=replace(self.params, seed=self.seed),
@@ -103,5 +107,5 @@ class RawToModel:
         return [(subset, *found.get(subset, (0, None))) for subset in ("train", "test")]
 
     def _explain(self, spark: SparkSession) -> _Figures:
-        ranking = importance_report(spark, self.path("model"), self.path("importance"))
+        ranking = importance_report(spark, self.path("model"), self.path("importance"), store=self.store)
         return [("importance", *ranking.agg(F.count("*"), F.sum("importance")).first())]

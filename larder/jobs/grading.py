@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import column
 from larder.models.ensemble import TreeEnsemble
+from larder.models.explanation import explain_predictions
 from larder.models.scoring import Predictor, PredictorSet
 from larder.models.store import ModelCatalog, load_model
 from larder.operators.grading import gaps_by_brand, grade_gaps, grade_moves
@@ -21,20 +22,49 @@ from larder.operators.requests import (
 )
 from larder.schema import LABEL, VERSION_KEY
 from larder.sources.filesystem import Location
-from larder.sources.parquet import load_parquet
+from larder.sources.parquet import ObjectStore, load_table
 from larder.sources.sinks import require_separate, write_table
 from larder.sources.tables import spread_out
 from larder.workspace import materialize, scratch_scope
 
 
 def predict_table(
-    spark: SparkSession, input_path: str, model_path: str, output_path: str, keep: Sequence[str] | None = None
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output_path: str,
+    keep: Sequence[str] | None = None,
+    store: ObjectStore = ObjectStore(),
 ) -> DataFrame:
-    """Grade every row of a stored table with a saved model."""
-    for source in (input_path, model_path):
-        require_separate(Location(spark, source), Location(spark, output_path))
-    predictor = Predictor(spark, load_model(spark, model_path))
-    return store_predictions(spread_out(load_parquet(spark, input_path), input_path), predictor, output_path, keep)
+    """Grade every row of a stored table, flat or partitioned, with a saved model."""
+    foods, model, output_path = _open(spark, input_path, model_path, output_path, store)
+    return store_predictions(foods, Predictor(spark, model), output_path, keep)
+
+
+def explain_table(
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output_path: str,
+    keep: Sequence[str] = (),
+    store: ObjectStore = ObjectStore(),
+) -> DataFrame:
+    """Store how much each feature pushed a saved model towards or away from each row's predicted grade."""
+    foods, model, output_path = _open(spark, input_path, model_path, output_path, store)
+    return write_table(explain_predictions(foods, model, keep), output_path)
+
+
+@scratch_scope()
+def answer_stored_requests(
+    spark: SparkSession, requests_path: str, model_path: str, output_path: str, store: ObjectStore = ObjectStore()
+) -> DataFrame:
+    """Answer each stored request once with a saved model, whose own feature names are the keys that it must have.
+
+    Writes the tables `replies`, which is returned, and `refused` under `output_path`.
+    """
+    requests, model, output_path = _open(spark, requests_path, model_path, output_path, store)
+    answered = _answer_once(requests, Predictor(spark, model), f"{output_path}/refused")
+    return write_table(answered, f"{output_path}/replies")
 
 
 def store_predictions(
@@ -75,10 +105,8 @@ def validate_requests(requests: DataFrame, output_path: str, refused_path: str)
 @scratch_scope()
 def answer_batch_requests(requests: DataFrame, predictor: Predictor, replies_path: str, refused_path: str) -> DataFrame:
     """Store a reply to every request for the batch endpoint, and set the refused ones aside with their bodies."""
-    batches = distinct_requests(requests.where(F.col("endpoint") == BATCH_ENDPOINT))
-    answered = materialize(answer_requests(batches, predictor).drop("predictions"), "answers")
-    write_table(refusals(answered), refused_path)
-    return write_table(answered.select("request_id", "status", "n_records", "response"), replies_path)
+    answered = _answer_once(requests.where(F.col("endpoint") == BATCH_ENDPOINT), predictor, refused_path)
+    return write_table(answered.drop("endpoint"), replies_path)
 
 
 def replay_requests(requests: DataFrame, catalog: ModelCatalog, output_path: str) -> DataFrame:
@@ -89,3 +117,19 @@ def replay_requests(requests: DataFrame, catalog: ModelCatalog, output_path: str
     predictors = PredictorSet(requests.sparkSession, catalog.load(catalog.history))
     scored = records.withColumn("prediction", predictors.prediction(records, F.col("model_id")))
     return write_table(scored, output_path, ["request_day"])
+
+
+def _open(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str, store: ObjectStore
+) -> tuple[DataFrame, TreeEnsemble, str]:
+    """The input table, the model, and the address of an output that replaces neither."""
+    input_path, model_path, output_path = store.resolve(spark, input_path, model_path, output_path)
+    for source in (input_path, model_path):
+        require_separate(Location(spark, source), Location(spark, output_path))
+    return spread_out(load_table(spark, input_path, store), input_path), load_model(spark, model_path), output_path
+
+
+def _answer_once(requests: DataFrame, predictor: Predictor, refused_path: str) -> DataFrame:
+    answered = materialize(answer_requests(distinct_requests(requests), predictor).drop("predictions"), "answers")
+    write_table(refusals(answered), refused_path)
+    return answered.select("request_id", "endpoint", "status", "n_records", "response")

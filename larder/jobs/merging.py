@@ -1,6 +1,7 @@
 """Jobs that clean raw files one by one and merge them into a feature table."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,29 @@ from larder.models.scoring import Predictor
 from larder.operators.cleaning import clean_by_file, encode_labels
 from larder.schema import FEATURES, FILE_KEY, LABEL, MERGED_SCHEMA, NUTRIENTS
 from larder.sources.filesystem import Location
-from larder.sources.parquet import escape_glob
-from larder.sources.raw_files import SOURCE_FILE, RawFiles
+from larder.sources.parquet import ObjectStore, escape_glob
+from larder.sources.raw_files import SOURCE_FILE, RawFiles, file_key_of
 from larder.sources.sinks import replace_partitions, require_separate, write_table
-from larder.workspace import scratch_scope
+from larder.sources.tables import small_table
+from larder.workspace import materialize, scratch_scope
 
 YEAR_AND_COUNTRY = ("data_year", "country")
 
 
 @scratch_scope()
 def merge_partitions(
-    spark: SparkSession, root: str, output_path: str, keep: Sequence[str] = (), nutrients: Sequence[str] = NUTRIENTS
+    spark: SparkSession,
+    root: str,
+    output_path: str,
+    keep: Sequence[str] = (),
+    nutrients: Sequence[str] = NUTRIENTS,
+    store: ObjectStore = ObjectStore(),
 ) -> JobResult:
     """Clean every `year*/country*/*.parquet` file by its own fences and write one table of features.
 
     All files are read in one scan and told apart by their path, so a large file is still split over many tasks.
     """
+    root, output_path = store.resolve(spark, root, output_path)
     require_separate(Location(spark, root), Location(spark, output_path))
     files = RawFiles(spark, root)
     foods = files.read(nutrients, keep).withColumn(SOURCE_FILE, F.xxhash64(SOURCE_FILE))
@@ -35,10 +43,34 @@ def merge_partitions(
 
 
 @scratch_scope()
-def merge_labelled(foods: DataFrame, output_path: str) -> DataFrame:
+def merge_labelled(
+    foods: DataFrame,
+    output_path: str,
+    keep: Sequence[str] = ("product_id",),
+    nutrients: Sequence[str] = NUTRIENTS,
+    label: str = LABEL,
+) -> DataFrame:
     """Store the per-file merge with its encoded grades, by year and country, so that it can be trained on."""
-    merged = clean_by_file(foods, keep=["product_id", LABEL]).drop("file_id")
-    return write_table(encode_labels(merged), output_path, YEAR_AND_COUNTRY)
+    merged = clean_by_file(foods, FILE_KEY, [*keep, label], nutrients).drop("file_id")
+    return write_table(encode_labels(merged, label), output_path, YEAR_AND_COUNTRY)
+
+
+def merge_labelled_files(
+    spark: SparkSession,
+    root: str,
+    output_path: str,
+    keep: Sequence[str] = ("product_id",),
+    nutrients: Sequence[str] = NUTRIENTS,
+    label: str = LABEL,
+    store: ObjectStore = ObjectStore(),
+) -> DataFrame:
+    """`merge_labelled` for the `year*/country*/*.parquet` files below `root`."""
+    root, output_path = store.resolve(spark, root, output_path)
+    require_separate(Location(spark, root), Location(spark, output_path))
+    year, country, _ = file_key_of(F.col(SOURCE_FILE))
+    foods = RawFiles(spark, root).read(nutrients, [*keep, label])
+    keyed = foods.select("*", year, country, F.xxhash64(SOURCE_FILE).alias("file_id"))
+    return merge_labelled(keyed, output_path, keep, nutrients, label)
 
 
 @scratch_scope()
@@ -51,8 +83,8 @@ class MergedFiles:
     """A merged table in which the rows of any raw file can be replaced.
 
     Each raw file has a partition of its own, so an update reads no stored rows and rewrites only the delivered
-    files. Running it again after a stop at any point therefore reaches the same table. Every partition also gets one
-    row of nulls, which `read` skips, so that a file without surviving rows still overwrites its old ones.
+    files. Running it again after a stop at any point therefore reaches the same table. It is plain Parquet: the
+    partition of a file that has no surviving row any more is overwritten with an empty one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,10 +94,20 @@ class MergedFiles:
     @scratch_scope()
     def upsert(self, foods: DataFrame) -> None:
         """Add or replace every file in `foods`, each of which must be whole."""
-        placeholders = foods.select(*FILE_KEY).distinct()
-        rows = clean_by_file(foods, keep=["product_id"]).unionByName(placeholders, allowMissingColumns=True)
-        replace_partitions(rows.to(StructType.fromDDL(MERGED_SCHEMA)), self._path, FILE_KEY)
+        rows = clean_by_file(foods, keep=["product_id"]).to(StructType.fromDDL(MERGED_SCHEMA))
+        if Location(self._spark, self._path).exists():
+            rows = materialize(rows, "cleaned-files")
+            self._empty(materialize(foods.select(*FILE_KEY).distinct().join(rows, list(FILE_KEY), "left_anti"), "emptied"))
+        replace_partitions(rows, self._path, FILE_KEY)
 
     def read(self) -> DataFrame:
         stored = self._spark.read.schema(MERGED_SCHEMA).parquet(escape_glob(self._path))
-        return stored.where(F.col(NUTRIENTS[0]).isNotNull()).select(*FILE_KEY, "product_id", *FEATURES)
+        return stored.select(*FILE_KEY, "product_id", *FEATURES)
+
+    def _empty(self, files: DataFrame) -> None:
+        if files.isEmpty():
+            return
+        stored = self.read().withColumn("folder", F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+        nothing = small_table(self._spark, [], MERGED_SCHEMA).drop(*FILE_KEY)
+        for (folder,) in stored.join(files, list(FILE_KEY), "left_semi").select("folder").distinct().toLocalIterator():
+            write_table(nothing, unquote(folder))

@@ -26,6 +26,8 @@ GRADE_CODES = tuple(range(len(GRADES)))
 # The columns that identify a raw file, and those that identify one version of a product.
 FILE_KEY = ("data_year", "country", "file_id")
 VERSION_KEY = ("product_id", "file_id", "modified_at")
+# Columns that say which food a row is and where it came from. They are never features unless asked for.
+ID_COLUMNS = ("product_id", "year", *FILE_KEY)
 
 # The features, and a merged table that remembers each row's file and product, as schemas.
 FEATURES_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)

@@ -33,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has_match(self) -> bool:
+        """Whether the path, read as a glob, matches anything."""
+        return bool(self._fs.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 

@@ -1,18 +1,19 @@
 """Loading Parquet files, folders and object-store datasets, also when their schemas differ."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
+from functools import cached_property, reduce
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 
+from larder.functions.values import all_of
 from larder.session import ship_library
 from larder.sources.filesystem import Location
 
@@ -40,6 +41,16 @@ class ObjectStore:
             return f"s3a://{path}"
         return path
 
+    def resolve(self, spark: SparkSession, *paths: str) -> list[str]:
+        """The `uri` of each path, with the region of its bucket set.
+
+        Hadoop keeps the connection that it first opens to a bucket, so a job calls this before any other access.
+        """
+        uris = [self.uri(path) for path in paths]
+        for bucket in {uri.split("/")[2] for uri in uris if self.holds(uri)}:
+            spark._jsc.hadoopConfiguration().set(f"fs.s3a.bucket.{bucket}.endpoint.region", self.region)
+        return uris
+
 
 def load_parquet(spark: SparkSession, path: str, store: ObjectStore = ObjectStore()) -> DataFrame:
     """Load one file, the `*.parquet` files directly in a folder, or a whole dataset in the object store.
@@ -49,68 +60,74 @@ def load_parquet(spark: SparkSession, path: str, store: ObjectStore = ObjectStor
     """
     if store.holds(path) or Location(spark, path).is_file():
         return load_dataset(spark, path, store)
-    return ParquetFiles(spark, path, r"[^/]*\.parquet").read()
+    return ParquetFiles(spark, path).read()
+
+
+def load_table(spark: SparkSession, path: str, store: ObjectStore = ObjectStore()) -> DataFrame:
+    """Like `load_parquet`, but a folder that is partitioned into `name=value` folders is read whole."""
+    (uri,) = store.resolve(spark, path)
+    return (load_dataset if Location(spark, f"{escape_glob(uri)}/*=*/*").has_match() else load_parquet)(spark, uri, store)
 
 
 def load_dataset(spark: SparkSession, address: str, store: ObjectStore = ObjectStore()) -> DataFrame:
     """Load a file or a dataset with nested folders; folder names such as `year=2021` become columns."""
-    try:
-        return spark.read.option("fs.s3a.endpoint.region", store.region).parquet(escape_glob(store.uri(address)))
-    except AnalysisException as error:
-        if error.getCondition() in _NOTHING_TO_READ:
-            raise FileNotFoundError(f"no Parquet data at {address}") from error
-        raise
+    return _load(spark.read.format("parquet"), escape_glob(*store.resolve(spark, address)))
 
 
 class ParquetFiles:
-    """The Parquet files whose path below `root` matches a regular expression."""
+    """The `*.parquet` files directly in `root`, or directly in the folders below it that match the glob `folders`.
+
+    Spark finds the files, and tasks read their footers. Raises `FileNotFoundError` if there are none.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str):
+    def __init__(self, spark: SparkSession, root: str, folders: str = ""):
         self._spark = spark
-        self._root = Location(spark, root)
-        if not self._root.exists():
-            raise FileNotFoundError(f"{root} does not exist")
-        below_root = self._reader().schema("unused int").load(escape_glob(root)).inputFiles()
-        prefix = _without_scheme(self._root.uri).rstrip("/") + "/"
-        relative_paths = {uri: _without_scheme(unquote(uri)).removeprefix(prefix) for uri in below_root}
-        self.uris = [uri for uri, relative in relative_paths.items() if re.fullmatch(pattern, relative)]
-        self._n_below_root = len(below_root)
-        if not self.uris:
-            raise FileNotFoundError(f"no file below {root} matches {pattern}")
+        self._glob = f"{escape_glob(Location(spark, root).uri).rstrip('/')}/{folders}".rstrip("/")
+        scheme = r"^[\w+.-]+:/*"
+        slashes = F.regexp_count(F.regexp_replace("_metadata.file_path", scheme, ""), F.lit("/"))
+        self._is_direct = slashes == re.sub(scheme, "", self._glob).count("/") + 1
+        listed = self._scan(spark.read.format("binaryFile"))
+        self._files = listed.where(self._is_direct).select("path", F.col("_metadata.file_path").alias("uri"))
+        self.count, self._n_nested = listed.agg(F.count_if(self._is_direct), F.count_if(~self._is_direct)).first()
+        if not self.count:
+            raise FileNotFoundError(f"no Parquet file in {self._glob}")
 
     def read(self) -> DataFrame:
         """All files as one table with every column of any file."""
         try:
-            return self._scan(self._reader().option("mergeSchema", True), self.uris)
+            if not self._n_nested:
+                return self._scan(self._spark.read.format("parquet").option("mergeSchema", True))
         except (Py4JJavaError, PySparkException) as error:
             if _SCHEMA_CONFLICT not in str(error):
                 raise
         return self.read_by_schema()
 
     def read_by_schema(self, prepare: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
-        """One scan per distinct file schema, each passed through `prepare`, united by column name."""
-        scans = []
-        for uris in self._by_schema():
-            schema = self._scan(self._reader(), uris[:1]).schema
-            scans.append(prepare(self._scan(self._reader().schema(schema), uris)))
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-
-    def _by_schema(self) -> list[list[str]]:
-        """The files, grouped by schema. Tasks read the footers; only names and fingerprints come back."""
+        """One scan per distinct file schema, each passed through `prepare`, united by column name.
+
+        Files are named one by one only if they depart from the most common schema.
+        """
+        schemas = self._footers.groupBy("kind").agg(F.count("*").alias("n"), F.min("path").alias("example"))
+        common, *rare = sorted(schemas.collect(), key=lambda schema: (-schema.n, schema.example))
+        uri, departing = F.col("_metadata.file_path"), {}
+        if rare:
+            listed = self._footers.where(F.col("kind") != common.kind).groupBy("kind").agg(F.collect_list("uri"))
+            departing = {kind: uri.isin(uris) for kind, uris in listed.collect()}
+
+        def scan(schema: Row) -> DataFrame:
+            reader = self._spark.read.format("parquet").schema(self._spark.read.parquet(escape_glob(schema.example)).schema)
+            tests = [chosen if kind == schema.kind else ~chosen for kind, chosen in departing.items()]
+            return prepare(self._scan(reader).where(all_of([self._is_direct, *tests])))
+
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(scan, [common, *rare]))
+
+    @cached_property
+    def _footers(self) -> DataFrame:
         ship_library(self._spark)
-        files = self._spark.createDataFrame(pa.table({"uri": self.uris}))
-        footers = files.mapInArrow(_read_footers, "uri string, schema binary")
-        described = footers.selectExpr("uri", "md5(schema) AS kind")
-        groups = described.toArrow().sort_by("uri").group_by("kind", use_threads=False).aggregate([("uri", "list")])
-        return groups["uri_list"].to_pylist()
-
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.format("parquet").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return self._files.withColumn("kind", F.md5(F.arrow_udf(_read_schemas, "binary")("uri")))
 
-    def _scan(self, reader: DataFrameReader, uris: Sequence[str]) -> DataFrame:
-        """Listing one folder is far cheaper than looking up every file, so files are named only when needed."""
-        paths = [self._root.path] if len(uris) == self._n_below_root else map(unquote, uris)
-        return reader.load([escape_glob(path) for path in paths])
+    def _scan(self, reader: DataFrameReader) -> DataFrame:
+        return _load(reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet"), self._glob)
 
 
 def escape_glob(path: str) -> str:
@@ -118,14 +135,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _without_scheme(uri: str) -> str:
-    return re.sub(r"^[\w+.-]+:/*", "", uri)
+def _load(reader: DataFrameReader, glob: str) -> DataFrame:
+    try:
+        return reader.load(glob)
+    except AnalysisException as error:
+        if error.getCondition() in _NOTHING_TO_READ:
+            raise FileNotFoundError(f"no Parquet data at {glob}") from error
+        raise
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        schemas = []
-        for uri in batch["uri"].to_pylist():
-            filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-            schemas.append(pq.read_schema(path, filesystem=filesystem).remove_metadata().serialize().to_pybytes())
-        yield pa.record_batch({"uri": batch["uri"], "schema": pa.array(schemas, pa.binary())})
+def _read_schemas(uris: pa.Array) -> pa.Array:
+    schemas = []
+    for uri in uris.to_pylist():
+        filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        schemas.append(pq.read_schema(path, filesystem=filesystem).remove_metadata().serialize().to_pybytes())
+    return pa.array(schemas, pa.binary())

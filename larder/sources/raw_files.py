@@ -13,8 +13,8 @@ from larder.session import shuffle_width
 from larder.sources.filesystem import Location
 from larder.sources.parquet import ParquetFiles
 
-RAW_FILE_GLOB = "year*/country*/*.parquet"
-RAW_FILE_PATTERN = r"year[^/]*/country[^/]*/[^/]*\.parquet"
+RAW_FOLDER_GLOB = "year*/country*"
+RAW_FILE_GLOB = f"{RAW_FOLDER_GLOB}/*.parquet"
 SOURCE_FILE = "source_file"
 
 _MOVING_THREADS = 8
@@ -24,10 +24,10 @@ class RawFiles:
     """Exactly the files `year*/country*/*.parquet` below a root. Raises `FileNotFoundError` if there are none."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._files = ParquetFiles(spark, root, RAW_FILE_PATTERN)
+        self._files = ParquetFiles(spark, root, RAW_FOLDER_GLOB)
 
     def __len__(self) -> int:
-        return len(self._files.uris)
+        return self._files.count
 
     def read(self, nutrients: Sequence[str] = NUTRIENTS, keep: Sequence[str] = ()) -> DataFrame:
         """Columns: `source_file`, `keep`, and the nutrients as doubles. Fails if any file lacks one of them."""

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from larder.cli import main
 from larder.jobs.datasets import FENCES_FILE, build_dataset, export_request_bodies, preprocess_dataset
 from larder.jobs.end_to_end import RawToModel
-from larder.jobs.grading import validate_requests
-from larder.jobs.merging import MergedFiles, merge_partitions
+from larder.jobs.grading import predict_table, validate_requests
+from larder.jobs.merging import MergedFiles, merge_labelled_files, merge_partitions
 from larder.jobs.monitoring import notify_alarms, update_dashboard
-from larder.jobs.training import importance_report, retrain_and_promote, train_on_table
+from larder.jobs.training import importance_report, retrain_and_promote, train_and_evaluate, train_on_table
 from larder.models.store import ModelRegistry
 from larder.operators.cleaning import preprocess
 from larder.schema import FEATURES, LABEL, NUTRIENTS
+from larder.sources.parquet import ObjectStore
 from larder.sources.raw_files import export_raw_files
 from larder.sources.tables import small_table
 from larder.training.params import BoostingParams
@@ -71,6 +72,7 @@ def test_resent_files_replace_only_themselves(spark, tmp_path):
     for _ in range(2):
         table.upsert(foods(spark, [food(10.0, file=1), food(None, file=2), food(5.0, file=5)]))
         assert_same_rows(table.read().select("file_id", "fat_100g"), [(1, 10.0), (3, 3.0), (1, 4.0), (5, 5.0)])
+        assert_same_rows(spark.read.parquet(str(tmp_path)).select(table.read().columns), table.read())
     assert untouched and all(path.stat().st_mtime_ns == written for path, written in untouched.items())
 
 
@@ -160,3 +162,35 @@ def test_the_command_line_runs_the_jobs_on_other_column_names(spark, raw_path, t
     main(["predict", raw, graded, "--model", model])
     assert spark.read.csv(report, header=True).count() == 3
     assert spark.read.parquet(graded).where("prediction IS NOT NULL").count() == 403
+
+    bodies = [json.dumps(dict.fromkeys([name, *NUTRIENTS[1:]], 45)) for name in ("energy-kcal_100g", NUTRIENTS[0])]
+    requests = small_table(spark, [(n, at(0), "/predict", body) for n, body in enumerate(bodies)] * 2, REQUESTS_DDL)
+    requests.write.parquet(str(tmp_path / "requests"))
+    main(["answer", str(tmp_path / "requests"), str(tmp_path / "answers"), "--model", model])
+    replies, refused = (spark.read.parquet(str(tmp_path / "answers" / name)) for name in ("replies", "refused"))
+    assert_same_rows(replies.select("status", "response"), [("ok", '{"prediction":4}'), ("absent_feature", None)])
+    assert_same_rows(refused.select("body"), [(bodies[1],)])
+    main(["explain", raw, graded, "--model", model])
+    assert spark.read.parquet(graded).count() == 403 * len(FEATURES)
+    with pytest.raises(FileNotFoundError):
+        main(["answer", str(tmp_path / "requests"), str(tmp_path / "answers"), "--model", table])
+
+
+def test_merging_training_and_scoring_hand_over_through_a_bucket(spark, tmp_path):
+    # The bucket is made up for the test: Hadoop's view file system serves its address from a local folder.
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.set("fs.viewfs.mounttable.pantry.link./foods", tmp_path.as_uri())
+    foods(spark, learnable_foods(300)).write.partitionBy("data_year", "country").parquet(str(tmp_path / "new"))
+    export_raw_files(foods(spark, learnable_foods(300)), str(tmp_path / "raw"), str(tmp_path / "staging"))
+    store = ObjectStore(bucket="pantry", region="eu-west-3")
+
+    merge_labelled_files(spark, str(tmp_path / "raw"), "s3://pantry/foods/merged", store=store)
+    assert hadoop.get("fs.s3a.bucket.pantry.endpoint.region") == "eu-west-3"
+    for merged in ("pantry/foods/merged", str(tmp_path / "merged")):
+        trained = train_and_evaluate(spark, merged, "s3://pantry/foods/model", store=store, params=TINY)
+        assert trained.model.feature_names == FEATURES and trained.test_accuracy > 0.8
+    graded = predict_table(spark, "s3://pantry/foods/new", "pantry/foods/model", "pantry/foods/graded", store=store)
+    assert graded.where("country = 'fr' AND prediction = floor(sugars_100g / 10)").count() > 270
+    with pytest.raises(FileNotFoundError):
+        train_and_evaluate(spark, "s3://pantry/foods/absent", "s3://pantry/foods/model", store=store)
