@@ -16,13 +16,16 @@ def drop_redelivered(rows: DataFrame, names: Sequence[str], disorder: str | None
     """Each `request_id` once, with the named columns.
 
     A stream remembers every id, unless it is known to arrive in order of `logged_at`, give or take `disorder`. A copy
-    repeats the first `logged_at`, so it is then either still remembered or behind the watermark.
+    repeats the first `logged_at`, so it is then either still remembered or behind the watermark. A first
+    arrival that breaks the bound is dropped as well; `streaming.job.rows_behind_watermark` counts both.
     """
-    rows = rows.selectExpr(*dict.fromkeys(["request_id", *names]), *([_SHIPPED_SQL] if disorder else []))
-    if rows.isStreaming:
-        # Unlike a table's, a stream's de-duplication has no step before its shuffle to absorb a flood of copies.
-        ship_library(rows.sparkSession)
-        rows = rows.mapInArrow(_drop_nearby_copies, rows.schema)
+    kept = dict.fromkeys(["request_id", *names])
+    if not rows.isStreaming:
+        return rows.selectExpr(*kept).distinct()
+    rows = rows.selectExpr(*kept, *([_SHIPPED_SQL] if disorder else []))
+    # Unlike a table's, a stream's de-duplication has no step before its shuffle to absorb a flood of copies.
+    ship_library(rows.sparkSession)
+    rows = rows.mapInArrow(_drop_nearby_copies, rows.schema)
     if not disorder:
         return rows.dropDuplicates(["request_id"])
     return rows.withWatermark("_shipped", disorder).dropDuplicates(["request_id", "_shipped"]).drop("_shipped")

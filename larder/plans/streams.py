@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.inputs import (
-    QUICK_PARAMS,
     captured_requests,
     current_predictor,
     output_path,
@@ -43,7 +42,7 @@ def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, predictor = _request_feed(spark, data_dir), current_predictor(spark, data_dir)
     job = ReplyStream(spark, output_path(spark, "replies"))
     replay([requests], lambda: job.start(requests.stream, predictor))
-    return job.replies.read()
+    return job.replies()
 
 
 def grade_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def retrain_on_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, rules = _request_feed(spark, data_dir), read_table(spark, data_dir, "alarm_rules")
     registry = registry_of_current_model(spark, data_dir)
     folder, foods_path = output_path(spark, "retraining"), raw_foods_path(data_dir)
-    job = RetrainingStream(spark, folder, registry, foods_path, rules, QUICK_PARAMS)
+    job = RetrainingStream(spark, folder, registry, foods_path, rules)
     replay([requests], lambda: job.start(requests.stream))
     return job.graded.read()
 

@@ -1,21 +1,36 @@
 """Cleaning foods as they are delivered."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.functions.values import quoted
 from larder.operators.cleaning import Preprocessor, clean_by_file
-from larder.schema import LABEL, MERGED_SCHEMA, NUTRIENTS, RATIO
+from larder.schema import LABEL, NUTRIENTS, RATIO
 from larder.sources.parquet import escape_glob
 from larder.sources.raw_files import RAW_FILE_GLOB, SOURCE_FILE, file_key_of
 from larder.streaming.job import StreamJob
-from larder.streaming.tables import AppendTable
+from larder.streaming.tables import AppendTable, SinkTable
 from larder.workspace import scratch_scope
 
-_NUTRIENTS_SCHEMA = ", ".join(f"{name} double" for name in NUTRIENTS)
+# The file source skips files that are older than this, by default a week. A backfill may bring files of any age.
+NO_FILE_EXPIRES = "100000d"
+
+
+class _FoodStream(StreamJob):
+    """A job on foods whose measured columns are `nutrients`."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: str | None = None, nutrients: Sequence[str] = NUTRIENTS
+    ):
+        super().__init__(spark, folder, interval)
+        self._nutrients = nutrients
+        self._nutrients_schema = ", ".join(f"{quoted(name)} double" for name in nutrients)
 
 
-class MergeStream(StreamJob):
+class MergeStream(_FoodStream):
     """Cleans each new raw file by its own fences and appends its rows to the merged table.
 
     The file source never divides a file between batches, so the fences are exact without any state.
@@ -23,32 +38,34 @@ class MergeStream(StreamJob):
 
     @property
     def merged(self) -> AppendTable:
-        return AppendTable(self.folder / "merged", MERGED_SCHEMA)
+        origin = "data_year int, country string, file_id bigint, product_id bigint"
+        return AppendTable(self.folder / "merged", f"{origin}, {self._nutrients_schema}, {RATIO} double")
 
     def start(self, root: str, max_files_per_batch: int = 10_000) -> list[StreamingQuery]:
-        reader = self.spark.readStream.schema(f"product_id bigint, {_NUTRIENTS_SCHEMA}")
-        files = reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(f"{escape_glob(root)}/{RAW_FILE_GLOB}")
-        foods = files.select(F.col("_metadata.file_path").alias(SOURCE_FILE), "product_id", *NUTRIENTS)
+        reader = self.spark.readStream.schema(f"product_id bigint, {self._nutrients_schema}")
+        reader = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=NO_FILE_EXPIRES)
+        files = reader.parquet(f"{escape_glob(root)}/{RAW_FILE_GLOB}")
+        foods = files.select(F.col("_metadata.file_path").alias(SOURCE_FILE), "*")
         return [self._each_batch("merged", foods, "append", self._merge)]
 
     def _merge(self, foods: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             keyed = foods.withColumn("_file", F.xxhash64(SOURCE_FILE))
-            cleaned = clean_by_file(keyed, ["_file"], keep=[SOURCE_FILE, "product_id"])
+            cleaned = clean_by_file(keyed, ["_file"], [SOURCE_FILE, "product_id"], self._nutrients)
             self.merged.write(cleaned.select(*file_key_of(F.col(SOURCE_FILE)), "*"), batch_id)
 
 
-class PreprocessStream(StreamJob):
+class PreprocessStream(_FoodStream):
     """Appends newly delivered foods to a model-ready table, by fences that are fixed once on the existing dataset."""
 
     KEEP = ("product_id", "file_id")
 
     @property
-    def prepared(self) -> AppendTable:
-        schema = f"product_id bigint, file_id bigint, {_NUTRIENTS_SCHEMA}, {LABEL} bigint, {RATIO} double"
-        return AppendTable(self.folder / "prepared", schema)
+    def prepared(self) -> SinkTable:
+        schema = f"product_id bigint, file_id bigint, {self._nutrients_schema}, {LABEL} bigint, {RATIO} double"
+        return SinkTable(self.folder / "prepared", schema)
 
     def start(self, foods: DataFrame, dataset: DataFrame) -> list[StreamingQuery]:
-        fences = self._fixed("fences", lambda: Preprocessor.fit(dataset).to_document())
+        fences = self._fixed("fences", lambda: Preprocessor.fit(dataset, self._nutrients).to_document())
         preprocessor = Preprocessor.from_document(fences)
-        return [self._each_batch("prepared", preprocessor.transform(foods, self.KEEP), "append", self.prepared.write)]
+        return [self._start("prepared", self.prepared.writer(preprocessor.transform(foods, self.KEEP)))]

@@ -1,6 +1,6 @@
 """What all streaming jobs share: a folder for their checkpoints and tables, and how their queries start."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +26,12 @@ MOUNTED_FOLDER_DEFAULTS = {
 }
 
 
+def rows_behind_watermark(queries: Sequence[StreamingQuery]) -> int:
+    """How many rows the queries' recent batches dropped for breaking a bound on `disorder`. Without one, none are."""
+    progress = (batch for query in queries for batch in query.recentProgress)
+    return sum(operator.numRowsDroppedByWatermark for batch in progress for operator in batch.stateOperators)
+
+
 class StreamJob:
     """A job that lives in one folder. Starting it again on the same folder resumes where it stopped.
 

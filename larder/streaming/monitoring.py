@@ -11,14 +11,15 @@ from larder.operators.requests import check_requests, parse_records
 from larder.operators.service import CPU_TARGET_PERCENT
 from larder.schema import NUTRIENTS
 from larder.streaming.job import StreamJob
-from larder.streaming.tables import AppendTable, UpsertTable
+from larder.streaming.tables import SinkTable, UpsertTable
 from larder.workspace import cached
 
 
 class RequestMetricsStream(StreamJob):
     """Keeps traffic, errors and latency per five minutes, and sets aside requests that were logged too late.
 
-    The log must arrive in order of `logged_at`, give or take `disorder`, which bounds the ids that are remembered.
+    Rows count in whatever order they arrive. If the log is known to be in order of `logged_at`, give or take
+    `disorder`, that bounds the ids that are remembered.
     """
 
     WINDOW = "5 minutes"
@@ -31,11 +32,11 @@ class RequestMetricsStream(StreamJob):
         return UpsertTable(self.folder / "windows", schema, ["window_start"])
 
     @property
-    def late(self) -> AppendTable:
+    def late(self) -> SinkTable:
         times = "request_id bigint, received_at timestamp_ntz, logged_at timestamp_ntz"
-        return AppendTable(self.folder / "late", f"{times}, status_code int, latency_ms double")
+        return SinkTable(self.folder / "late", f"{times}, status_code int, latency_ms double")
 
-    def start(self, log: DataFrame, disorder: str = "1 hour") -> list[StreamingQuery]:
+    def start(self, log: DataFrame, disorder: str | None = None) -> list[StreamingQuery]:
         columns = ["received_at", "logged_at", "status_code", "latency_ms"]
         is_late = F.expr(f"logged_at > received_at + INTERVAL {self.LATE_AFTER}")
         latency = F.when(~is_late, measured_latency())
@@ -54,7 +55,7 @@ class RequestMetricsStream(StreamJob):
         late = drop_redelivered(log.where(is_late), columns, disorder)
         return [
             self._each_batch("windows", windows, "update", self.windows.write),
-            self._each_batch("late", late, "append", self.late.write),
+            self._start("late", self.late.writer(late)),
         ]
 
 
@@ -138,7 +139,9 @@ class CpuAlarmStream(StreamJob):
         with cached(minutes):
             self._changes_within.write(minutes, batch_id)
             touched, tasks = minutes.drop("changes"), minutes.select("task_id").distinct()
-            stored = self._openings.read(before_batch=batch_id).join(tasks, "task_id", "left_semi")
+            # Containers are short-lived, so Parquet's statistics on this range skip those of earlier days.
+            in_range = F.col("task_id").between(*tasks.agg(F.min("task_id"), F.max("task_id")).first())
+            stored = self._openings.read(before_batch=batch_id).where(in_range).join(tasks, "task_id", "left_semi")
             openings = touched.unionByName(stored.join(touched, self._KEY, "left_anti"), allowMissingColumns=True)
             was_high = F.lag("ends_high", default=False).over(Window.partitionBy("task_id").orderBy("minute"))
             judged = openings.withColumn("verdict", was_high != _is_high(F.col("sample")))
@@ -150,33 +153,48 @@ class LatencyBySizeStream(StreamJob):
     """Matches captured requests with their log rows, whichever comes first and however long the other takes.
 
     Both streams feed one aggregate per request id. That joins them and absorbs repeated rows in a single small state
-    entry, where two de-duplications and an outer stream join would need several and a bound on the delay.
+    entry, where two de-duplications and an outer stream join would need several and a bound on the delay. The entry also
+    knows in which batch each side first came, so a batch adds only what is new to the stored totals.
     """
 
-    @property
-    def requests(self) -> UpsertTable:
-        schema = "request_id bigint, endpoint string, n_records int, is_error boolean, latency_ms double"
-        return UpsertTable(self.folder / "requests", schema, ["request_id"])
+    _KEY = ["endpoint", "n_records"]
+    _COUNTS = ["n_requests", "n_logged", "n_errors", "n_measured"]
 
     def figures(self) -> DataFrame:
         """Requests, errors and latency per endpoint and number of records sent."""
-        return (
-            self.requests.read()
-            .groupBy("endpoint", "n_records")
-            .agg(
-                F.count("*").alias("n_requests"),
-                F.count("is_error").alias("n_logged"),
-                F.count_if("is_error").alias("n_errors"),
-                F.avg("latency_ms").alias("mean_latency_ms"),
-            )
-        )
+        totals = self._totals.read().withColumn("mean_latency_ms", F.try_divide("latency_ms", "n_measured"))
+        return totals.drop("n_measured", "latency_ms")
 
     def start(self, requests: DataFrame, log: DataFrame) -> list[StreamingQuery]:
+        batch_time = F.current_timestamp()
         captured = check_requests(requests).selectExpr("request_id", "endpoint", "coalesce(n_records, 0) AS n_records")
         logged = log.select("request_id", is_error().alias("is_error"), measured_latency().alias("latency_ms"))
-        both = captured.unionByName(logged, allowMissingColumns=True)
-        matched = both.groupBy("request_id").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
-        return [self._each_batch("requests", matched.where("n_records IS NOT NULL"), "update", self.requests.write)]
+        both = captured.withColumn("captured_in", batch_time).unionByName(
+            logged.withColumn("logged_in", batch_time), allowMissingColumns=True
+        )
+        matched = both.groupBy("request_id").agg(*(F.min(name).alias(name) for name in both.columns[1:]))
+        is_new_match = F.col("logged_in").isNotNull() & (F.greatest("captured_in", "logged_in") == batch_time)
+        increments = matched.where("n_records IS NOT NULL").withColumns(
+            {
+                "n_requests": (F.col("captured_in") == batch_time).cast("bigint"),
+                "n_logged": is_new_match.cast("bigint"),
+                "n_errors": (is_new_match & F.col("is_error")).cast("bigint"),
+                "n_measured": (is_new_match & F.col("latency_ms").isNotNull()).cast("bigint"),
+                "latency_ms": F.when(is_new_match, F.col("latency_ms")),
+            }
+        )
+        return [self._each_batch("totals", increments, "update", self._add)]
+
+    @property
+    def _totals(self) -> UpsertTable:
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        schema = f"endpoint string, n_records int, {counts}, latency_ms double"
+        return UpsertTable(self.folder / "totals", schema, self._KEY)
+
+    def _add(self, increments: DataFrame, batch_id: int) -> None:
+        earlier = self._totals.read(before_batch=batch_id)
+        sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "latency_ms"))
+        self._totals.write(increments.select(earlier.columns).union(earlier).groupBy(self._KEY).agg(*sums), batch_id)
 
 
 def _is_high(sample: Column) -> Column:

@@ -7,28 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.traffic import hour_start
+from larder.jobs.training import retrain_and_promote
 from larder.models.scoring import Predictor
 from larder.models.store import ModelRegistry
 from larder.operators.alarms import alarm_episodes, threshold_breaches
 from larder.operators.cleaning import preprocess
 from larder.operators.requests import parse_records
 from larder.operators.service import NUTRIENT_METRICS
-from larder.schema import FEATURES, GRADE_CODES, LABEL
+from larder.sources.parquet import load_table
+from larder.sources.tables import small_table
 from larder.streaming.job import StreamJob
 from larder.streaming.tables import AppendTable, UpsertTable
-from larder.training.boosting import fit_model
 from larder.training.params import BoostingParams
 from larder.workspace import cached, materialize, scratch_scope
 
-MIN_TRAINING_ROWS = 100
-
 
 class RetrainingStream(StreamJob):
     """Grades every record, and retrains between two batches when a rule on a nutrient metric raises a new alarm.
 
-    The new model is fitted on the labelled foods delivered up to the stream's own clock, and grades from the next
-    batch on. Each promotion records its batch, so a batch that runs again after a stop is graded by the same model
-    as before and does not retrain twice.
+    A challenger is fitted on the labelled foods delivered up to the stream's own clock. It grades from the next batch
+    on only if it beats the serving model on held-out foods. Each promotion records its batch, so a batch that runs
+    again after a stop is graded by the same model as before and does not promote twice.
     """
 
     def __init__(
@@ -53,6 +52,12 @@ class RetrainingStream(StreamJob):
         schema = "request_id bigint, record_no int, received_at timestamp_ntz, model_version int, prediction int"
         return AppendTable(self.folder / "graded", schema)
 
+    @property
+    def retrainings(self) -> UpsertTable:
+        """What came of each alarm: 'promoted', 'rejected', or 'skipped' for want of a food to train on and one to test."""
+        schema = "alarm_at timestamp_ntz, data_until timestamp_ntz, n_foods bigint, outcome string"
+        return UpsertTable(self.folder / "retrainings", schema, ["alarm_at"])
+
     def start(self, requests: DataFrame, disorder: str | None = None) -> list[StreamingQuery]:
         return [self._each_batch("graded", parse_records(requests, disorder=disorder), "append", self._handle)]
 
@@ -71,8 +76,10 @@ class RetrainingStream(StreamJob):
             graded = self._predictor(version).transform(records)
             self.graded.write(graded.withColumn("model_version", F.lit(version)), batch_id)
             self._add_to_hours(records, batch_id)
-            if len(earlier) == len(promotions):
-                self._retrain_if_alarmed(max(promotion.get("data_until", "") for promotion in earlier), batch_id)
+            handled = self.retrainings.read(before_batch=batch_id)
+            alarm = self._new_alarm(handled.agg(F.max("data_until")).first()[0])
+            outcomes = [self._retrain(*alarm, batch_id, len(earlier) < len(promotions))] if alarm else []
+            self.retrainings.write(small_table(self.spark, outcomes, handled.schema), batch_id)
 
     def _predictor(self, version: int) -> Predictor:
         if version not in self._loaded:
@@ -92,17 +99,25 @@ class RetrainingStream(StreamJob):
         )
         self._hours.write(totals.where("is_new"), batch_id)
 
-    def _retrain_if_alarmed(self, trained_until: str, batch_id: int) -> None:
-        """The newest hour is still filling, so it sets the clock but cannot raise an alarm."""
-        hours = self._hours.read().withColumn("clock", F.expr("max(window_start) OVER ()"))
-        series = hours.where("window_start < clock").withColumn("metric_value", F.expr("total / n_values"))
+    def _new_alarm(self, handled_until: datetime | None) -> tuple[datetime, datetime] | None:
+        """When an alarm was last raised, and the clock. The newest hour sets that, but is still filling."""
+        hours = self._hours.read()
+        clock = hours.agg(F.max("window_start")).first()[0]
+        if clock is None:
+            return None
+        complete = hours.where(f"window_start < TIMESTAMP_NTZ '{clock}'")
+        series = complete.withColumn("metric_value", F.expr("total / n_values"))
         raised_at = alarm_episodes(threshold_breaches(series, self._rules)).agg(F.max("raised_at")).first()[0]
-        if raised_at is None or raised_at.isoformat() <= trained_until:
-            return
-        clock: datetime = hours.first().clock
-        delivered = self.spark.read.parquet(self._foods_path).where(f"delivered_at <= TIMESTAMP_NTZ '{clock}'")
+        return (raised_at, clock) if raised_at and raised_at > (handled_until or datetime.min) else None
+
+    def _retrain(self, alarm_at: datetime, clock: datetime, batch_id: int, is_promoted: bool) -> tuple:
+        delivered = load_table(self.spark, self._foods_path).where(f"delivered_at <= TIMESTAMP_NTZ '{clock}'")
         table = materialize(preprocess(delivered), "retraining")
-        if table.count() >= MIN_TRAINING_ROWS:
-            version = self._registry.publish(fit_model(table, FEATURES, LABEL, self._params, GRADE_CODES))
-            details = {"alarm_at": raised_at.isoformat(), "data_until": clock.isoformat()}
-            self._registry.promote(version, batch=[self.folder.path, batch_id], **details)
+        n_foods = table.count()
+        if n_foods < 2:
+            return alarm_at, clock, n_foods, "skipped"
+        if not is_promoted:
+            details = {"batch": [self.folder.path, batch_id], "alarm_at": alarm_at.isoformat()}
+            roles = retrain_and_promote(table, self._registry, params=self._params, **details)
+            is_promoted = roles.where("is_serving").first().model_role == "challenger"
+        return alarm_at, clock, n_foods, "promoted" if is_promoted else "rejected"

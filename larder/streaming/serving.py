@@ -10,32 +10,31 @@ from larder.operators.evaluation import accuracy
 from larder.operators.requests import SINGLE_ENDPOINT, answer_requests, distinct_requests, refusals
 from larder.schema import LABEL
 from larder.streaming.job import StreamJob
-from larder.streaming.tables import AppendTable, UpsertTable
-from larder.workspace import cached
+from larder.streaming.tables import SinkTable, UpsertTable
 
 
 class ReplyStream(StreamJob):
     """Answers each single-food request once, however often or late it arrives. The state holds only request ids."""
 
-    @property
-    def replies(self) -> AppendTable:
-        return AppendTable(self.folder / "replies", "request_id bigint, status string, prediction int, response string")
+    def replies(self) -> DataFrame:
+        """Every request's status, and its prediction and JSON response unless it was refused."""
+        return self._answers.read().select("request_id", "status", "prediction", "response")
 
-    @property
-    def refused(self) -> AppendTable:
-        return AppendTable(self.folder / "refused", "request_id bigint, endpoint string, status string, body string")
+    def refused(self) -> DataFrame:
+        """The refused requests with their bodies, which lie in folders of their own."""
+        return refusals(self._answers.read())
 
     def start(self, requests: DataFrame, predictor: Predictor, disorder: str | None = None) -> list[StreamingQuery]:
         """With a known `disorder` of the arrivals, such as "1 hour", old request ids are forgotten."""
         single = requests.where(F.col("endpoint") == SINGLE_ENDPOINT)
         answered = answer_requests(distinct_requests(single, disorder=disorder), predictor)
         answered = answered.withColumn("prediction", F.get("predictions", 0)).drop("predictions")
-        return [self._each_batch("replies", answered, "append", self._store)]
+        return [self._start("answers", self._answers.writer(answered).partitionBy("status"))]
 
-    def _store(self, answered: DataFrame, batch_id: int) -> None:
-        with cached(answered):
-            self.replies.write(answered, batch_id)
-            self.refused.write(refusals(answered), batch_id)
+    @property
+    def _answers(self) -> SinkTable:
+        schema = "request_id bigint, endpoint string, prediction int, response string, body string, status string"
+        return SinkTable(self.folder / "answers", schema)
 
 
 class GradeCatalog(StreamJob):

@@ -1,55 +1,62 @@
-"""Parquet tables that `foreachBatch` can write exactly once.
+"""The tables that streaming jobs write exactly once.
 
-Every micro-batch has a folder of its own. A batch that runs again after a stop replaces its folder, and readers take
-only folders whose write has finished. A batch thus costs what it changes, however large the table has grown.
+Plain appends use Spark's own Parquet sink. Where a job needs `foreachBatch`, every micro-batch has a folder of its own:
+a batch that runs again after a stop replaces its folder, and readers take only folders whose write has finished.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from larder.sources.filesystem import Location
 from larder.sources.parquet import escape_glob
 from larder.sources.tables import small_table
 
-SNAPSHOT_EVERY = 50
+MAX_BATCHES = 2**32
+RUNS_PER_MERGE = 16
 
 
-class AppendTable:
-    """All rows of all batches."""
-
+class _StreamTable:
     def __init__(self, folder: Location, schema: str):
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._store(batch, "batch", batch_id)
+    def _scan(self, folders: Sequence[Location], schema: StructType) -> DataFrame:
+        spark, paths = self._folder.spark, [escape_glob(folder.path) for folder in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
+
+class SinkTable(_StreamTable):
+    """The output of Spark's Parquet sink, which keeps its own compacted log of finished files."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.to(self._schema).writeStream.format("parquet").option("path", self._folder.path)
 
     def read(self) -> DataFrame:
-        return self._scan(list(self._finished("batch").values())).drop("_batch")
+        return self._scan([self._folder] if self._folder.exists() else [], self._schema)
+
 
-    def _store(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        rows = rows.to(self._schema).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").parquet(f"{self._folder.path}/{kind}-{batch_id:010d}")
+class AppendTable(_StreamTable):
+    """All rows of all batches, partitioned by batch. Batches finish in order, so a binary search finds the last."""
 
-    def _finished(self, kind: str, after: int = -1, before: float = float("inf")) -> dict[int, str]:
-        """Paths of the completely written folders of one kind, by batch id."""
-        numbered = {int(name.partition("-")[2]): name for name in self._folder.names() if name.startswith(f"{kind}-")}
-        folders = {number: self._folder / name for number, name in numbered.items() if after < number < before}
-        return {number: folder.path for number, folder in folders.items() if folder.is_complete()}
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.to(self._schema).write.mode("overwrite").parquet(f"{self._folder.path}/batch={batch_id}")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        spark, schema = self._folder.spark, StructType([*self._schema]).add("_batch", "long")
-        return spark.read.schema(schema).parquet(*map(escape_glob, paths)) if paths else small_table(spark, [], schema)
+    def read(self) -> DataFrame:
+        end = bisect_left(range(MAX_BATCHES), True, key=lambda n: not (self._folder / f"batch={n}").is_complete())
+        stored = self._scan([self._folder] if end else [], StructType([*self._schema]).add("batch", "long"))
+        return stored.where(F.col("batch") < end).drop("batch")
 
 
-class UpsertTable(AppendTable):
-    """One row per key: that of the latest batch that had the key. A batch must hold each key at most once.
+class UpsertTable(_StreamTable):
+    """One row per key: that of the latest batch that had the key. Every batch writes, and holds a key at most once.
 
-    Every SNAPSHOT_EVERY batches the whole table is written as a snapshot, which bounds the versions that a reader
-    merges. Folders older than the latest snapshot are no longer read and can be left to a retention rule.
+    Each RUNS_PER_MERGE runs of equal length are merged into one, so a row is rewritten, and a reader opens runs, only
+    a logarithmic number of times. Merged runs are no longer read and can be left to a retention rule.
     """
 
     def __init__(self, folder: Location, schema: str, key: Sequence[str]):
@@ -57,14 +64,28 @@ class UpsertTable(AppendTable):
         self._key = key
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        super().write(batch, batch_id)
-        if (batch_id + 1) % SNAPSHOT_EVERY == 0 and not self._finished("snapshot", after=batch_id - 1):
-            self._store(self.read(), "snapshot", batch_id)
-
-    def read(self, before_batch: float = float("inf")) -> DataFrame:
-        snapshots = self._finished("snapshot", before=before_batch)
-        latest = max(snapshots, default=-1)
-        paths = [snapshots[latest]] if snapshots else []
-        versions = self._scan([*paths, *self._finished("batch", latest, before_batch).values()])
+        versions = batch.to(self._schema).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        versions.write.mode("overwrite").parquet(self._run(batch_id, 1).path)
+        end, length = batch_id + 1, RUNS_PER_MERGE
+        while end % length == 0:
+            merged, part = self._run(end - length, length), length // RUNS_PER_MERGE
+            if not merged.is_complete():
+                parts = [self._run(first, part) for first in range(end - length, end, part)]
+                self._latest(parts).write.mode("overwrite").parquet(merged.path)
+            length *= RUNS_PER_MERGE
+
+    def read(self, before_batch: int = MAX_BATCHES) -> DataFrame:
+        runs, first = [], 0
+        for length in sorted((int(name.removeprefix("runs-of-")) for name in self._folder.names()), reverse=True):
+            while first + length <= before_batch and self._run(first, length).is_complete():
+                runs.append(self._run(first, length))
+                first += length
+        return self._latest(runs).drop("_batch")
+
+    def _run(self, first: int, length: int) -> Location:
+        return self._folder / f"runs-of-{length}/from-{first}"
+
+    def _latest(self, runs: Sequence[Location]) -> DataFrame:
+        versions = self._scan(runs, StructType([*self._schema]).add("_batch", "long"))
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "_batch")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,23 +1,29 @@
 """Streams are fed out of order and with repeats, and each delivery is taken by a new start of the job."""
 
 import json
+import os
+import time
+from dataclasses import replace
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from larder.models.scoring import Predictor
 from larder.models.store import ModelRegistry
-from larder.schema import NUTRIENTS
+from larder.operators.cleaning import preprocess
+from larder.schema import FEATURES, LABEL, NUTRIENTS
 from larder.session import session_settings
 from larder.sources.filesystem import Location
+from larder.sources.raw_files import export_raw_files
 from larder.sources.tables import small_table
 from larder.streaming import tables
-from larder.streaming.ingest import PreprocessStream
+from larder.streaming.ingest import MergeStream, PreprocessStream
+from larder.streaming.job import rows_behind_watermark
 from larder.streaming.monitoring import CpuAlarmStream, LatencyBySizeStream, RequestMetricsStream
 from larder.streaming.replay import run_to_end
 from larder.streaming.retraining import RetrainingStream
 from larder.streaming.serving import GradeCatalog, ReplyStream
 from larder.streaming.tables import AppendTable, UpsertTable
+from larder.training.boosting import fit_model
 from larder.training.params import BoostingParams
 from tests.builders import (
     FOODS_DDL,
@@ -64,38 +70,64 @@ def request(number: int, value: float, minute: int = 0) -> tuple:
 
 
 def test_an_upsert_table_shows_the_latest_whole_batch_of_each_key(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(tables, "RUNS_PER_MERGE", 2)
     table = UpsertTable(Location(spark, str(tmp_path)), "key int, value int", ["key"])
     assert table.read().count() == 0
     for batch_id, rows in [(0, [(1, 0), (2, 0), (3, 0)]), (1, [(2, 1)]), (1, [(2, 1)]), (2, [(3, 2)])]:
         table.write(small_table(spark, rows, "key int, value int"), batch_id)
     # A write that was cut off, made up for the test.
-    (tmp_path / "batch-0000000003").mkdir()
-    (tmp_path / "batch-0000000003" / "part.parquet").write_text("cut off")
+    (tmp_path / "runs-of-1" / "from-3").mkdir()
+    (tmp_path / "runs-of-1" / "from-3" / "part.parquet").write_text("cut off")
     assert_same_rows(table.read(), [(1, 0), (2, 1), (3, 2)])
     assert_same_rows(table.read(before_batch=1), [(1, 0), (2, 0), (3, 0)])
-    assert not any("batch-0000000000" in path for path in table.read().inputFiles())
+    assert not any("runs-of-1/from-0" in path for path in table.read().inputFiles())
 
 
-def test_each_request_is_answered_once_across_a_crash(spark, tmp_path, folder, monkeypatch):
+def test_the_files_that_a_batch_reads_do_not_grow_over_100_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "RUNS_PER_MERGE", 10)
+    table, n_files = UpsertTable(Location(spark, str(tmp_path)), "key bigint, value bigint", ["key"]), []
+    for batch_id in range(100):
+        table.write(spark.range(0, 1, 1, 1).selectExpr(f"{batch_id % 7}L AS key", f"{batch_id}L AS value"), batch_id)
+        n_files.append(len(table.read().inputFiles()))
+    assert max(n_files) == 18 and n_files[-1] == 1
+    assert_same_rows(table.read(), [(batch_id % 7, batch_id) for batch_id in range(93, 100)])
+
+
+def test_an_append_table_holds_each_finished_batch_once(spark, tmp_path):
+    table = AppendTable(Location(spark, str(tmp_path)), "id bigint")
+    assert table.read().isEmpty()
+    for batch_id in (0, 1, 1, 2):
+        table.write(spark.range(batch_id), batch_id)
+    # A write that was cut off, made up for the test.
+    (tmp_path / "batch=3").mkdir()
+    (tmp_path / "batch=3" / "part.parquet").write_text("cut off")
+    assert_same_rows(table.read(), [(0,), (0,), (1,)])
+
+
+def test_a_backfilled_file_is_merged_however_old_it_is(spark, tmp_path, folder):
+    job, month_ago = MergeStream(spark, folder), time.time() - 30 * 86_400
+    for file in (1, 2):
+        export_raw_files(foods(spark, [food(1.0, file=file)]), str(tmp_path / "raw"), str(tmp_path / f"staging-{file}"))
+        if file == 2:
+            os.utime(tmp_path / "raw/year=2021/country=fr/2.parquet", (month_ago, month_ago))
+        run_to_end(job.start(str(tmp_path / "raw")))
+    assert_same_rows(job.merged.read().select("file_id"), [(1,), (2,)])
+
+
+def test_each_request_is_answered_once_across_a_crash(spark, tmp_path, folder):
     inbox, job = Inbox(spark, tmp_path / "in", REQUESTS_DDL), ReplyStream(spark, folder)
     predictor = Predictor(spark, MODEL)
     inbox.deliver([request(1, 40), request(1, 40), (2, at(0), "/predict", "{"), (3, at(0), "/batch_predict", "[]")])
     run_to_end(job.start(inbox.stream, predictor))
     inbox.deliver([request(4, 2), request(1, 40)])
-    write = AppendTable.write
-
-    def write_then_crash(*arguments):
-        write(*arguments)
-        raise OSError("stopped before the batch was committed")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(AppendTable, "write", write_then_crash)
-        run_to_end(job.start(inbox.stream, predictor))
+    run_to_end(job.start(inbox.stream, predictor))
+    # Without its commit, the batch looks as it does after a crash that follows its write.
+    for commit in ("1", ".1.crc"):
+        (tmp_path / "job/checkpoints/answers/commits" / commit).unlink()
     run_to_end(job.start(inbox.stream, predictor))
     first, second = (TreeWalker(MODEL).prediction_for(value) for value in (40, 2))
-    assert_same_rows(job.replies.read().drop("response"), [(1, "ok", first), (2, "malformed", None), (4, "ok", second)])
-    assert_same_rows(job.refused.read(), [(2, "/predict", "malformed", "{")])
+    assert_same_rows(job.replies().drop("response"), [(1, "ok", first), (2, "malformed", None), (4, "ok", second)])
+    assert_same_rows(job.refused(), [(2, "/predict", "malformed", "{")])
 
 
 def test_an_older_version_does_not_replace_a_newer_one(spark, tmp_path, folder):
@@ -131,6 +163,16 @@ def test_late_requests_are_counted_apart_and_repeats_once(spark, tmp_path, folde
     assert_same_rows(job.late.read(), [late])
 
 
+@pytest.mark.parametrize("disorder, n_counted", [(None, 3), ("1 hour", 2)])
+def test_a_row_five_hours_out_of_order_counts_unless_a_bound_is_chosen(spark, tmp_path, folder, disorder, n_counted):
+    inbox, job = Inbox(spark, tmp_path / "in", LOG_DDL), RequestMetricsStream(spark, folder)
+    for number, minute in enumerate((300, 301, 0)):
+        inbox.deliver([(number, at(minute), at(minute), 200, 1.0)])
+        run_to_end(queries := job.start(inbox.stream, disorder))
+    assert sum(row.n_requests for row in job.windows.read().collect()) == n_counted
+    assert rows_behind_watermark(queries) == 3 - n_counted
+
+
 def test_late_cpu_samples_add_and_remove_state_changes(spark, tmp_path, folder):
     inbox, job = Inbox(spark, tmp_path / "in", SAMPLES_DDL), CpuAlarmStream(spark, folder)
     inbox.deliver([(1, at(0), 40.0), (1, at(100), 90.0), (1, at(101), NAN), (1, at(102), 80.0), (2, at(0), 41.0)])
@@ -146,6 +188,7 @@ def test_requests_and_log_rows_match_whichever_comes_first(spark, tmp_path, fold
     job = LatencyBySizeStream(spark, folder)
     first, second, uncaptured = (1, at(0), at(0), 200, 10.0), (2, at(0), at(0), 503, 30.0), (9, at(0), at(0), 500, 1.0)
     deliveries = [([request(1, 1), request(3, 1)], [second, uncaptured]), ([request(2, 1)], [first, second])]
+    deliveries.append(([request(1, 1), request(3, 1)], [first]))
     for captured, logged in deliveries:
         requests.deliver(captured)
         log.deliver(logged)
@@ -171,3 +214,20 @@ def test_a_drift_alarm_switches_the_model_once_while_the_stream_runs(spark, tmp_
     graded = sorted(job.graded.read().collect())
     assert [row.model_version for row in graded] == [1, 1, 1, 1, 2] and graded[-1].prediction == 4
     assert [promotion.get("alarm_at") for promotion in registry.promotions()] == [None, at(180).isoformat()]
+    assert_same_rows(job.retrainings.read(), [(at(180), at(180), 300, "promoted")])
+
+
+@pytest.mark.parametrize("n_foods, outcome", [(300, "rejected"), (1, "skipped")])
+def test_an_alarm_that_yields_no_better_model_is_recorded_and_changes_nothing(spark, tmp_path, folder, n_foods, outcome):
+    foods(spark, learnable_foods(n_foods)).write.parquet(str(tmp_path / "foods"))
+    registry, params = ModelRegistry(spark, str(tmp_path / "registry")), BoostingParams(n_estimators=1, max_depth=2)
+    good = fit_model(preprocess(foods(spark, learnable_foods(300))), FEATURES, LABEL, params)
+    registry.promote(registry.publish(good))
+    rules = small_table(spark, [(1, "mean_sugars", "above", 30.0, 1)], RULES_DDL)
+    without_splits = replace(params, min_child_weight=1e6)
+    job = RetrainingStream(spark, folder, registry, str(tmp_path / "foods"), rules, without_splits)
+    inbox = Inbox(spark, tmp_path / "in", REQUESTS_DDL)
+    inbox.deliver([request(0, 45, 0), request(1, 45, 60)])
+    run_to_end(job.start(inbox.stream))
+    assert registry.serving_version() == 1
+    assert_same_rows(job.retrainings.read(), [(at(60), at(60), n_foods, outcome)])
