@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.nutrition import grade_code
 from larder.functions.values import count_missing
-from larder.jobs import datasets, training
+from larder.jobs import datasets, grading, merging, training
 from larder.jobs.end_to_end import RawToModel
 from larder.models.inspection import rank_features
 from larder.models.scoring import Predictor
@@ -23,14 +24,15 @@ from larder.plans.inputs import (
     raw_foods_path,
     registry_of_current_model,
 )
-from larder.schema import FEATURES, GRADE_CODES, LABEL, NUTRIENTS
+from larder.schema import FEATURES, FILE_KEY, GRADE_CODES, LABEL, NUTRIENTS
 from larder.sources.filesystem import Location
+from larder.sources.raw_files import export_raw_files
 from larder.sources.tables import read_table, small_table
 from larder.training.boosting import fit_model, fit_resumable
 from larder.training.data import TrainingData
 from larder.training.experiments import Experiments
 from larder.training.params import BoostingParams
-from larder.training.search import DEFAULT_SPACE, BayesianSearch, Range
+from larder.training.search import DEFAULT_SPACE, BayesianSearch, Range, SearchResult
 from larder.training.validation import CrossValidation, mean_accuracy
 from larder.workspace import materialize
 
@@ -59,12 +61,21 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 trials of the full search, and the held-out accuracy of the best one after refitting."""
-    return _tuning_report(spark, _train_from_files(spark, data_dir, BayesianSearch()))
+    trained = _train_from_files(spark, data_dir, BayesianSearch())
+    sizes = trained.rows.selectExpr("count_if(subset = 'train') AS n_train", "count_if(subset = 'test') AS n_test")
+    return _trials_table(spark, trained.search).select(
+        "*",
+        *(F.lit(size).cast("bigint").alias(name) for name, size in sizes.first().asDict().items()),
+        F.when(F.col("is_best"), trained.test_accuracy).cast("double").alias("test_accuracy"),
+    )
 
 
 def bayesian_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `tune_and_evaluate`, for the quick search over small models."""
-    return _tuning_report(spark, _train_from_files(spark, data_dir, QUICK_SEARCH))
+    """The 32 trials of the full search on all preprocessed foods. The best is refitted on them all and saved."""
+    table = stored_draws(preprocessed_foods(spark, data_dir))
+    found = BayesianSearch().run(CrossValidation(table, FEATURES, LABEL, GRADE_CODES))
+    save_model(spark, fit_model(table, FEATURES, LABEL, found.best_params, GRADE_CODES), output_path(spark, "model"))
+    return _trials_table(spark, found)
 
 
 def search_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,21 +178,34 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features that matter most to a quick model fitted on today's preprocessed foods."""
-    table = materialize(preprocessed_foods(spark, data_dir), "preprocessed")
-    model = fit_model(table, FEATURES, LABEL, QUICK_PARAMS, GRADE_CODES)
-    return rank_features(spark.createDataFrame(model.nodes), model.feature_names, REPORTED_FEATURES)
+    """The five features that matter most to the current model, straight from its stored nodes."""
+    return _current_ranking(spark, data_dir, REPORTED_FEATURES)
 
 
 def retrain_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy with only the current model's four most important features, and with eight."""
-    catalog = model_catalog(spark, data_dir)
-    current = catalog.history[-1]
-    ranked = rank_features(catalog.nodes.where(F.col("model_id") == current.model_id), current.feature_names)
-    ranking = [row.feature for row in ranked.orderBy("importance_rank").collect()]
+    ranking = [row.feature for row in _current_ranking(spark, data_dir).orderBy("importance_rank").collect()]
     return _experiments(preprocessed_foods(spark, data_dir)).top_features(ranking, [4, 8])
 
 
+def merge_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged foods and a later delivery, graded by a model trained on the merge. Each step runs alone, by address."""
+    raw, delivery, merged, model, graded = (
+        Location(spark, output_path(spark, name)).uri for name in ("raw", "delivery", "merged", "model", "graded")
+    )
+    for name, root in (("raw_foods", raw), ("resent_foods", delivery)):
+        foods = read_table(spark, data_dir, name).select(*FILE_KEY, "product_id", *NUTRIENTS, LABEL)
+        export_raw_files(foods, root, output_path(spark, "staging"))
+    merging.merge_labelled_files(spark, raw, merged)
+    trained = training.train_and_evaluate(spark, merged, model, classes=GRADE_CODES)
+    new = grading.predict_table(spark, delivery, model, graded, keep=["product_id", "year", "country", LABEL])
+
+    known = Predictor(spark, trained.model).transform(trained.rows)
+    return known.selectExpr("product_id", "data_year", "country", _GRADE, "subset", "prediction").union(
+        new.select("product_id", "year", "country", grade_code(F.col(LABEL)), F.lit("new"), "prediction")
+    )
+
+
 def raw_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures of each stage from raw foods to the importance report, with a stop after preprocessing."""
     job = RawToModel(raw_foods_path(data_dir), output_path(spark, "stages"), ids=("product_id",))
@@ -199,20 +223,16 @@ def _train_from_files(
     return training.train_and_evaluate(spark, table_path, model_path, classes=GRADE_CODES, search=search)
 
 
-def _tuning_report(spark: SparkSession, trained: training.TrainingResult) -> DataFrame:
-    sizes = trained.rows.selectExpr("count_if(subset = 'train')", "count_if(subset = 'test')").first()
-    rows = []
-    for trial in trained.search.trials:
-        params, is_best = replace(trained.search.base, **trial.settings), trial is trained.search.best
-        settings = (getattr(params, name) for name in DEFAULT_SPACE)
-        test_accuracy = trained.test_accuracy if is_best else None
-        rows.append((trial.number, *settings, trial.cv_accuracy, is_best, *sizes, test_accuracy))
-    return small_table(
-        spark,
-        rows,
-        "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample_bytree double, "
-        "cv_accuracy double, is_best boolean, n_train bigint, n_test bigint, test_accuracy double",
-    )
+def _trials_table(spark: SparkSession, found: SearchResult) -> DataFrame:
+    rows = [(trial.number, *trial.settings.values(), trial.cv_accuracy, trial is found.best) for trial in found.trials]
+    settings = "n_estimators int, max_depth int, learning_rate double, subsample double, colsample_bytree double"
+    return small_table(spark, rows, f"trial int, {settings}, cv_accuracy double, is_best boolean")
+
+
+def _current_ranking(spark: SparkSession, data_dir: str, top_n: int | None = None) -> DataFrame:
+    catalog = model_catalog(spark, data_dir)
+    current = catalog.history[-1]
+    return rank_features(catalog.nodes.where(F.col("model_id") == current.model_id), current.feature_names, top_n)
 
 
 def _experiments(table: DataFrame) -> Experiments:

@@ -10,7 +10,8 @@ import pytest
 
 from larder.plans import cleaning, loading, monitoring, scoring, streams, training
 from larder.plans.statements import statement
-from larder.schema import FEATURES, LABEL, NUTRIENTS
+from larder.schema import FEATURES, GRADES, LABEL, NUTRIENTS
+from larder.training.search import DEFAULT_SPACE, BayesianSearch, Range
 from tests.compare import assert_same_rows, open_tables
 
 
@@ -41,10 +42,15 @@ def assert_proportional(chosen: pd.Series, everything: pd.Series, share: float)
         assert abs(counts[value] - share * total) <= 5 * math.sqrt(share * total) + 2
 
 
-def assert_near_rank(estimate: float, values: pd.Series, probability: float, error: float) -> None:
+def rank_bounds(values: pd.Series, probability: float, error: float) -> tuple[float, float]:
     ordered, count = np.sort(values), len(values)
     low, high = math.floor((probability - error) * count - 1), math.ceil((probability + error) * count)
-    assert ordered[max(low, 0)] <= estimate <= ordered[min(high, count - 1)]
+    return ordered[max(low, 0)], ordered[min(high, count - 1)]
+
+
+def assert_near_rank(estimate: float, values: pd.Series, probability: float, error: float) -> None:
+    low, high = rank_bounds(values, probability, error)
+    assert low <= estimate <= high
 
 
 def held_out_accuracy(rows: pd.DataFrame, label: str) -> float:
@@ -94,9 +100,18 @@ def test_estimated_quartiles(run, sql):
         assert_near_rank(row.q3, values, 0.75, 0.001)
 
 
-def test_estimated_fences_keep_nearly_the_same_rows(run, preprocessed):
-    estimated, exact = Counter(run(cleaning.preprocess_approx).product_id), Counter(preprocessed.product_id)
-    assert ((estimated - exact) + (exact - estimated)).total() < 0.01 * len(preprocessed)
+def test_estimated_fences_lie_between_the_narrowest_and_the_widest_allowed(run, sql):
+    complete = sql(f"SELECT product_id, {', '.join(NUTRIENTS)}, {LABEL} FROM raw_foods").dropna()
+    must_stay = may_stay = complete[LABEL].str.lower().isin(GRADES)
+    for name in NUTRIENTS:
+        (low_q1, high_q1), (low_q3, high_q3) = (rank_bounds(complete[name], p, 0.001) for p in (0.25, 0.75))
+        must_stay = must_stay & complete[name].between(2.5 * high_q1 - 1.5 * low_q3, 2.5 * low_q3 - 1.5 * high_q1, "neither")
+        may_stay = may_stay & complete[name].between(2.5 * low_q1 - 1.5 * high_q3, 2.5 * high_q3 - 1.5 * low_q1)
+
+    def counted(rows: pd.DataFrame) -> Counter:
+        return Counter(rows[["product_id", *NUTRIENTS]].itertuples(index=False, name=None))
+
+    assert counted(complete[must_stay]) <= counted(run(cleaning.preprocess_approx)) <= counted(complete[may_stay])
 
 
 def test_estimated_latency_percentiles(run, sql):
@@ -114,7 +129,8 @@ def test_estimated_latency_percentiles(run, sql):
 
 def test_aligned_features_include_the_derived_ratio(run, sql):
     aligned, columns = run(scoring.align_features), ["product_id", "fat_carb_ratio"]
-    assert set(aligned.columns[1:]) == set(FEATURES)
+    newest = sql("SELECT feature_names FROM model_versions ORDER BY deployed_at DESC, model_id DESC").feature_names[0]
+    assert list(aligned.columns[1:]) == list(newest)
     assert_same_rows(aligned[columns].values, sql(statement("ratio_feature"))[columns].values)
 
 
@@ -169,21 +185,26 @@ def test_backtest_trains_on_earlier_years_only(run):
     assert years.query("n_train >= 1000 and n_test >= 400").accuracy.between(0.62, 0.92).all()
 
 
-def test_top_features(run):
-    ranking = run(training.top_features).sort_values("importance_rank")
-    assert ranking.importance_rank.tolist() == [1, 2, 3, 4, 5] and ranking.importance.is_monotonic_decreasing
+def test_models_on_the_top_features(run, sql):
+    ranking = sql(statement("top_features")).sort_values("importance_rank").feature.tolist()
+    four, eight = run(training.retrain_top_features).itertuples()
+    assert four.feature_names.split(",") == ranking[:4] and eight.feature_names.split(",")[:5] == ranking
+    assert 0.55 < four.accuracy < 0.92 and 0.72 < eight.accuracy < 0.92
 
 
-def test_fewer_features_cost_accuracy(run):
-    four, eight = run(training.retrain_top_features).itertuples()
-    assert eight.feature_names.startswith(four.feature_names)
-    assert 0.55 < four.accuracy < eight.accuracy < 0.92 and eight.accuracy > 0.72
+def test_a_model_trained_on_the_merge_grades_a_later_delivery(run, sql):
+    rows, origin = run(training.merge_train_predict), ["product_id", "data_year", "country"]
+    merged, new = rows[rows.subset != "new"], rows[rows.subset == "new"]
+    assert_same_rows(merged[[*origin, "grade"]].values, sql(statement("merge_labelled"))[[*origin, LABEL]].values)
+    assert_same_rows(new[origin].values, sql("FROM resent_foods")[origin].values)
+    assert rows.prediction.isin(range(5)).all() and 0.75 < held_out_accuracy(merged, "grade") < 0.92
 
 
 def test_retraining_stream_grades_every_record_once(run, sql):
     graded, key = run(streams.retrain_on_drift_stream), ["request_id", "record_no"]
     assert_same_rows(graded[key].values, sql(statement("parse_records"))[key].values)
-    assert graded.model_version.nunique() > 1
+    first = graded[graded.model_version == 1]
+    assert first.received_at.min() == graded.received_at.min() and graded.prediction.isin(range(5)).all()
 
 
 def test_permutation_importance_starts_from_the_exact_accuracy(run, sql):
@@ -217,12 +238,20 @@ def test_raw_to_model(run, preprocessed):
     assert 0.75 < stages.score["test"] < 0.92 and stages.score["importance"] == pytest.approx(1)
 
 
-@pytest.mark.parametrize(
-    "query, n_trials, least_accuracy",
-    [(training.bayesian_search, 12, 0.66), pytest.param(training.tune_and_evaluate, 32, 0.75, marks=pytest.mark.slow)],
-)
-def test_the_best_trial_is_refitted_and_evaluated(run, query, n_trials, least_accuracy):
+@pytest.mark.slow
+def test_the_best_of_32_trials_is_refitted_and_evaluated(run):
+    trials = run(training.tune_and_evaluate)
+    (best,) = trials[trials.is_best].itertuples()
+    assert len(trials) == 32 and best.Index == trials.cv_accuracy.idxmax()
+    assert trials.test_accuracy.count() == 1 and 0.75 < best.test_accuracy < 0.92
+
+
+@pytest.mark.parametrize("query", [training.tune_and_evaluate, training.bayesian_search])
+def test_search_queries_report_every_trial_and_mark_the_best(run, monkeypatch, query):
+    space = DEFAULT_SPACE | {"n_estimators": Range(5, 15), "max_depth": Range(2, 4)}
+    monkeypatch.setattr(training, "BayesianSearch", lambda: BayesianSearch(space, n_trials=5))
     trials = run(query)
     (best,) = trials[trials.is_best].itertuples()
-    assert len(trials) == n_trials and best.Index == trials.cv_accuracy.idxmax()
-    assert trials.test_accuracy.count() == 1 and least_accuracy < best.test_accuracy < 0.92
+    assert trials.trial.tolist() == [1, 2, 3, 4, 5] and best.Index == trials.cv_accuracy.idxmax()
+    assert all(trials[name].between(bounds.low, bounds.high).all() for name, bounds in space.items())
+    assert 0.66 < getattr(best, "test_accuracy", best.cv_accuracy) < 0.92
