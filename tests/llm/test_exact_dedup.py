@@ -3,9 +3,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import exact_dedup, queries, sieve
+from larder.llm import exact_dedup, queries
 from larder.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from larder.llm.statements import EXACT_COPIES_SQL
+from larder.operators import sieve
 from tests.compare import assert_matches_sql, assert_same_rows, open_tables
 from tests.llm.corpora import runs_python, table
 
