@@ -97,7 +97,8 @@ class MergedFiles:
         rows = clean_by_file(foods, keep=["product_id"]).to(StructType.fromDDL(MERGED_SCHEMA))
         if Location(self._spark, self._path).exists():
             rows = materialize(rows, "cleaned-files")
-            self._empty(materialize(foods.select(*FILE_KEY).distinct().join(rows, list(FILE_KEY), "left_anti"), "emptied"))
+            without_rows = foods.select(*FILE_KEY).distinct().join(rows, list(FILE_KEY), "left_anti")
+            self._empty(materialize(without_rows, "emptied-files"))
         replace_partitions(rows, self._path, FILE_KEY)
 
     def read(self) -> DataFrame:

@@ -25,7 +25,7 @@ CONDITIONS_PER_SLICE = 2**16
 
 
 class _Condition(NamedTuple):
-    """What a path asks of one feature: a bin from `low` up to `high`, or maybe a missing value; and its share of cover."""
+    """What a path asks of one feature, a bin from `low` up to `high` or a missing value, and its share of cover."""
 
     low: int
     high: int

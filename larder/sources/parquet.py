@@ -1,7 +1,7 @@
 """Loading Parquet files, folders and object-store datasets, also when their schemas differ."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -66,7 +66,8 @@ def load_parquet(spark: SparkSession, path: str, store: ObjectStore = ObjectStor
 def load_table(spark: SparkSession, path: str, store: ObjectStore = ObjectStore()) -> DataFrame:
     """Like `load_parquet`, but a folder that is partitioned into `name=value` folders is read whole."""
     (uri,) = store.resolve(spark, path)
-    return (load_dataset if Location(spark, f"{escape_glob(uri)}/*=*/*").has_match() else load_parquet)(spark, uri, store)
+    is_partitioned = Location(spark, f"{escape_glob(uri)}/*=*/*").has_match()
+    return load_dataset(spark, uri, store) if is_partitioned else load_parquet(spark, uri, store)
 
 
 def load_dataset(spark: SparkSession, address: str, store: ObjectStore = ObjectStore()) -> DataFrame:
@@ -115,7 +116,8 @@ class ParquetFiles:
             departing = {kind: uri.isin(uris) for kind, uris in listed.collect()}
 
         def scan(schema: Row) -> DataFrame:
-            reader = self._spark.read.format("parquet").schema(self._spark.read.parquet(escape_glob(schema.example)).schema)
+            example = self._spark.read.parquet(escape_glob(schema.example))
+            reader = self._spark.read.format("parquet").schema(example.schema)
             tests = [chosen if kind == schema.kind else ~chosen for kind, chosen in departing.items()]
             return prepare(self._scan(reader).where(all_of([self._is_direct, *tests])))
 

@@ -153,7 +153,7 @@ class LatencyBySizeStream(StreamJob):
     """Matches captured requests with their log rows, whichever comes first and however long the other takes.
 
     Both streams feed one aggregate per request id. That joins them and absorbs repeated rows in a single small state
-    entry, where two de-duplications and an outer stream join would need several and a bound on the delay. The entry also
+    entry, where two de-duplications and an outer stream join would need several and a bound on the delay. The entry
     knows in which batch each side first came, so a batch adds only what is new to the stored totals.
     """
 

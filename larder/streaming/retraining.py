@@ -54,7 +54,7 @@ class RetrainingStream(StreamJob):
 
     @property
     def retrainings(self) -> UpsertTable:
-        """What came of each alarm: 'promoted', 'rejected', or 'skipped' for want of a food to train on and one to test."""
+        """What came of each alarm: 'promoted', 'rejected', or 'skipped' with too few foods to both train and test."""
         schema = "alarm_at timestamp_ntz, data_until timestamp_ntz, n_foods bigint, outcome string"
         return UpsertTable(self.folder / "retrainings", schema, ["alarm_at"])
 

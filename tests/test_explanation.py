@@ -33,7 +33,8 @@ def worth(nodes: dict, key: tuple, row: dict, known: set) -> float:
 def test_contributions_are_the_shapley_values_by_their_definition(spark):
     generator, model = random.Random(0), random_model(5, NAMES[:4], n_classes=3, depth=6)
     covers = [generator.choice([0.0, 0.5, 3.0, 80.0]) for _ in range(model.nodes.num_rows)]
-    model = replace(model, feature_names=NAMES, nodes=model.nodes.drop_columns("cover").append_column("cover", [covers]))
+    covered = model.nodes.drop_columns("cover").append_column("cover", [covers])
+    model = replace(model, feature_names=NAMES, nodes=covered)
     nodes = {(node["boost_round"], node["class_code"], node["node_no"]): node for node in model.nodes.to_pylist()}
     rows = [(n, *generator.choices([None, NAN, INF, *map(float, range(0, 50, 4))], k=5)) for n in range(12)]
 

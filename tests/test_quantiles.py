@@ -88,7 +88,8 @@ def test_sorted_and_narrowed_groups_keep_exactly_the_same_rows(spark, monkeypatc
 
 def test_many_small_groups_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    spark.range(100_000).selectExpr("id % 5000 AS file", "randn(1) AS x", "randn(2) AS y").write.parquet(str(tmp_path / "t"))
+    made = spark.range(100_000).selectExpr("id % 5000 AS file", "randn(1) AS x", "randn(2) AS y")
+    made.write.parquet(str(tmp_path / "t"))
     rows = spark.read.parquet(str(tmp_path / "t"))
     one_shuffle = shuffled_bytes(spark, lambda: rows.repartition("file"))
     assert shuffled_bytes(spark, lambda: remove_outliers(rows, by=["file"])) < 1.5 * one_shuffle

@@ -105,7 +105,8 @@ def test_estimated_fences_lie_between_the_narrowest_and_the_widest_allowed(run,
     must_stay = may_stay = complete[LABEL].str.lower().isin(GRADES)
     for name in NUTRIENTS:
         (low_q1, high_q1), (low_q3, high_q3) = (rank_bounds(complete[name], p, 0.001) for p in (0.25, 0.75))
-        must_stay = must_stay & complete[name].between(2.5 * high_q1 - 1.5 * low_q3, 2.5 * low_q3 - 1.5 * high_q1, "neither")
+        narrowest = 2.5 * high_q1 - 1.5 * low_q3, 2.5 * low_q3 - 1.5 * high_q1
+        must_stay = must_stay & complete[name].between(*narrowest, "neither")
         may_stay = may_stay & complete[name].between(2.5 * low_q1 - 1.5 * high_q3, 2.5 * high_q3 - 1.5 * low_q1)
 
     def counted(rows: pd.DataFrame) -> Counter:

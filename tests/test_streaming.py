@@ -218,7 +218,7 @@ def test_a_drift_alarm_switches_the_model_once_while_the_stream_runs(spark, tmp_
 
 
 @pytest.mark.parametrize("n_foods, outcome", [(300, "rejected"), (1, "skipped")])
-def test_an_alarm_that_yields_no_better_model_is_recorded_and_changes_nothing(spark, tmp_path, folder, n_foods, outcome):
+def test_an_alarm_without_a_better_model_is_recorded_and_changes_nothing(spark, tmp_path, folder, n_foods, outcome):
     foods(spark, learnable_foods(n_foods)).write.parquet(str(tmp_path / "foods"))
     registry, params = ModelRegistry(spark, str(tmp_path / "registry")), BoostingParams(n_estimators=1, max_depth=2)
     good = fit_model(preprocess(foods(spark, learnable_foods(300))), FEATURES, LABEL, params)
