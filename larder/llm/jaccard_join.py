@@ -4,17 +4,11 @@
 2. A set cannot link if too many of its shingles occur in no other set. Counting those in a fixed part of the universe
    gives a lower bound that is exact, and rules out most of a corpus.
 3. The other sets are indexed and probed by pigeonhole signatures, which miss no similar pair.
-4. In each signature's bucket the sets are compared with one pivot, which joins a large group of near copies in linear
-   work. After that, only sets that still lie in different classes are compared.
-
-Candidates are verified on their words. No link that would join two classes is skipped.
+4. The sets that share a signature are compared in cells of bounded size, on their words and not on hashes.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +18,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import column
 from larder.llm.arrays import map_batches, offsets_of, slices
-from larder.llm.components import connected_components
+from larder.llm.bucket_links import BucketLinks
 from larder.llm.pigeonhole import Pigeonhole
-from larder.llm.shingles import shingle_hashes, shingle_set
+from larder.llm.shingles import Similarity, shingle_hashes
 from larder.llm.texts import text_of
 from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.operators.sieve import KeySieve
@@ -34,9 +28,8 @@ from larder.workspace import materialize
 
 # The part of the universe in which private shingles are counted, as a multiple of the share that a set may lack.
 CENSUS_MARGIN = 1.5
-# Further pivots are tried while more meetings than this remain per entry of an open bucket.
-MEETINGS_PER_ENTRY = 8
-HOLDERS_PER_CELL = 256
+# Probes are steered away from subsets that at least this many sets hold. Rarer ones all cost the same.
+MIN_CROWD = 4
 
 
 @dataclass(frozen=True)
@@ -66,6 +59,18 @@ class JaccardJoin:
             F.coalesce("component_size", F.lit(1)).alias("component_size"),
         )
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """Per document: `doc_id` and `n_links`, the number of other rows that it links with.
+
+        Exact copies are counted without being compared. Unlike `classes`, this must measure every two different near
+        copies against each other, so its time grows with the square of their groups.
+        """
+        profiles, sets, links = self._join(docs)
+        n_links = F.coalesce("n_links", F.lit(0))
+        by_set = sets.join(links.link_counts(), "node", "left").withColumn("n_links", n_links + F.col(GROUP_ROWS) - 1)
+        linked = by_set.where("n_links > 0").select("digest", "n_links", GROUP_ROWS)
+        return _per_document(profiles, linked).select("doc_id", n_links.alias("n_links"))
+
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """All columns of the one row with the smallest id in each class. Nearly all loners pass without a shuffle."""
         grouped = self._classify(docs).where(F.col("leader").isNotNull())
@@ -79,27 +84,33 @@ class JaccardJoin:
     def _rows(self, docs: DataFrame) -> DataFrame:
         """Each whole `row`, its `text`, and a `key` that tells different rows apart and orders them by id."""
         doc_id, text = column(self.id_column).cast("long"), text_of(self.text_column)
-        key = F.struct(doc_id.isNull().alias("nameless"), doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("hash"))
+        fields = {"nameless": doc_id.isNull(), "doc_id": doc_id, "hash": F.xxhash64(doc_id, text)}
+        key = F.struct(*(value.alias(name) for name, value in fields.items()))
         return docs.select(F.struct("*").alias("row"), key.alias("key"), text.alias("text"))
 
     def _classify(self, docs: DataFrame) -> DataFrame:
         """Per document: `key`, `doc_id`, `size`, and unless it is alone, its class's `leader` and `component_size`."""
+        profiles, sets, links = self._join(docs)
+        placed = sets.join(links.components(), "node", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        figures = F.min("key").alias("leader"), F.sum(GROUP_ROWS).alias("component_size")
+        classes = placed.groupBy("component").agg(*figures)
+        classes = materialize(classes.where("component_size > 1"), "classes")
+        by_set = placed.join(classes, "component").select("digest", "leader", "component_size", GROUP_ROWS)
+        return _per_document(profiles, by_set)
+
+    def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, BucketLinks]:
+        """Each document's `key`, `size` and `digest`; the distinct sets, each a `node`; and the links between those."""
         rows = self._rows(docs).select("key", "text")
         profiles = materialize(self._map_sets(rows, _describe, "size long, digest binary"), "shingle-sets")
-        worded = profiles.where("size > 0")
-        sets = worded.groupBy("digest", "size").agg(F.min("key").alias("key"), F.count("*").alias(GROUP_ROWS))
+        equal = profiles.where("size > 0").groupBy("digest", "size")
+        sets = equal.agg(F.min("key").alias("key"), F.count("*").alias(GROUP_ROWS))
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-
-        components = self._link(self._linkable(sets, rows))
-        placed = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        classes = placed.groupBy("component").agg(F.min("key").alias("leader"), F.sum(GROUP_ROWS).alias("component_size"))
-        classes = materialize(classes.where("component_size > 1"), "classes")
-        by_set = placed.join(classes, "component").select("digest", "leader", "component_size", GROUP_ROWS)
-        joined = GroupSummary(by_set, ["digest"]).join_onto(worded, "left")
-        return joined.unionByName(profiles.where("size = 0"), allowMissingColumns=True).withColumn("doc_id", F.col("key.doc_id"))
+        members = self._linkable(sets, rows)
+        return profiles, sets, BucketLinks(self._entries(members), members, Similarity(self.n_words, self.percent))
 
     def _linkable(self, sets: DataFrame, rows: DataFrame) -> DataFrame:
-        """A `text` for each set that may have a link, and the `set`: its `node`, `size`, and the most it can `share`."""
+        """The `node`, `size`, `copies` and one `text` of each set that may have a link."""
         limit = min(2**64 - 1, int(2**64 * CENSUS_MARGIN * (100 - self.percent) / 100))
 
         def census_part(batch: pa.RecordBatch, hashed: list[np.ndarray]) -> list:
@@ -110,29 +121,17 @@ class JaccardJoin:
         parts = self._map_sets(rows.select("text"), census_part, "digest binary, shingles array<long>")
         holders = parts.select(tag, F.explode("shingles").alias("shingle")).groupBy("shingle")
         private = holders.agg(F.min("tag").alias("tag"), F.max("tag").alias("last")).where("tag = last").groupBy("tag")
-        counted = sets.select("key", "node", "size", tag).join(private.count(), "tag", "left")
+        counted = sets.select("*", tag).join(private.count(), "tag", "left")
         tag_is_own = F.count("*").over(Window.partitionBy("tag")) == 1
         bounded = counted.withColumn("share", F.col("size") - F.coalesce(F.when(tag_is_own, F.col("count")), F.lit(0)))
         linkable = bounded.where(100 * F.col("share") >= self.percent * F.col("size"))
-        linkable = materialize(linkable.select("key", F.struct("node", "size", "share").alias("set")), "linkable")
+        linkable = materialize(linkable.select("key", "node", "size", F.col(GROUP_ROWS).alias("copies")), "linkable")
 
         texts = KeySieve(linkable, F.col("key.hash")).sift(rows, F.col("key.hash")).dropDuplicates(["key"])
-        return materialize(linkable.join(texts, "key").select("set", "text"), "linkable-texts")
-
-    def _link(self, members: DataFrame) -> DataFrame:
-        """The `component` of every `node` that is linked to a smaller one."""
-        entries = self._entries(members).withColumn("component", F.col("set.node"))
-        components, before = members.sparkSession.range(0).select("id", "id").toDF("node", "component"), math.inf
-        for attempt in count():
-            components = self._grow(components, _pivot_meetings(entries, attempt), members)
-            entries, n_entries, n_meetings = _open_buckets(entries, components)
-            if n_meetings <= MEETINGS_PER_ENTRY * n_entries or n_meetings > 0.9 * before:
-                break
-            before = n_meetings
-        return self._grow(components, _remaining_meetings(entries), members) if n_meetings else components
+        return materialize(linkable.join(texts, "key").drop("key"), "linkable-texts")
 
     def _entries(self, members: DataFrame) -> DataFrame:
-        """Rows of a `signature`, a `set`, and whether that set `holds` it in the index or else probes for it."""
+        """Rows of a `signature`, a `node` and its `size`, and whether it `holds` the signature or probes for it."""
         scheme = Pigeonhole(self.percent)
 
         def list_subsets(batch: pa.RecordBatch, hashed: list[np.ndarray]) -> list:
@@ -149,92 +148,40 @@ class JaccardJoin:
             return [_lists([scheme.neighbourhood(tokens) for tokens in hashed])]
 
         def exploded(table: DataFrame, signatures: Column | str, holds: bool) -> DataFrame:
-            return table.select(F.explode(signatures).alias("signature"), "set", F.lit(holds).alias("holds"))
+            return table.select(F.explode(signatures).alias("signature"), "node", "size", F.lit(holds).alias("holds"))
 
         subsets = materialize(self._map_sets(members, list_subsets, "own array<long>, lower array<long>"), "subsets")
         held = exploded(subsets, "own", True)
-        crowded = materialize(held.groupBy("signature").count().where("count > 1"), "crowded-subsets")
-        met = held.union(exploded(subsets, "lower", False)).join(crowded, "signature")
+        crowded = materialize(held.groupBy("signature").count().where(F.col("count") >= MIN_CROWD), "crowded-subsets")
+        offered = held.union(exploded(subsets, "lower", False))
+        met = KeySieve(crowded, F.col("signature")).sift(offered, F.col("signature")).join(crowded, "signature")
         crowd = F.struct("signature", (F.col("count") - F.col("holds").cast("long")).alias("others"))
-        costed = members.join(met.groupBy("set").agg(F.collect_list(crowd).alias("crowds")), "set", "left")
+        costed = members.join(met.groupBy("node").agg(F.collect_list(crowd).alias("crowds")), "node", "left")
         probes = self._map_sets(costed, list_probes, "equal array<long>, larger array<long>")
         probes = materialize(probes.drop("crowds"), "probes")
 
         deleted = exploded(self._map_sets(members, list_neighbourhoods, "deleted array<long>"), "deleted", True)
         asked_for = KeySieve(exploded(probes, "larger", False), F.col("signature")).sift(deleted, F.col("signature"))
-        return held.union(materialize(asked_for, "neighbourhoods")).union(exploded(probes, F.concat("equal", "larger"), False))
-
-    def _grow(self, components: DataFrame, meetings: DataFrame, members: DataFrame) -> DataFrame:
-        """Verify each pair of a `set` and an `other` once, and merge the components that the links join."""
-        one, other = F.col("set"), F.col("other")
-        possible = meetings.where(self._is_similar(F.least(one["share"], other["share"]), one["size"], other["size"]))
-        ends = one["node"], other["node"]
-        pairs = possible.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
-        for end in ("low", "high"):
-            pairs = pairs.join(members.select(one["node"].alias(end), F.col("text").cast("binary").alias(f"{end}_text")), end)
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            shingles = lru_cache(maxsize=8)(shingle_set)
-            for batch in batches:
-                sets = ([shingles(text.as_py(), self.n_words) for text in pair] for pair in zip(*batch.columns[2:]))
-                linked = [self._is_similar(len(a & b), len(a), len(b)) for a, b in sets]
-                yield batch.select(["low", "high"]).filter(pa.array(linked, pa.bool_())).columns
-
-        links = map_batches(pairs.select("low", "high", "low_text", "high_text"), verify, "low long, high long")
-        return connected_components(links.union(components))
-
-    def _is_similar(self, overlap, size, other_size):
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        index = held.union(materialize(asked_for, "neighbourhoods"))
+        return index.union(exploded(probes, F.concat("equal", "larger"), False))
 
     def _map_sets(self, rows: DataFrame, describe, added: str) -> DataFrame:
         """Replace `text` by the columns that `describe` derives from a batch and the shingle hashes of its texts."""
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for batch in slices(batches, "text"):
-                yield [*batch.drop_columns("text").columns, *describe(batch, shingle_hashes(batch["text"], self.n_words))]
+                hashed = shingle_hashes(batch["text"], self.n_words)
+                yield [*batch.drop_columns("text").columns, *describe(batch, hashed)]
 
         kept = [f"{name} {kind}" for name, kind in rows.drop("text").dtypes]
         return map_batches(rows, apply, ", ".join([*kept, added]))
 
 
-def _pivot_meetings(entries: DataFrame, attempt: int) -> DataFrame:
-    """Each prober with one holder: at first the one with the least of its own, later one drawn at random."""
-    own_part = 1 - F.col("set.share") / F.col("set.size") if attempt == 0 else F.lit(0.0)
-    preference = own_part + F.shiftrightunsigned(F.xxhash64("set.node", F.lit(attempt)), 32) / 2**48
-    fields = [F.min_by(F.col(name), preference) for name in ("set.node", "set.size", "set.share", "component")]
-    pivots = entries.where("holds").groupBy("signature").agg(*fields).toDF("signature", "node", "size", "share", "class")
-    met = entries.where("NOT holds").join(materialize(pivots, "pivots"), "signature").where("component != class")
-    return met.select("set", F.struct("node", "size", "share").alias("other"))
-
-
-def _open_buckets(entries: DataFrame, components: DataFrame) -> tuple[DataFrame, int, int]:
-    """The entries of buckets in which a prober and a holder are in different classes; their number, and that of such pairs."""
-    placed = entries.select("signature", "set", "holds", "set.node").join(components, "node", "left")
-    placed = placed.select("signature", "set", "holds", F.coalesce("component", "node").alias("component"))
-    holders, probers = F.count_if("holds").alias("holders"), F.count_if(~F.col("holds")).alias("probers")
-    per_class = placed.groupBy("signature", "component").agg(holders, probers)
-    buckets = per_class.groupBy("signature").agg(
-        F.expr("sum(holders) * double(sum(probers)) - sum(holders * double(probers))").alias("meetings"),
-        F.ceil(F.sum("holders") / HOLDERS_PER_CELL).alias("n_cells"),
-        F.expr("sum(holders + probers)").alias(GROUP_ROWS),
-    )
-    still_open = GroupSummary(buckets.where("meetings > 0"), ["signature"], meetings=F.sum("meetings"))
-    likely = KeySieve(still_open.table, F.col("signature")).sift(placed, F.col("signature"))
-    remaining = materialize(still_open.join_onto(likely).drop("meetings", GROUP_ROWS), "open-buckets")
-    return remaining, still_open.figures["n_rows"], still_open.figures["meetings"]
-
-
-def _remaining_meetings(entries: DataFrame) -> DataFrame:
-    """Each prober with the holders outside its class. It is sent to cells of those, and never meets its own class."""
-    cell = ["signature", "class", "cell"]
-    holders = entries.where("holds").select(
-        "signature",
-        F.col("component").alias("class"),
-        F.pmod(F.xxhash64("set.node"), "n_cells").alias("cell"),
-        F.col("set").alias("other"),
-    )
-    visits = entries.where("NOT holds").join(holders.select(cell).distinct(), "signature").where("component != class")
-    return visits.join(holders, cell).where("other.size <= set.size").select("set", "other")
+def _per_document(profiles: DataFrame, by_set: DataFrame) -> DataFrame:
+    """Every document's profile and `doc_id`, with the figures of its set if `by_set` has any."""
+    joined = GroupSummary(by_set, ["digest"]).join_onto(profiles.where("size > 0"), "left")
+    everything = joined.unionByName(profiles.where("size = 0"), allowMissingColumns=True)
+    return everything.withColumn("doc_id", F.col("key.doc_id"))
 
 
 def _describe(batch: pa.RecordBatch, hashed: list[np.ndarray]) -> list:

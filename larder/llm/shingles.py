@@ -4,41 +4,62 @@ A text's set holds its distinct runs of `n_words` words. A shorter text has its
 text without words has none.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from larder.llm.arrays import expand_ranges, mix, offsets_of, run_starts
+from larder.llm.arrays import expand_ranges, mix, offsets_of, pack, run_starts
 
 _POSITION_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_set(text: bytes, n_words: int) -> set[tuple[bytes, ...]]:
-    """The shingles themselves, for exact comparisons."""
-    words = text.lower().split()
-    return set(zip(*(words[shift:] for shift in range(min(n_words, len(words))))))
+class Similarity(NamedTuple):
+    """A Jaccard similarity of at least `percent` / 100 between sets of shingles of `n_words` words."""
+
+    n_words: int
+    percent: int
+
+    def is_reached(self, overlap, size, other_size):
+        return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles."""
-    fields = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    coded = fields.flatten().cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    codes = coded.indices.to_numpy()
-    is_word = pc.binary_length(coded.dictionary).to_numpy().astype(bool)[codes]
-    lengths = np.diff(offsets_of(is_word)[offsets_of(pc.list_value_length(fields).to_numpy())])
-
-    starts = offsets_of(lengths + n_words)
-    padded = np.zeros(starts[-1] + n_words, np.uint64)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    padded[expand_ranges(starts[:-1], lengths)] = word_hashes[codes[is_word]]
-    hashes = np.zeros(starts[-1], np.uint64)
+    words = _Words(texts, n_words)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)
+    padded = np.append(np.uint64(0), word_hashes).take(words.codes)
+    hashes = np.zeros(len(padded) - n_words, np.uint64)
     for shift in range(n_words):
         hashes *= _POSITION_FACTOR
         hashes += padded[shift : shift + len(hashes)]
-    hashes = mix(hashes)
+    return words.sets_of(mix(hashes))
+
+
+def shingle_codes(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+    """For each text, small numbers for its distinct shingles. Among these texts, only equal shingles share one."""
+    words = _Words(texts, n_words)
+    spelled = np.lib.stride_tricks.sliding_window_view(words.codes, n_words).ravel()
+    return words.sets_of(pack(spelled, np.arange(0, len(spelled) + 1, n_words)).dictionary_encode().indices.to_numpy())
+
+
+class _Words:
+    """The words of some texts as `codes`: one plus their place in `distinct`, with `n_words` zeros after each text."""
+
+    def __init__(self, texts: pa.Array, n_words: int):
+        fields = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = fields.flatten().cast(pa.binary()).dictionary_encode()
+        self.distinct, places = coded.dictionary, coded.indices.to_numpy()
+        is_word = pc.binary_length(self.distinct).to_numpy().astype(bool).take(places)
+        lengths = np.diff(offsets_of(is_word)[offsets_of(pc.list_value_length(fields).to_numpy())])
+        self._starts, self._counts = offsets_of(lengths + n_words), np.maximum(lengths - n_words + 1, lengths > 0)
+        self.codes = np.zeros(self._starts[-1] + n_words, np.int32)
+        self.codes[expand_ranges(self._starts[:-1], lengths)] = places[is_word] + 1
 
-    counts = np.maximum(lengths - n_words + 1, lengths > 0)
-    ordered = (np.sort(hashes[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist()))
-    return [values[run_starts(values)] for values in ordered]
+    def sets_of(self, by_position: np.ndarray) -> list[np.ndarray]:
+        """For each text, the sorted distinct values at the positions where its shingles start."""
+        spans = zip(self._starts.tolist(), self._counts.tolist())
+        ordered = (np.sort(by_position[start : start + count]) for start, count in spans)
+        return [values[run_starts(values)] for values in ordered]

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,26 +9,32 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from larder.llm import jaccard_join, queries
+from larder.llm import bucket_links, queries
+from larder.llm.bucket_links import BucketLinks
 from larder.llm.components import connected_components
 from larder.llm.jaccard_join import JaccardJoin
 from larder.llm.pigeonhole import Pigeonhole
+from larder.session import session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table, words
 
 
-def brute_force(rows: list[tuple], n: int = 5, percent: int = 80) -> list[tuple]:
+def all_links(rows: list[tuple], n: int, percent: int) -> tuple[list[set], list[tuple[int, int]]]:
     split = [re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower()) for _, text in rows]
     sets = [{tuple(some[at : at + n]) for at in range(max(len(some) - n + 1, bool(some)))} for some in split]
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(rows)), 2))
+    return sets, [(a, b) for a, b, shared in overlaps if shared and 100 * shared >= percent * len(sets[a] | sets[b])]
+
+
+def brute_force(rows: list[tuple], n: int = 5, percent: int = 80) -> list[tuple]:
+    sets, links = all_links(rows, n, percent)
     classes = [{number} for number in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared) and classes[a] is not classes[b]:
-            classes[a] |= classes[b]
-            for member in classes[b]:
-                classes[member] = classes[a]
+    for a, b in links:
+        classes[a] |= classes[b]
+        for member in classes[b]:
+            classes[member] = classes[a]
     ids = [[rows[member][0] for member in members if rows[member][0] is not None] for members in classes]
-    return [(row[0], len(own), min(some, default=None), len(members)) for row, own, some, members in zip(rows, sets, ids, classes)]
+    return [(rows[at][0], len(sets[at]), min(ids[at], default=None), len(classes[at])) for at in range(len(rows))]
 
 
 def awkward_corpus() -> list[tuple]:
@@ -40,9 +47,10 @@ def awkward_corpus() -> list[tuple]:
             drifting[at : at + rng.randrange(2)] = words(rng, rng.randrange(1 + size // 12) + 1)
     base, long = words(rng, 24), prose(rng, 30_000)
     texts += [" ".join(base[:count]) for count in (24, 20, 16, 9, 8)] + [long, long[:-20_000], long[:90_000]]
-    texts += [None, "", " \t\n", "", "One two", "one\x0btwo ", "one two", "É a", "é A", "a a a a a a a", "a a a a a", "a a a a"]
+    texts += [None, "", " \t\n", "", "One two", "one\x0btwo ", "one\xa0two", "É a", "é A", "a " * 7, "a " * 5, "a " * 4]
     rows = list(zip(rng.sample(range(-99, 999), len(texts)), texts))
-    return [*rows, rows[0], (rows[1][0], "same id, other text"), (None, texts[2]), (None, "nameless"), *[(2000, "")] * 2]
+    rows += [rows[0], (rows[1][0], "same id, other text"), (None, texts[2]), (None, "nameless")]
+    return rows + [(2000, "")] * 2
 
 
 @settings(deadline=None, max_examples=400)
@@ -70,18 +78,37 @@ def test_classes_match_brute_force(spark):
     assert_same_rows(JaccardJoin().classes(table(spark, rows)), brute_force(rows))
 
 
-def test_dense_small_universe_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "HOLDERS_PER_CELL", 3)
+@pytest.mark.parametrize("cell_weight", [bucket_links.CELL_WEIGHT, 200])
+def test_dense_small_universe_matches_brute_force(spark, monkeypatch, cell_weight):
+    monkeypatch.setattr(bucket_links, "CELL_WEIGHT", cell_weight)
     rng = random.Random(10)
     rows = [(n, " ".join(rng.sample("abcdefghijklmnopqr", rng.randint(1, 12)))) for n in range(400)]
     assert_same_rows(JaccardJoin(n_words=1, percent=75).classes(table(spark, rows)), brute_force(rows, 1, 75))
 
 
-def test_large_group_of_near_copies_needs_no_all_pairs_step(spark, monkeypatch):
-    monkeypatch.delattr(jaccard_join, "_remaining_meetings")
+def test_link_counts_match_brute_force_when_tiles_span_slices(spark, monkeypatch):
+    monkeypatch.setattr(bucket_links, "CELL_WEIGHT", 500)
+    monkeypatch.setattr(bucket_links, "VISITING_CELLS", 1)
+    rows = awkward_corpus()
+    counts = Counter(end for link in all_links(rows, 5, 80)[1] for end in link)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = JaccardJoin().link_counts(table(spark, rows)).collect()
+    assert_same_rows(found, [(row[0], counts[number]) for number, row in enumerate(rows)])
+
+
+def test_large_group_of_near_copies_is_joined_by_envoys_alone(spark, monkeypatch):
+    remaining, plan_visits = [], BucketLinks._trips
+    monkeypatch.setattr(bucket_links, "CELL_WEIGHT", 5000)
+
+    def recorded(*given, **named):
+        remaining.append(plan_visits(*given, **named))
+        return remaining[-1]
+
+    monkeypatch.setattr(BucketLinks, "_trips", recorded)
     base = words(random.Random(11), 150)
     rows = [(n, " ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]])) for n in range(900)]
     assert_same_rows(JaccardJoin().classes(table(spark, rows)), [(n, 146, 0, 900) for n in range(900)])
+    assert remaining[0].isEmpty()
 
 
 def test_one_whole_row_of_each_class_stays(spark):
@@ -90,7 +117,8 @@ def test_one_whole_row_of_each_class_stays(spark):
     kept = JaccardJoin().keep_one_per_class(docs)
     leaders = [(row, found[3]) for row, found in zip(rows, brute_force(rows)) if found[0] == found[2]]
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [*(row for row, n in leaders if n == 1), *{row for row, n in leaders if n > 1}])
+    expected = [*(row for row, size in leaders if size == 1), *{row for row, size in leaders if size > 1}]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_empty_table(spark):
