@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from larder.functions.values import column
 from larder.llm.arrays import map_batches, pack, slices, unpack
 from larder.llm.texts import text_of
-from larder.llm.tree_concat import Encoded, concatenate, encode_by_halves
+from larder.llm.tree_concat import CHARS_PER_CALL, Encoded, concatenate, encode_by_halves
 from larder.llm.vocabulary import ID_TYPE, load_vocabulary
 from larder.session import ship_library
 
@@ -45,7 +45,7 @@ class BpeCodec:
         id_bytes: int = 4,
         with_decoded: bool = False,
     ) -> DataFrame:
-        """The `keep` columns and `ids`, each `id_bytes` wide; `with_decoded` adds their `decoded` text in the same pass.
+        """The `keep` columns and `ids`, each `id_bytes` wide. `with_decoded` adds their `decoded` text.
 
         A null or empty text has no ids. Repeated rows each get their result, an empty table gives an empty one, and
         other columns are ignored. Only texts longer than a span are shuffled.
@@ -67,11 +67,11 @@ class BpeCodec:
             return encode_by_halves(texts, load_vocabulary(definition.value), leaf_chars)
 
         def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", CHARS_PER_CALL):
                 yield finish(batch["row"], encode_texts(batch))
 
         def encode_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", CHARS_PER_CALL):
                 yield [*batch.columns, encode_texts(batch)]
 
         def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -89,7 +89,8 @@ class BpeCodec:
 
         added = StructType.fromDDL("ids binary, decoded string" if with_decoded else "ids binary")
         schema = StructType([rows.schema["row"], *added])
-        whole = map_batches(rows.where(~is_long), encode_whole, schema).union(map_batches(long_texts, join_spans, schema))
+        short_texts = map_batches(rows.where(~is_long), encode_whole, schema)
+        whole = short_texts.union(map_batches(long_texts, join_spans, schema))
         return whole.select("row.*", *added.names)
 
     def decode(self, ids: Column) -> Column:

@@ -6,14 +6,14 @@ is (Berglund and van der Merwe 2023), so the three can then be spliced at those
 """
 
 import unicodedata
-from itertools import islice
+from itertools import accumulate, groupby, islice
 from typing import NamedTuple
 
 from larder.llm.vocabulary import ID_TYPE, Vocabulary
 
 FIRST_RADIUS = 32
 AGREEING_TOKENS = 2
-_CHARS_PER_CALL = 2**22
+CHARS_PER_CALL = 2**22
 
 
 class Encoded(NamedTuple):
@@ -26,13 +26,14 @@ class Encoded(NamedTuple):
 def encode_by_halves(texts: list[str], vocabulary: Vocabulary, leaf_chars: int) -> list[bytes]:
     """Halve each text until no part has more than `leaf_chars`, encode the parts independently, and concatenate."""
     trees = [_leaves(text, leaf_chars) for text in texts]
-    leaves, step = [leaf for tree in trees for leaf in tree], max(1, _CHARS_PER_CALL // leaf_chars)
-    ids = (one for first in range(0, len(leaves), step) for one in vocabulary.encode(leaves[first : first + step]))
+    leaves = [leaf for tree in trees for leaf in tree]
+    calls = groupby(zip(leaves, accumulate(map(len, leaves))), key=lambda pair: pair[1] // CHARS_PER_CALL)
+    ids = (one for _, call in calls for one in vocabulary.encode([leaf for leaf, _ in call]))
     return concatenate([[Encoded(leaf, next(ids)) for leaf in tree] for tree in trees], vocabulary)
 
 
 def concatenate(texts: list[list[Encoded]], vocabulary: Vocabulary) -> list[bytes]:
-    """The ids of each whole text, given its consecutive parts. All joins on one level of the trees are made together."""
+    """The ids of each whole text, given its consecutive parts. The joins of one tree level are made together."""
     while pairs := [pair for parts in texts for pair in zip(parts[::2], parts[1::2])]:
         joined = iter(_join_all(pairs, vocabulary))
         texts = [[*islice(joined, len(parts) // 2), *parts[len(parts) // 2 * 2 :]] for parts in texts]

@@ -1,5 +1,6 @@
 """A BPE vocabulary in the format of the `tokenizers` library, applied to Arrow arrays inside a task."""
 
+import json
 import os
 from array import array
 from functools import cached_property, lru_cache
@@ -11,9 +12,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from larder.llm.arrays import offsets_of, pack, unpack
+from larder.llm.word_merges import WordMerger
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
 _TEXTS_PER_CALL = 2048
 
 
@@ -30,24 +31,21 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[str, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.longest_added_token = max((len(token.content) for token in added), default=0)
-
-        together, *apart = self._encode_each([" one\t\n\v\f\r two ", "one", "two"])
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        single_words = all(token.content.split() == [token.content] for token in added)
-        self._drops_white_space = marks_word_ends and single_words and together == b"".join(apart)
+        parsed = json.loads(definition)
+        self._merger = WordMerger(parsed, self._tokenizer) if WordMerger.understands(parsed) else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. If the vocabulary drops white space, each distinct word is merged only once."""
-        if not self._drops_white_space:
+        if self._merger is None:
             return self._encode_each(texts)
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         coded = words.flatten().dictionary_encode()
-        known = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = unpack(pa.array(known, pa.binary()).take(coded.indices))
+        known, is_left_out = self._merger.encode(coded.dictionary)
+        others = pa.array(self._encode_each(coded.dictionary.filter(is_left_out).to_pylist()), pa.binary())
+        ids, offsets = unpack(pc.replace_with_mask(known, pa.array(is_left_out), others).take(coded.indices))
         return pack(ids, offsets[offsets_of(pc.list_value_length(words).to_numpy())]).to_numpy(False).tolist()
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -62,19 +60,6 @@ class Vocabulary:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(self.size)), pa.string())
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """A full cache forgets its newer half, since frequent words tend to have been met early."""
-        known = list(map(self._words.get, words))
-        missing = [number for number, ids in enumerate(known) if ids is None]
-        for number, ids in zip(missing, self._encode_each([words[number] for number in missing])):
-            known[number] = ids
-            if len(ids) <= 64:
-                self._words[words[number]] = ids
-        if len(self._words) > CACHED_WORDS:
-            for _ in range(len(self._words) - CACHED_WORDS // 2):
-                self._words.popitem()
-        return known
-
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
@@ -83,5 +68,5 @@ class Vocabulary:
 
 @lru_cache(maxsize=1)
 def load_vocabulary(definition: str) -> Vocabulary:
-    """The process's one instance for this definition, so that its word cache outlives a task."""
+    """The process's one instance for this definition, which outlives a task."""
     return Vocabulary(definition)

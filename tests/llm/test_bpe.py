@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm import queries, vocabulary
+from larder.llm import queries
 from larder.llm.bpe import BpeCodec
 from larder.llm.tree_concat import encode_by_halves
 from larder.llm.vocabulary import Vocabulary, vocabulary_file
@@ -37,7 +37,10 @@ def library_round_trip(name: str, text: str | None) -> tuple[bytes, str]:
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.sampled_from(AWKWARD), st.sampled_from([1, 1, 1, 2, 37, 150])), max_size=60), st.integers(3, 200))
+@given(
+    st.lists(st.tuples(st.sampled_from(AWKWARD), st.sampled_from([1, 1, 1, 2, 37, 150])), max_size=60),
+    st.integers(3, 200),
+)
 def test_halves_join_to_the_encoding_of_the_whole(name, runs, leaf_chars):
     text = "".join(piece * count for piece, count in runs)
     assert encode_by_halves([text], loaded(name)[0], leaf_chars) == [library_round_trip(name, text)[0]]
@@ -51,11 +54,13 @@ def test_joins_in_unsplit_text_encode_only_small_windows(monkeypatch):
     assert max(map(len, seen)) <= 2000 and sum(map(len, seen)) < 1.3 * len(text)
 
 
-def test_word_cache_stays_bounded(monkeypatch):
-    monkeypatch.setattr(vocabulary, "CACHED_WORDS", 50)
-    text, words = prose(random.Random(6), 500), loaded(FILES[0])[0]
-    assert words.encode([text, text]) == [library_round_trip(FILES[0], text)[0]] * 2
-    assert len(words._words) <= 50
+def test_merging_many_words_at_once_matches_the_library_for_every_kind_of_character():
+    rng, chars = random.Random(6), [chr(code) for code in range(0x1200)]
+    texts = [f"{char} a{char}B {char}{char}. 1{char}'s" for char in chars]
+    alphabets = ([*"etaoinshrAB .,1", *rng.sample(chars, 3)] for _ in range(3000))
+    texts += ["".join(rng.choices(alphabet, k=rng.randrange(90))) for alphabet in alphabets]
+    assert loaded(FILES[0])[0]._merger is not None
+    assert loaded(FILES[0])[0].encode(texts) == [library_round_trip(FILES[0], text)[0] for text in texts]
 
 
 @pytest.mark.parametrize("name", FILES)
