@@ -136,7 +136,10 @@ def _plan_queues(tokenised: DataFrame, proportions: dict[str, float], window: in
 
 
 def _line_up(tokenised: DataFrame, sources: list[str], lengths: np.ndarray) -> DataFrame:
-    """Give each document its `queue` and the `position` of its first token there, by a two-level prefix sum."""
+    """Give each document its `queue` and the `position` of its first token there, by a prefix sum in three levels.
+
+    Documents are summed within lanes, lanes within bands, and bands within queues.
+    """
     lane_tokens = min(LANE_TOKENS, 1 + int(lengths.sum()) // MIN_LANES)
     n_lanes = F.lit([math.ceil(length / lane_tokens) or 1 for length in lengths.tolist()])
     queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
@@ -145,8 +148,12 @@ def _line_up(tokenised: DataFrame, sources: list[str], lengths: np.ndarray) -> D
     def tokens_before(size: str, among: Window) -> Column:
         return F.sum(size).over(among.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
 
-    lanes = laned.groupBy("queue", "lane").agg(F.sum("n_tokens").alias("size"))
-    lanes = lanes.withColumn("lane_start", tokens_before("size", Window.partitionBy("queue").orderBy("lane")))
+    band = F.floor(F.col("lane") / (1 + math.isqrt(int(lengths.max()) // lane_tokens)))
+    lanes = laned.groupBy("queue", "lane").agg(F.sum("n_tokens").alias("size")).withColumn("band", band)
+    bands = lanes.groupBy("queue", "band").agg(F.sum("size").alias("band_size"))
+    bands = bands.withColumn("band_start", tokens_before("band_size", Window.partitionBy("queue").orderBy("band")))
+    in_band = tokens_before("size", Window.partitionBy("queue", "band").orderBy("lane"))
+    lanes = lanes.join(bands, ["queue", "band"]).withColumn("lane_start", F.col("band_start") + in_band)
     in_lane = tokens_before("n_tokens", Window.partitionBy("queue", "lane").orderBy("draw", "doc_id", "source"))
     placed = laned.withColumn("in_lane", in_lane).join(lanes, ["queue", "lane"])
     position = F.col("lane_start") + F.col("in_lane")
@@ -154,7 +161,7 @@ def _line_up(tokenised: DataFrame, sources: list[str], lengths: np.ndarray) -> D
 
 
 def _pieces(schedule: RoundRobin, queue, first, n_tokens, window: int) -> tuple[np.ndarray, ...]:
-    """The row, start in its document, length and output position of each piece, in the order of the documents' tokens."""
+    """The row, start in its document, length and output position of each piece, in the order of the tokens."""
     row, position, length = schedule.turns(queue, first, n_tokens)
     shift = schedule.output_position(queue[row], position) - position
     unbroken = np.union1d(run_starts(row), run_starts(shift))

@@ -42,7 +42,7 @@ def mixtures(pieces: list, window: int) -> list[Counter]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 60), st.integers(2 ** (CREDIT_BITS - 3), 9 << CREDIT_BITS)), min_size=1, max_size=5))
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(2**13, 9 << CREDIT_BITS)), min_size=1, max_size=5))
 def test_closed_form_equals_a_sequential_deficit_round_robin(queues):
     lengths, quanta = map(np.array, zip(*queues))
     sent, deficits, output = [0] * len(queues), [FIRST_CREDIT] * len(queues), []
@@ -80,7 +80,8 @@ def test_empty_table(spark, codec):
 
 
 def test_query_places_every_token_once_in_windows_of_the_natural_mixture(spark, data_root, ids_of):
-    docs = {doc["doc_id"]: ids_of(doc["text"]) for doc in pq.read_table(f"{data_root}/sf0.01/documents.parquet").to_pylist()}
+    stored = pq.read_table(f"{data_root}/sf0.01/documents.parquet").to_pylist()
+    docs = {doc["doc_id"]: ids_of(doc["text"]) for doc in stored}
     pieces, covered = queries.packed_pieces(spark, f"{data_root}/sf0.01").collect(), Counter()
     for piece in sorted(pieces):
         ids = docs[piece.doc_id]
