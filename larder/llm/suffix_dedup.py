@@ -3,7 +3,7 @@
 Shuffling every suffix would move the corpus dozens of times, so the array is built only where a repeat is possible:
 
 1. Documents are dealt into blocks, and each block reports its distinct anchors. The windows under an anchor that
-   occurs once in the corpus cannot repeat.
+   occurs once in the corpus cannot repeat. Of documents with the same text, only the earliest takes part.
 2. Each block sends the other windows to the bucket of their anchor, equal ones only once.
 3. Each bucket sorts its suffixes. In a run of equal ones, all that lie outside the earliest document are repeats.
 4. Each block cuts the bytes under its repeated windows.
@@ -26,7 +26,9 @@ from larder.llm.arrays import expand_ranges, mix, offsets_of, pack, run_starts,
 from larder.llm.suffix_sort import sort_suffixes
 from larder.llm.text_blocks import SharedAnchors, TextBlock, alternating_mask, bounded_parts, records
 from larder.llm.texts import text_of
+from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.session import ship_library, shuffle_width
+from larder.workspace import materialize
 
 BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_TASK = 4
@@ -61,15 +63,19 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be from 2 to 512")
     spark = docs.sparkSession
     ship_library(spark)
-    rows = docs.select(column(id_column).cast("long").alias("doc_id"), text_of(text_column).cast("binary").alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    rows = docs.select(column(id_column).cast("long"), text_of(text_column).cast("binary")).toDF("doc_id", "text")
+    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    outlines = rows.selectExpr("doc_id", "row_key", "octet_length(text) AS size", "unhex(sha2(text, 256)) AS digest")
+    outlines = materialize(outlines, "outlines")
+    n_bytes = outlines.agg(F.sum(F.col("size") + 16)).first()[0] or 0
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
     steps, n_tasks = _Steps(min_bytes, n_blocks, hot_pieces), max(shuffle_width(spark), n_blocks // BLOCKS_PER_TASK)
 
     def by(key: str, table: DataFrame):
         return table.repartition(n_tasks, key).groupBy(key)
 
-    blocks = by("block", rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))))
+    noted = rows.unionByName(_later_copies(outlines.where(F.col("size") >= min_bytes)), allowMissingColumns=True)
+    blocks = by("block", noted.withColumn("block", F.pmod("row_key", F.lit(n_blocks))))
     anchors = blocks.applyInArrow(
         lambda key, own: steps.list_anchors(key[0].as_py(), own),
         "bucket long, block long, anchors binary, weights binary",
@@ -90,6 +96,13 @@ def remove_repeated_passages(
     )
 
 
+def _later_copies(outlines: DataFrame) -> DataFrame:
+    """The `doc_id` and `row_key` of each document whose whole text also has a smaller id."""
+    texts = outlines.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.count("*").alias(GROUP_ROWS))
+    copies = GroupSummary(texts.where(F.col(GROUP_ROWS) > 1), ["digest"]).join_onto(outlines)
+    return copies.where("doc_id > earliest").select("doc_id", "row_key")
+
+
 @dataclass(frozen=True)
 class _Steps:
     """The work on one block or bucket. A row between two steps packs all that one block and one bucket exchange."""
@@ -166,11 +179,12 @@ class _Steps:
         firsts, lengths = cuts[:-1][is_repeat[cuts[:-1]]], np.diff(cuts)[is_repeat[cuts[:-1]]]
         piece = np.searchsorted(first_windows, firsts, "right") - 1
         found = records(_RANGE, ranges["start"][piece] + firsts - first_windows[piece], lengths)
-        return _table(block=received["block"], ranges=pack(found, np.searchsorted(piece, bounds)), copies=received["copies"])
+        by_sender = pack(found, np.searchsorted(piece, bounds))
+        return _table(block=received["block"], ranges=by_sender, copies=received["copies"])
 
     def cut(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = TextBlock(docs, self.window, self.n_blocks)
-        is_repeat = np.zeros(len(block.data) + 1, bool)
+        is_repeat = np.append(block.windows_of(block.is_later_copy), False)
         ranges, copies = unpack(answers["ranges"], _RANGE)[0], unpack(answers["copies"], _COPIED_RANGE)[0]
         for part in bounded_parts(ranges["count"]):
             is_repeat[expand_ranges(ranges["start"][part], ranges["count"][part])] = True

@@ -30,10 +30,15 @@ class SharedAnchors:
 
 
 class TextBlock:
-    """Documents in the order of their ids, so that the first of equal windows lies in the earliest document."""
+    """Documents in the order of their ids, so that the first of equal windows lies in the earliest document.
+
+    A row without a text is a note that the document with its `doc_id` and `row_key` copies an earlier one.
+    """
 
     def __init__(self, docs: pa.Table, window: int, n_buckets: int):
-        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        notes = set(_keys(docs.filter(docs["text"].is_null())))
+        docs = docs.filter(docs["text"].is_valid()).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.is_later_copy = np.array([key in notes for key in _keys(docs)], bool)
         self.doc_ids = docs["doc_id"]
         self.data, self.offsets = unpack(docs["text"])
         self._window, self._n_buckets = window, n_buckets
@@ -45,15 +50,19 @@ class TextBlock:
     def id_at(self, positions: np.ndarray) -> np.ndarray:
         return self._ids[self.row_at(positions)]
 
+    def windows_of(self, is_chosen: np.ndarray) -> np.ndarray:
+        """For each position, whether a window of one of the chosen documents starts there."""
+        sizes = np.diff(self.offsets)
+        n_windows = np.maximum(sizes - self._window + 1, 0) * is_chosen
+        return alternating_mask(np.stack([n_windows, sizes - n_windows], axis=1).ravel())
+
     def pieces(self, wanted: SharedAnchors | None = None) -> Iterator[np.ndarray]:
         """The pieces of each stretch of the block. An anchor's upper half is its bucket number.
 
         With `wanted`, only pieces with those anchors remain. Under a hot anchor each window is a piece of its own, and
         is routed by its whole content.
         """
-        sizes = np.diff(self.offsets)
-        n_windows = np.maximum(sizes - self._window + 1, 0) * self.doc_ids.is_valid().to_numpy()
-        is_window = alternating_mask(np.stack([n_windows, sizes - n_windows], axis=1).ravel())
+        is_window = self.windows_of(self.doc_ids.is_valid().to_numpy() & ~self.is_later_copy)
         end = len(self.data) - self._window + 1
         for stretch in range(0, end, STRETCH_WINDOWS):
             steps = range(stretch, min(stretch + STRETCH_WINDOWS, end), STEP_WINDOWS)
@@ -114,6 +123,10 @@ def bounded_parts(lengths: np.ndarray) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(lengths)])
 
 
+def _keys(rows: pa.Table) -> Iterator[tuple]:
+    return zip(rows["doc_id"].to_pylist(), rows["row_key"].to_pylist())
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

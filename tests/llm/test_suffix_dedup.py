@@ -57,16 +57,20 @@ def test_matches_brute_force(spark, length, hot_pieces):
     long = prose(rng, 20_000)
 
     def mixture() -> str:
-        return "".join(rng.choice(passages)[rng.randrange(9) :] + prose(rng, rng.randrange(4)) for _ in range(rng.randrange(5)))
+        chosen = rng.choices(passages, k=rng.randrange(5))
+        return "".join(passage[rng.randrange(9) :] + prose(rng, rng.randrange(4)) for passage in chosen)
 
     rows = [(rng.randrange(-50, 200), mixture()) for _ in range(150)]
-    rows += [*rows[:5], (300, None), (301, ""), (None, passages[0] * 9), (302, long), (303, long[30_000:80_000] + "!" + long[:49])]
-    rows += [(304, "q" * 49), (305, "q" * 50), (306, "q" * 50), (307, "q" * 49), *((400 + n, long[:300]) for n in range(60))]
+    rows += [*rows[:5], (300, None), (301, ""), (None, passages[0] * 9), (None, long[:300])]
+    rows += [(302, long), (303, long[30_000:80_000] + "!" + long[:49])]
+    rows += [(304, "q" * 49), (305, "q" * 50), (306, "q" * 50), (307, "q" * 49)]
+    rows += [(400 + n, long[: 300 + n % 30]) for n in range(60)]
     found = remove_repeated_passages(table(spark, rows), length, block_bytes=20_000, hot_pieces=hot_pieces)
-    assert_same_rows([(*row[:2], list(map(tuple, row.removed)), bytes(row.kept)) for row in found.collect()], brute_force(rows, length))
+    results = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), row.kept) for row in found.collect()]
+    assert_same_rows(results, brute_force(rows, length))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a text that is long enough to have windows but repeats nothing")]])
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a text long enough to have windows, which repeats nothing")]])
 def test_nothing_to_remove(spark, rows):
     assert_same_rows(remove_repeated_passages(table(spark, rows)), brute_force(rows, 50))
 
@@ -80,4 +84,4 @@ def test_query_matches_brute_force_and_shuffles_the_text_once(spark, data_root):
     result = queries.repeated_passages(spark, f"{data_root}/sf0.01")
     assert_same_rows(result, expected)
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*text", final_plan)) == 1
