@@ -71,12 +71,16 @@ class LanguageModel:
         return guessed.select("row.*", "guess.*")
 
     def keep_identified(
-        self, docs: DataFrame, min_score: float = 0.5, languages: Sequence[str] | None = None, text_column: str = "text"
+        self, docs: DataFrame, min_score: float = 0.4, languages: Sequence[str] | None = None, text_column: str = "text"
     ) -> DataFrame:
-        """The rows that are in one of `languages`, by default any learned one, with at least that probability."""
+        """The rows that are in one of `languages`, by default any learned one, with at least that probability.
+
+        The default is low enough for an even mix of two known languages to stay.
+        """
         guesses = F.inline(F.array(self._guess(docs.sparkSession, text_of(text_column))))
         wanted = F.col("lang_pred").isin(list(self.languages if languages is None else languages))
-        return docs.select(F.struct("*").alias("row"), guesses).where(wanted & (F.col("score") >= min_score)).select("row.*")
+        guessed = docs.select(F.struct("*").alias("row"), guesses)
+        return guessed.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
     def _guess(self, spark: SparkSession, text: Column) -> Column:
         ship_library(spark)
@@ -143,7 +147,8 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], params: LanguageParams)
     drawn = labelled.select("text", label.alias("label"), draw.alias("draw"))
     likely = drawn.where(F.col("draw") < F.lit([2 * params.max_examples / n for n in sizes.values()])[F.col("label")])
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = likely.dropDuplicates(["label", "draw"]).withColumn("rank", rank).where(F.col("rank") <= params.max_examples)
+    ranked = likely.dropDuplicates(["label", "draw"]).withColumn("rank", rank)
+    chosen = ranked.where(F.col("rank") <= params.max_examples)
 
     n_shards = 1 + math.ceil(sum(min(n, params.max_examples) for n in sizes.values()) / EXAMPLES_PER_SHARD)
     return chosen.select(
