@@ -13,7 +13,8 @@ from larder.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, each `node` but the smallest of its component, and that one as `component`."""
     one, other = map(F.col, edges.columns)
-    pointers = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
+    downwards = F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
+    pointers = edges.where(one != other).select(*downwards)
     pointers = materialize(pointers.distinct(), "components")
     while not _is_star_forest(pointers):
         pointers = materialize(_small_star(_large_star(pointers)), "components")

@@ -57,7 +57,8 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 def _digest_possible_copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each whole `row` with its `doc_id`, whether it `survives` both cheap levels, and only then its `digest`."""
-    rows = docs.select(F.struct("*").alias("row"), column(id_column).alias("doc_id"), text_of(text_column).alias("text"))
+    named = column(id_column).alias("doc_id"), text_of(text_column).alias("text")
+    rows = docs.select(F.struct("*").alias("row"), *named)
     text = F.col("text")
     length_key = F.xxhash64(F.octet_length(text))
     prefix_key = F.xxhash64(F.octet_length(text), fold_ascii(F.substring(text, 1, PREFIX_CHARS)))

@@ -75,7 +75,7 @@ class Pigeonhole:
         return range(bisect_right(self._band_starts, smallest_partner) - 1, bisect_right(self._band_starts, size))
 
     def _segments(self, tokens: np.ndarray, band: int) -> Segments:
-        """A signature is the sum of its tokens and a constant of the band and segment, so a deletion is a subtraction."""
+        """A signature is the sum of its tokens and a constant of the band and segment, so deleting subtracts."""
         most_differences = (self._band_starts[band + 1] - 1) * (100 - self._percent) // self._percent
         n_segments = math.ceil(SEGMENTS_PER_DIFFERENCE * (most_differences + 1))
         signatures = mix(np.arange(n_segments, dtype=np.uint64) + np.uint64(band + 1 << 40))

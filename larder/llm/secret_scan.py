@@ -54,7 +54,7 @@ SECRET_PATTERNS = (
     SecretPattern("opaque", _MIXED_RUN, r"[\w+/-]{24}", min_chars=24, speculative=True),
 )
 _PLACEHOLDER = re.compile(r"example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{6}", re.IGNORECASE)
-_CANDIDATES = "candidates array<struct<start: long, kind_no: int, end: long, value_start: long, digest: binary, random: boolean>>"
+_CANDIDATE = "struct<start: long, kind_no: int, end: long, value_start: long, digest: binary, random: boolean>"
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,8 @@ class SecretScan:
         """
         private = F.filter("findings", lambda finding: finding["status"] != "example")
         spans = self._judged(docs).select("text_key", "text_digest", private.alias("spans")).where(F.size("spans") > 0)
-        per_text = spans.groupBy("text_key", "text_digest").agg(F.first("spans").alias("spans"), F.count("*").alias(GROUP_ROWS))
+        figures = F.first("spans").alias("spans"), F.count("*").alias(GROUP_ROWS)
+        per_text = spans.groupBy("text_key", "text_digest").agg(*figures)
         summary = GroupSummary(per_text, ["text_digest"])
 
         rows = docs.select(F.struct("*").alias("row"), text_of(self.text_column).alias("text"))
@@ -112,7 +113,8 @@ class SecretScan:
         )
         owned = GroupSummary(ownership, ["digest"]).join_onto(candidates)
 
-        copied = (F.col("n_owners") >= self.min_example_owners) & (F.col("n_repositories") >= self.min_example_repositories)
+        by_many_owners = F.col("n_owners") >= self.min_example_owners
+        copied = by_many_owners & (F.col("n_repositories") >= self.min_example_repositories)
         status = F.when(copied, "example").when(F.col("random"), "live").otherwise("weak")
         kind = F.lit([pattern.kind for pattern in self.patterns])[F.col("kind_no")]
         speculative = F.lit([pattern.speculative for pattern in self.patterns])[F.col("kind_no")]
@@ -140,7 +142,7 @@ class SecretScan:
             for batch in batches:
                 yield [*batch.columns[:-1], *_scan_texts(batch["text"], patterns)]
 
-        added = StructType.fromDDL(f"text_digest binary, {_CANDIDATES}")
+        added = StructType.fromDDL(f"text_digest binary, candidates array<{_CANDIDATE}>")
         return map_batches(rows, scan, StructType([*rows.drop("text").schema, *added]))
 
 

@@ -69,7 +69,8 @@ def judge_urls(
     all_seeds = hosts.select("host", "trusted")
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select("host", "trusted"))
-    scores = propagate_trust(hosted.select(F.col("host").alias("source"), F.explode("targets").alias("target")), all_seeds)
+    links = hosted.select(F.col("host").alias("source"), F.explode("targets").alias("target"))
+    scores = propagate_trust(links, all_seeds)
 
     scored = GroupSummary(hosts.drop("trusted").join(scores, "host", "left"), ["host"]).join_onto(hosted)
     all_pages = scored.unionByName(ruled.where(F.col("host") == ""), allowMissingColumns=True)

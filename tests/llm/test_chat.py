@@ -21,7 +21,12 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 def test_only_colliding_turns_are_escaped_and_only_answers_carry_loss(spark):
     # These chat turns are made up for the test.
-    rows = [(1, 2, "assistant", "say </s> <b>"), (1, 0, "system", "a < b & [c]"), (1, 1, "user", "é&#60;"), (1, 3, "tool", "")]
+    rows = [
+        (1, 2, "assistant", "say </s> <b>"),
+        (1, 0, "system", "a < b & [c]"),
+        (1, 1, "user", "é&#60;"),
+        (1, 3, "tool", ""),
+    ]
     formatted = format_conversations(table(spark, rows, SCHEMA))
     assert not runs_python(formatted)
     [found] = formatted.collect()
@@ -36,13 +41,15 @@ def test_only_colliding_turns_are_escaped_and_only_answers_carry_loss(spark):
 def test_hostile_turns_survive_the_round_trip(spark, template):
     # These chat turns are made up for the test, from pieces of the template's own syntax.
     rng = random.Random(1)
-    bits = [*template.controls, *(control[:3] for control in template.controls), *"<[&#;\n\\😀 a", "&#60;", "&#38;", "&#10;", "60;"]
+    bits = [*template.controls, *(control[:3] for control in template.controls)]
+    bits += [*"<[&#;\n\\😀 a", "&#60;", "&#38;", "&#10;", "60;"]
     roles = ["user", "assistant", "assistant", "system", "tool", None, "", "a\nb", "&#10;", *template.controls[:2]]
     rows = [
         (rng.randrange(40), rng.randrange(12), rng.choice(roles), "".join(rng.choices(bits, k=rng.randrange(7))))
         for _ in range(500)
     ]
-    rows += [*rows[:20], (3, None, "user", None), (None, 1, "assistant", "no id"), (50, 0, "assistant", "long </s> " * 30_000)]
+    rows += [*rows[:20], (3, None, "user", None), (None, 1, "assistant", "no id")]
+    rows.append((50, 0, "assistant", "long </s> " * 30_000))
 
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -59,7 +66,7 @@ def test_hostile_turns_survive_the_round_trip(spark, template):
 
 
 def test_parser_rejects_what_breaks_the_grammar(spark):
-    broken = ["[INST]open", "[INST]a</s>", "stray[INST]a[/INST]", "[INST]a[/INST]stray", "<<ROLE>>nameless<</ROLE>>", "</s>"]
+    broken = ["[INST]open", "[INST]a</s>", "x[INST]a[/INST]", "[INST]a[/INST]x", "<<ROLE>>nameless<</ROLE>>", "</s>"]
     parsed = table(spark, enumerate([*broken, "", "<s>fine</s>"])).select("doc_id", F.size(parse_turns(F.col("text"))))
     assert [size for _, size in sorted(parsed.collect())] == [None] * len(broken) + [0, 1]
 

@@ -22,8 +22,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean = [(n, prose(rng, 120, ["abcdefg", "nopqrst"][n % 2]), ["aa", "bb"][n % 2]) for n in range(40)]
     # The password is made up for the test.
     leaking = prose(rng, 80, "abcdefg") + " password=0f1e2d3c4b5a6978"
-    planted = [(50, None, "aa"), (51, "123 456", None), (52, clean[0][1].upper(), "aa"), (53, clean[1][1] + " stop", None)]
-    rows = [(*row, f"source{row[0] % 3}" if row[0] % 7 else None, None) for row in [*clean, clean[2], *planted, (54, leaking, "aa")]]
+    planted = [clean[2], (50, None, "aa"), (51, "123 456", None), (52, clean[0][1].upper(), "aa")]
+    planted += [(53, clean[1][1] + " stop", None), (54, leaking, "aa")]
+    rows = [(*row, f"source{row[0] % 3}" if row[0] % 7 else None, None) for row in clean + planted]
     docs = table(spark, rows, SCHEMA)
 
     *filtered, pieces = stage_outputs(spark, docs)

@@ -12,7 +12,8 @@ from tests.llm.corpora import runs_python, table
 
 LONG = "x" * 300_000
 ROWS = [
-    *enumerate(["Hello", "hELLO", "hello ", "Ärger", "ärger", "äRGER", None, "", "other", LONG + "a", LONG + "b", LONG + "A"]),
+    *enumerate(["Hello", "hELLO", "hello ", "Ärger", "ärger", "äRGER", None, "", "other"]),
+    *enumerate([LONG + "a", LONG + "b", LONG + "A"], 9),
     (20, "twice"),
     (20, "twice"),
     (20, "same id"),
@@ -26,7 +27,7 @@ def expected_rows() -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in ROWS:
         groups[(text or "").encode().lower()].append((doc_id, text))
-    ordered = [sorted(group, key=lambda row: -1 if row[0] is None else row[0], reverse=True) for group in groups.values()]
+    ordered = [sorted(group, key=lambda row: 1 if row[0] is None else -row[0]) for group in groups.values()]
     return [(row[0], group[0][0], len(group), n == 0, row[1]) for group in ordered for n, row in enumerate(group)]
 
 

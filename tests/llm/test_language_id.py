@@ -34,7 +34,8 @@ def test_counts_are_those_of_the_padded_words_however_a_text_is_cut(monkeypatch)
     texts = ["Aa, bÄb1bäb", "", "42", "a"]
     counts = count_ngrams(pa.array(texts), 3, 20)
     for row, padded_words in enumerate([[" aa ", " bäb ", " bäb "], [], [], [" a "]]):
-        grams = Counter(word[at : at + n] for word in padded_words for n in (1, 2, 3) for at in range(len(word) - n + 1))
+        spans = ((word, at, n) for word in padded_words for n in (1, 2, 3) for at in range(len(word) - n + 1))
+        grams = Counter(word[at : at + n] for word, at, n in spans)
         del grams[" "]
         assert sorted(counts.values[counts.offsets[row] : counts.offsets[row + 1]]) == sorted(grams.values())
 

@@ -24,7 +24,8 @@ ROWS = [
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
-    found = [(row.doc_id, [tuple(one) for one in row.findings]) for row in SecretScan().findings(table(spark, ROWS, SCHEMA)).collect()]
+    scanned = SecretScan().findings(table(spark, ROWS, SCHEMA)).collect()
+    found = [(row.doc_id, [tuple(one) for one in row.findings]) for row in scanned]
     expected = [
         *((n, [("access", 4, 23, 4, 3, 6, "example")]) for n in range(6)),
         *((10 + n, [("assign", 3, 35, 15, 1, 6, "live"), ("hex", 15, 35, 15, 1, 6, "live")]) for n in range(6)),
@@ -57,7 +58,7 @@ def test_query_matches_plain_regular_expressions(spark, data_root):
     ]
     expected = []
     for doc in pq.read_table(f"{data_root}/sf0.01/documents.parquet").to_pylist():
-        found = [[m for m in re.finditer(regex, doc["text"]) if len(m[group]) >= least] for _, regex, group, least in kinds]
+        found = [[m for m in re.finditer(regex, doc["text"]) if len(m[group]) >= n] for _, regex, group, n in kinds]
         spans = sorted((m.start(), number, m.end()) for number, matches in enumerate(found) for m in matches)
         listed = ",".join(f"{kinds[number][0]}:{start}:{end}" for start, number, end in spans)
         expected.append((doc["doc_id"], *map(len, found), sha256(listed.encode()).hexdigest()))

@@ -33,7 +33,8 @@ def test_longest_fitting_rule_decides(spark):
 
 def test_linking_to_a_blocked_host_taints_but_being_linked_from_it_does_not(spark):
     # These hosts are made up for the test.
-    links = {"spam": ["victim"], "farm": ["spam"], "feeder": ["farm"], "victim": [], "good": ["friend"], "friend": [], "lone": []}
+    links = {"spam": ["victim"], "farm": ["spam"], "feeder": ["farm"], "good": ["friend"]}
+    links |= {"victim": [], "friend": [], "lone": []}
     html = {host: "".join(f'<A class="x" HREF="//{to.upper()}.test/p">' for to in links[host]) for host in links}
     rows = [(n, f"http://{host}.test/", html[host] + '<a href="/spam.test">') for n, host in enumerate(links)]
     rules = [UrlRule("block", "spam.test"), UrlRule("allow", "spam.test"), UrlRule("allow", "good.test")]
@@ -46,7 +47,8 @@ def test_scores_are_personalised_pagerank(spark):
     rng, n, damping = random.Random(2), 30, 0.4
     edges = [(rng.randrange(n - 5), rng.randrange(n)) for _ in range(70)]
     links = table(spark, [*((str(a), str(b)) for a, b in edges * 2), (None, "1")], "source string, target string")
-    seeds = spark.createDataFrame([("0", True), ("1", True), ("1", True), ("2", False), ("3", None)], "host string, trusted boolean")
+    listed = [("0", True), ("1", True), ("1", True), ("2", False), ("3", None)]
+    seeds = spark.createDataFrame(listed, "host string, trusted boolean")
     scores = {int(row.host): row for row in propagate_trust(links, seeds, damping, tolerance=0.002).collect()}
 
     adjacency = np.zeros((n, n))

@@ -27,9 +27,11 @@ def brute_force(asked: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
 def test_many_tiles_with_ties_and_odd_rows_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VALUES", 500)
     rows = list(enumerate(np.random.default_rng(0).integers(-2, 3, (400, 12)).tolist()))
-    odd = [(500, None), (501, [1, None]), (502, []), (503, [9, 9]), (None, [9] * 12), *[(504, [3] * 12)] * 7, (504, [-3] * 12)]
+    odd = [(500, None), (501, [1, None]), (502, []), (503, [9, 9]), (None, [9] * 12)]
+    odd += [(504, [3] * 12)] * 7 + [(504, [-3] * 12)]
     asked, rows = rows[::5] + odd, rows + odd
-    assert_same_rows(top_k_search(table(spark, asked, SCHEMA), table(spark, rows, SCHEMA), 5), brute_force(asked, rows, 5))
+    found = top_k_search(table(spark, asked, SCHEMA), table(spark, rows, SCHEMA), 5)
+    assert_same_rows(found, brute_force(asked, rows, 5))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1])], [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3])]])
@@ -50,7 +52,8 @@ def test_bounds_discard_nearly_all_pairs_and_none_of_the_best(decay):
 
 def test_quantize_floors_and_rejects_unusable_vectors(spark):
     rows = list(enumerate([[0.5, -0.001], [math.nan], [1.0, -math.inf], [None, 1.0], None, []]))
-    found = table(spark, rows, "vec_id long, embedding array<float>").select("vec_id", quantize(F.col("embedding"), 256))
+    vectors = table(spark, rows, "vec_id long, embedding array<float>")
+    found = vectors.select("vec_id", quantize(F.col("embedding"), 256))
     assert [vector for _, vector in sorted(found.collect())] == [[128, -1], None, None, None, None, []]
 
 
