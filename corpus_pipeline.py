@@ -1,8 +1,8 @@
 """From raw documents to packed training windows.
 
-Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. Its result is stored as Parquet in
-the shared folder and read again, so a lost executor repeats part of one stage at most. All stages but the last return
-the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
+Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. Its result is stored as Parquet
+in the shared folder and read again, so a lost executor repeats part of one stage at most. All stages but the last
+return the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from larder.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop documents without letters or with no language more likely than not."""
+    """Learn the labelled languages, and drop documents without letters or in which none of them is recognised."""
     return fit_language_model(docs).keep_identified(docs)
 
 
