@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.functions.values import column, quoted
-from larder.workspace import materialize
+from larder.workspace import materialize_narrow
 
 GROUP_ROWS = "group_rows"
 
@@ -27,7 +27,7 @@ class GroupSummary:
         measured = Observation()
         figures |= {"n_bytes": F.expr("sum(octet_length(to_json(struct(*))))"), "n_rows": F.sum(GROUP_ROWS)}
         observed = summary.observe(measured, *(figure.alias(name) for name, figure in figures.items()))
-        self.table = materialize(observed, "group-summary")
+        self.table = materialize_narrow(observed, "group-summary")
         self.figures = {name: value or 0 for name, value in measured.get.items()}
         self._keys = keys
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.workspace import materialize
+from larder.workspace import materialize_narrow
 
 # The bitmap has at most this many 64-bit words, whatever the number of keys. That bounds its broadcast at 16 MiB.
 SIEVE_WORDS = 2**20
@@ -17,7 +17,7 @@ class KeySieve:
 
     def __init__(self, rows: DataFrame, key: Column):
         words = rows.groupBy(_word(key).alias("sieve_word")).agg(F.bit_or(_bit(key)).alias("sieve_bits"))
-        self._words = materialize(words.coalesce(rows.sparkSession.sparkContext.defaultParallelism), "sieve")
+        self._words = materialize_narrow(words, "sieve")
 
     def mark(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add a boolean column that says whether the row passes."""

@@ -6,6 +6,7 @@ Lineage is cut by writing a table there, so losing an executor never loses an in
 import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.filesystem import Location
 
+PARTITIONS_PER_NARROW_FILE = 16
+
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
 
@@ -23,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if configured.startswith("file:") and not context.master.startswith("local"):
+            warnings.warn(f"{configured} is a local path; it must be mounted on every executor", stacklevel=1)
         return configured
     if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -70,6 +75,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_narrow(df: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for the shuffled result of a few bytes per row, which would otherwise be a mass of tiny files."""
+    spark = df.sparkSession
+    n_files = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_NARROW_FILE
+    return materialize(df.coalesce(max(n_files, spark.sparkContext.defaultParallelism)), purpose)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block that runs several actions on it."""

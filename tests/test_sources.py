@@ -90,3 +90,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+    with pytest.warns(UserWarning, match="mounted on every executor"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "file:///scratch"}))
