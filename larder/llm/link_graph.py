@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import share
 from larder.operators.joins import GROUP_ROWS, GroupSummary
-from larder.workspace import materialize
+from larder.workspace import materialize_narrow
 
 _SIGNALS = ("trust", "distrust")
 _NODE = ["signal", "host"]
@@ -29,8 +29,8 @@ def propagate_trust(
     """
     edges = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()
     directions = "stack(2, 'trust', source, target, 'distrust', target, source) AS (signal, host, neighbour)"
-    arcs = materialize(edges.selectExpr(directions), "arcs")
-    degrees = materialize(arcs.groupBy(_NODE).agg(F.count("*").alias(GROUP_ROWS)), "degrees")
+    arcs = materialize_narrow(edges.selectExpr(directions), "arcs")
+    degrees = materialize_narrow(arcs.groupBy(_NODE).agg(F.count("*").alias(GROUP_ROWS)), "degrees")
 
     def settle(masses: DataFrame) -> GroupSummary:
         figures = {}

@@ -26,6 +26,8 @@ URL_RULES = (
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 )
+# Words in a host's name that mark it as gambling, pharmacy spam or adult content.
+BLOCKED_HOST_WORDS = ("casino", "gambling", "pills", "poker", "porn", "viagra", "xxx")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the longest fitting rule, or else by its host's trust and distrust."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, blocked_words=BLOCKED_HOST_WORDS)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from larder.functions.values import column
 from larder.llm.link_graph import propagate_trust
 from larder.llm.texts import fold_ascii, text_of
 from larder.operators.joins import GROUP_ROWS, GroupSummary
-from larder.workspace import materialize
+from larder.workspace import materialize, materialize_narrow
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -33,6 +33,7 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     seeds: DataFrame | None = None,
+    blocked_words: Sequence[str] = (),
     min_distrust: float = 0.05,
     id_column: str = "page_id",
     url_column: str = "url",
@@ -42,7 +43,8 @@ def judge_urls(
 
     The longest fitting rule decides; between equally long ones, a block. A page without a rule is blocked if its host's
     distrust is at least `min_distrust` and above its trust. A host is a trusted or blocked seed if rules allow or block
-    most of its pages. `seeds` (`host`, `trusted`) adds curated lists of any size.
+    most of its pages, and a blocked one if a word of its name is among the `blocked_words`. `seeds` (`host`, `trusted`)
+    adds curated lists of any size.
 
     A null address, or one without `://`, has an empty host and path, no rule, no place in the graph, and is allowed.
     Null HTML has no links; long HTML is searched whole. Repeated rows are each judged, an empty table gives an empty
@@ -59,13 +61,15 @@ def judge_urls(
     ruled = materialize(parsed, "addresses").withColumn("best", _best_rule(rules, F.col("host"), F.col("path")))
 
     hosted = ruled.where(F.col("host") != "")
+    is_ill_named = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(list(blocked_words)))
     hosts = hosted.groupBy("host").agg(
         F.count("*").alias(GROUP_ROWS),
-        F.when(2 * F.count_if(F.col("best.verdict") == "allow") > F.count("*"), True)
+        F.when(is_ill_named, False)
+        .when(2 * F.count_if(F.col("best.verdict") == "allow") > F.count("*"), True)
         .when(2 * F.count_if(F.col("best.verdict") == "block") > F.count("*"), False)
         .alias("trusted"),
     )
-    hosts = materialize(hosts, "hosts")
+    hosts = materialize_narrow(hosts, "hosts")
     all_seeds = hosts.select("host", "trusted")
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select("host", "trusted"))

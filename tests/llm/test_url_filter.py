@@ -34,12 +34,14 @@ def test_longest_fitting_rule_decides(spark):
 def test_linking_to_a_blocked_host_taints_but_being_linked_from_it_does_not(spark):
     # These hosts are made up for the test.
     links = {"spam": ["victim"], "farm": ["spam"], "feeder": ["farm"], "good": ["friend"]}
-    links |= {"victim": [], "friend": [], "lone": []}
+    links |= {"victim": [], "friend": [], "lone": [], "big-casino": [], "fan": ["big-casino"], "occasinonal": []}
     html = {host: "".join(f'<A class="x" HREF="//{to.upper()}.test/p">' for to in links[host]) for host in links}
     rows = [(n, f"http://{host}.test/", html[host] + '<a href="/spam.test">') for n, host in enumerate(links)]
     rules = [UrlRule("block", "spam.test"), UrlRule("allow", "spam.test"), UrlRule("allow", "good.test")]
-    judged = {row.host.removesuffix(".test"): row for row in judge_urls(table(spark, rows, SCHEMA), rules).collect()}
-    assert {host for host, row in judged.items() if row.verdict == "block"} == {"spam", "farm", "feeder"}
+    pages = judge_urls(table(spark, rows, SCHEMA), rules, blocked_words=["casino"]).collect()
+    judged = {row.host.removesuffix(".test"): row for row in pages}
+    blocked = {host for host, row in judged.items() if row.verdict == "block"}
+    assert blocked == {"spam", "farm", "feeder", "big-casino", "fan"}
     assert judged["good"].trust > judged["friend"].trust > judged["lone"].trust == 0
 
 
