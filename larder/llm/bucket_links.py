@@ -19,7 +19,7 @@ from larder.llm.shingles import Similarity
 from larder.llm.tile_matches import count_links, matches_by_tile, merge_labels
 from larder.operators.sieve import KeySieve
 from larder.session import shuffle_width
-from larder.workspace import materialize
+from larder.workspace import materialize_narrow
 
 # A set weighs as much as its shingles, plus a constant that bounds the number of tiny sets in a cell.
 CELL_WEIGHT = 2**17
@@ -112,9 +112,9 @@ def _distinct_buckets(entries: DataFrame) -> DataFrame:
         F.struct(*fingerprint).alias("membership"),
     )
     distinct = buckets.where("has_pair").groupBy("lowest", "membership").agg(F.min("signature").alias("signature"))
-    distinct = materialize(distinct.drop("membership"), "buckets")
+    distinct = materialize_narrow(distinct.drop("membership"), "buckets")
     likely = KeySieve(distinct, F.col("signature")).sift(entries, F.col("signature"))
-    return materialize(likely.join(distinct, "signature"), "bucket-entries")
+    return materialize_narrow(likely.join(distinct, "signature"), "bucket-entries")
 
 
 def _with_cells(nodes: DataFrame, family: Column) -> DataFrame:
@@ -123,4 +123,4 @@ def _with_cells(nodes: DataFrame, family: Column) -> DataFrame:
     sized = nodes.join(nodes.groupBy("family").agg(F.sum("weight").alias("total")), "family")
     n_parts = F.ceil(F.col("total") / CELL_WEIGHT)
     parted = sized.withColumns({"part": F.pmod(F.xxhash64("node"), n_parts), "cell_weight": F.col("total") / n_parts})
-    return materialize(parted.withColumn("cell", F.xxhash64("family", "part")), "cells")
+    return materialize_narrow(parted.withColumn("cell", F.xxhash64("family", "part")), "cells")

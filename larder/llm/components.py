@@ -7,7 +7,7 @@ The number of steps grows with the logarithm of a component's size, not with its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.workspace import materialize
+from larder.workspace import materialize_narrow
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = map(F.col, edges.columns)
     downwards = F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
     pointers = edges.where(one != other).select(*downwards)
-    pointers = materialize(pointers.distinct(), "components")
+    pointers = materialize_narrow(pointers.distinct(), "components")
     while not _is_star_forest(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)), "components")
+        pointers = materialize_narrow(_small_star(_large_star(pointers)), "components")
     return pointers
 
 

@@ -24,7 +24,7 @@ from larder.llm.shingles import Similarity, shingle_hashes
 from larder.llm.texts import text_of
 from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.operators.sieve import KeySieve
-from larder.workspace import materialize
+from larder.workspace import materialize, materialize_narrow
 
 # The part of the universe in which private shingles are counted, as a multiple of the share that a set may lack.
 CENSUS_MARGIN = 1.5
@@ -74,7 +74,7 @@ class JaccardJoin:
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """All columns of the one row with the smallest id in each class. Nearly all loners pass without a shuffle."""
         grouped = self._classify(docs).where(F.col("leader").isNotNull())
-        fates = materialize(grouped.select("key", (F.col("key") == F.col("leader")).alias("stays")).distinct(), "fates")
+        fates = materialize_narrow(grouped.selectExpr("key", "key = leader AS stays").distinct(), "fates")
         marked = KeySieve(fates, F.col("key.hash")).mark(self._rows(docs), F.col("key.hash"), "suspect")
         is_first = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0))) == 1
         judged = marked.where("suspect").select("key", "row").join(fates, "key", "left").where("stays IS NOT FALSE")
@@ -95,7 +95,7 @@ class JaccardJoin:
         placed = placed.withColumn("component", F.coalesce("component", "node"))
         figures = F.min("key").alias("leader"), F.sum(GROUP_ROWS).alias("component_size")
         classes = placed.groupBy("component").agg(*figures)
-        classes = materialize(classes.where("component_size > 1"), "classes")
+        classes = materialize_narrow(classes.where("component_size > 1"), "classes")
         by_set = placed.join(classes, "component").select("digest", "leader", "component_size", GROUP_ROWS)
         return _per_document(profiles, by_set)
 
@@ -105,7 +105,7 @@ class JaccardJoin:
         profiles = materialize(self._map_sets(rows, _describe, "size long, digest binary"), "shingle-sets")
         equal = profiles.where("size > 0").groupBy("digest", "size")
         sets = equal.agg(F.min("key").alias("key"), F.count("*").alias(GROUP_ROWS))
-        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+        sets = materialize_narrow(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
         members = self._linkable(sets, rows)
         return profiles, sets, BucketLinks(self._entries(members), members, Similarity(self.n_words, self.percent))
 
@@ -125,7 +125,7 @@ class JaccardJoin:
         tag_is_own = F.count("*").over(Window.partitionBy("tag")) == 1
         bounded = counted.withColumn("share", F.col("size") - F.coalesce(F.when(tag_is_own, F.col("count")), F.lit(0)))
         linkable = bounded.where(100 * F.col("share") >= self.percent * F.col("size"))
-        linkable = materialize(linkable.select("key", "node", "size", F.col(GROUP_ROWS).alias("copies")), "linkable")
+        linkable = materialize_narrow(linkable.selectExpr("key", "node", "size", f"{GROUP_ROWS} AS copies"), "linkable")
 
         texts = KeySieve(linkable, F.col("key.hash")).sift(rows, F.col("key.hash")).dropDuplicates(["key"])
         return materialize(linkable.join(texts, "key").drop("key"), "linkable-texts")
@@ -152,7 +152,7 @@ class JaccardJoin:
 
         subsets = materialize(self._map_sets(members, list_subsets, "own array<long>, lower array<long>"), "subsets")
         held = exploded(subsets, "own", True)
-        crowded = materialize(held.groupBy("signature").count().where(F.col("count") >= MIN_CROWD), "crowded-subsets")
+        crowded = materialize_narrow(held.groupBy("signature").count().where(F.col("count") >= MIN_CROWD), "crowds")
         offered = held.union(exploded(subsets, "lower", False))
         met = KeySieve(crowded, F.col("signature")).sift(offered, F.col("signature")).join(crowded, "signature")
         crowd = F.struct("signature", (F.col("count") - F.col("holds").cast("long")).alias("others"))
