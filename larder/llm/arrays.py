@@ -1,25 +1,38 @@
 """Moving ragged data between Arrow and NumPy inside a task, without a Python object per element."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.session import ship_library
 
+ARROW_BATCH_BYTES = 2**22
 SLICE_BYTES = 2**21
 SLICE_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIX_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound the session's Arrow batches unless it has a bound of its own.
+
+    Spark's default suits narrow rows. With whole texts, each task would hold several times 64 MiB off the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, ARROW_BATCH_BYTES)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator[list]], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function that yields lists of Arrow or NumPy columns in the order of `schema`."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -32,15 +45,12 @@ def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator[list]], s
 
 
 def slices(batches: Iterable[pa.RecordBatch], name: str, n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about `n_bytes` of the named column, or one larger row."""
+    """Cut batches evenly, between rows, into slices with about `n_bytes` of the named column."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[name]).fill_null(0).to_numpy(), dtype=np.int64)
-        first = 0
-        while first < len(batch):
-            fitting = np.searchsorted(ends, (ends[first - 1] if first else 0) + n_bytes, "right") - first
-            count = int(np.clip(fitting, 1, SLICE_ROWS))
-            yield batch.slice(first, count)
-            first += count
+        bounds = offsets_of(pc.binary_length(batch[name]).fill_null(0).to_numpy())
+        targets = np.linspace(0, bounds[-1], round(bounds[-1] / n_bytes), endpoint=False)
+        cuts = np.union1d(np.searchsorted(bounds, targets), [*range(0, len(batch), SLICE_ROWS), len(batch)])
+        yield from (batch.slice(first, end - first) for first, end in pairwise(cuts))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.values import column
-from larder.llm.arrays import map_batches, pack, slices, unpack
+from larder.llm.arrays import map_batches, pack, prepare_workers, slices, unpack
 from larder.llm.texts import text_of
-from larder.llm.tree_concat import CHARS_PER_CALL, Encoded, concatenate, encode_by_halves
+from larder.llm.tree_concat import Encoded, concatenate, encode_by_halves
 from larder.llm.vocabulary import ID_TYPE, load_vocabulary
-from larder.session import ship_library
 
 LEAF_CHARS = 4096
 # A longer text is halved into spans of at most this length, which different tasks encode.
@@ -31,7 +30,7 @@ class BpeCodec:
     def __init__(
         self, spark: SparkSession, vocabulary_path: str, leaf_chars: int = LEAF_CHARS, span_chars: int = SPAN_CHARS
     ):
-        ship_library(spark)
+        prepare_workers(spark)
         definition = Path(vocabulary_path).read_text(encoding="utf-8")
         self.vocabulary_size = load_vocabulary(definition).size
         self._definition = spark.sparkContext.broadcast(definition)
@@ -67,11 +66,11 @@ class BpeCodec:
             return encode_by_halves(texts, load_vocabulary(definition.value), leaf_chars)
 
         def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in slices(batches, "text", CHARS_PER_CALL):
+            for batch in slices(batches, "text"):
                 yield finish(batch["row"], encode_texts(batch))
 
         def encode_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in slices(batches, "text", CHARS_PER_CALL):
+            for batch in slices(batches, "text"):
                 yield [*batch.columns, encode_texts(batch)]
 
         def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

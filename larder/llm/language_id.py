@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.values import column
-from larder.llm.arrays import map_batches, slices
+from larder.llm.arrays import map_batches, prepare_workers, slices
 from larder.llm.char_ngrams import MAX_FEATURE_BITS, SparseRows, count_ngrams
 from larder.llm.ftrl import FtrlParams, fit_temperature, fit_weights, log_softmax
 from larder.llm.texts import text_of
-from larder.session import ship_library
 from larder.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -83,7 +82,7 @@ class LanguageModel:
         return guessed.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
     def _guess(self, spark: SparkSession, text: Column) -> Column:
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def guess(texts: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from larder.llm.vocabulary import ID_TYPE, Vocabulary
 
 FIRST_RADIUS = 32
 AGREEING_TOKENS = 2
-CHARS_PER_CALL = 2**22
+_CHARS_PER_CALL = 2**22
 
 
 class Encoded(NamedTuple):
@@ -27,7 +27,7 @@ def encode_by_halves(texts: list[str], vocabulary: Vocabulary, leaf_chars: int)
     """Halve each text until no part has more than `leaf_chars`, encode the parts independently, and concatenate."""
     trees = [_leaves(text, leaf_chars) for text in texts]
     leaves = [leaf for tree in trees for leaf in tree]
-    calls = groupby(zip(leaves, accumulate(map(len, leaves))), key=lambda pair: pair[1] // CHARS_PER_CALL)
+    calls = groupby(zip(leaves, accumulate(map(len, leaves))), key=lambda pair: pair[1] // _CHARS_PER_CALL)
     ids = (one for _, call in calls for one in vocabulary.encode([leaf for leaf, _ in call]))
     return concatenate([[Encoded(leaf, next(ids)) for leaf in tree] for tree in trees], vocabulary)
 
