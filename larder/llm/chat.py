@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import column
 from larder.llm.texts import text_of
+from larder.operators.joins import GROUP_ROWS, GroupSummary
 
 TURNS_PER_PART = 512
 _REFERENCE_CHARS = "&#;0123456789"
@@ -85,7 +86,8 @@ def format_conversations(
         text_of(role_column).alias("role"),
         text_of(text_column).alias("text"),
     )
-    rendered = source.withColumn("rendered", _render_faithfully(template, F.col("role"), F.col("text")))
+    gathered = source.repartition("conv_id", "part")
+    rendered = gathered.withColumn("rendered", _render_faithfully(template, F.col("role"), F.col("text")))
 
     earlier = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     width = F.length(_whole(F.col("rendered")))
@@ -137,17 +139,20 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate =
 def conversation_digests(parts: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Audit formatted conversations: the number and SHA-256 of the turns and of the masked text that are read back.
 
-    Parsing runs part by part. SHA-256 cannot be split, so the last step holds one conversation's text in one row.
+    Parsing runs part by part, and only conversations of several parts are shuffled again. SHA-256 cannot be split, so
+    the last step holds one conversation's text in one row.
     """
     turns = parse_turns(F.col("formatted"), template)
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = masked_texts(F.col("formatted"), F.col("loss_spans"), template)
-    read_back = parts.withColumn("read", F.struct("part", lines.alias("lines"), loss.alias("loss")))
-    whole = read_back.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("read")).alias("read"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sum("n_escaped").alias("n_escaped"),
-    )
+    read, n_chars = F.struct("part", lines.alias("lines"), loss.alias("loss")), F.length("formatted").cast("long")
+
+    sizes = parts.groupBy("conv_id").agg(F.count("*").alias(GROUP_ROWS))
+    split = GroupSummary(sizes.where(F.col(GROUP_ROWS) > 1), ["conv_id"])
+    rejoined = split.join_onto(parts, "left_semi").groupBy("conv_id")
+    rejoined = rejoined.agg(F.sort_array(F.collect_list(read)), F.sum(n_chars), F.sum("n_escaped"))
+    unsplit = split.join_onto(parts, "left_anti").select("conv_id", F.array(read), n_chars, "n_escaped")
+    whole = unsplit.union(rejoined).toDF("conv_id", "read", "formatted_chars", "n_escaped")
     all_lines, loss_text = F.flatten("read.lines"), F.array_join(F.flatten("read.loss"), "")
     return whole.select(
         "conv_id",

@@ -66,6 +66,7 @@ def test_hostile_turns_survive_the_round_trip(spark, template):
 
 
 def test_parser_rejects_what_breaks_the_grammar(spark):
+    # These texts are made up for the test, and broken on purpose.
     broken = ["[INST]open", "[INST]a</s>", "x[INST]a[/INST]", "[INST]a[/INST]x", "<<ROLE>>nameless<</ROLE>>", "</s>"]
     parsed = table(spark, enumerate([*broken, "", "<s>fine</s>"])).select("doc_id", F.size(parse_turns(F.col("text"))))
     assert [size for _, size in sorted(parsed.collect())] == [None] * len(broken) + [0, 1]
