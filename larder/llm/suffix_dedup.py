@@ -34,7 +34,7 @@ BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_TASK = 4
 SUFFIX_BUCKETS_PER_BLOCK = 4
 # An anchor with this many different pieces is too much for one bucket.
-HOT_PIECES = 2048
+HOT_PIECES = 512
 
 _RANGE = np.dtype([("start", "u4"), ("count", "u2")])
 _OWNED_RANGE = np.dtype([*_RANGE.descr, ("doc_id", "i8")])
