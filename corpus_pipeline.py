@@ -1,18 +1,22 @@
-"""From raw documents to packed training windows.
+"""From raw documents to packed training windows: `spark-submit corpus_pipeline.py <data folder> <output>`.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. Its result is stored as Parquet
 in the shared folder and read again, so a lost executor repeats part of one stage at most. All stages but the last
 return the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.exact_dedup import drop_exact_duplicates
 from larder.llm.jaccard_join import JaccardJoin
 from larder.llm.language_id import fit_language_model
+from larder.llm.packing import assemble_sequences
 from larder.llm.queries import training_pieces
 from larder.llm.secret_scan import REDACTION, SecretScan
+from larder.session import job_session
 from larder.sources.tables import read_table, spread_out, table_path
 from larder.workspace import materialize
 
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet table with one row per window")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(job_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
