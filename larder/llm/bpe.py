@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from larder.functions.values import column
 from larder.llm.arrays import map_batches, pack, prepare_workers, slices, unpack
@@ -32,7 +33,7 @@ class BpeCodec:
     ):
         prepare_workers(spark)
         definition = Path(vocabulary_path).read_text(encoding="utf-8")
-        self.vocabulary_size = load_vocabulary(definition).size
+        self.vocabulary_size = Tokenizer.from_str(definition).get_vocab_size()
         self._definition = spark.sparkContext.broadcast(definition)
         self._leaf_chars, self._span_chars = leaf_chars, span_chars
 

@@ -31,7 +31,6 @@ from larder.session import ship_library, shuffle_width
 from larder.workspace import materialize
 
 BLOCK_BYTES = 4 * 2**20
-BLOCKS_PER_TASK = 4
 SUFFIX_BUCKETS_PER_BLOCK = 4
 # An anchor with this many different pieces is too much for one bucket.
 HOT_PIECES = 512
@@ -69,10 +68,10 @@ def remove_repeated_passages(
     outlines = materialize(outlines, "outlines")
     n_bytes = outlines.agg(F.sum(F.col("size") + 16)).first()[0] or 0
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
-    steps, n_tasks = _Steps(min_bytes, n_blocks, hot_pieces), max(shuffle_width(spark), n_blocks // BLOCKS_PER_TASK)
+    steps = _Steps(min_bytes, n_blocks, hot_pieces)
 
     def by(key: str, table: DataFrame):
-        return table.repartition(n_tasks, key).groupBy(key)
+        return table.repartition(shuffle_width(spark), key).groupBy(key)
 
     noted = rows.unionByName(_later_copies(outlines.where(F.col("size") >= min_bytes)), allowMissingColumns=True)
     blocks = by("block", noted.withColumn("block", F.pmod("row_key", F.lit(n_blocks))))

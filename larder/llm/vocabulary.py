@@ -31,7 +31,6 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.size = self._tokenizer.get_vocab_size()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.longest_added_token = max((len(token.content) for token in added), default=0)
         parsed = json.loads(definition)
@@ -58,7 +57,7 @@ class Vocabulary:
 
     @cached_property
     def _tokens(self) -> pa.Array:
-        return pa.array(map(self._tokenizer.id_to_token, range(self.size)), pa.string())
+        return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))

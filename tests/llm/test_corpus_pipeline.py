@@ -44,3 +44,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_empty_table_passes_through_every_stage(spark):
     assert all(output.isEmpty() for output in stage_outputs(spark, table(spark, [], SCHEMA)))
+
+
+def test_run_packs_distinct_documents_into_full_windows(spark, data_root, tmp_path, monkeypatch):
+    pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    texts = [row.text.lower() for row in docs.join(pieces, "doc_id", "left_semi").collect()]
+    assert 0.8 * docs.count() < len(texts) == len(set(texts))
+
+    monkeypatch.setattr(corpus_pipeline, "run", lambda *_: pieces)
+    corpus_pipeline.main([f"{data_root}/sf0.001", str(tmp_path / "windows")])
+    windows = sorted(spark.read.parquet(str(tmp_path / "windows")).collect())
+    assert {row.n_tokens for row in windows[:-1]} == {len(row.ids) // 4 for row in windows} == {4096}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from larder.llm.link_graph import propagate_trust
-from larder.llm.queries import URL_RULES
+from larder.llm.queries import URL_RULES, url_verdicts
 from larder.llm.url_filter import UrlRule, judge_urls
 from tests.compare import assert_same_rows
 from tests.llm.corpora import runs_python, table
@@ -65,3 +65,12 @@ def test_scores_are_personalised_pagerank(spark):
 
 def test_empty_table(spark):
     assert judge_urls(table(spark, [], SCHEMA), URL_RULES).isEmpty()
+
+
+def test_query_judges_every_page_and_leaves_only_unruled_ones_to_the_graph(spark, data_root):
+    judged = url_verdicts(spark, f"{data_root}/sf0.01")
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    assert_same_rows(judged.select("page_id"), pages.select("page_id"))
+    by_rule = {rule.host + rule.path: rule.verdict for rule in URL_RULES}
+    for page in judged.collect():
+        assert page.verdict == by_rule.get(page.rule, "block" if page.distrust > max(page.trust, 0.05) else "allow")
