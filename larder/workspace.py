@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.filesystem import Location
 
+# Narrow tables merge this many shuffle partitions per file, but keep enough tasks for the load to even out.
 PARTITIONS_PER_NARROW_FILE = 16
+NARROW_TASKS_PER_CORE = 10
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
@@ -79,7 +81,8 @@ def materialize_narrow(df: DataFrame, purpose: str) -> DataFrame:
     """`materialize` for the shuffled result of a few bytes per row, which would otherwise be a mass of tiny files."""
     spark = df.sparkSession
     n_files = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_NARROW_FILE
-    return materialize(df.coalesce(max(n_files, spark.sparkContext.defaultParallelism)), purpose)
+    n_tasks = NARROW_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return materialize(df.coalesce(max(n_files, n_tasks)), purpose)
 
 
 @contextmanager
