@@ -83,7 +83,7 @@ def test_an_upsert_table_shows_the_latest_whole_batch_of_each_key(spark, tmp_pat
     assert not any("runs-of-1/from-0" in path for path in table.read().inputFiles())
 
 
-def test_the_files_that_a_batch_reads_do_not_grow_over_100_batches(spark, tmp_path, monkeypatch):
+def test_the_files_that_a_batch_reads_stay_few_over_100_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "RUNS_PER_MERGE", 10)
     table, n_files = UpsertTable(Location(spark, str(tmp_path)), "key bigint, value bigint", ["key"]), []
     for batch_id in range(100):
