@@ -1,14 +1,14 @@
 """Allowing or blocking pages by their address: explicit rules first, then the host's standing in the link graph."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import column
 from larder.llm.link_graph import propagate_trust
 from larder.llm.texts import fold_ascii, text_of
+from larder.llm.url_rules import UrlRule, with_best_rule
 from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.workspace import materialize, materialize_narrow
 
@@ -16,22 +16,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict, "allow" or "block", for a lower-case host and its subdomains, on paths that start with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in ("allow", "block"):
-            raise ValueError(f"a rule's verdict is allow or block, not {self.verdict!r}")
-
-
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     seeds: DataFrame | None = None,
     blocked_words: Sequence[str] = (),
     min_distrust: float = 0.05,
@@ -44,7 +31,7 @@ def judge_urls(
     The longest fitting rule decides; between equally long ones, a block. A page without a rule is blocked if its host's
     distrust is at least `min_distrust` and above its trust. A host is a trusted or blocked seed if rules allow or block
     most of its pages, and a blocked one if a word of its name is among the `blocked_words`. `seeds` (`host`, `trusted`)
-    adds curated lists of any size.
+    adds curated lists of any size. Give more than some hundred rules as a table of `verdict`, `host` and `path`.
 
     A null address, or one without `://`, has an empty host and path, no rule, no place in the graph, and is allowed.
     Null HTML has no links; long HTML is searched whole. Repeated rows are each judged, an empty table gives an empty
@@ -58,7 +45,7 @@ def judge_urls(
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         F.array_distinct(F.transform(linked, fold_ascii)).alias("targets"),
     )
-    ruled = materialize(parsed, "addresses").withColumn("best", _best_rule(rules, F.col("host"), F.col("path")))
+    ruled = with_best_rule(materialize(parsed, "addresses"), rules)
 
     hosted = ruled.where(F.col("host") != "")
     is_ill_named = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(list(blocked_words)))
@@ -89,13 +76,3 @@ def judge_urls(
         trust.alias("trust"),
         distrust.alias("distrust"),
     )
-
-
-def _best_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
-    """The name and verdict of the longest fitting rule, or null."""
-    best = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict == "block"), reverse=True):
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        best = best.when(fits, named)
-    return best

@@ -1,18 +1,24 @@
 import random
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 
 from larder.llm.link_graph import propagate_trust
 from larder.llm.queries import URL_RULES, url_verdicts
-from larder.llm.url_filter import UrlRule, judge_urls
+from larder.llm.url_filter import judge_urls
+from larder.llm.url_rules import UrlRule, with_best_rule
+from larder.operators import joins
+from larder.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import runs_python, table
 
 SCHEMA = "page_id long, url string, html string"
+RULES_SCHEMA = "verdict string, host string, path string"
 
 
-def test_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_longest_fitting_rule_decides(spark, as_table):
     cases = [
         ("https://WWW.Example.com/en/a?x=/#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("https://blog.example.com/en/", "blog.example.com", "/en/", "example.com/en/", "block"),
@@ -26,11 +32,45 @@ def test_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
-    judged = judge_urls(table(spark, [(n, case[0], None) for n, case in numbered], SCHEMA), URL_RULES)
+    rules = small_table(spark, map(astuple, URL_RULES), RULES_SCHEMA) if as_table else URL_RULES
+    judged = judge_urls(table(spark, [(n, case[0], None) for n, case in numbered], SCHEMA), rules)
     assert not runs_python(judged)
     assert_same_rows(judged.drop("trust", "distrust"), [(n, *case[1:]) for n, case in numbered])
 
 
+def test_a_list_and_a_salted_table_of_rules_agree_with_trying_every_rule(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    rng = random.Random(5)
+
+    def address(max_labels: int, max_chars: int) -> tuple[str, str]:
+        labels = rng.choices(["a", "b", "ab", "é"], k=rng.randint(1, max_labels))
+        return ".".join(labels), "".join(rng.choices("/x𝒴", k=rng.randint(0, max_chars)))
+
+    def best(host: str, path: str) -> tuple:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        _, verdict, name = max(((len(rule.name), rule.verdict, rule.name) for rule in fitting), default=(0, None, None))
+        return host, path, name, verdict
+
+    rules = [UrlRule(rng.choice(["allow", "block"]), *address(2, 3)) for _ in range(40)] * 2
+    addresses = [address(4, 5) for _ in range(300)] + [(rules[0].host, rules[0].path)] * 150
+    addresses += [("", ""), ("a." * 20_000 + "b", "/x"), ("a..b.", "/")]
+    pages = small_table(spark, addresses, "host string, path string").repartition(3)
+    for given in (rules, small_table(spark, map(astuple, rules), RULES_SCHEMA)):
+        decided = with_best_rule(pages, given).select("host", "path", "best.*")
+        assert_same_rows(decided, [best(*one) for one in addresses])
+
+
+def test_a_table_of_rules_may_be_empty_but_not_invalid(spark):
+    pages = small_table(spark, [("a.test", "/")], "host string, path string")
+    assert_same_rows(with_best_rule(pages, small_table(spark, [], RULES_SCHEMA)), [("a.test", "/", None)])
+    for rule in [("deny", "test", "/"), (None, "test", "/"), ("block", "", "/"), ("block", "test", None)]:
+        with pytest.raises(ValueError):
+            with_best_rule(pages, small_table(spark, [rule], RULES_SCHEMA))
+        with pytest.raises(ValueError):
+            UrlRule(*rule)
+
+
 def test_linking_to_a_blocked_host_taints_but_being_linked_from_it_does_not(spark):
     # These hosts are made up for the test.
     links = {"spam": ["victim"], "farm": ["spam"], "feeder": ["farm"], "good": ["friend"]}
