@@ -6,6 +6,7 @@ return the columns that they were given. Nulls, repeated rows and empty tables a
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from larder.llm.exact_dedup import drop_exact_duplicates
 from larder.llm.jaccard_join import JaccardJoin
 from larder.llm.language_id import fit_language_model
 from larder.llm.packing import assemble_sequences
-from larder.llm.queries import training_pieces
+from larder.llm.queries import read_documents, training_pieces
 from larder.llm.secret_scan import REDACTION, SecretScan
+from larder.llm.stage_store import StageStore
 from larder.session import job_session
-from larder.sources.tables import read_table, spread_out, table_path
-from larder.workspace import materialize
+from larder.sources.tables import table_path
+from larder.workspace import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,18 +60,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in `sf_dir` and return the packed pieces."""
-    docs = spread_out(read_table(spark, sf_dir, "documents"), table_path(sf_dir, "documents"))
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's result in `work_dir` and skip the stages that an earlier run has finished."""
+    store = StageStore(spark, work_dir, table_path(sf_dir, "documents"))
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = store.result(name, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new Parquet table with one row per window")
-    options = parser.parse_args(arguments)
-    assemble_sequences(run(job_session(), options.data_dir)).write.parquet(options.output)
+    parser.add_argument("--work-dir", help="shared folder that keeps finished stages, so that a stopped run resumes")
+    options, spark = parser.parse_args(arguments), job_session()
+    if options.work_dir:
+        pieces = run_resumable(spark, options.data_dir, options.work_dir)
+    else:
+        pieces = run(spark, options.data_dir)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,8 @@ from larder.llm.packing import pack_documents
 from larder.llm.secret_scan import SECRET_PATTERNS, SecretScan
 from larder.llm.suffix_dedup import remove_repeated_passages
 from larder.llm.texts import fold_ascii, text_of
-from larder.llm.url_filter import UrlRule, judge_urls
+from larder.llm.url_filter import judge_urls
+from larder.llm.url_rules import UrlRule
 from larder.llm.vector_search import quantize, top_k_search
 from larder.llm.vocabulary import ID_TYPE, vocabulary_file
 from larder.sources.tables import read_table, spread_out, table_path
@@ -47,7 +48,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
         return F.array_join(spans, ",")
 
-    found = SecretScan().findings(_documents(spark, data_dir))
+    found = SecretScan().findings(read_documents(spark, data_dir))
     return found.select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in certain_kinds),
@@ -70,7 +71,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and its probability, by a model that never saw the held-out fifth of them."""
-    docs, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+    docs, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
     model = fit_language_model(docs.where(~held_out))
     return model.predict(docs.withColumn("held_out", held_out.eqNullSafe(True)), keep=["doc_id", "held_out"])
 
@@ -89,7 +90,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its tokens, and digests of their ids and of the text that they decode to."""
-    encoded = BpeCodec(spark, vocabulary_file(VOCABULARY)).encode(_documents(spark, data_dir), with_decoded=True)
+    codec = BpeCodec(spark, vocabulary_file(VOCABULARY))
+    encoded = codec.encode(read_documents(spark, data_dir), with_decoded=True)
     return encoded.select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
@@ -100,12 +102,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows of 4096 tokens that all have the corpus's mix of sources."""
-    return training_pieces(_documents(spark, data_dir)).drop("ids")
+    return training_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of near duplicates under five-word shingles and a similarity of 0.8."""
-    return JaccardJoin().classes(_documents(spark, data_dir))
+    return JaccardJoin().classes(read_documents(spark, data_dir))
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
@@ -115,5 +117,6 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder, dealt out over the cores if they lie in one modest file."""
     return spread_out(read_table(spark, data_dir, "documents"), table_path(data_dir, "documents"))

@@ -1,10 +1,12 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from larder.llm.secret_scan import REDACTION
 from larder.workspace import materialize
+from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -56,3 +58,33 @@ def test_run_packs_distinct_documents_into_full_windows(spark, data_root, tmp_pa
     corpus_pipeline.main([f"{data_root}/sf0.001", str(tmp_path / "windows")])
     windows = sorted(spark.read.parquet(str(tmp_path / "windows")).collect())
     assert {row.n_tokens for row in windows[:-1]} == {len(row.ids) // 4 for row in windows} == {4096}
+
+
+def test_a_stopped_run_resumes_after_its_last_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def appending(name: str):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            suffix = F.raise_error("stopped") if name in broken else F.lit(f" {name}")
+            return materialize(docs, name).withColumn("text", F.concat("text", suffix))
+
+        return name, stage
+
+    def deliver(doc_id: int, text: str):
+        docs = table(spark, [(doc_id, text)]).select("doc_id", "text")
+        docs.write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+
+    def run():
+        return corpus_pipeline.run_resumable(spark, str(tmp_path), str(tmp_path / "work"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending("first"), appending("second")])
+    deliver(1, "a")
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    broken.clear()
+    for _ in range(2):
+        assert_same_rows(run(), [(1, "a first second")])
+    assert started == ["first", "second", "second"]
+    deliver(2, "b")
+    assert_same_rows(run(), [(1, "a first second"), (2, "b first second")])
