@@ -1,8 +1,10 @@
 """Language identification by calibrated, sparse logistic regression on TF-IDF character n-grams."""
 
+import io
+import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from larder.llm.arrays import map_batches, prepare_workers, slices
 from larder.llm.char_ngrams import MAX_FEATURE_BITS, SparseRows, count_ngrams
 from larder.llm.ftrl import FtrlParams, fit_temperature, fit_weights, log_softmax
 from larder.llm.texts import text_of
+from larder.sources.filesystem import Location
 from larder.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -81,6 +84,21 @@ class LanguageModel:
         guessed = docs.select(F.struct("*").alias("row"), guesses)
         return guessed.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one new file, to apply it to corpora without labels. Nothing in it is pickled."""
+        settings = {"languages": self.languages, "temperature": float(self.temperature), "params": asdict(self.params)}
+        content = io.BytesIO()
+        np.savez_compressed(content, idf=self.idf, weights=self.weights, settings=json.dumps(settings))
+        Location(spark, path).create(content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `save` stored at `path`."""
+        with np.load(io.BytesIO(Location(spark, path).read_bytes()), allow_pickle=False) as stored:
+            settings, idf, weights = json.loads(stored["settings"].item()), stored["idf"], stored["weights"]
+        params = LanguageParams(**settings["params"] | {"optimizer": FtrlParams(**settings["params"]["optimizer"])})
+        return cls(tuple(settings["languages"]), idf, weights, settings["temperature"], params)
+
     def _guess(self, spark: SparkSession, text: Column) -> Column:
         prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.llm import char_ngrams, queries
 from larder.llm.char_ngrams import count_ngrams
 from larder.llm.ftrl import FtrlParams
-from larder.llm.language_id import LanguageParams, fit_language_model
+from larder.llm.language_id import LanguageModel, LanguageParams, fit_language_model
 from larder.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table
@@ -82,3 +82,13 @@ def test_held_out_documents_are_predicted_accurately_and_with_honest_scores(spar
     is_right = (F.col("lang_pred") == F.col("lang")).cast("double")
     n, accuracy, confidence = predicted.where("held_out").agg(F.count("*"), F.avg(is_right), F.avg("score")).first()
     assert 1800 < n < 2200 and accuracy > 0.97 and abs(confidence - accuracy) < 0.02
+
+
+def test_a_saved_model_predicts_the_same_and_is_never_replaced(spark, model, tmp_path):
+    path, docs = str(tmp_path / "languages.npz"), table(spark, labelled_rows(), SCHEMA).drop("lang")
+    model.save(spark, path)
+    loaded = LanguageModel.load(spark, path)
+    assert (loaded.languages, loaded.temperature, loaded.params) == (model.languages, model.temperature, model.params)
+    assert_same_rows(loaded.predict(docs), model.predict(docs))
+    with pytest.raises(FileExistsError):
+        loaded.save(spark, path)
