@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.values import column, quoted
+from larder.functions.values import any_of, column, quoted
 from larder.workspace import materialize_narrow
 
 GROUP_ROWS = "group_rows"
@@ -25,7 +25,11 @@ class GroupSummary:
 
     def __init__(self, summary: DataFrame, keys: Sequence[str], **figures: Column):
         measured = Observation()
-        figures |= {"n_bytes": F.expr("sum(octet_length(to_json(struct(*))))"), "n_rows": F.sum(GROUP_ROWS)}
+        figures |= {
+            "n_bytes": F.expr("sum(octet_length(to_json(struct(*))))"),
+            "n_rows": F.sum(GROUP_ROWS),
+            "n_null_keys": F.count_if(any_of(column(key).isNull() for key in keys)),
+        }
         observed = summary.observe(measured, *(figure.alias(name) for name, figure in figures.items()))
         self.table = materialize_narrow(observed, "group-summary")
         self.figures = {name: value or 0 for name, value in measured.get.items()}
@@ -38,7 +42,9 @@ class GroupSummary:
         no task receives a whole one.
         """
         aliases = {key: f"_key_{number}" for number, key in enumerate(self._keys)}
-        conditions = [f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()]
+        # Plain equality lets Spark use its much smaller hash table for integer keys.
+        equals = "<=>" if self.figures["n_null_keys"] else "="
+        conditions = [f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()]
         if self.figures["n_bytes"] <= BROADCAST_BYTES:
             summary = F.broadcast(self.table)
         else:
@@ -70,3 +76,9 @@ class GroupSummary:
             salted(rows, "_row_salt", F.spark_partition_id() % salts),
             salted(self.table, "_summary_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge"),
         )
+
+
+def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Add aggregates over each row's group of `key`. Unlike a window, this leaves a large group spread over tasks."""
+    summary = rows.groupBy(column(key)).agg(*figures, F.count("*").alias(GROUP_ROWS))
+    return GroupSummary(summary, [key]).join_onto(rows).drop(GROUP_ROWS)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import joins, quantiles
-from larder.operators.joins import GroupSummary
+from larder.operators.joins import GroupSummary, with_group_figures
 from larder.operators.outliers import remove_outliers
 from larder.operators.quantiles import column_quantiles, group_quantiles, order_statistics
 from larder.sources.tables import small_table
@@ -104,3 +104,14 @@ def test_a_large_group_is_spread_over_tasks_when_the_summary_is_too_big_to_broad
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key IS NULL) AS n"), F.max("load")).collect()
     assert sum(row.n for row in per_task) == 200_000
     assert max(row.n for row in per_task) < 150_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_null_key_matches_only_if_the_summary_has_its_group(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = small_table(spark, [(0, 1), (0, 2), (None, 4), (None, 8)], "key long, x long")
+    totals = with_group_figures(rows, "key", F.sum("x").alias("total"))
+    assert sorted(totals.select("x", "total").collect()) == [(1, 3), (2, 3), (4, 12), (8, 12)]
+    named = GroupSummary(small_table(spark, [(0, 2)], "key long, group_rows long"), ["key"])
+    sizes = named.join_onto(rows, "left").select("x", "group_rows")
+    assert sorted(sizes.collect()) == [(1, 2), (2, 2), (4, None), (8, None)]
