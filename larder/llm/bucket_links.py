@@ -4,7 +4,7 @@ Sets that probe the same buckets form a family, and a family is cut into cells o
 and measures a visiting set against all of it in one vectorised step.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.values import any_of
 from larder.llm.arrays import map_batches
 from larder.llm.components import connected_components
 from larder.llm.shingles import Similarity
 from larder.llm.tile_matches import count_links, matches_by_tile, merge_labels
+from larder.operators.joins import GROUP_ROWS, GroupSummary, with_group_figures
 from larder.operators.sieve import KeySieve
 from larder.session import shuffle_width
 from larder.workspace import materialize_narrow
@@ -58,34 +58,22 @@ class BucketLinks:
 
         nodes = self._nodes.selectExpr("node", "weight", "leader", "cell AS old_cell").join(components, "node", "left")
         nodes = nodes.withColumn("label", F.coalesce("component", "node"))
-        nodes = nodes.join(nodes.groupBy("label").agg((F.sum("weight") > CELL_WEIGHT).alias("is_large")), "label")
+        nodes = with_group_figures(nodes, "label", (F.sum("weight") > CELL_WEIGHT).alias("is_large"))
         nodes = _with_cells(nodes, F.when(F.col("is_large"), -1 - F.col("label")).otherwise(F.col("leader")))
-        joins = self._compare(self._trips(nodes, settled_by=["label", "old_cell"]), merge_labels)
+        joins = self._compare(_trips(nodes, _unsettled_meetings(self._shares(nodes, "label", "old_cell"))), merge_labels)
         return connected_components(joins.union(components))
 
     def link_counts(self) -> DataFrame:
         """For each `node` with links, `n_links`: the summed copies of its partners. Every candidate is compared."""
-        counts = self._compare(self._trips(self._nodes, settled_by=[]), count_links)
+        shares = self._shares(self._nodes)
+        counts = self._compare(_trips(self._nodes, _meetings(shares, shares)), count_links)
         return counts.groupBy(F.col("label").alias("node")).agg(F.sum("value").alias("n_links"))
 
-    def _trips(self, nodes: DataFrame, settled_by: Sequence[str]) -> DataFrame:
-        """The `tile` at which each set is needed: of two cells that share a bucket, the lighter visits the other.
-
-        A meeting is spared if all the sets on both sides of it agree in one of the `settled_by` columns.
-        """
-        uniform = (F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in settled_by)
+    def _shares(self, nodes: DataFrame, *traits: str) -> DataFrame:
+        """A row for each cell that holds or probes a bucket, with those `traits` in which all its sets there agree."""
+        uniform = (F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in traits)
         shares = self._entries.join(nodes, "node").groupBy("signature", "holds", "cell")
-        shares = shares.agg(F.struct(F.max("cell_weight").alias("weight"), "cell").alias("end"), *uniform)
-        met = shares.where("holds").alias("a").join(shares.where("NOT holds").alias("b"), "signature")
-        unsettled = met.where(~any_of(F.expr(f"(a.{name} = b.{name}) IS TRUE") for name in settled_by))
-        visits = unsettled.selectExpr("greatest(a.end, b.end).cell AS host", "least(a.end, b.end) AS guest").distinct()
-
-        n_copies = F.ceil(F.sum("guest.weight") / (VISITING_CELLS * CELL_WEIGHT)).alias("n_copies")
-        divided = visits.join(visits.groupBy("host").agg(n_copies), "host")
-        tile = F.xxhash64("host", F.pmod("guest.cell", "n_copies")).alias("tile")
-        ends = divided.select("*", tile, F.explode(F.array("host", "guest.cell")).alias("cell")).groupBy("cell", "tile")
-        roles = ends.agg(F.expr("bool_or(cell != host) AS is_visitor"), F.expr("bool_or(cell = guest.cell) AS asks"))
-        return nodes.join(roles, "cell").select("node", "label", "tile", "is_visitor", "asks")
+        return shares.agg(F.struct(F.max("cell_weight").alias("weight"), "cell").alias("end"), *uniform)
 
     def _compare(self, trips: DataFrame, summarise: Callable) -> DataFrame:
         """Rows of a `label` and a `value`, which `summarise` makes from the matches of each tile."""
@@ -105,22 +93,55 @@ def _distinct_buckets(entries: DataFrame) -> DataFrame:
 
     Near copies share most of their signatures, so this removes most entries.
     """
-    fingerprint = [F.bit_xor(F.xxhash64("node", "holds")), F.bit_xor(F.hash("node", "holds")), F.count("*")]
+    fingerprint = [F.bit_xor(F.xxhash64("node", "holds")), F.bit_xor(F.hash("node", "holds"))]
     buckets = entries.groupBy("signature").agg(
         F.min("node").alias("lowest"),
         ((F.min("node") < F.max("node")) & (F.min("holds") < F.max("holds"))).alias("has_pair"),
         F.struct(*fingerprint).alias("membership"),
+        F.count("*").alias(GROUP_ROWS),
     )
-    distinct = buckets.where("has_pair").groupBy("lowest", "membership").agg(F.min("signature").alias("signature"))
-    distinct = materialize_narrow(distinct.drop("membership"), "buckets")
-    likely = KeySieve(distinct, F.col("signature")).sift(entries, F.col("signature"))
-    return materialize_narrow(likely.join(distinct, "signature"), "bucket-entries")
+    alike = buckets.where("has_pair").groupBy("lowest", "membership", GROUP_ROWS)
+    distinct = GroupSummary(alike.agg(F.min("signature").alias("signature")).drop("membership"), ["signature"])
+    likely = KeySieve(distinct.table, F.col("signature")).sift(entries, F.col("signature"))
+    return materialize_narrow(distinct.join_onto(likely).drop(GROUP_ROWS), "bucket-entries")
 
 
 def _with_cells(nodes: DataFrame, family: Column) -> DataFrame:
     """Store the nodes with their `family`, their `part` of it, the id of that `cell`, and its expected weight."""
-    nodes = nodes.withColumn("family", family)
-    sized = nodes.join(nodes.groupBy("family").agg(F.sum("weight").alias("total")), "family")
+    sized = with_group_figures(nodes.withColumn("family", family), "family", F.sum("weight").alias("total"))
     n_parts = F.ceil(F.col("total") / CELL_WEIGHT)
     parted = sized.withColumns({"part": F.pmod(F.xxhash64("node"), n_parts), "cell_weight": F.col("total") / n_parts})
     return materialize_narrow(parted.withColumn("cell", F.xxhash64("family", "part")), "cells")
+
+
+def _meetings(holding: DataFrame, probing: DataFrame) -> DataFrame:
+    """Each `holder` among the first shares with each `prober` of the same bucket among the second."""
+    holders = holding.where("holds").select("signature", F.struct("*").alias("holder"))
+    return holders.join(probing.where("NOT holds").select("signature", F.struct("*").alias("prober")), "signature")
+
+
+def _unsettled_meetings(shares: DataFrame) -> DataFrame:
+    """The meetings that can still join classes: their sets are neither of one class nor from one earlier cell.
+
+    The cells of a bucket's largest class are paired only with the others, so that a huge class costs linear work.
+    """
+    shares = materialize_narrow(shares, "shares")
+    classes = shares.where("label IS NOT NULL").groupBy("signature", "label")
+    spread = classes.agg(F.count("*").alias("n"), (F.min("cell") < F.max("cell")).alias("is_spread")).where("is_spread")
+    largest = spread.groupBy("signature").agg(F.max_by("label", "n").alias("largest"), F.sum("n").alias(GROUP_ROWS))
+    marked, in_largest = GroupSummary(largest, ["signature"]).join_onto(shares, "left"), "(label = largest) IS TRUE"
+    inside, outside = (marked.where(side).select(shares.columns) for side in (in_largest, f"NOT ({in_largest})"))
+    met = _meetings(outside, shares).union(_meetings(inside, outside))
+    return met.where("(holder.label = prober.label OR holder.old_cell = prober.old_cell) IS NOT TRUE")
+
+
+def _trips(nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The `tile` at which each set is needed: of two cells that meet, the lighter visits the other."""
+    parties = "greatest(holder.end, prober.end).cell AS host", "least(holder.end, prober.end) AS guest"
+    visits = meetings.selectExpr(*parties).distinct()
+    n_copies = F.ceil(F.sum("guest.weight") / (VISITING_CELLS * CELL_WEIGHT)).alias("n_copies")
+    divided = visits.join(visits.groupBy("host").agg(n_copies), "host")
+    tile = F.xxhash64("host", F.pmod("guest.cell", "n_copies")).alias("tile")
+    ends = divided.select("*", tile, F.explode(F.array("host", "guest.cell")).alias("cell")).groupBy("cell", "tile")
+    roles = ends.agg(F.expr("bool_or(cell != host) AS is_visitor"), F.expr("bool_or(cell = guest.cell) AS asks"))
+    return nodes.join(roles, "cell").select("node", "label", "tile", "is_visitor", "asks")

@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
 
-Each step needs only a node's smallest neighbour, which is pre-aggregated, so no neighbourhood is gathered anywhere.
-The number of steps grows with the logarithm of a component's size, not with its diameter.
+Each step needs only a node's smallest neighbour, which is pre-aggregated. A hub is salted when that is joined back, so
+no neighbourhood is gathered anywhere. The number of steps grows with the logarithm of a component's size, not with its
+diameter.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.workspace import materialize_narrow
 
 
@@ -16,26 +18,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downwards = F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
     pointers = edges.where(one != other).select(*downwards)
     pointers = materialize_narrow(pointers.distinct(), "components")
-    while not _is_star_forest(pointers):
-        pointers = materialize_narrow(_small_star(_large_star(pointers)), "components")
+    while (hubs := _hubs(pointers)).figures["n_pointing"]:
+        pointers = materialize_narrow(_small_star(_large_star(pointers, hubs)), "components")
     return pointers
 
 
-def _large_star(pointers: DataFrame) -> DataFrame:
+def _hubs(pointers: DataFrame) -> GroupSummary:
+    """The nodes at which several pointers start or end, each with the `lowest` node that it points at, if any.
+
+    The pointers form stars, and so are final, exactly when no hub points anywhere.
+    """
+    ends = pointers.selectExpr("stack(2, node, component, component, NULL) AS (component, target)")
+    nodes = ends.groupBy("component").agg(F.min("target").alias("lowest"), F.count("*").alias(GROUP_ROWS))
+    return GroupSummary(nodes.where(F.col(GROUP_ROWS) > 1), ["component"], n_pointing=F.count("lowest"))
+
+
+def _large_star(pointers: DataFrame, hubs: GroupSummary) -> DataFrame:
     """Point every node past its target, at the smallest node that the target points at."""
-    lowest = pointers.groupBy(F.col("node").alias("target")).agg(F.min("component").alias("lowest"))
-    joined = pointers.join(lowest, F.col("component") == F.col("target"), "left")
-    return joined.select("node", F.coalesce("lowest", "component").alias("component"))
+    return hubs.join_onto(pointers, "left").select("node", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point every node, and all its targets, at the smallest of those targets."""
-    joined = pointers.join(pointers.groupBy("node").agg(F.min("component").alias("lowest")), "node")
-    moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    return joined.select(moved.alias("node"), F.col("lowest").alias("component")).distinct()
-
-
-def _is_star_forest(pointers: DataFrame) -> bool:
-    """Whether each node that points somewhere does so once and is not pointed at."""
-    ends = pointers.selectExpr("stack(2, node, true, component, false) AS (node, points)")
-    return ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("deep")).where("deep").isEmpty()
+    nodes = pointers.groupBy("node").agg(F.min("component").alias("lowest"), F.count("*").alias(GROUP_ROWS))
+    joined = GroupSummary(nodes.where(F.col(GROUP_ROWS) > 1), ["node"]).join_onto(pointers, "left")
+    lowest = F.coalesce("lowest", "component")
+    moved = F.when(F.col("component") == lowest, F.col("node")).otherwise(F.col("component"))
+    return joined.select(moved.alias("node"), lowest.alias("component")).distinct()

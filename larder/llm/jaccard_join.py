@@ -91,12 +91,11 @@ class JaccardJoin:
     def _classify(self, docs: DataFrame) -> DataFrame:
         """Per document: `key`, `doc_id`, `size`, and unless it is alone, its class's `leader` and `component_size`."""
         profiles, sets, links = self._join(docs)
-        placed = sets.join(links.components(), "node", "left")
+        placed = sets.withColumnRenamed(GROUP_ROWS, "copies").join(links.components(), "node", "left")
         placed = placed.withColumn("component", F.coalesce("component", "node"))
-        figures = F.min("key").alias("leader"), F.sum(GROUP_ROWS).alias("component_size")
-        classes = placed.groupBy("component").agg(*figures)
-        classes = materialize_narrow(classes.where("component_size > 1"), "classes")
-        by_set = placed.join(classes, "component").select("digest", "leader", "component_size", GROUP_ROWS)
+        figures = F.min("key").alias("leader"), F.sum("copies").alias("component_size"), F.count("*").alias(GROUP_ROWS)
+        classes = GroupSummary(placed.groupBy("component").agg(*figures).where("component_size > 1"), ["component"])
+        by_set = classes.join_onto(placed).selectExpr("digest", "leader", "component_size", f"copies AS {GROUP_ROWS}")
         return _per_document(profiles, by_set)
 
     def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, BucketLinks]:
@@ -152,10 +151,11 @@ class JaccardJoin:
 
         subsets = materialize(self._map_sets(members, list_subsets, "own array<long>, lower array<long>"), "subsets")
         held = exploded(subsets, "own", True)
-        crowded = materialize_narrow(held.groupBy("signature").count().where(F.col("count") >= MIN_CROWD), "crowds")
+        holders = held.groupBy("signature").agg(F.count("*").alias(GROUP_ROWS))
+        crowded = GroupSummary(holders.where(F.col(GROUP_ROWS) >= MIN_CROWD), ["signature"])
         offered = held.union(exploded(subsets, "lower", False))
-        met = KeySieve(crowded, F.col("signature")).sift(offered, F.col("signature")).join(crowded, "signature")
-        crowd = F.struct("signature", (F.col("count") - F.col("holds").cast("long")).alias("others"))
+        met = crowded.join_onto(KeySieve(crowded.table, F.col("signature")).sift(offered, F.col("signature")))
+        crowd = F.struct("signature", (F.col(GROUP_ROWS) - F.col("holds").cast("long")).alias("others"))
         costed = members.join(met.groupBy("node").agg(F.collect_list(crowd).alias("crowds")), "node", "left")
         probes = self._map_sets(costed, list_probes, "equal array<long>, larger array<long>")
         probes = materialize(probes.drop("crowds"), "probes")

@@ -10,10 +10,10 @@ from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from larder.llm import bucket_links, queries
-from larder.llm.bucket_links import BucketLinks
 from larder.llm.components import connected_components
 from larder.llm.jaccard_join import JaccardJoin
 from larder.llm.pigeonhole import Pigeonhole
+from larder.operators import joins
 from larder.session import session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table, words
@@ -97,20 +97,42 @@ def test_link_counts_match_brute_force_when_tiles_span_slices(spark, monkeypatch
 
 
 def test_large_group_of_near_copies_is_joined_by_envoys_alone(spark, monkeypatch):
-    remaining, plan_visits = [], BucketLinks._trips
+    remaining, plan_visits = [], bucket_links._trips
     monkeypatch.setattr(bucket_links, "CELL_WEIGHT", 5000)
 
     def recorded(*given, **named):
         remaining.append(plan_visits(*given, **named))
         return remaining[-1]
 
-    monkeypatch.setattr(BucketLinks, "_trips", recorded)
+    monkeypatch.setattr(bucket_links, "_trips", recorded)
     base = words(random.Random(11), 150)
     rows = [(n, " ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]])) for n in range(900)]
     assert_same_rows(JaccardJoin().classes(table(spark, rows)), [(n, 146, 0, 900) for n in range(900)])
     assert remaining[0].isEmpty()
 
 
+def test_large_classes_that_share_buckets_match_brute_force_when_salted(spark, monkeypatch):
+    monkeypatch.setattr(bucket_links, "CELL_WEIGHT", 600)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 8)
+    rng = random.Random(14)
+    shared, endings = words(rng, 44), [words(rng, 6) for _ in range(3)]
+    texts = [[f"opening{n}", *shared, *ending] for ending in endings for n in range(40)]
+    texts += [[*shared, *endings[0][:4]], [*shared, *endings[0], *shared[-4:], *endings[1]], shared[:30]]
+    rows = list(zip(rng.sample(range(999), len(texts)), map(" ".join, texts)))
+    expected = brute_force(rows)
+    assert {size for *_, size in expected} == {82, 40, 1}
+    assert_same_rows(JaccardJoin().classes(table(spark, rows)), expected)
+
+
+def test_the_cells_of_a_huge_class_meet_outsiders_without_being_paired_with_each_other(spark):
+    n_cells = 200_000
+    cells = spark.range(-2, n_cells).selectExpr("id AS cell", "struct(1.0 AS weight, id AS cell) AS end")
+    label = "CASE cell WHEN -2 THEN NULL WHEN -1 THEN 8 ELSE 7 END AS label"
+    shares = cells.selectExpr("*", "1 AS signature", label, "cell AS old_cell", "explode(array(true, false)) AS holds")
+    assert bucket_links._unsettled_meetings(shares).count() == 4 * n_cells + 2
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = awkward_corpus()
     docs = table(spark, rows)
