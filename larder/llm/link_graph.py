@@ -15,18 +15,19 @@ _SIGNALS = ("trust", "distrust")
 _NODE = ["signal", "host"]
 
 
-def propagate_trust(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01, max_iterations: int = 100
-) -> DataFrame:
+def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """`host`, `trust` and `distrust` of every host that a seed reaches.
 
     `links` has `source` and `target` hosts; repeated links count once, and self-links and null hosts not at all.
     `seeds` has `host` and a boolean `trusted`. Each score is PageRank times the number of its seeds, so a seed without
     links scores about 1. A walk that meets a dead end restarts at the seeds.
 
-    Each iteration pushes only the mass that is still moving. The walk ends when that is at most `tolerance` of either
-    signal's seeds, and raises if this takes more than `max_iterations`. Hubs are salted, and sums pre-aggregated.
+    Each iteration pushes only the mass that is still moving. The walk ends when all the visits that this mass can still
+    make sum to at most `tolerance`, so every score is that close to its exact value, however many seeds there are. The
+    mass shrinks by `damping` or more each time, so the walk always ends. Hubs are salted, and sums pre-aggregated.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and the tolerance positive")
     edges = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()
     directions = "stack(2, 'trust', source, target, 'distrust', target, source) AS (signal, host, neighbour)"
     arcs = materialize_narrow(edges.selectExpr(directions), "arcs")
@@ -42,9 +43,7 @@ def propagate_trust(
     signal = F.when(F.col("trusted"), "trust").when(~F.col("trusted"), "distrust")
     waves = [settle(seeds.select(signal.alias("signal"), "host", F.lit(1.0).alias("mass")).dropna().distinct())]
     n_seeds = waves[0].figures
-    while any(damping * waves[-1].figures[f"{name}_moving"] > tolerance * n_seeds[name] for name in _SIGNALS):
-        if len(waves) > max_iterations:
-            raise RuntimeError(f"trust did not settle in {max_iterations} iterations")
+    while any(damping / (1 - damping) * waves[-1].figures[f"{name}_moving"] > tolerance for name in _SIGNALS):
         pushed = waves[-1].join_onto(arcs).groupBy("signal", F.col("neighbour").alias("host"))
         waves.append(settle(pushed.agg(F.sum(damping * F.col("mass") / F.col(GROUP_ROWS)).alias("mass"))))
 

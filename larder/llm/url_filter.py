@@ -12,6 +12,10 @@ from larder.llm.url_rules import UrlRule, with_best_rule
 from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.workspace import materialize, materialize_narrow
 
+# Scores are exact to this share of the distrust that blocks a host, or to MIN_TOLERANCE if that distrust is about 0.
+TOLERANCE_SHARE = 0.01
+MIN_TOLERANCE = 1e-12
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -61,7 +65,7 @@ def judge_urls(
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select("host", "trusted"))
     links = hosted.select(F.col("host").alias("source"), F.explode("targets").alias("target"))
-    scores = propagate_trust(links, all_seeds)
+    scores = propagate_trust(links, all_seeds, tolerance=max(TOLERANCE_SHARE * min_distrust, MIN_TOLERANCE))
 
     scored = GroupSummary(hosts.drop("trusted").join(scores, "host", "left"), ["host"]).join_onto(hosted)
     all_pages = scored.unionByName(ruled.where(F.col("host") == ""), allowMissingColumns=True)

@@ -85,6 +85,26 @@ def test_linking_to_a_blocked_host_taints_but_being_linked_from_it_does_not(spar
     assert judged["good"].trust > judged["friend"].trust > judged["lone"].trust == 0
 
 
+def test_thousands_of_seeds_without_links_change_no_verdict(spark):
+    # These hosts are made up for the test.
+    links = {"spam": "victim", "farm": "spam", "feeder": "farm", "good": "friend", "victim": "", "friend": ""}
+    html = {host: f'<a href="//{to}.test/">' if to else "" for host, to in links.items()}
+    pages = table(spark, [(n, f"http://{host}.test/", html[host]) for n, host in enumerate(links)], SCHEMA)
+    rules = [UrlRule("block", "spam.test"), UrlRule("allow", "good.test")]
+    idle = spark.range(10_000).selectExpr("concat('idle-', id, '.test') AS host", "id % 2 = 0 AS trusted")
+    for seeds in (None, idle):
+        blocked = {page.host for page in judge_urls(pages, rules, seeds).collect() if page.verdict == "block"}
+        assert blocked == {"spam.test", "farm.test", "feeder.test"}
+
+
+def test_the_tolerance_bounds_each_score_on_a_cycle_among_many_seeds(spark):
+    links = small_table(spark, [("0", "other"), ("other", "0")], "source string, target string")
+    seeds = spark.range(1000).selectExpr("string(id) AS host", "false AS trusted")
+    scores = {row.host: row.distrust for row in propagate_trust(links, seeds, damping=0.5).collect()}
+    exact = np.array([4 / 3, 2 / 3, 1]) * 1000 / 1001
+    assert [scores["0"], scores["other"], scores["1"]] == pytest.approx(exact, abs=0.01)
+
+
 def test_scores_are_personalised_pagerank(spark):
     rng, n, damping = random.Random(2), 30, 0.4
     edges = [(rng.randrange(n - 5), rng.randrange(n)) for _ in range(70)]
