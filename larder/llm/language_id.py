@@ -18,7 +18,7 @@ from larder.llm.char_ngrams import MAX_FEATURE_BITS, SparseRows, count_ngrams
 from larder.llm.ftrl import FtrlParams, fit_temperature, fit_weights, log_softmax
 from larder.llm.texts import text_of
 from larder.sources.filesystem import Location
-from larder.workspace import materialize, scratch_scope
+from larder.workspace import materialize, materialize_narrow, scratch_scope
 
 UNDETERMINED = "und"
 # Languages times features. This bounds the broadcast model at 128 MiB.
@@ -162,7 +162,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], params: LanguageParams)
     label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(params.seed)), 11) / 2**53
     drawn = labelled.select("text", label.alias("label"), draw.alias("draw"))
-    likely = drawn.where(F.col("draw") < F.lit([2 * params.max_examples / n for n in sizes.values()])[F.col("label")])
+    likely = drawn.where(F.col("draw") < F.lit(_thresholds(drawn, params.max_examples))[F.col("label")])
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     ranked = likely.dropDuplicates(["label", "draw"]).withColumn("rank", rank)
     chosen = ranked.where(F.col("rank") <= params.max_examples)
@@ -177,6 +177,20 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], params: LanguageParams)
     )
 
 
+def _thresholds(drawn: DataFrame, max_examples: int) -> list[float]:
+    """Per label, a draw below which lie at least `max_examples` distinct texts, or all. Copies count once."""
+    draws = materialize_narrow(drawn.select("label", "draw").distinct(), "language-draws")
+    n_texts = [n for _, n in sorted(draws.groupBy("label").count().collect())]
+    thresholds = [2 * max_examples / n for n in n_texts]
+    while True:
+        passed = dict(draws.where(F.col("draw") < F.lit(thresholds)[F.col("label")]).groupBy("label").count().collect())
+        short = [label for label, n in enumerate(n_texts) if passed.get(label, 0) < min(n, max_examples)]
+        if not short:
+            return thresholds
+        for label in short:
+            thresholds[label] *= 2
+
+
 def _vectorize(sample: DataFrame, idf: np.ndarray, params: LanguageParams) -> DataFrame:
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch, counts in params.counted(batches):

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import char_ngrams, queries
+from larder.llm import char_ngrams, language_id, queries
 from larder.llm.char_ngrams import count_ngrams
 from larder.llm.ftrl import FtrlParams
 from larder.llm.language_id import LanguageModel, LanguageParams, fit_language_model
@@ -64,6 +64,20 @@ def test_model_does_not_depend_on_partitioning(spark, model):
     assert other.temperature == model.temperature and np.allclose(other.weights, model.weights, atol=1e-6)
 
 
+@pytest.mark.parametrize("max_examples, n_languages, n_copies", [(20, 2, 5000), (50, 2, 5000), (1, 40, 0)])
+def test_every_language_is_fitted_on_a_full_sample(spark, monkeypatch, max_examples, n_languages, n_copies):
+    rng, fitted, vectorize = random.Random(6), Counter(), language_id._vectorize
+
+    def counting(sample, *arguments):
+        fitted.update(label for label, _ in set(sample.select("label", "text").collect()))
+        return vectorize(sample, *arguments)
+
+    monkeypatch.setattr(language_id, "_vectorize", counting)
+    rows = [(n, prose(rng, 10), f"l{lang:02}") for lang in range(n_languages) for n in range(30)]
+    fit_language_model(table(spark, rows + rows[:1] * n_copies, SCHEMA), LanguageParams(max_examples, feature_bits=10))
+    assert [fitted[label] for label in range(n_languages)] == [min(max_examples, 30)] * n_languages
+
+
 def test_stronger_penalty_gives_a_sparser_model(spark, model):
     sparse = fit_language_model(table(spark, labelled_rows(), SCHEMA), LanguageParams(optimizer=FtrlParams(l1=0.3)))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
