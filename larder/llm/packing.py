@@ -7,6 +7,9 @@ Windows are consecutive stretches of that output, so all but the last are full.
 Documents may be cut anywhere, so after r rounds a queue has sent r quanta, rounded to a whole token. Every partition
 therefore knows the deficits that it inherits without waiting for those before it, and the result is that of a single
 sequential scheduler, however the input is partitioned.
+
+That takes a step per queue for every piece, so there are two levels. The largest sources take turns with one shared
+queue, which a second deficit round-robin fills from all the other sources. Their quanta are a table of any size.
 """
 
 import math
@@ -23,9 +26,10 @@ from larder.functions.values import column
 from larder.llm.arrays import expand_ranges, map_batches, offsets_of, pack, run_starts, slices, unpack
 from larder.llm.bpe import BpeCodec
 from larder.llm.vocabulary import ID_TYPE
+from larder.operators.joins import with_group_figures
 from larder.workspace import materialize
 
-# Beyond the sources with a stated proportion, this many of the largest have their own queue. The rest share one.
+# Beyond the sources with a stated proportion, this many of the largest are on the first level, the rest on the second.
 MAX_QUEUES = 128
 # A queue is split into lanes of about this many tokens, so that a large source is spread over many tasks.
 LANE_TOKENS = 2**20
@@ -78,9 +82,9 @@ def pack_documents(
     `offset` there, and its 32-bit `ids`. `proportions` gives sources a share of each window; the others divide the rest
     by their sizes. When a queue runs dry, those that remain fill the windows in their own proportions.
 
-    A null or empty text is the end id alone, and a long one spans many windows. Null sources share the queue of the
-    smallest ones. Null ids and repeated rows are packed like any other. An empty table gives an empty result, and other
-    columns are ignored.
+    A null or empty text is the end id alone, and a long one spans many windows. Null sources count as one source.
+    Null ids and repeated rows are packed like any other. An empty table gives an empty result, and other columns are
+    ignored. Every source keeps its share however many there are, so the more sources, the shorter the pieces.
     """
     proportions = dict(proportions or {})
     if window < 1 or min(proportions.values(), default=0) < 0 or sum(proportions.values()) > 1 + 1e-9:
@@ -97,15 +101,15 @@ def pack_documents(
     tokenised = materialize(ended.withColumns(measures), "tokens")
 
     sources, schedule = _plan_queues(tokenised, proportions, window)
-    queued = _line_up(tokenised, sources, schedule.lengths)
+    queued = _line_up(tokenised, sources, schedule.lengths, window, seed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in slices(batches, "ids"):
             queue, first, n_tokens = (batch[name].to_numpy() for name in ("queue", "position", "n_tokens"))
             row, start, length, placed = _pieces(schedule, queue, first, n_tokens, window)
             ids = pack(unpack(batch["ids"], f"<u{id_bytes}")[0].astype(ID_TYPE), offsets_of(length))
-            owners = batch.select(["doc_id", "source", "n_tokens"]).take(row).columns
-            yield [*owners, start, length, placed // window, placed % window, ids]
+            owners = batch.select(["doc_id", "source", "doc_tokens"]).take(row).columns
+            yield [*owners, batch["start"].to_numpy()[row] + start, length, placed // window, placed % window, ids]
 
     placement = "source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
     return map_batches(queued, cut, StructType([queued.schema["doc_id"], *StructType.fromDDL(placement)]))
@@ -135,29 +139,88 @@ def _plan_queues(tokenised: DataFrame, proportions: dict[str, float], window: in
     return list(sizes)[1:], RoundRobin(np.array(list(sizes.values())), np.array(quanta))
 
 
-def _line_up(tokenised: DataFrame, sources: list[str], lengths: np.ndarray) -> DataFrame:
-    """Give each document its `queue` and the `position` of its first token there, by a prefix sum in three levels.
+def _line_up(tokenised: DataFrame, sources: list[str], lengths: np.ndarray, window: int, seed: int) -> DataFrame:
+    """Stretches of `n_tokens` from a `start` in their document, each with its `queue` and its `position` there."""
+    total = int(lengths.sum())
+    lane_tokens = min(LANE_TOKENS, 1 + total // MIN_LANES)
+
+    def shuffled(docs: DataFrame, key: str, length: Column) -> DataFrame:
+        laned = docs.withColumn("lane", F.pmod("draw", F.ceil(length / lane_tokens)))
+        return _with_positions(laned, key, ["draw", "doc_id"], int(lengths.max()) // lane_tokens)
 
-    Documents are summed within lanes, lanes within bands, and bands within queues.
-    """
-    lane_tokens = min(LANE_TOKENS, 1 + int(lengths.sum()) // MIN_LANES)
-    n_lanes = F.lit([math.ceil(length / lane_tokens) or 1 for length in lengths.tolist()])
     queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
-    laned = tokenised.withColumn("queue", queue).withColumn("lane", F.pmod("draw", n_lanes[F.col("queue")]))
+    docs, queue_tokens = tokenised.withColumn("queue", queue), F.lit(lengths.tolist())[F.col("queue")]
+    has_second_level = len(sources) >= MAX_QUEUES and lengths[0] > 0
+    whole = shuffled(docs.where("queue > 0") if has_second_level else docs, "queue", queue_tokens)
+    columns = ["doc_id", "source", "doc_tokens", "start", "queue", "position", "n_tokens", "ids"]
+    whole = whole.withColumns({"doc_tokens": F.col("n_tokens"), "start": F.lit(0).cast("long")}).select(columns)
+    if not has_second_level:
+        return whole
+
+    shared = docs.where("queue = 0").withColumn("member", F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")))
+    shared = with_group_figures(shared, "member", F.sum("n_tokens").alias("source_tokens"))
+    turns = _take_turns(shuffled(shared, "member", F.col("source_tokens")), math.ceil(total / window), seed)
+    return whole.union(turns.select(columns))
+
+
+def _take_turns(docs: DataFrame, n_rounds: int, seed: int) -> DataFrame:
+    """Fill the shared queue by deficit round-robin from documents that have a `position` within their source.
+
+    A source's quantum is `source_tokens`, in units of 1 / `n_rounds` tokens. Its first credit is a seeded fraction of a
+    token, so that sources with less than a token per round do not all send in the same one.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in slices(batches, "ids"):
+            names = ("position", "n_tokens", "source_tokens", "credit")
+            first, n_tokens, quantum, credit = (batch[name].to_numpy() for name in names)
+            row, position, length, sent_in = _shared_turns(first, n_tokens, quantum, credit, n_rounds)
+            content = unpack(batch["ids"], "u1")[0]
+            ids = pack(content, offsets_of(length * (len(content) // n_tokens.sum())))
+            owners = batch.select(["doc_id", "source", "queue", "n_tokens"]).take(row).columns
+            yield [*owners, position - first[row], length, sent_in, position, ids]
+
+    credited = docs.withColumn("credit", F.pmod(F.xxhash64("member", F.lit(seed)), F.lit(n_rounds)))
+    turn = "source string, queue long, doc_tokens long, start long, n_tokens long, lane long, place long, ids binary"
+    turns = map_batches(credited, split, StructType([docs.schema["doc_id"], *StructType.fromDDL(turn)]))
+    return _with_positions(materialize(turns, "turns"), "queue", ["source", "place"], n_rounds)
+
+
+def _shared_turns(first, n_tokens, quantum, credit, n_rounds: int) -> tuple[np.ndarray, ...]:
+    """Split documents wherever a turn ends: the row, position in its source, length and round of each part."""
+    if (int(quantum.max()) + 1) * n_rounds >= 2**62:
+        first, quantum = first.astype(object), quantum.astype(object)
+
+    def round_of(position: np.ndarray, step: np.ndarray, head_start: np.ndarray) -> np.ndarray:
+        return (((position + 1) * n_rounds - head_start - 1) // step).astype(np.int64)
+
+    step = np.maximum(quantum, n_rounds)
+    first_turn = round_of(first, step, credit)
+    n_turns = round_of(first + n_tokens - 1, step, credit) - first_turn + 1
+    row, turn = np.repeat(np.arange(len(first)), n_turns), expand_ranges(first_turn, n_turns)
+    starts = np.maximum((credit[row] + turn * step[row]) // n_rounds, first[row])
+    ends = np.minimum((credit[row] + (turn + 1) * step[row]) // n_rounds, (first + n_tokens)[row])
+    return row, starts.astype(np.int64), (ends - starts).astype(np.int64), round_of(starts, quantum[row], credit[row])
+
+
+def _with_positions(laned: DataFrame, key: str, order: list[str], n_lanes: int) -> DataFrame:
+    """Add the `position` of each row's first token among those of its `key`, by a prefix sum in three levels.
+
+    Rows are summed in `order` within lanes, lanes within bands, and bands within keys.
+    """
 
     def tokens_before(size: str, among: Window) -> Column:
         return F.sum(size).over(among.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
 
-    band = F.floor(F.col("lane") / (1 + math.isqrt(int(lengths.max()) // lane_tokens)))
-    lanes = laned.groupBy("queue", "lane").agg(F.sum("n_tokens").alias("size")).withColumn("band", band)
-    bands = lanes.groupBy("queue", "band").agg(F.sum("size").alias("band_size"))
-    bands = bands.withColumn("band_start", tokens_before("band_size", Window.partitionBy("queue").orderBy("band")))
-    in_band = tokens_before("size", Window.partitionBy("queue", "band").orderBy("lane"))
-    lanes = lanes.join(bands, ["queue", "band"]).withColumn("lane_start", F.col("band_start") + in_band)
-    in_lane = tokens_before("n_tokens", Window.partitionBy("queue", "lane").orderBy("draw", "doc_id", "source"))
-    placed = laned.withColumn("in_lane", in_lane).join(lanes, ["queue", "lane"])
-    position = F.col("lane_start") + F.col("in_lane")
-    return placed.select("doc_id", "source", "queue", position.alias("position"), "n_tokens", "ids")
+    band = F.floor(F.col("lane") / (1 + math.isqrt(n_lanes)))
+    lanes = laned.groupBy(key, "lane").agg(F.sum("n_tokens").alias("size")).withColumn("band", band)
+    bands = lanes.groupBy(key, "band").agg(F.sum("size").alias("band_size"))
+    bands = bands.withColumn("band_start", tokens_before("band_size", Window.partitionBy(key).orderBy("band")))
+    in_band = tokens_before("size", Window.partitionBy(key, "band").orderBy("lane"))
+    lanes = lanes.join(bands, [key, "band"]).withColumn("lane_start", F.col("band_start") + in_band)
+    in_lane = tokens_before("n_tokens", Window.partitionBy(key, "lane").orderBy(*order))
+    placed = laned.withColumn("in_lane", in_lane).join(lanes, [key, "lane"])
+    return placed.select(*laned.columns, (F.col("lane_start") + F.col("in_lane")).alias("position"))
 
 
 def _pieces(schedule: RoundRobin, queue, first, n_tokens, window: int) -> tuple[np.ndarray, ...]:

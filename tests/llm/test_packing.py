@@ -75,6 +75,29 @@ def test_windows_hold_the_target_mixture_and_odd_rows_lose_no_token(spark, codec
     assert b"".join(row.ids for row in sequences) == stream + b"\7\0\0\0" * (-len(stream) // 4 % 64)
 
 
+@pytest.mark.parametrize("window", [4096, 256])
+def test_each_of_a_thousand_sources_keeps_its_share_throughout(spark, codec, ids_of, window):
+    rng, sources = random.Random(9), [None, "", *map(str, range(998))]
+    rows = [(n, prose(rng, 12), sources[n % 1000]) for n in range(2000)]
+    rows += [rows[0], (None, None, "tiny")]
+    pieces = pack_documents(table(spark, rows, SCHEMA), codec, END, window).collect()
+    windows, sent, worst = mixtures(pieces, window), Counter(), 0
+    totals = sum(windows, Counter())
+    for mixture in windows:
+        sent += mixture
+        done = sent.total() / totals.total()
+        worst = max(worst, *(abs(sent[source] - n * done) for source, n in totals.items()))
+    largest_quantum = window * max(totals.values()) / totals.total()
+    assert worst <= largest_quantum + 1
+
+    placed = ((p, n, one) for p in pieces for n, one in enumerate(np.frombuffer(p.ids, "<u4")))
+    docs = [(doc_id, source, ids_of(text)) for doc_id, text, source in rows]
+    expected = Counter((doc_id, source, len(ids), *token) for doc_id, source, ids in docs for token in enumerate(ids))
+    assert Counter((p.doc_id, p.source, p.doc_tokens, p.start + n, one) for p, n, one in placed) == expected
+    reordered = pack_documents(table(spark, rows[::-1], SCHEMA).repartition(5), codec, END, window)
+    assert Counter(reordered.collect()) == Counter(pieces)
+
+
 def test_empty_table(spark, codec):
     assert pack_documents(table(spark, [], SCHEMA), codec, END).isEmpty()
 
