@@ -152,20 +152,6 @@ class BlockTable(AbstractContextManager):
         self._blocks = stored.coalesce(self._n_shards).persist()
         self._folder = folder
 
-    def run_side_by_side(self, work: Mapping[int, Callable[["HeldBlocks"], Any]], first_readers: list[int]) -> dict:
-        """Give each fit's work a task of its own, in the order of `work`, with all the blocks that the fit reads."""
-        order = list(work)
-        places = self._blocks.select("*", F.posexplode(F.lit(order)).alias("place", "reader"))
-        own = places.where(F.col("fit") == F.lit(first_readers)[F.col("reader")]).repartitionById(len(order), "place")
-
-        def run(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
-            for fit, held in groupby(blocks, attrgetter("fit")):
-                yield Parcel(fit, 0, work[fit](HeldBlocks([block.payload for block in held])))
-
-        results = _collect(_map_parcels(own.selectExpr("reader AS fit", "part", "payload"), run))
-        done = {result.fit: result.payload for result in results}
-        return {fit: done[fit] if fit in done else work[fit](HeldBlocks([])) for fit in order}
-
     def close(self) -> None:
         self._blocks.unpersist()
         if self._folder:
@@ -175,22 +161,6 @@ class BlockTable(AbstractContextManager):
         self.close()
 
 
-class HeldBlocks:
-    """The passes of a `BlockTable`, over blocks that one task holds."""
-
-    def __init__(self, blocks: list[SharedBlock]):
-        self._blocks = blocks
-
-    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, Sums]:
-        return _sum_blocks(self._blocks, summaries) or {fit: summary.of(None) for fit, summary in summaries.items()}
-
-    def rewrite_cost(self, n_rows: int) -> int:
-        return 0
-
-    def rewrite(self, rescore: Mapping[int, Callable[[Block], np.ndarray]]) -> None:
-        self._blocks = [_rescored(block, rescore) for block in self._blocks]
-
-
 class _Total:
     """Adds up sums. They are spread into a dense array only once there is a second addend."""
 

@@ -7,7 +7,6 @@ together, such as the folds of a cross-validation, share their blocks and their
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +18,13 @@ from larder.models.scoring import align_features
 from larder.models.store import write_nodes
 from larder.operators.sampling import DRAW, stored_draws
 from larder.sources.filesystem import Location
-from larder.training.blocks import BlockTable, HeldBlocks
-from larder.training.data import Binning, TrainingData, first_readers
+from larder.training.blocks import BlockTable
+from larder.training.data import Binning, TrainingData
 from larder.training.growth import NODE, GrowingEnsemble
 from larder.training.params import BoostingParams
 
 # One pass builds at most about this many histogram cells, which bounds its memory however deep the trees grow.
 CELLS_PER_PASS = 2**23
-# A fit on at most this many bin values, a few MiB, may be given to a task of its own.
-MAX_HELD_VALUES = 2**21
 
 _PROGRESS_MANIFEST = "_progress.json"
 
@@ -65,21 +62,6 @@ def fit_together(data: TrainingData, fits: Sequence[Fit]) -> Iterator[tuple[int,
                 yield number, growing.pop(number).model()
 
 
-def fit_many(data: TrainingData, fits: Sequence[Fit]) -> Iterator[tuple[int, TreeEnsemble]]:
-    """The models of `fit_together`, for a search with enough fits to occupy the cluster by themselves.
-
-    While the binned rows are small, scheduling thousands of passes costs far more than running them. Each fit then
-    runs its passes in a task of its own, the longest first. Sums are exact, so the trees are the same either way.
-    """
-    if not fits or max(data.n_rows) * len(data.features) > MAX_HELD_VALUES:
-        return fit_together(data, fits)
-    by_length = sorted(enumerate(fits), key=lambda pair: -pair[1].params.n_estimators * pair[1].params.max_depth)
-    work = {number: partial(_fit_held, number, _start(data, fit)) for number, fit in by_length}
-    binnings = [_binning(data, fit) for fit in fits]
-    with data.blocks(binnings) as table:
-        return iter(sorted(table.run_side_by_side(work, first_readers(binnings)).items()))
-
-
 def fit_resumable(
     data: TrainingData, params: BoostingParams, progress_path: str, save_every: int = 10, stop_after: int | None = None
 ) -> TreeEnsemble:
@@ -111,15 +93,7 @@ def _start(data: TrainingData, fit: Fit) -> GrowingEnsemble:
     return GrowingEnsemble(fit.params, binning.features, data.classes, binning.edges, binning.n_bins)
 
 
-def _fit_held(number: int, ensemble: GrowingEnsemble, blocks: HeldBlocks) -> TreeEnsemble:
-    for _ in _grow(blocks, {number: ensemble}, {number: 1}):
-        pass
-    return ensemble.model()
-
-
-def _grow(
-    table: BlockTable | HeldBlocks, ensembles: Mapping[int, GrowingEnsemble], n_rows: Sequence[int] | Mapping[int, int]
-) -> Iterator[int]:
+def _grow(table: BlockTable, ensembles: Mapping[int, GrowingEnsemble], n_rows: Sequence[int]) -> Iterator[int]:
     """Run passes until all the ensembles are complete. Yields an ensemble's number whenever it finishes a round."""
     rounds, scans, evaluations = {}, {}, 0
     while due := {key: own for key, own in ensembles.items() if own.finished_rounds < own.params.n_estimators}:

@@ -11,7 +11,7 @@ from larder.operators.sampling import stored_draws
 from larder.sources.tables import small_table
 from larder.training import blocks, boosting, data
 from larder.training.blocks import BlockTable
-from larder.training.boosting import Fit, fit_many, fit_model, fit_resumable, fit_together
+from larder.training.boosting import Fit, fit_model, fit_resumable, fit_together
 from larder.training.data import TrainingData
 from larder.training.estimator import BoostedTreesClassifier
 from larder.training.params import BoostingParams
@@ -110,13 +110,13 @@ def test_fits_that_share_passes_equal_fits_on_their_own(spark):
     assert not models[2].scorer.leaf_values.any()
 
 
-def test_fits_in_tasks_of_their_own_equal_fits_in_shared_passes(spark, monkeypatch):
+def test_fits_in_passes_of_their_own_equal_fits_in_shared_passes(spark, monkeypatch):
     monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 0)
     monkeypatch.setattr(blocks, "REWRITE_COST_PER_ROW", 8)
     rows = stored_draws(as_table(spark, *noisy_rows()))
     table = TrainingData(rows, NAMES, "label", subsets=[F.col("z") < 25, F.col("z") > 9, F.lit(False)])
     fits = [Fit(SMALL), Fit(replace(SAMPLED, max_depth=5)), Fit(SAMPLED, subset=1), Fit(SMALL, subset=2)]
-    shared, apart = dict(fit_together(table, fits)), dict(fit_many(table, fits))
+    shared, apart = dict(fit_together(table, fits)), [dict(fit_together(table, [fit]))[0] for fit in fits]
     assert all(apart[number].nodes.equals(shared[number].nodes) for number in range(len(fits)))
 
 
