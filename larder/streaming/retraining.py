@@ -10,7 +10,7 @@ from larder.functions.traffic import hour_start
 from larder.jobs.training import retrain_and_promote
 from larder.models.scoring import Predictor
 from larder.models.store import ModelRegistry
-from larder.operators.alarms import alarm_episodes, threshold_breaches
+from larder.operators.alarms import alarm_episodes, threshold_breaches, unnotified
 from larder.operators.cleaning import preprocess
 from larder.operators.requests import parse_records
 from larder.operators.service import NUTRIENT_METRICS
@@ -21,6 +21,8 @@ from larder.streaming.tables import AppendTable, UpsertTable
 from larder.training.params import BoostingParams
 from larder.workspace import cached, materialize, scratch_scope
 
+_OUTCOME = "data_until timestamp_ntz, n_foods bigint, outcome string"
+
 
 class RetrainingStream(StreamJob):
     """Grades every record, and retrains between two batches when a rule on a nutrient metric raises a new alarm.
@@ -28,6 +30,8 @@ class RetrainingStream(StreamJob):
     A challenger is fitted on the labelled foods delivered up to the stream's own clock. It grades from the next batch
     on only if it beats the serving model on held-out foods. Each promotion records its batch, so a batch that runs
     again after a stop is graded by the same model as before and does not promote twice.
+
+    The new alarms of one batch would all be answered from the same foods, so one challenger covers them all.
     """
 
     def __init__(
@@ -53,10 +57,16 @@ class RetrainingStream(StreamJob):
         return AppendTable(self.folder / "graded", schema)
 
     @property
-    def retrainings(self) -> UpsertTable:
+    def retrainings(self) -> AppendTable:
         """What came of each alarm: 'promoted', 'rejected', or 'skipped' with too few foods to both train and test."""
-        schema = "alarm_at timestamp_ntz, data_until timestamp_ntz, n_foods bigint, outcome string"
-        return UpsertTable(self.folder / "retrainings", schema, ["alarm_at"])
+        return AppendTable(self.folder / "retrainings", f"alarm_at timestamp_ntz, {_OUTCOME}")
+
+    @property
+    def alarms(self) -> UpsertTable:
+        """Each alarm's episode as first seen. It shares the retraining of the alarm that was raised at `covered_by`."""
+        times = ", ".join(f"{name} timestamp_ntz" for name in ("started_at", "raised_at", "ended_at", "covered_by"))
+        rule_type = self._rules.schema["rule_id"].dataType.simpleString()
+        return UpsertTable(self.folder / "alarms", f"rule_id {rule_type}, {times}", ["rule_id", "started_at"])
 
     def start(self, requests: DataFrame, disorder: str | None = None) -> list[StreamingQuery]:
         return [self._each_batch("graded", parse_records(requests, disorder=disorder), "append", self._handle)]
@@ -76,10 +86,7 @@ class RetrainingStream(StreamJob):
             graded = self._predictor(version).transform(records)
             self.graded.write(graded.withColumn("model_version", F.lit(version)), batch_id)
             self._add_to_hours(records, batch_id)
-            handled = self.retrainings.read(before_batch=batch_id)
-            alarm = self._new_alarm(handled.agg(F.max("data_until")).first()[0])
-            outcomes = [self._retrain(*alarm, batch_id, len(earlier) < len(promotions))] if alarm else []
-            self.retrainings.write(small_table(self.spark, outcomes, handled.schema), batch_id)
+            self._answer_alarms(batch_id, len(earlier) < len(promotions))
 
     def _predictor(self, version: int) -> Predictor:
         if version not in self._loaded:
@@ -99,16 +106,20 @@ class RetrainingStream(StreamJob):
         )
         self._hours.write(totals.where("is_new"), batch_id)
 
-    def _new_alarm(self, handled_until: datetime | None) -> tuple[datetime, datetime] | None:
-        """When an alarm was last raised, and the clock. The newest hour sets that, but is still filling."""
+    def _answer_alarms(self, batch_id: int, is_promoted: bool) -> None:
+        """Retrain for the unrecorded episodes and record each. The newest hour sets the clock, but is still filling."""
         hours = self._hours.read()
         clock = hours.agg(F.max("window_start")).first()[0]
-        if clock is None:
-            return None
-        complete = hours.where(f"window_start < TIMESTAMP_NTZ '{clock}'")
+        complete = hours.where(f"window_start < TIMESTAMP_NTZ '{clock or datetime.min}'")
         series = complete.withColumn("metric_value", F.expr("total / n_values"))
-        raised_at = alarm_episodes(threshold_breaches(series, self._rules)).agg(F.max("raised_at")).first()[0]
-        return (raised_at, clock) if raised_at and raised_at > (handled_until or datetime.min) else None
+        episodes = alarm_episodes(threshold_breaches(series, self._rules))
+        new = materialize(unnotified(episodes, self.alarms.read(before_batch=batch_id)), "alarms")
+        latest = new.agg(F.max("raised_at")).first()[0]
+        outcomes = [self._retrain(latest, clock, batch_id, is_promoted)] if latest else []
+        outcome = small_table(self.spark, outcomes, f"covered_by timestamp_ntz, {_OUTCOME}")
+        answered = new.join(F.broadcast(outcome), F.col("raised_at") <= F.col("covered_by"))
+        self.retrainings.write(answered.withColumnRenamed("raised_at", "alarm_at"), batch_id)
+        self.alarms.write(answered, batch_id)
 
     def _retrain(self, alarm_at: datetime, clock: datetime, batch_id: int, is_promoted: bool) -> tuple:
         delivered = load_table(self.spark, self._foods_path).where(f"delivered_at <= TIMESTAMP_NTZ '{clock}'")

@@ -217,6 +217,27 @@ def test_a_drift_alarm_switches_the_model_once_while_the_stream_runs(spark, tmp_
     assert_same_rows(job.retrainings.read(), [(at(180), at(180), 300, "promoted")])
 
 
+def test_every_alarm_is_recorded_once_even_if_early_simultaneous_or_late(spark, tmp_path, folder):
+    foods(spark, learnable_foods(1)).write.parquet(str(tmp_path / "foods"))
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    registry.promote(registry.publish(MODEL))
+    rules = small_table(spark, [(1, "mean_sugars", "above", 30.0, 1), (2, "mean_sugars", "above", 50.0, 1)], RULES_DDL)
+    job = RetrainingStream(spark, folder, registry, str(tmp_path / "foods"), rules)
+    inbox = Inbox(spark, tmp_path / "in", REQUESTS_DDL)
+    # Of the late hours, 2 raises an alarm of its own, and 5 only stretches that of hour 6.
+    for hours in ({0: 45, 1: 5, 6: 60, 7: 5}, {2: 45, 5: 45, 8: 5}):
+        inbox.deliver([request(hour, value, 60 * hour) for hour, value in hours.items()])
+        run_to_end(job.start(inbox.stream))
+    # Without its commit, the batch looks as it does after a crash that follows its write.
+    for commit in ("1", ".1.crc"):
+        (tmp_path / "job/checkpoints/graded/commits" / commit).unlink()
+    run_to_end(job.start(inbox.stream))
+    handled = [(60, 420), (180, 480), (420, 420), (420, 420)]
+    assert_same_rows(job.retrainings.read(), [(at(raised), at(clock), 1, "skipped") for raised, clock in handled])
+    covered = [(1, at(60), at(420)), (1, at(180), at(180)), (1, at(420), at(420)), (2, at(420), at(420))]
+    assert_same_rows(job.alarms.read().select("rule_id", "raised_at", "covered_by"), covered)
+
+
 @pytest.mark.parametrize("n_foods, outcome", [(300, "rejected"), (1, "skipped")])
 def test_an_alarm_without_a_better_model_is_recorded_and_changes_nothing(spark, tmp_path, folder, n_foods, outcome):
     foods(spark, learnable_foods(n_foods)).write.parquet(str(tmp_path / "foods"))
