@@ -108,7 +108,7 @@ class RetrainingStream(StreamJob):
 
     def _answer_alarms(self, batch_id: int, is_promoted: bool) -> None:
         """Retrain for the unrecorded episodes and record each. The newest hour sets the clock, but is still filling."""
-        hours = self._hours.read()
+        hours = self._hours.read(before_batch=batch_id + 1)
         clock = hours.agg(F.max("window_start")).first()[0]
         complete = hours.where(f"window_start < TIMESTAMP_NTZ '{clock or datetime.min}'")
         series = complete.withColumn("metric_value", F.expr("total / n_values"))

@@ -1,13 +1,12 @@
 """The tables that streaming jobs write exactly once.
 
-Plain appends use Spark's own Parquet sink. Where a job needs `foreachBatch`, every micro-batch has a folder of its own:
-a batch that runs again after a stop replaces its folder, and readers take only folders whose write has finished.
+Plain appends use Spark's own Parquet sink. Where a job needs `foreachBatch`, it writes a Parquet table partitioned
+by `batch`. A batch that runs again after a stop replaces its partition, and readers take only finished partitions.
 """
 
-from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -16,8 +15,7 @@ from larder.sources.filesystem import Location
 from larder.sources.parquet import escape_glob
 from larder.sources.tables import small_table
 
-MAX_BATCHES = 2**32
-RUNS_PER_MERGE = 16
+BATCHES_PER_SNAPSHOT = 16
 
 
 class _StreamTable:
@@ -25,9 +23,9 @@ class _StreamTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
 
-    def _scan(self, folders: Sequence[Location], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[Location], schema: StructType, **options: str) -> DataFrame:
         spark, paths = self._folder.spark, [escape_glob(folder.path) for folder in folders]
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+        return spark.read.options(**options).schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
 class SinkTable(_StreamTable):
@@ -40,23 +38,41 @@ class SinkTable(_StreamTable):
         return self._scan([self._folder] if self._folder.exists() else [], self._schema)
 
 
-class AppendTable(_StreamTable):
-    """All rows of all batches, partitioned by batch. Batches finish in order, so a binary search finds the last."""
+class _BatchTable(_StreamTable):
+    """Each partition is written by itself, so that Spark marks it as finished even where renames are not atomic."""
+
+    def _partition(self, batch_id: int) -> Location:
+        return self._folder / f"batch={batch_id}"
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        rows.to(self._schema).write.mode("overwrite").parquet(self._partition(batch_id).path)
+
+    def _n_finished(self) -> int:
+        """Batches finish in order, so only the newest can be cut off."""
+        names = (name for name in self._folder.names() if not name.startswith((".", "_")))
+        newest = max((int(name.removeprefix("batch=")) for name in names), default=0)
+        return newest + self._partition(newest).is_complete()
+
+    def _with_batch(self, folders: Sequence[Location]) -> DataFrame:
+        return self._scan(folders, StructType([*self._schema]).add("batch", "long"), basePath=self._folder.path)
+
+
+class AppendTable(_BatchTable):
+    """All rows of all batches."""
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.to(self._schema).write.mode("overwrite").parquet(f"{self._folder.path}/batch={batch_id}")
+        self._store(batch, batch_id)
 
     def read(self) -> DataFrame:
-        end = bisect_left(range(MAX_BATCHES), True, key=lambda n: not (self._folder / f"batch={n}").is_complete())
-        stored = self._scan([self._folder] if end else [], StructType([*self._schema]).add("batch", "long"))
-        return stored.where(F.col("batch") < end).drop("batch")
+        end = self._n_finished()
+        return self._with_batch([self._folder] if end else []).where(F.col("batch") < end).drop("batch")
 
 
-class UpsertTable(_StreamTable):
+class UpsertTable(_BatchTable):
     """One row per key: that of the latest batch that had the key. Every batch writes, and holds a key at most once.
 
-    Each RUNS_PER_MERGE runs of equal length are merged into one, so a row is rewritten, and a reader opens runs, only
-    a logarithmic number of times. Merged runs are no longer read and can be left to a retention rule.
+    One partition in BATCHES_PER_SNAPSHOT also repeats the unchanged keys, so a reader opens no more than that many
+    however long the stream has run. Earlier ones can be left to a retention rule.
     """
 
     def __init__(self, folder: Location, schema: str, key: Sequence[str]):
@@ -64,28 +80,20 @@ class UpsertTable(_StreamTable):
         self._key = key
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        versions = batch.to(self._schema).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        versions.write.mode("overwrite").parquet(self._run(batch_id, 1).path)
-        end, length = batch_id + 1, RUNS_PER_MERGE
-        while end % length == 0:
-            merged, part = self._run(end - length, length), length // RUNS_PER_MERGE
-            if not merged.is_complete():
-                parts = [self._run(first, part) for first in range(end - length, end, part)]
-                self._latest(parts).write.mode("overwrite").parquet(merged.path)
-            length *= RUNS_PER_MERGE
-
-    def read(self, before_batch: int = MAX_BATCHES) -> DataFrame:
-        runs, first = [], 0
-        for length in sorted((int(name.removeprefix("runs-of-")) for name in self._folder.names()), reverse=True):
-            while first + length <= before_batch and self._run(first, length).is_complete():
-                runs.append(self._run(first, length))
-                first += length
-        return self._latest(runs).drop("_batch")
-
-    def _run(self, first: int, length: int) -> Location:
-        return self._folder / f"runs-of-{length}/from-{first}"
-
-    def _latest(self, runs: Sequence[Location]) -> DataFrame:
-        versions = self._scan(runs, StructType([*self._schema]).add("_batch", "long"))
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            versions = batch.to(self._schema).withColumn("batch", F.lit(batch_id))
+            batch = self._latest(self._versions(batch_id).unionByName(versions))
+        self._store(batch, batch_id)
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was when `before_batch` began."""
+        return self._latest(self._versions(self._n_finished() if before_batch is None else before_batch))
+
+    def _versions(self, end: int) -> DataFrame:
+        snapshot = max(0, end - end % BATCHES_PER_SNAPSHOT - 1)
+        return self._with_batch([self._partition(batch_id) for batch_id in range(snapshot, end)])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self._schema.names if name not in self._key))
+        latest = versions.groupBy(*self._key).agg(F.max_by(values, "batch").alias("_values"))
+        return latest.select(*self._key, "_values.*").select(self._schema.names)

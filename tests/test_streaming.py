@@ -70,29 +70,37 @@ def request(number: int, value: float, minute: int = 0) -> tuple:
 
 
 def test_an_upsert_table_shows_the_latest_whole_batch_of_each_key(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "RUNS_PER_MERGE", 2)
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
     table = UpsertTable(Location(spark, str(tmp_path)), "key int, value int", ["key"])
     assert table.read().count() == 0
     for batch_id, rows in [(0, [(1, 0), (2, 0), (3, 0)]), (1, [(2, 1)]), (1, [(2, 1)]), (2, [(3, 2)])]:
         table.write(small_table(spark, rows, "key int, value int"), batch_id)
     # A write that was cut off, made up for the test.
-    (tmp_path / "runs-of-1" / "from-3").mkdir()
-    (tmp_path / "runs-of-1" / "from-3" / "part.parquet").write_text("cut off")
+    (tmp_path / "batch=3").mkdir()
+    (tmp_path / "batch=3" / "part.parquet").write_text("cut off")
     assert_same_rows(table.read(), [(1, 0), (2, 1), (3, 2)])
     assert_same_rows(table.read(before_batch=1), [(1, 0), (2, 0), (3, 0)])
-    assert not any("runs-of-1/from-0" in path for path in table.read().inputFiles())
+    assert not any("batch=0" in path for path in table.read().inputFiles())
 
 
 def test_the_files_that_a_batch_reads_stay_few_over_100_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "RUNS_PER_MERGE", 10)
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 10)
     table, n_files = UpsertTable(Location(spark, str(tmp_path)), "key bigint, value bigint", ["key"]), []
     for batch_id in range(100):
         table.write(spark.range(0, 1, 1, 1).selectExpr(f"{batch_id % 7}L AS key", f"{batch_id}L AS value"), batch_id)
         n_files.append(len(table.read().inputFiles()))
-    assert max(n_files) == 18 and n_files[-1] == 1
+    assert max(n_files) == 10 and n_files[-1] == 1
     assert_same_rows(table.read(), [(batch_id % 7, batch_id) for batch_id in range(93, 100)])
 
 
+def test_an_upsert_table_is_a_plain_parquet_table_partitioned_by_batch(spark, tmp_path):
+    table = UpsertTable(Location(spark, str(tmp_path)), "value int, key int", ["key"])
+    for batch_id, rows in enumerate([[(5, 1), (6, None)], [], [(None, 1)]]):
+        table.write(small_table(spark, rows, "value int, key int"), batch_id)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(5, 1, 0), (6, None, 0), (None, 1, 2)])
+    assert_same_rows(table.read(), [(None, 1), (6, None)])
+
+
 def test_an_append_table_holds_each_finished_batch_once(spark, tmp_path):
     table = AppendTable(Location(spark, str(tmp_path)), "id bigint")
     assert table.read().isEmpty()
