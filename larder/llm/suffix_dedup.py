@@ -31,12 +31,20 @@ from larder.session import ship_library, shuffle_width
 from larder.workspace import materialize
 
 BLOCK_BYTES = 4 * 2**20
-SUFFIX_BUCKETS_PER_BLOCK = 4
-# An anchor with this many different pieces is too much for one bucket.
-HOT_PIECES = 512
+# A task takes about this many blocks at most, so that it can group them without spilling.
+BLOCKS_PER_TASK = 8
+SORTS_PER_BLOCK = 4
+# Every block sends a row to every bucket. Beyond this many buckets, each does several sorts and the rows stay full.
+SINGLE_SORT_BUCKETS = 1024
+MAX_SORTS_PER_BUCKET = 16
+# Spreading an anchor's windows over all buckets moves a dozen times the bytes of its pieces. That is reserved for
+# anchors with a certain share of the corpus, or with more pieces than one sort can hold.
+HOT_PIECES_PER_BLOCK = 16
+MIN_HOT_PIECES = 2**12
+MAX_HOT_PIECES = 2**17
 
 _RANGE = np.dtype([("start", "u4"), ("count", "u2")])
-_OWNED_RANGE = np.dtype([*_RANGE.descr, ("doc_id", "i8")])
+_OWNED_RANGE = np.dtype([*_RANGE.descr, ("doc_id", "i8"), ("sort", "u1")])
 _COPIED_RANGE = np.dtype([*_RANGE.descr, ("source", "u4")])
 
 
@@ -46,7 +54,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
-    hot_pieces: int = HOT_PIECES,
+    hot_pieces: int | None = None,
 ) -> DataFrame:
     """Cut every byte under a string of `min_bytes` UTF-8 bytes that also occurs in a document with a smaller id.
 
@@ -57,6 +65,9 @@ def remove_repeated_passages(
     A null text is empty, and a long one is searched whole. Rows with the same id do not remove from each other, so
     repeated rows get equal results. A row with a null id is kept whole and removes nothing. An empty table gives an
     empty result, and other columns are ignored.
+
+    An anchor with `hot_pieces` different pieces is spread over all buckets. By default that number follows the size of
+    the corpus. Neither it nor `block_bytes` affects the result.
     """
     if not 2 <= min_bytes <= 512:
         raise ValueError("min_bytes must be from 2 to 512")
@@ -68,10 +79,13 @@ def remove_repeated_passages(
     outlines = materialize(outlines, "outlines")
     n_bytes = outlines.agg(F.sum(F.col("size") + 16)).first()[0] or 0
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
-    steps = _Steps(min_bytes, n_blocks, hot_pieces)
+    if hot_pieces is None:
+        hot_pieces = min(max(HOT_PIECES_PER_BLOCK * n_blocks, MIN_HOT_PIECES), MAX_HOT_PIECES)
+    steps = _Steps(min_bytes, n_blocks, hot_pieces, *_bucket_layout(n_blocks))
+    n_tasks = max(shuffle_width(spark), math.ceil(n_blocks / BLOCKS_PER_TASK))
 
     def by(key: str, table: DataFrame):
-        return table.repartition(shuffle_width(spark), key).groupBy(key)
+        return table.repartition(n_tasks, key).groupBy(key)
 
     noted = rows.unionByName(_later_copies(outlines.where(F.col("size") >= min_bytes)), allowMissingColumns=True)
     blocks = by("block", noted.withColumn("block", F.pmod("row_key", F.lit(n_blocks))))
@@ -95,6 +109,13 @@ def remove_repeated_passages(
     )
 
 
+def _bucket_layout(n_blocks: int) -> tuple[int, int]:
+    """The number of buckets that receive pieces, and the number of sorts in each."""
+    n_sorts = SORTS_PER_BLOCK * n_blocks
+    sorts_per_bucket = min(math.ceil(n_sorts / SINGLE_SORT_BUCKETS), MAX_SORTS_PER_BUCKET)
+    return math.ceil(n_sorts / sorts_per_bucket), sorts_per_bucket
+
+
 def _later_copies(outlines: DataFrame) -> DataFrame:
     """The `doc_id` and `row_key` of each document whose whole text also has a smaller id."""
     texts = outlines.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.count("*").alias(GROUP_ROWS))
@@ -109,6 +130,8 @@ class _Steps:
     window: int
     n_blocks: int
     hot_pieces: int
+    n_buckets: int
+    sorts_per_bucket: int
 
     def list_anchors(self, number: int, docs: pa.Table) -> pa.Table:
         """Each anchor's weight is its number of different pieces, and at least 2 if it occurs twice."""
@@ -155,19 +178,34 @@ class _Steps:
             rows.append(addressed(np.array([number]), copies=pack(copies, [0, len(copies)])))
 
             sent = pieces[~is_copy]
-            destinations = mix(sent["anchor"]) % np.uint64(SUFFIX_BUCKETS_PER_BLOCK * self.n_blocks)
+            destinations = mix(sent["anchor"]) % np.uint64(self.n_buckets * self.sorts_per_bucket)
             order = np.argsort(destinations, kind="stable")
-            sent, (buckets, bounds) = sent[order], _runs(destinations[order])
-            ranges = records(_OWNED_RANGE, sent["start"], sent["count"], block.id_at(sent["start"]))
+            receivers, sorts = np.divmod(destinations[order], self.sorts_per_bucket)
+            sent, (buckets, bounds) = sent[order], _runs(receivers)
+            ranges = records(_OWNED_RANGE, sent["start"], sent["count"], block.id_at(sent["start"]), sorts)
             text = pack(block.bytes_of(sent), offsets_of(sent["count"] + self.window - 1)[bounds])
             rows.append(addressed(buckets, ranges=pack(ranges, bounds), text=text))
         return pa.concat_tables(rows)
 
     def find_repeats(self, received: pa.Table) -> pa.Table:
         ranges, bounds = unpack(received["ranges"], _OWNED_RANGE)
+        text, sizes = unpack(received["text"])[0], ranges["count"].astype(np.int64) + self.window - 1
+        offsets, pieces, found = offsets_of(sizes), [np.empty(0, np.int64)], [np.empty(0, _RANGE)]
+        for sort in np.unique(ranges["sort"]):
+            own = np.flatnonzero(ranges["sort"] == sort)
+            piece, repeats = self._repeats_among(ranges[own], text[expand_ranges(offsets[own], sizes[own])])
+            pieces.append(own[piece])
+            found.append(repeats)
+        pieces = np.concatenate(pieces)
+        order = np.argsort(pieces, kind="stable")
+        by_sender = pack(np.concatenate(found)[order], np.searchsorted(pieces[order], bounds))
+        return _table(block=received["block"], ranges=by_sender, copies=received["copies"])
+
+    def _repeats_among(self, ranges: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each run of windows that an earlier document has too, the number of its piece and its range."""
         counts = ranges["count"].astype(np.int64)
         starts = expand_ranges(offsets_of(counts + self.window - 1)[:-1], counts)
-        order, equals_previous = sort_suffixes(unpack(received["text"])[0], starts, self.window)
+        order, equals_previous = sort_suffixes(text, starts, self.window)
 
         owners, heads = np.repeat(ranges["doc_id"], counts)[order], np.flatnonzero(~equals_previous)
         is_repeat = np.empty(len(order), bool)
@@ -177,9 +215,7 @@ class _Steps:
         cuts = np.union1d(run_starts(is_repeat), first_windows)
         firsts, lengths = cuts[:-1][is_repeat[cuts[:-1]]], np.diff(cuts)[is_repeat[cuts[:-1]]]
         piece = np.searchsorted(first_windows, firsts, "right") - 1
-        found = records(_RANGE, ranges["start"][piece] + firsts - first_windows[piece], lengths)
-        by_sender = pack(found, np.searchsorted(piece, bounds))
-        return _table(block=received["block"], ranges=by_sender, copies=received["copies"])
+        return piece, records(_RANGE, ranges["start"][piece] + firsts - first_windows[piece], lengths)
 
     def cut(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = TextBlock(docs, self.window, self.n_blocks)

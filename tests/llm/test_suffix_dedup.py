@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from larder.llm import queries
+from larder.llm import queries, suffix_dedup
 from larder.llm.suffix_dedup import remove_repeated_passages
 from larder.llm.suffix_sort import HASH_BASES, sort_suffixes
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table
+from tests.traffic import measured_traffic
 
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -70,6 +71,31 @@ def test_matches_brute_force(spark, length, hot_pieces):
     assert_same_rows(results, brute_force(rows, length))
 
 
+def with_common_phrases(n_docs: int) -> list[tuple]:
+    """Made-up documents that all hold the same four phrases, each time between other words."""
+    rng = random.Random(0)
+    phrases = [prose(rng, 40)[:45] for _ in range(4)]
+    return [(doc_id, "".join(prose(rng, 20) + phrase for phrase in phrases)) for doc_id in range(n_docs)]
+
+
+def test_common_phrases_do_not_make_the_shuffle_grow_faster_than_the_corpus(spark):
+    def bytes_per_document(n_docs: int) -> float:
+        with measured_traffic(spark) as traffic:
+            remove_repeated_passages(table(spark, with_common_phrases(n_docs))).collect()
+        return traffic.shuffled / n_docs
+
+    assert bytes_per_document(3000) < 1.1 * bytes_per_document(300)
+
+
+def test_buckets_with_several_sorts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SINGLE_SORT_BUCKETS", 3)
+    rows = with_common_phrases(200)
+    rows += [(1000 + doc_id, text[doc_id:] + "!") for doc_id, text in rows]
+    found = remove_repeated_passages(table(spark, rows), block_bytes=20_000)
+    results = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), row.kept) for row in found.collect()]
+    assert_same_rows(results, brute_force(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a text long enough to have windows, which repeats nothing")]])
 def test_nothing_to_remove(spark, rows):
     assert_same_rows(remove_repeated_passages(table(spark, rows)), brute_force(rows, 50))
