@@ -115,14 +115,38 @@ class Router:
             moving = moving.compress(gather(self._is_split, child))
 
 
+def walk_columns(forest: Forest, root: int, bins: np.ndarray, n_bins: int, per_node: np.ndarray) -> np.ndarray:
+    """`per_node` at the leaf that each row reaches in one tree. For a small tree and many rows, this beats a Router.
+
+    Every split compares a whole column of bins, and chooses by that between the leaf numbers of its two sides.
+    """
+    nodes = [root]
+    for node in nodes:
+        if forest.left[node] >= 0:
+            nodes += forest.left[node], forest.right[node]
+    leaves = [node for node in nodes if forest.left[node] < 0]
+    reached = dict(zip(leaves, np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))[:, None]))
+    for node in reversed(nodes):
+        if node not in reached:
+            values = bins[forest.feature[node]]
+            goes_right = values >= int(forest.cut[node])
+            if forest.missing_left[node]:
+                goes_right &= values != n_bins - 1
+            left, right = reached.pop(forest.left[node]), reached.pop(forest.right[node])
+            reached[node] = left + (right - left) * goes_right.view(np.uint8)
+    return np.broadcast_to(gather(per_node[leaves], reached[root]), bins.shape[1])
+
+
 def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """`values.flat[positions]` for positions that are known to be valid, in half the time of checked indexing."""
     return values.take(positions, mode="wrap")
 
 
 def softmax(scores: np.ndarray, axis: int) -> np.ndarray:
-    weights = np.exp(scores - scores.max(axis=axis, keepdims=True))
-    return weights / weights.sum(axis=axis, keepdims=True)
+    weights = np.subtract(scores, scores.max(axis=axis, keepdims=True), dtype=float)
+    np.exp(weights, out=weights)
+    weights /= weights.sum(axis=axis, keepdims=True)
+    return weights
 
 
 @cache

@@ -2,8 +2,8 @@
 
 Rows are binned once and packed into blocks of arrays, so a pass costs no per-row conversion. Fits on the same rows and
 bins share their blocks, and add only their own scores. Blocks are spread over the cluster and never change in place:
-new scores are written to the shared scratch folder as a new table. A lost executor therefore only means that some
-blocks are read again.
+new scores make a new cached table, and now and then one is written to the shared scratch folder. A lost executor
+therefore only means that some blocks are read again and brought up to date.
 """
 
 import gc
@@ -12,15 +12,13 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
-from functools import cache
-from itertools import groupby
-from operator import attrgetter
+from functools import cache, partial
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.workspace import ScratchFolder
@@ -33,9 +31,11 @@ BYTES_PER_CELL = 32
 CELLS_PER_PART = 2**16
 FAN_IN = 64
 # Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
-# that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per shard for the job itself.
-REWRITE_COST_PER_ROW = 100
-REWRITE_COST_PER_SHARD = 6_000_000
+# that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per shard for the step itself.
+REWRITE_COST_PER_ROW = 2
+REWRITE_COST_PER_SHARD = 700_000
+# One rewrite in this many goes to the shared folder, which bounds the lineage and the work lost with an executor.
+REWRITES_PER_CHECKPOINT = 20
 
 _PARCEL_FIELDS = pa.schema({"fit": pa.int32(), "part": pa.int32(), "payload": pa.binary()})
 PARCEL_SCHEMA = from_arrow_schema(_PARCEL_FIELDS)
@@ -97,39 +97,54 @@ class BlockTable(AbstractContextManager):
 
     def __init__(self, blocks: DataFrame, n_shards: int):
         self._n_shards = n_shards
-        self._n_cores = blocks.sparkSession.sparkContext.defaultParallelism
-        self._blocks = blocks.persist()
+        self._context = blocks.sparkSession.sparkContext
+        self._n_cores = self._context.defaultParallelism
+        self._blocks = blocks
+        self._cached = _persisted(blocks.rdd.map(lambda row: pickle.loads(row.payload)))
+        self._superseded: list[RDD] = []
+        self._updates: list[Broadcast] = []
         self._folder: ScratchFolder | None = None
 
     def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, Sums]:
         """Run one pass for all the fits together."""
-        n_cells = sum(summary.n_cells for summary in summaries.values())
+        sizes = {fit: summary.n_cells for fit, summary in summaries.items()}
+        n_cells = sum(sizes.values())
         is_shuffled = self._n_shards * n_cells * BYTES_PER_CELL > MAX_COLLECTED_BYTES
         part_cells = CELLS_PER_PART if is_shuffled else n_cells
+        keys = [(fit, part) for fit, size in sizes.items() for part in range(math.ceil(size / part_cells))]
+        places = {key: place for place, key in enumerate(keys)}
 
-        def sum_blocks(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
-            for fit, (cells, figures) in _sum_blocks((block.payload for block in blocks), summaries).items():
-                bounds = np.searchsorted(cells, np.arange(0, summaries[fit].n_cells + part_cells, part_cells))
+        def sum_blocks(blocks: Iterator[SharedBlock]) -> Iterator[Parcel]:
+            _prepare_worker()
+            for fit, (cells, figures) in _sum_blocks(blocks, summaries).items():
+                bounds = np.searchsorted(cells, np.arange(0, sizes[fit] + part_cells, part_cells))
                 for part, span in enumerate(map(slice, bounds, bounds[1:])):
                     yield Parcel(fit, part, _narrowed(Sums(cells[span] - part * part_cells, figures[:, span])))
 
-        def add_up(partials: Iterable[Parcel]) -> Iterator[Parcel]:
-            for (fit, part), own in groupby(partials, attrgetter("fit", "part")):
-                total = _Total(min(part_cells, summaries[fit].n_cells))
-                for partial in own:
-                    total.add(partial.payload)
-                yield Parcel(fit, part, total.sums())
+        def address(n_groups: int, shard: int, addends: Iterator[Parcel]) -> Iterator[tuple[int, Parcel]]:
+            return ((places[addend.fit, addend.part] * n_groups + shard % n_groups, addend) for addend in addends)
 
-        partials = _map_parcels(self._blocks, sum_blocks)
+        def add_up(addends: Iterable[Parcel]) -> Iterator[Parcel]:
+            totals: dict[tuple[int, int], _Total] = {}
+            for fit, part, sums in addends:
+                totals.setdefault((fit, part), _Total(min(part_cells, sizes[fit]))).add(sums)
+            return (Parcel(*key, totals.pop(key).sums()) for key in sorted(totals))
+
+        def merge(addressed: Iterator[tuple[int, Parcel]]) -> Iterator[Parcel]:
+            _prepare_worker()
+            return add_up(addend for _, addend in addressed)
+
+        partials = self._cached.mapPartitions(sum_blocks)
         n_versions = self._n_shards if is_shuffled else 1
         while n_versions > 1:
             n_versions = math.ceil(n_versions / FAN_IN)
-            grouped = partials.withColumn("group", F.spark_partition_id() % n_versions)
-            grouped = grouped.repartition(self._n_cores, "fit", "part", "group").drop("group")
-            partials = _map_parcels(grouped.sortWithinPartitions("fit", "part"), add_up)
+            addressed = partials.mapPartitionsWithIndex(partial(address, n_versions))
+            partials = addressed.partitionBy(min(self._n_cores, len(keys) * n_versions), int).mapPartitions(merge)
+        collected = partials.collect()
+        self._drop_superseded()
 
         parts = defaultdict(list)
-        for fit, part, (cells, figures) in add_up(_collect(partials)):
+        for fit, part, (cells, figures) in add_up(collected):
             parts[fit].append(Sums(cells + part * part_cells, figures))
         return {fit: Sums.joined(parts[fit] or [summary.of(None)]) for fit, summary in summaries.items()}
 
@@ -138,29 +153,53 @@ class BlockTable(AbstractContextManager):
         return REWRITE_COST_PER_SHARD * self._n_shards + REWRITE_COST_PER_ROW * n_rows
 
     def rewrite(self, rescore: Mapping[int, Callable[[Block], np.ndarray]]) -> None:
-        """Replace the table by one with new scores for the given fits. Other fits are dropped."""
-
-        def update(blocks: Iterator[Parcel]) -> Iterator[Parcel]:
-            updated = (block._replace(payload=_rescored(block.payload, rescore)) for block in blocks)
-            return (block for block in updated if block.payload.scores)
-
-        spark = self._blocks.sparkSession
-        folder = ScratchFolder(spark, "training-blocks")
-        _map_parcels(self._blocks, update).write.parquet(f"{folder.path}/blocks")
-        self.close()
-        stored = spark.read.schema(PARCEL_SCHEMA).parquet(f"{folder.path}/blocks")
-        self._blocks = stored.coalesce(self._n_shards).persist()
-        self._folder = folder
+        """Replace the table by one with new scores for the given fits. Other fits are dropped.
+
+        Unless a checkpoint is due, the next pass computes the new table as it reads it.
+        """
+        update = self._context.broadcast(rescore)
+        self._updates.append(update)
+        updated = self._cached.map(lambda shared: _rescored(shared, update.value)).filter(lambda shared: shared.scores)
+        if len(self._updates) < REWRITES_PER_CHECKPOINT:
+            self._superseded.append(self._cached)
+        else:
+            folder = ScratchFolder(self._blocks.sparkSession, "training-blocks")
+            updated.map(_Compressed.of).saveAsPickleFile(f"{folder.path}/blocks", batchSize=1)
+            self.close()
+            self._folder = folder
+            updated = self._context.pickleFile(f"{folder.path}/blocks", 1).coalesce(self._n_shards)
+            updated = updated.map(_Compressed.restored)
+        self._cached = _persisted(updated)
 
     def close(self) -> None:
-        self._blocks.unpersist()
+        self._cached.unpersist()
+        self._drop_superseded()
+        while self._updates:
+            self._updates.pop().destroy()
         if self._folder:
             self._folder.discard()
 
+    def _drop_superseded(self) -> None:
+        while self._superseded:
+            self._superseded.pop().unpersist()
+
     def __exit__(self, *error) -> None:
         self.close()
 
 
+class _Compressed(NamedTuple):
+    size: int
+    data: bytes
+
+    @staticmethod
+    def of(value: Any) -> "_Compressed":
+        pickled = pickle.dumps(value, protocol=5)
+        return _Compressed(len(pickled), pa.compress(pickled, "zstd", asbytes=True))
+
+    def restored(self) -> Any:
+        return pickle.loads(pa.decompress(self.data, self.size, "zstd"))
+
+
 class _Total:
     """Adds up sums. They are spread into a dense array only once there is a second addend."""
 
@@ -206,24 +245,9 @@ def _narrowed(sums: Sums) -> Sums:
     return Sums(sums.cells.astype(np.int32), sums.figures.astype(np.int32) if fits_32_bits else sums.figures)
 
 
-def _map_parcels(table: DataFrame, step: Callable[[Iterator[Parcel]], Iterator[Parcel]]) -> DataFrame:
-    """Apply `step` to each partition's parcels."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _prepare_worker()
-        return (parcel.to_arrow() for parcel in step(_unpack(batches)))
-
-    return table.mapInArrow(run, PARCEL_SCHEMA)
-
-
-def _collect(table: DataFrame) -> list[Parcel]:
-    return sorted(_unpack(table.toArrow().to_batches()), key=attrgetter("fit", "part"))
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
-    for batch in batches:
-        for fit, part, payload in zip(batch["fit"].to_pylist(), batch["part"].to_pylist(), batch["payload"]):
-            yield Parcel(fit, part, pickle.loads(payload.as_buffer()))
+def _persisted(blocks: RDD) -> RDD:
+    """The blocks are pickled already. A serialized storage level would also compress and expand them for each pass."""
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 @cache

@@ -4,13 +4,13 @@ The method is that of Chen and Guestrin (KDD 2016). Derivatives are summed as fi
 and with them the trees, are the same under any partitioning and in any order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 
-from larder.models.routing import Forest, Router, gather, softmax
+from larder.models.routing import Forest, Router, gather, softmax, walk_columns
 from larder.training.blocks import Block, Sums
 from larder.training.params import BoostingParams
 
@@ -19,6 +19,9 @@ from larder.training.params import BoostingParams
 UNITS = 2**16
 HESSIAN_BITS = 31
 MIN_GAIN = 1e-6
+# Trees are walked by whole columns in blocks of at least this many rows, if they have at most this many nodes each.
+MIN_WALKED_ROWS = 2**13
+MAX_WALKED_NODES = 384
 
 # The best split of a node. `total` and `left` hold sums of the first and second derivative; no split has cut 0.
 SPLIT = np.dtype(
@@ -51,13 +54,34 @@ class RecentTrees:
             scores[-self.n_outputs :] += leaves.reshape(-1, self.n_outputs, len(by_row)).sum(axis=0)
             yield rows, scores, nodes[self.n_finished :]
 
+    def evaluate(self, block: Block, per_node: np.ndarray) -> tuple[np.ndarray, Iterable[np.ndarray]]:
+        """The current scores of a whole block, and for each unfinished tree `per_node` at the nodes reached."""
+        roots, n_rows = self.forest.roots, len(block.labels)
+        if n_rows < MIN_WALKED_ROWS or len(self.leaf_values) > MAX_WALKED_NODES * len(roots):
+            _, scores, nodes = zip(*self.route(block))
+            return np.concatenate(scores, axis=1), gather(per_node, np.concatenate(nodes, axis=1))
+
+        def walk(root: int, values: np.ndarray) -> np.ndarray:
+            return walk_columns(self.forest, root, block.bins, self.n_bins, values)
+
+        scores = block.scores
+        if self.n_finished or scores is None:
+            scores = np.zeros((self.n_classes, n_rows))
+            for tree, root in enumerate(roots[: self.n_finished]):
+                scores[tree % self.n_outputs - self.n_outputs] += walk(root, self.leaf_values)
+            if block.scores is not None:
+                scores += block.scores
+        return scores, (walk(root, per_node) for root in roots[self.n_finished :])
+
     def scores(self, block: Block) -> np.ndarray:
-        return np.concatenate([scores for _, scores, _ in self.route(block)], axis=1)
+        return self.evaluate(block, self.leaf_values)[0]
 
     def derivatives(self, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and second derivative of the log loss by each score that has trees, as outputs x rows."""
-        probability = softmax(scores, axis=0)[-self.n_outputs :]
         is_true = np.arange(self.n_classes - self.n_outputs, self.n_classes)[:, None] == labels
+        return self.derivatives_at(softmax(scores, axis=0)[-self.n_outputs :], is_true)
+
+    def derivatives_at(self, probability: np.ndarray, is_true: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return probability - is_true, (1 if self.n_outputs == 1 else 2) * probability * (1 - probability)
 
 
@@ -83,19 +107,19 @@ class NodeHistograms:
         trees, packed_sums = self.trees, np.zeros(self.n_cells, np.int64)
         first_cell = np.full(len(trees.leaf_values), -1)
         first_cell[self.nodes] = np.arange(0, self.n_cells, self.features.shape[1] * trees.n_bins)
-        feature_starts = trees.n_bins * np.arange(self.features.shape[1])[:, None]
-        for rows, scores, nodes in trees.route(block) if block else []:
-            gradient, hessian = trees.derivatives(scores, block.labels[rows])
-            packed = (np.rint(gradient * UNITS) * 2**HESSIAN_BITS + np.ceil(hessian * UNITS)).astype(np.int64)
-            starts = gather(first_cell, nodes)
-            is_counted = starts >= 0
-            if self.subsample < 1:
-                is_counted &= self.row_seeds[:, None] * block.draws[rows] < int(self.subsample * 2**32)
-            for tree, features in enumerate(self.features):
-                counted = np.flatnonzero(is_counted[tree])
-                cells = feature_starts + gather(starts[tree], counted)
-                cells += block.bins[features, rows].take(counted, axis=1)
-                np.add.at(packed_sums, cells.ravel(), np.tile(gather(packed[tree], counted), len(features)))
+        if block:
+            scores, first_cells = trees.evaluate(block, first_cell)
+            probabilities = softmax(scores, axis=0)
+            for tree, starts in enumerate(first_cells):
+                code, is_counted = trees.n_classes - trees.n_outputs + tree, starts >= 0
+                if self.subsample < 1:
+                    is_counted &= self.row_seeds[tree] * block.draws < int(self.subsample * 2**32)
+                counted = np.asarray if is_counted.all() else partial(gather, positions=np.flatnonzero(is_counted))
+                gradient, hessian = trees.derivatives_at(counted(probabilities[code]), counted(block.labels) == code)
+                packed = (np.rint(gradient * UNITS) * 2**HESSIAN_BITS + np.ceil(hessian * UNITS)).astype(np.int64)
+                starts = counted(starts)
+                for place, feature in enumerate(self.features[tree].tolist()):
+                    np.add.at(packed_sums[place * trees.n_bins :], starts + counted(block.bins[feature]), packed)
         is_filled = packed_sums != 0
         is_filled[:: trees.n_bins] = True
         cells = np.flatnonzero(is_filled)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.models.routing import softmax
 from larder.operators.sampling import stored_draws
 from larder.sources.tables import small_table
-from larder.training import blocks, boosting, data
+from larder.training import blocks, boosting, data, histograms
 from larder.training.blocks import BlockTable
 from larder.training.boosting import Fit, fit_model, fit_resumable, fit_together
 from larder.training.data import TrainingData
@@ -157,6 +157,58 @@ def test_losing_the_cached_blocks_changes_nothing(spark, monkeypatch):
     assert fit_model(table, NAMES, "label", SMALL).nodes.equals(expected.nodes)
 
 
+def test_blocks_are_rebuilt_from_the_last_checkpoint_and_the_later_updates(spark, monkeypatch):
+    table, context = as_table(spark, *noisy_rows()), spark.sparkContext._jsc
+    others = set(context.getPersistentRDDs())
+    expected, summarise = fit_model(table, NAMES, "label", SMALL), BlockTable.summarise
+
+    def summarise_after_a_loss(self, summaries):
+        for number, cached in context.getPersistentRDDs().items():
+            if number not in others:
+                cached.unpersist(True)
+        return summarise(self, summaries)
+
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 0)
+    monkeypatch.setattr(blocks, "REWRITES_PER_CHECKPOINT", 2)
+    assert fit_model(table, NAMES, "label", SMALL).nodes.equals(expected.nodes)
+    assert set(context.getPersistentRDDs()) <= others
+    monkeypatch.setattr(BlockTable, "summarise", summarise_after_a_loss)
+    assert fit_model(table, NAMES, "label", SMALL).nodes.equals(expected.nodes)
+
+
+def test_passes_over_large_shards_evaluate_no_finished_tree_and_write_no_table(spark, monkeypatch):
+    n_finished, summarise = [], BlockTable.summarise
+
+    def counting(table, summaries):
+        n_finished.append(summaries[0].trees.n_finished)
+        return summarise(table, summaries)
+
+    monkeypatch.setattr(BlockTable, "summarise", counting)
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 0)
+    monkeypatch.setattr(blocks, "ScratchFolder", lambda *arguments: pytest.fail("the blocks were written"))
+    fit_model(as_table(spark, *noisy_rows()), NAMES, "label", SMALL)
+    assert set(n_finished) == {0}
+
+
+@pytest.mark.parametrize("n_classes, max_bins", [(2, 256), (3, 300)])
+def test_walking_trees_by_columns_gives_the_same_sums_as_routing_rows(spark, monkeypatch, n_classes, max_bins):
+    summarise = BlockTable.summarise
+
+    def comparing(table, summaries):
+        ((_, block),) = table._cached.first().seen_by([0])
+        routed = summaries[0].of(block)
+        with monkeypatch.context() as patch:
+            patch.setattr(histograms, "MIN_WALKED_ROWS", 0)
+            assert all(map(np.array_equal, summaries[0].of(block), routed))
+        return summarise(table, summaries)
+
+    monkeypatch.setattr(BlockTable, "summarise", comparing)
+    monkeypatch.setattr(blocks, "REWRITE_COST_PER_SHARD", 1500)
+    values, labels = noisy_rows()
+    table = as_table(spark, values, np.minimum(labels, n_classes - 1))
+    fit_model(table, NAMES, "label", replace(SAMPLED, max_bins=max_bins))
+
+
 def test_a_resumed_fit_repeats_no_pass_and_reaches_the_same_model(spark, tmp_path, monkeypatch):
     table = TrainingData(stored_draws(as_table(spark, *noisy_rows())), NAMES, "label")
     ((_, straight),) = fit_together(table, [Fit(SAMPLED)])
