@@ -24,10 +24,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from larder.workspace import ScratchFolder
 
 BLOCK_ROWS = 2**15
-# Partial sums are added up by the application itself only below this total size. Above it they are shuffled in parts,
-# in as many steps as it takes for no task to add up more than about FAN_IN versions of a part.
-MAX_COLLECTED_BYTES = 96 * 2**20
-BYTES_PER_CELL = 32
+# A fit runs hundreds of passes, so the application itself adds up the partial sums of two shards, and of further ones
+# only below this size. Above it they are shuffled in parts, in as many steps as it takes for no task to add up more
+# than about FAN_IN versions of a part, and a single total is collected.
+MAX_COLLECTED_BYTES = 2**20
+BYTES_PER_CELL = 8
 CELLS_PER_PART = 2**16
 FAN_IN = 64
 # Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
@@ -109,7 +110,7 @@ class BlockTable(AbstractContextManager):
         """Run one pass for all the fits together."""
         sizes = {fit: summary.n_cells for fit, summary in summaries.items()}
         n_cells = sum(sizes.values())
-        is_shuffled = self._n_shards * n_cells * BYTES_PER_CELL > MAX_COLLECTED_BYTES
+        is_shuffled = (self._n_shards - 2) * n_cells * BYTES_PER_CELL > MAX_COLLECTED_BYTES
         part_cells = CELLS_PER_PART if is_shuffled else n_cells
         keys = [(fit, part) for fit, size in sizes.items() for part in range(math.ceil(size / part_cells))]
         places = {key: place for place, key in enumerate(keys)}
@@ -140,7 +141,7 @@ class BlockTable(AbstractContextManager):
             n_versions = math.ceil(n_versions / FAN_IN)
             addressed = partials.mapPartitionsWithIndex(partial(address, n_versions))
             partials = addressed.partitionBy(min(self._n_cores, len(keys) * n_versions), int).mapPartitions(merge)
-        collected = partials.collect()
+        collected = map(_expanded, partials.map(_condensed).collect())
         self._drop_superseded()
 
         parts = defaultdict(list)
@@ -245,6 +246,23 @@ def _narrowed(sums: Sums) -> Sums:
     return Sums(sums.cells.astype(np.int32), sums.figures.astype(np.int32) if fits_32_bits else sums.figures)
 
 
+def _condensed(parcel: Parcel) -> Parcel:
+    """Compress sums without loss. Gaps between cells and most figures are small, so their high bytes are zeros."""
+    cells, figures = parcel.payload
+    figures = figures + np.int64(0)
+    words = np.vstack([np.diff(cells, prepend=0), figures.view(np.int64)]).ravel()
+    sign_last = (words << 1) ^ (words >> 63)
+    byte_planes = sign_last.view(np.uint8).reshape(-1, 8).T.copy()
+    return parcel._replace(payload=_Compressed.of((byte_planes, len(figures), figures.dtype)))
+
+
+def _expanded(parcel: Parcel) -> Parcel:
+    byte_planes, n_figures, dtype = parcel.payload.restored()
+    sign_last = np.stack(byte_planes, axis=1).view(np.uint64).reshape(1 + n_figures, -1)
+    words = ((sign_last >> 1) ^ -(sign_last & 1)).view(np.int64)
+    return parcel._replace(payload=Sums(np.cumsum(words[0]), words[1:].view(dtype)))
+
+
 def _persisted(blocks: RDD) -> RDD:
     """The blocks are pickled already. A serialized storage level would also compress and expand them for each pass."""
     return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)

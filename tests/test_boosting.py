@@ -18,6 +18,7 @@ from larder.training.params import BoostingParams
 from larder.training.refresh import refresh_leaves
 from tests.builders import INF, NAN, TreeWalker, random_model
 from tests.compare import assert_same_rows
+from tests.traffic import measured_traffic
 
 NAMES = ("x", "y", "z")
 SCHEMA = "x double, y double, z double, label int"
@@ -209,6 +210,38 @@ def test_walking_trees_by_columns_gives_the_same_sums_as_routing_rows(spark, mon
     fit_model(table, NAMES, "label", replace(SAMPLED, max_bins=max_bins))
 
 
+def collected_bytes(table: TrainingData, fits: list[Fit], n_shards: int, monkeypatch) -> int:
+    monkeypatch.setattr(data, "MIN_SHARD_ROWS", 10**9)
+    monkeypatch.setattr(data, "MAX_SHARD_ROWS", len(fits) * table.n_rows[0] // n_shards)
+    table.binning()
+    with measured_traffic(table.spark) as traffic:
+        dict(fit_together(table, fits))
+    return traffic.collected
+
+
+@pytest.mark.parametrize("n_features, n_fits", [(32, 1), (8, 4)])
+def test_more_shards_send_no_more_histograms_to_the_application(spark, monkeypatch, n_features, n_fits):
+    names = [f"x{number}" for number in range(n_features)]
+    values = (F.xxhash64("id", F.lit(name)).cast("double").alias(name) for name in names)
+    table = TrainingData(spark.range(8000).select(*values, F.expr("id % 5 AS label")), names, "label")
+    fits = [Fit(BoostingParams(n_estimators=2, max_depth=2))] * n_fits
+    assert collected_bytes(table, fits, 8, monkeypatch) <= collected_bytes(table, fits, 2, monkeypatch)
+
+
+@pytest.mark.parametrize(
+    "figures",
+    [
+        np.array([[0, -1, 2**63 - 1], [-(2**63), 1, 2**31]]),
+        np.array([[-5, 7, -(2**31)]], np.int32),
+        np.array([[0.1, -1e300, INF]] * 3),
+        np.empty((2, 0), np.int64),
+    ],
+)
+def test_collected_sums_arrive_unchanged(figures):
+    sums = blocks.Sums(np.array([0, 300, 2**30], np.int32)[: figures.shape[1]], figures)
+    assert all(map(np.array_equal, blocks._expanded(blocks._condensed(blocks.Parcel(0, 0, sums))).payload, sums))
+
+
 def test_a_resumed_fit_repeats_no_pass_and_reaches_the_same_model(spark, tmp_path, monkeypatch):
     table = TrainingData(stored_draws(as_table(spark, *noisy_rows())), NAMES, "label")
     ((_, straight),) = fit_together(table, [Fit(SAMPLED)])
