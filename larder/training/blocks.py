@@ -9,10 +9,11 @@ therefore only means that some blocks are read again and brought up to date.
 import gc
 import math
 import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
@@ -24,13 +25,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from larder.workspace import ScratchFolder
 
 BLOCK_ROWS = 2**15
-# A fit runs hundreds of passes, so the application itself adds up the partial sums of two shards, and of further ones
-# only below this size. Above it they are shuffled in parts, in as many steps as it takes for no task to add up more
-# than about FAN_IN versions of a part, and a single total is collected.
+# A fit runs hundreds of passes, so the application itself adds up the partial sums of two shards, and of a few more
+# below this size. All others are shuffled in parts, in as many steps as it takes for no task to add up more than about
+# FAN_IN versions of a part. The totals stay on the executors, and only what follows from them is collected.
+MAX_COLLECTED_SHARDS = 4
 MAX_COLLECTED_BYTES = 2**20
 BYTES_PER_CELL = 8
 CELLS_PER_PART = 2**16
 FAN_IN = 64
+# A pass that builds on earlier ones reads their shuffled sums again: at most this many cells for each that it saves.
+MAX_REREAD_CELLS = 6
 # Finished trees are evaluated again in every pass until their scores are stored with the blocks. Storing is due once
 # that has cost as much as a rewrite, which is priced in tree evaluations: per row, and per shard for the step itself.
 REWRITE_COST_PER_ROW = 2
@@ -84,14 +88,37 @@ class Sums(NamedTuple):
         return Sums(*(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
 
 
+class Part(Protocol):
+    """Consecutive cells of a summary, from whose total a result follows without the other cells."""
+
+    n_cells: int
+
+    def completed(self, total: Sums, earlier: Any) -> Any:
+        """All that follows from the total and from the same part of the pass before, as that was completed."""
+
+    def result(self, completed: Any) -> Any:
+        """The little that the application needs to know of it."""
+
+
 class Summary(Protocol):
-    """What one fit needs from a pass: sums that add up over blocks."""
+    """What one fit needs from a pass: sums that add up over blocks, in `parts` that are in the order of their cells."""
 
     n_cells: int
+    parts: Mapping[int, Part]
+    builds_on_earlier: bool
 
     def of(self, block: Block | None) -> Sums:
         """The sums of a block, or those of no rows at all."""
 
+    def add_to(self, figures: np.ndarray, block: Block) -> None:
+        """Add the sums of a block to a dense array of figures x cells."""
+
+    def standalone(self) -> "Summary":
+        """A summary with the same results that needs nothing from the pass before."""
+
+    def divided(self, part_cells: int) -> "Summary":
+        """The same in several parts, of about `part_cells` each unless they must match those of another pass."""
+
 
 class BlockTable(AbstractContextManager):
     """The blocks of one or more fits, with the rows divided into `n_shards` partitions."""
@@ -105,49 +132,27 @@ class BlockTable(AbstractContextManager):
         self._superseded: list[RDD] = []
         self._updates: list[Broadcast] = []
         self._folder: ScratchFolder | None = None
-
-    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, Sums]:
-        """Run one pass for all the fits together."""
-        sizes = {fit: summary.n_cells for fit, summary in summaries.items()}
-        n_cells = sum(sizes.values())
-        is_shuffled = (self._n_shards - 2) * n_cells * BYTES_PER_CELL > MAX_COLLECTED_BYTES
-        part_cells = CELLS_PER_PART if is_shuffled else n_cells
-        keys = [(fit, part) for fit, size in sizes.items() for part in range(math.ceil(size / part_cells))]
-        places = {key: place for place, key in enumerate(keys)}
-
-        def sum_blocks(blocks: Iterator[SharedBlock]) -> Iterator[Parcel]:
-            _prepare_worker()
-            for fit, (cells, figures) in _sum_blocks(blocks, summaries).items():
-                bounds = np.searchsorted(cells, np.arange(0, sizes[fit] + part_cells, part_cells))
-                for part, span in enumerate(map(slice, bounds, bounds[1:])):
-                    yield Parcel(fit, part, _narrowed(Sums(cells[span] - part * part_cells, figures[:, span])))
-
-        def address(n_groups: int, shard: int, addends: Iterator[Parcel]) -> Iterator[tuple[int, Parcel]]:
-            return ((places[addend.fit, addend.part] * n_groups + shard % n_groups, addend) for addend in addends)
-
-        def add_up(addends: Iterable[Parcel]) -> Iterator[Parcel]:
-            totals: dict[tuple[int, int], _Total] = {}
-            for fit, part, sums in addends:
-                totals.setdefault((fit, part), _Total(min(part_cells, sizes[fit]))).add(sums)
-            return (Parcel(*key, totals.pop(key).sums()) for key in sorted(totals))
-
-        def merge(addressed: Iterator[tuple[int, Parcel]]) -> Iterator[Parcel]:
-            _prepare_worker()
-            return add_up(addend for _, addend in addressed)
-
-        partials = self._cached.mapPartitions(sum_blocks)
-        n_versions = self._n_shards if is_shuffled else 1
-        while n_versions > 1:
-            n_versions = math.ceil(n_versions / FAN_IN)
-            addressed = partials.mapPartitionsWithIndex(partial(address, n_versions))
-            partials = addressed.partitionBy(min(self._n_cores, len(keys) * n_versions), int).mapPartitions(merge)
-        collected = map(_expanded, partials.map(_condensed).collect())
+        self._collected: dict[tuple[int, int], Any] = {}
+        self._shuffled: _ShuffledPasses | None = None
+
+    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, list]:
+        """Run one pass for all the fits together. Returns the results of each one's parts."""
+        standalone = {fit: summary.standalone() for fit, summary in summaries.items()}
+        collectable = summaries if self._collected else standalone
+        n_bytes = (self._n_shards - 2) * _count_cells(collectable) * BYTES_PER_CELL
+        if self._n_shards <= MAX_COLLECTED_SHARDS and n_bytes <= MAX_COLLECTED_BYTES:
+            results = self._collect_sums(collectable)
+        else:
+            n_saved = _count_cells(standalone) - _count_cells(summaries)
+            if not self._shuffled or self._shuffled.n_cells > MAX_REREAD_CELLS * n_saved:
+                self._shuffled, self._collected = _ShuffledPasses(self._n_shards, self._n_cores), {}
+                summaries = standalone
+            results = self._shuffled.run(self._cached, summaries)
         self._drop_superseded()
-
-        parts = defaultdict(list)
-        for fit, part, (cells, figures) in add_up(collected):
-            parts[fit].append(Sums(cells + part * part_cells, figures))
-        return {fit: Sums.joined(parts[fit] or [summary.of(None)]) for fit, summary in summaries.items()}
+        by_fit = {fit: [] for fit in summaries}
+        for fit, _, result in results:
+            by_fit[fit].append(result)
+        return by_fit
 
     def rewrite_cost(self, n_rows: int) -> int:
         """How many evaluations of a tree on a row take as long as rewriting `n_rows` rows."""
@@ -174,12 +179,19 @@ class BlockTable(AbstractContextManager):
 
     def close(self) -> None:
         self._cached.unpersist()
+        self._shuffled = None
         self._drop_superseded()
         while self._updates:
             self._updates.pop().destroy()
         if self._folder:
             self._folder.discard()
 
+    def _collect_sums(self, summaries: Mapping[int, Summary]) -> list[Parcel]:
+        parts = _parts_of(summaries)
+        addends = self._cached.mapPartitions(partial(_sum_blocks, summaries)).map(_condensed).collect()
+        self._shuffled, self._collected = None, _completed(parts, map(_expanded, addends), self._collected)
+        return _results(parts, self._collected)
+
     def _drop_superseded(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
@@ -188,6 +200,48 @@ class BlockTable(AbstractContextManager):
         self.close()
 
 
+class _ShuffledPasses:
+    """Passes that build on one another. A part goes to the same partition in all, and meets its earlier sums there."""
+
+    def __init__(self, n_shards: int, n_cores: int):
+        self.n_cells = 0
+        self._n_shards = n_shards
+        self._n_cores = n_cores
+        self._n_tasks = 0
+        self._places: dict[tuple[int, int], int] = {}
+        self._parts: list[dict[tuple[int, int], Part]] = []
+        self._addends: list[RDD] = []
+
+    def run(self, blocks: RDD, summaries: Mapping[int, Summary]) -> list[Parcel]:
+        """Add a pass, and collect the results of its parts."""
+        summaries = {fit: summary.divided(CELLS_PER_PART) for fit, summary in summaries.items()}
+        building = {fit for fit, summary in summaries.items() if summary.builds_on_earlier}
+        parts = [{key: part for key, part in earlier.items() if key[0] in building} for earlier in self._parts]
+        parts.append(_parts_of(summaries))
+        for key in parts[-1]:
+            self._places.setdefault(key, len(self._places))
+        self._n_tasks = self._n_tasks or min(self._n_cores, len(self._places))
+        self._addends.append(self._shuffle(blocks.mapPartitions(partial(_sum_blocks, summaries)), parts[-1]))
+        self._parts = parts
+        self.n_cells += _count_cells(summaries)
+        # All have the same partitioner, so the union reads their partitions in turn, without another shuffle.
+        return blocks.context.union(self._addends).values().mapPartitions(partial(_conclude, parts)).collect()
+
+    def _shuffle(self, partials: RDD, parts: Mapping[tuple[int, int], Part]) -> RDD:
+        """Bring at most FAN_IN addends of each part to its place, as pairs of the pass's number and the addend."""
+        places, number = dict(self._places), len(self._addends)
+
+        def address(n_groups: int, shard: int, addends: Iterator[Parcel]) -> Iterator[tuple[int, tuple[int, Parcel]]]:
+            return ((places[own.fit, own.part] * n_groups + shard % n_groups, (number, own)) for own in addends)
+
+        n_versions = self._n_shards
+        while (n_versions := math.ceil(n_versions / FAN_IN)) > 1:
+            addressed = partials.mapPartitionsWithIndex(partial(address, n_versions))
+            numbered = addressed.partitionBy(min(self._n_cores, len(parts) * n_versions), int).values()
+            partials = numbered.values().mapPartitions(partial(_add_up, parts))
+        return partials.mapPartitionsWithIndex(partial(address, 1)).partitionBy(self._n_tasks, int)
+
+
 class _Compressed(NamedTuple):
     size: int
     data: bytes
@@ -214,27 +268,74 @@ class _Total:
         if self._first is None:
             self._first = sums
             return
+        for total, addends in zip(self.dense(), sums.figures):
+            np.add.at(total, sums.cells, addends)
+        self._filled[sums.cells] = True
+
+    def dense(self) -> np.ndarray:
+        """The total so far as figures x cells, which may be added to in place."""
         if self._dense is None:
-            self._dense = np.zeros((len(sums.figures), self._n_cells), sums.figures.dtype)
+            self._dense = np.zeros((len(self._first.figures), self._n_cells), self._first.figures.dtype)
             self._filled = np.zeros(self._n_cells, bool)
             self.add(self._first)
-        self._filled[sums.cells] = True
-        for total, addends in zip(self._dense, sums.figures):
-            np.add.at(total, sums.cells, addends)
+        return self._dense
 
     def sums(self) -> Sums:
         if self._dense is None:
             return self._first
-        cells = np.flatnonzero(self._filled)
+        cells = np.flatnonzero(self._filled | self._dense.any(axis=0))
         return Sums(cells, self._dense.take(cells, axis=1))
 
 
-def _sum_blocks(blocks: Iterable[SharedBlock], summaries: Mapping[int, Summary]) -> dict[int, Sums]:
+def _count_cells(summaries: Mapping[int, Summary]) -> int:
+    return sum(summary.n_cells for summary in summaries.values())
+
+
+def _parts_of(summaries: Mapping[int, Summary]) -> dict[tuple[int, int], Part]:
+    return {(fit, number): part for fit, summary in summaries.items() for number, part in summary.parts.items()}
+
+
+def _sum_blocks(summaries: Mapping[int, Summary], blocks: Iterable[SharedBlock]) -> Iterator[Parcel]:
+    _prepare_worker()
     totals: dict[int, _Total] = {}
     for shared in blocks:
         for fit, block in shared.seen_by(summaries):
-            totals.setdefault(fit, _Total(summaries[fit].n_cells)).add(summaries[fit].of(block))
-    return {fit: total.sums() for fit, total in totals.items()}
+            if fit in totals:
+                summaries[fit].add_to(totals[fit].dense(), block)
+            else:
+                totals[fit] = _Total(summaries[fit].n_cells)
+                totals[fit].add(summaries[fit].of(block))
+    for fit, summary in summaries.items():
+        cells, figures = totals.pop(fit).sums() if fit in totals else summary.of(None)
+        firsts = np.cumsum([0, *(part.n_cells for part in summary.parts.values())])
+        bounds = np.searchsorted(cells, firsts)
+        for part, first, span in zip(summary.parts, firsts, map(slice, bounds, bounds[1:])):
+            yield Parcel(fit, part, _narrowed(Sums(cells[span] - first, figures[:, span])))
+
+
+def _add_up(parts: Mapping[tuple[int, int], Part], addends: Iterable[Parcel]) -> Iterator[Parcel]:
+    totals: dict[tuple[int, int], _Total] = {}
+    for fit, part, sums in addends:
+        totals.setdefault((fit, part), _Total(parts[fit, part].n_cells)).add(sums)
+    return (Parcel(*key, totals.pop(key).sums()) for key in sorted(totals))
+
+
+def _completed(parts: Mapping[tuple[int, int], Part], addends: Iterable[Parcel], earlier: Mapping) -> dict:
+    totals = _add_up(parts, (addend for addend in addends if (addend.fit, addend.part) in parts))
+    return {(fit, part): parts[fit, part].completed(total, earlier.get((fit, part))) for fit, part, total in totals}
+
+
+def _results(parts: Mapping[tuple[int, int], Part], completed: Mapping[tuple[int, int], Any]) -> list[Parcel]:
+    return [Parcel(*key, parts[key].result(own)) for key, own in completed.items()]
+
+
+def _conclude(passes: Sequence[Mapping[tuple[int, int], Part]], numbered: Iterable[tuple[int, Parcel]]) -> list[Parcel]:
+    """The results of the last pass, from the addends of all the passes in their order."""
+    _prepare_worker()
+    completed = {}
+    for number, group in groupby(numbered, itemgetter(0)):
+        completed[number] = _completed(passes[number], map(itemgetter(1), group), completed.pop(number - 1, {}))
+    return _results(passes[-1], completed.get(len(passes) - 1, {}))
 
 
 def _rescored(shared: SharedBlock, rescore: Mapping[int, Callable[[Block], np.ndarray]]) -> SharedBlock:

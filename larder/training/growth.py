@@ -8,8 +8,7 @@ import pyarrow as pa
 
 from larder.models.ensemble import TreeEnsemble
 from larder.models.routing import Forest
-from larder.training.blocks import Sums
-from larder.training.histograms import NodeHistograms, RecentTrees, best_splits, with_siblings
+from larder.training.histograms import OPEN_NODE, SPLIT, NodeHistograms, RecentTrees
 from larder.training.params import BoostingParams
 
 # Leaf values are multiples of this, so that scores add up exactly in any order.
@@ -60,34 +59,41 @@ class GrowingEnsemble:
         """The finished trees that the stored scores do not include yet."""
         return self.finished_rounds * self._n_outputs - int(self._recent["tree"][0]) if len(self._recent) else 0
 
-    def grow_round(self, max_cells: int) -> Generator[np.ndarray, Sums, None]:
-        """Yield the nodes to `scan` next, with at most about `max_cells` between them, and take their histograms.
+    def grow_round(self, max_cells: int) -> Generator[tuple[np.ndarray, bool], list, None]:
+        """Yield the arguments of the next `scan`, of at most about `max_cells`, and take the splits that it found.
 
-        Of two siblings only the lighter is scanned; the other's histogram is the parent's minus that. A level too wide
-        for that is scanned in parts. Nodes are counted from the round's first, as `settle` may run between scans.
+        Of two siblings only the lighter needs scanning; the other's histogram is the parent's minus that. A level too
+        wide for that is scanned in parts. Nodes are counted from the round's first, as `settle` may run between scans.
         """
         roots = self._add_leaves(self.finished_rounds * self._n_outputs + np.arange(self._n_outputs))
         level, parents, step = np.arange(len(roots)), None, max(1, max_cells // self._node_cells)
-        for _ in range(self.params.max_depth):
-            splits = []
-            for nodes in np.split(level, range(step, len(level), step)):
-                if parents is not None and len(level) <= step:
-                    lighter = yield nodes[: len(nodes) // 2]
-                    histograms = with_siblings(lighter, *parents, self._node_cells, self._n_bins)
-                else:
-                    histograms = yield nodes
-                n_edges = self._n_edges[self._features[self._unfinished["tree"][nodes]]]
-                splits.append(best_splits(histograms, n_edges, self._n_bins, self.params))
-            parent_slots, level = self._split(level, np.concatenate(splits))
-            parents = (histograms, parent_slots) if len(splits) == 1 else None
+        for depth in range(1, self.params.max_depth + 1):
+            nodes, is_whole = np.zeros(len(level), OPEN_NODE), len(level) <= step
+            nodes["node"], nodes["tree"] = level, self._unfinished["tree"][level] % self._n_outputs
+            if parents is not None and is_whole:
+                nodes["parent"], nodes["is_derived"][len(parents) :] = np.tile(parents, 2), True
+            splits = np.zeros(level.max() + 1, SPLIT)
+            for some in np.split(nodes, range(step, len(nodes), step)):
+                for numbers, found in (yield some, is_whole and depth < self.params.max_depth):
+                    splits[numbers] = found
+            parent_slots, children = self._split(level, splits[level])
+            level, parents = children, level[parent_slots] if is_whole else None
             if not len(level):
                 break
         self.finished_rounds += 1
 
-    def scan(self, nodes: np.ndarray) -> NodeHistograms:
+    def scan(self, nodes: np.ndarray, is_continued: bool) -> NodeHistograms:
         own = slice(self.finished_rounds * self._n_outputs, (self.finished_rounds + 1) * self._n_outputs)
-        trees, places = self._as_trees(self._recent), nodes + len(self._recent) - len(self._unfinished)
-        return NodeHistograms(trees, places, self._features[own], self._row_seeds[own], self.params.subsample)
+        return NodeHistograms(
+            self._as_trees(self._recent),
+            nodes,
+            node_parts=np.zeros(len(nodes), np.int8),
+            features=self._features[own],
+            n_edges=self._n_edges[self._features[own]],
+            row_seeds=self._row_seeds[own],
+            params=self.params,
+            is_continued=is_continued,
+        )
 
     def settle(self) -> RecentTrees:
         """Hand over the recently finished trees, whose leaves the caller must now add to the stored scores."""

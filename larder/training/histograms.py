@@ -5,8 +5,9 @@ and with them the trees, are the same under any partitioning and in any order.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,7 +23,12 @@ MIN_GAIN = 1e-6
 # Trees are walked by whole columns in blocks of at least this many rows, if they have at most this many nodes each.
 MIN_WALKED_ROWS = 2**13
 MAX_WALKED_NODES = 384
+# The rows that count for a tree are picked out up to this share. Above it, the others are summed into spare cells.
+MAX_PICKED_SHARE = 0.75
 
+# A node that may split. Nodes and trees are counted from the round's first. The histogram of a derived node is not
+# summed from rows: it is the parent's minus the sibling's.
+OPEN_NODE = np.dtype([("node", "i4"), ("tree", "i4"), ("parent", "i4"), ("is_derived", "?")])
 # The best split of a node. `total` and `left` hold sums of the first and second derivative; no split has cut 0.
 SPLIT = np.dtype(
     [("total", "f8", 2), ("left", "f8", 2), ("gain", "f8"), ("feature", "i2"), ("cut", "i2"), ("missing_left", "?")]
@@ -85,47 +91,133 @@ class RecentTrees:
         return probability - is_true, (1 if self.n_outputs == 1 else 2) * probability * (1 - probability)
 
 
+class LevelHistograms(NamedTuple):
+    """The histograms of some nodes of one level, over all rows."""
+
+    nodes: np.ndarray
+    sums: Sums
+
+    def slots_of(self, nodes: np.ndarray) -> np.ndarray:
+        order = self.nodes.argsort()
+        return order[np.searchsorted(self.nodes, nodes, sorter=order)]
+
+
+class SplitChoice(NamedTuple):
+    """Chooses the splits of some OPEN_NODE records. Derived nodes come last, in the order of their siblings."""
+
+    nodes: np.ndarray
+    n_edges: np.ndarray
+    n_bins: int
+    params: BoostingParams
+
+    @property
+    def n_cells(self) -> int:
+        return int(np.count_nonzero(~self.nodes["is_derived"])) * self.n_edges.shape[1] * self.n_bins
+
+    def completed(self, total: Sums, earlier: LevelHistograms | None) -> LevelHistograms:
+        parents = self.nodes["parent"][self.nodes["is_derived"]]
+        if len(parents):
+            node_cells = self.n_edges.shape[1] * self.n_bins
+            total = with_siblings(total, earlier.sums, earlier.slots_of(parents), node_cells, self.n_bins)
+        return LevelHistograms(self.nodes["node"].copy(), total)
+
+    def result(self, level: LevelHistograms) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes and their SPLIT records."""
+        return level.nodes, best_splits(level.sums, self.n_edges[self.nodes["tree"]], self.n_bins, self.params)
+
+
 @dataclass
 class NodeHistograms:
-    """A request for the derivative sums of some `nodes` of the unfinished round, in cells of nodes x features x bins.
+    """A request for the best splits of some open `nodes`, from derivative sums in cells of nodes x features x bins.
 
-    `features` lists those that each of the round's trees may split on. `row_seeds` has one odd multiplier per tree,
-    which turns a row's draw into that tree's row sample. The first bin of a feature is reported even if it is empty.
+    `features` lists those that each of the round's trees may split on, and `n_edges` their numbers of bin edges.
+    `row_seeds` has one odd multiplier per tree, which turns a row's draw into that tree's row sample. `node_parts`
+    gives each node's part, in ascending order. With `is_continued`, the next request may derive histograms from these.
+    The first bin of a feature is reported even if it is empty.
     """
 
     trees: RecentTrees
     nodes: np.ndarray
+    node_parts: np.ndarray
     features: np.ndarray
+    n_edges: np.ndarray
     row_seeds: np.ndarray
-    subsample: float
+    params: BoostingParams
+    is_continued: bool
 
     @property
     def n_cells(self) -> int:
-        return len(self.nodes) * self.features.shape[1] * self.trees.n_bins
+        return len(self._scanned) * self._node_cells
+
+    @property
+    def builds_on_earlier(self) -> bool:
+        return bool(self.nodes["is_derived"].any())
+
+    @property
+    def parts(self) -> dict[int, SplitChoice]:
+        numbers, firsts = np.unique(self.node_parts, return_index=True)
+        return {
+            number: SplitChoice(nodes, self.n_edges, self.trees.n_bins, self.params)
+            for number, nodes in zip(numbers.tolist(), np.split(self.nodes, firsts[1:]))
+        }
+
+    def standalone(self) -> "NodeHistograms":
+        nodes = self.nodes.copy()
+        nodes["is_derived"] = False
+        return replace(self, nodes=nodes)
+
+    def divided(self, part_cells: int) -> "NodeHistograms":
+        """One part per tree where parents must meet their children, and otherwise parts of about `part_cells`."""
+        if self.builds_on_earlier or self.is_continued:
+            nodes = self.nodes[self.nodes["tree"].argsort(kind="stable")]
+            return replace(self, nodes=nodes, node_parts=nodes["tree"])
+        return replace(self, node_parts=np.arange(len(self.nodes)) // max(1, part_cells // self._node_cells))
 
     def of(self, block: Block | None) -> Sums:
-        trees, packed_sums = self.trees, np.zeros(self.n_cells, np.int64)
-        first_cell = np.full(len(trees.leaf_values), -1)
-        first_cell[self.nodes] = np.arange(0, self.n_cells, self.features.shape[1] * trees.n_bins)
-        if block:
-            scores, first_cells = trees.evaluate(block, first_cell)
-            probabilities = softmax(scores, axis=0)
-            for tree, starts in enumerate(first_cells):
-                code, is_counted = trees.n_classes - trees.n_outputs + tree, starts >= 0
-                if self.subsample < 1:
-                    is_counted &= self.row_seeds[tree] * block.draws < int(self.subsample * 2**32)
-                counted = np.asarray if is_counted.all() else partial(gather, positions=np.flatnonzero(is_counted))
-                gradient, hessian = trees.derivatives_at(counted(probabilities[code]), counted(block.labels) == code)
-                packed = (np.rint(gradient * UNITS) * 2**HESSIAN_BITS + np.ceil(hessian * UNITS)).astype(np.int64)
-                starts = counted(starts)
-                for place, feature in enumerate(self.features[tree].tolist()):
-                    np.add.at(packed_sums[place * trees.n_bins :], starts + counted(block.bins[feature]), packed)
+        packed_sums = self._packed_sums(block) if block else np.zeros(self.n_cells, np.int64)
         is_filled = packed_sums != 0
-        is_filled[:: trees.n_bins] = True
+        is_filled[:: self.trees.n_bins] = True
         cells = np.flatnonzero(is_filled)
         packed = gather(packed_sums, cells)
         return Sums(cells, np.stack([packed >> HESSIAN_BITS, packed & (2**HESSIAN_BITS - 1)]))
 
+    def add_to(self, figures: np.ndarray, block: Block) -> None:
+        packed = self._packed_sums(block)
+        figures[0] += packed >> HESSIAN_BITS
+        packed &= 2**HESSIAN_BITS - 1
+        figures[1] += packed
+
+    @property
+    def _node_cells(self) -> int:
+        return self.features.shape[1] * self.trees.n_bins
+
+    @cached_property
+    def _scanned(self) -> np.ndarray:
+        """The positions in `trees` of the nodes that are summed from rows."""
+        return self.nodes["node"][~self.nodes["is_derived"]] + self.trees.forest.roots[self.trees.n_finished]
+
+    def _packed_sums(self, block: Block) -> np.ndarray:
+        trees, n_cells, subsample = self.trees, self.n_cells, self.params.subsample
+        packed_sums = np.zeros(n_cells + self._node_cells, np.int64)
+        first_cell = np.full(len(trees.leaf_values), n_cells)
+        first_cell[self._scanned] = np.arange(0, n_cells, self._node_cells)
+        scores, first_cells = trees.evaluate(block, first_cell)
+        probabilities = softmax(scores, axis=0)
+        for tree, starts in enumerate(first_cells):
+            code, is_counted = trees.n_classes - trees.n_outputs + tree, starts < n_cells
+            if subsample < 1:
+                is_counted &= self.row_seeds[tree] * block.draws < int(subsample * 2**32)
+            if np.count_nonzero(is_counted) > MAX_PICKED_SHARE * len(is_counted):
+                counted, starts = np.asarray, np.maximum(starts, ~is_counted * n_cells) if subsample < 1 else starts
+            else:
+                counted = partial(gather, positions=np.flatnonzero(is_counted))
+            gradient, hessian = trees.derivatives_at(counted(probabilities[code]), counted(block.labels) == code)
+            packed = (np.rint(gradient * UNITS) * 2**HESSIAN_BITS + np.ceil(hessian * UNITS)).astype(np.int64)
+            starts = counted(starts)
+            for place, feature in enumerate(self.features[tree].tolist()):
+                np.add.at(packed_sums[place * trees.n_bins :], starts + counted(block.bins[feature]), packed)
+        return packed_sums[:n_cells]
+
 
 def with_siblings(built: Sums, parents: Sums, parent_slots: np.ndarray, node_cells: int, n_bins: int) -> Sums:
     """The histograms of the built nodes, followed by those of their siblings: the parent's minus the built one's.

@@ -1,6 +1,7 @@
 """Refitting a model's leaf values on new rows while keeping its splits."""
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ def refresh_leaves(
                 table.rewrite({0: rounds.trees(values, stored, current, current).scores})
                 stored, evaluations = current, 0
             trees, nodes = rounds.trees(values, stored, current, current + 1), rounds.nodes(current, current + 1)
-            sums[:, nodes] = table.summarise({0: _LeafSums(trees, nodes.stop - nodes.start)})[0].figures
+            (sums[:, nodes],) = table.summarise({0: _LeafSums(trees, nodes.stop - nodes.start)})[0]
             values[nodes] = -learning_rate * gradient[nodes] / np.maximum(hessian[nodes] + reg_lambda, 1e-12)
             evaluations += trees.n_finished * data.n_rows[0]
 
@@ -82,12 +83,38 @@ class _RoundSlices:
         )
 
 
+class _AllLeaves(NamedTuple):
+    """The only part of a round's sums. They are no larger than its trees, so all are collected."""
+
+    n_cells: int
+
+    def completed(self, total: Sums, earlier: Sums | None) -> Sums:
+        return total
+
+    def result(self, completed: Sums) -> np.ndarray:
+        return completed.figures
+
+
 @dataclass
 class _LeafSums:
     """Row count and derivative sums for the last `n_cells` nodes, which form the one unfinished round."""
 
     trees: RecentTrees
     n_cells: int
+    builds_on_earlier = False
+
+    @property
+    def parts(self) -> dict[int, _AllLeaves]:
+        return {0: _AllLeaves(self.n_cells)}
+
+    def standalone(self) -> "_LeafSums":
+        return self
+
+    def divided(self, part_cells: int) -> "_LeafSums":
+        return self
+
+    def add_to(self, figures: np.ndarray, block: Block) -> None:
+        figures += self.of(block).figures
 
     def of(self, block: Block | None) -> Sums:
         sums = np.zeros((3, len(self.trees.leaf_values)))

@@ -25,7 +25,10 @@ def measured_traffic(spark: SparkSession) -> Iterator[Traffic]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Beyond 1,000 stages, Spark forgets first the skipped ones, which moved nothing, and then the oldest.
+    assert len(stage_ids) < 800
+    for stage_id in filter(tracker.getStageInfo, stage_ids):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         traffic.shuffled += stage.shuffleWriteBytes()
         traffic.collected += stage.resultSize()
