@@ -94,17 +94,21 @@ def _start(data: TrainingData, fit: Fit) -> GrowingEnsemble:
 
 
 def _grow(table: BlockTable, ensembles: Mapping[int, GrowingEnsemble], n_rows: Sequence[int]) -> Iterator[int]:
-    """Run passes until all the ensembles are complete. Yields an ensemble's number whenever it finishes a round."""
+    """Run passes until all the ensembles are complete. Yields an ensemble's number whenever it finishes a round.
+
+    All start a round together. Their shuffled sums then serve the same passes, and the wide levels of deep trees get
+    the cells that shallower fits no longer need.
+    """
     rounds, scans, evaluations = {}, {}, 0
     while due := {key: own for key, own in ensembles.items() if own.finished_rounds < own.params.n_estimators}:
-        evaluations += sum(ensemble.n_unsettled * n_rows[number] for number, ensemble in due.items())
+        evaluations += sum(due[number].n_unsettled * n_rows[number] for number in rounds or due)
         if evaluations > table.rewrite_cost(sum(n_rows[number] for number in due)):
             table.rewrite({number: ensemble.settle().scores for number, ensemble in due.items()})
             evaluations = 0
-        for number in due.keys() - rounds.keys():
-            rounds[number] = due[number].grow_round(CELLS_PER_PASS // len(due))
-            scans[number] = next(rounds[number])
-        for number, splits in table.summarise({key: own.scan(*scans[key]) for key, own in due.items()}).items():
+        if not rounds:
+            rounds.update({key: own.grow_round(lambda: CELLS_PER_PASS // len(rounds)) for key, own in due.items()})
+            scans = {number: next(growth) for number, growth in rounds.items()}
+        for number, splits in table.summarise({key: due[key].scan(*scans[key]) for key in rounds}).items():
             try:
                 scans[number] = rounds[number].send(splits)
             except StopIteration:

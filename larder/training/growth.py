@@ -1,6 +1,6 @@
 """The trees of one fit while they grow. This side sees only chosen splits, never rows."""
 
-from collections.abc import Generator, Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import asdict
 
 import numpy as np
@@ -59,15 +59,16 @@ class GrowingEnsemble:
         """The finished trees that the stored scores do not include yet."""
         return self.finished_rounds * self._n_outputs - int(self._recent["tree"][0]) if len(self._recent) else 0
 
-    def grow_round(self, max_cells: int) -> Generator[tuple[np.ndarray, bool], list, None]:
-        """Yield the arguments of the next `scan`, of at most about `max_cells`, and take the splits that it found.
+    def grow_round(self, max_cells: Callable[[], int]) -> Generator[tuple[np.ndarray, bool], list, None]:
+        """Yield the arguments of the next `scan`, of at most about `max_cells()`, and take the splits that it found.
 
         Of two siblings only the lighter needs scanning; the other's histogram is the parent's minus that. A level too
         wide for that is scanned in parts. Nodes are counted from the round's first, as `settle` may run between scans.
         """
         roots = self._add_leaves(self.finished_rounds * self._n_outputs + np.arange(self._n_outputs))
-        level, parents, step = np.arange(len(roots)), None, max(1, max_cells // self._node_cells)
+        level, parents = np.arange(len(roots)), None
         for depth in range(1, self.params.max_depth + 1):
+            step = max(1, max_cells() // self._node_cells)
             nodes, is_whole = np.zeros(len(level), OPEN_NODE), len(level) <= step
             nodes["node"], nodes["tree"] = level, self._unfinished["tree"][level] % self._n_outputs
             if parents is not None and is_whole:

@@ -79,3 +79,19 @@ def test_leaves_refreshed_from_shuffled_sums_equal_those_from_collected_sums(spa
     expected = refresh_leaves(model, table, "label").model.scorer.leaf_values
     use_shards(monkeypatch, 6, 900)
     assert refresh_leaves(model, table, "label").model.scorer.leaf_values == pytest.approx(expected)
+
+
+def test_folds_of_several_settings_collect_no_histograms(spark, monkeypatch):
+    table = training_data(random_table(spark, 2000, 8, 5), [F.col("x0") % 3 != fold for fold in range(3)])
+    fits = [Fit(BoostingParams(n_estimators=2, max_depth=depth), fold) for depth in (2, 3) for fold in range(3)]
+    assert_bins_add_nothing_to_what_is_collected(table, fits, monkeypatch)
+
+
+def test_fits_of_unequal_depth_start_their_rounds_together(spark, monkeypatch):
+    passes, summarise = [], BlockTable.summarise
+    monkeypatch.setattr(BlockTable, "summarise", lambda table, due: passes.append(list(due)) or summarise(table, due))
+    # The 12 nodes of the third level fit in one pass only with the cells that the shallow fit no longer needs.
+    monkeypatch.setattr(boosting, "CELLS_PER_PASS", 12 * 2 * 256)
+    fits = [Fit(BoostingParams(n_estimators=2, max_depth=depth)) for depth in (1, 3)]
+    dict(fit_together(training_data(random_table(spark, 900, 2, 3)), fits))
+    assert passes == [[0, 1], [1], [1]] * 2
