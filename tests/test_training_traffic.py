@@ -95,3 +95,8 @@ def test_fits_of_unequal_depth_start_their_rounds_together(spark, monkeypatch):
     fits = [Fit(BoostingParams(n_estimators=2, max_depth=depth)) for depth in (1, 3)]
     dict(fit_together(training_data(random_table(spark, 900, 2, 3)), fits))
     assert passes == [[0, 1], [1], [1]] * 2
+
+
+def test_a_fit_of_the_default_depth_collects_no_histograms(spark, monkeypatch):
+    table = training_data(random_table(spark, 2000, n_features=8, n_classes=5))
+    assert_bins_add_nothing_to_what_is_collected(table, [Fit(BoostingParams(n_estimators=1))], monkeypatch)
