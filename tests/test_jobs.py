@@ -18,6 +18,7 @@ from larder.schema import FEATURES, LABEL, NUTRIENTS
 from larder.sources.parquet import ObjectStore
 from larder.sources.raw_files import export_raw_files
 from larder.sources.tables import small_table
+from larder.training import blocks, data
 from larder.training.params import BoostingParams
 from larder.training.search import BayesianSearch, Range
 from tests.builders import (
@@ -194,3 +195,21 @@ def test_merging_training_and_scoring_hand_over_through_a_bucket(spark, tmp_path
     assert graded.where("country = 'fr' AND prediction = floor(sugars_100g / 10)").count() > 270
     with pytest.raises(FileNotFoundError):
         train_and_evaluate(spark, "s3://pantry/foods/absent", "s3://pantry/foods/model", store=store)
+
+
+@pytest.fixture
+def collected_histograms(monkeypatch) -> list:
+    """The histograms that reach the application, when some 320 training rows lie in six shards."""
+    collected, expanded = [], blocks._expanded
+    monkeypatch.setattr(data, "MAX_SHARD_ROWS", 60)
+    monkeypatch.setattr(blocks, "_expanded", lambda parcel: collected.append(parcel.fit) or expanded(parcel))
+    return collected
+
+
+def test_training_on_merged_files_collects_no_histograms(spark, tmp_path, collected_histograms):
+    raw, staging, merged, model = (str(tmp_path / name) for name in ("raw", "staging", "merged", "model"))
+    ids = "2020 AS data_year", "'fr' AS country", "1L AS file_id", "monotonically_increasing_id() AS product_id"
+    export_raw_files(foods(spark, learnable_foods(400)).selectExpr(*ids, *NUTRIENTS, LABEL), raw, staging)
+    merge_labelled_files(spark, raw, merged)
+    assert train_and_evaluate(spark, merged, model, params=TINY).test_accuracy > 0.7
+    assert not collected_histograms
