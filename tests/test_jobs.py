@@ -213,3 +213,8 @@ def test_training_on_merged_files_collects_no_histograms(spark, tmp_path, collec
     merge_labelled_files(spark, raw, merged)
     assert train_and_evaluate(spark, merged, model, params=TINY).test_accuracy > 0.7
     assert not collected_histograms
+
+
+def test_raw_to_model_collects_no_histograms(spark, raw_path, tmp_path, collected_histograms):
+    assert "model" in RawToModel(raw_path, str(tmp_path), params=TINY).run(spark)
+    assert not collected_histograms
