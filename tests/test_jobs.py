@@ -218,3 +218,10 @@ def test_training_on_merged_files_collects_no_histograms(spark, tmp_path, collec
 def test_raw_to_model_collects_no_histograms(spark, raw_path, tmp_path, collected_histograms):
     assert "model" in RawToModel(raw_path, str(tmp_path), params=TINY).run(spark)
     assert not collected_histograms
+
+
+def test_training_on_a_stored_table_collects_no_histograms(spark, raw_path, tmp_path, collected_histograms):
+    table, model = str(tmp_path / "table"), str(tmp_path / "model")
+    preprocess_dataset(spark, raw_path, table)
+    assert train_and_evaluate(spark, table, model, params=TINY).test_accuracy > 0.7
+    assert not collected_histograms
