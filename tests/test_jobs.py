@@ -225,3 +225,10 @@ def test_training_on_a_stored_table_collects_no_histograms(spark, raw_path, tmp_
     preprocess_dataset(spark, raw_path, table)
     assert train_and_evaluate(spark, table, model, params=TINY).test_accuracy > 0.7
     assert not collected_histograms
+
+
+def test_fitting_a_challenger_collects_no_histograms(spark, raw_path, tmp_path, collected_histograms):
+    registry, table = ModelRegistry(spark, str(tmp_path)), preprocess(spark.read.parquet(raw_path))
+    registry.promote(registry.publish(random_model(1)))
+    assert retrain_and_promote(table, registry, params=TINY).where("is_serving").first().model_role == "challenger"
+    assert not collected_histograms
