@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from larder.models.ensemble import NODE_KEY, TreeEnsemble
 from larder.models.routing import Forest
-from larder.training.blocks import Block, Sums
+from larder.training.blocks import Block, Rows, Sums
 from larder.training.data import Binning, TrainingData
 from larder.training.histograms import RecentTrees
 
@@ -101,6 +101,7 @@ class _LeafSums:
 
     trees: RecentTrees
     n_cells: int
+    gatherings = ()
     builds_on_earlier = False
 
     @property
@@ -113,10 +114,10 @@ class _LeafSums:
     def divided(self, part_cells: int) -> "_LeafSums":
         return self
 
-    def add_to(self, figures: np.ndarray, block: Block) -> None:
+    def add_to(self, figures: np.ndarray, block: Block, aside: list[Rows]) -> None:
         figures += self.of(block).figures
 
-    def of(self, block: Block | None) -> Sums:
+    def of(self, block: Block | None, aside: list[Rows] | None = None) -> Sums:
         sums = np.zeros((3, len(self.trees.leaf_values)))
         for rows, scores, nodes in self.trees.route(block) if block else []:
             gradient, hessian = self.trees.derivatives(scores, block.labels[rows])
