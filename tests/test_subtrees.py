@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larder.jobs.training import train_on_table
 from larder.models import routing
 from larder.operators.sampling import stored_draws
 from larder.training import blocks, boosting, growth, histograms
 from larder.training.blocks import BlockTable
 from larder.training.boosting import Fit, fit_together
 from larder.training.params import BoostingParams
+from larder.training.search import BayesianSearch, Range
 from tests.test_training_traffic import random_table, training_data, use_shards
 
 DEEP = BoostingParams(n_estimators=2, max_depth=9, subsample=0.9, colsample_bytree=0.7)
@@ -32,6 +34,13 @@ def test_deep_trees_on_small_nodes_take_two_passes_a_round(spark, passes):
     assert len(passes) == 2 * DEEP.n_estimators
 
 
+def test_a_tuned_deep_model_takes_two_passes_a_round_in_the_search_and_the_refit(spark, tmp_path, passes):
+    table, search = random_table(spark, 900, 3, 3), BayesianSearch({"max_depth": Range(8, 12)}, n_trials=2)
+    trained = train_on_table(table, str(tmp_path / "model"), "label", params=DEEP, search=search)
+    assert trained.model.scorer.forest.depths().max() >= 8
+    assert [len(due) for due in passes] == [6] * 4 + [1] * 4
+
+
 @pytest.mark.parametrize(
     "n_classes, n_shards, max_rows, max_bins", [(3, 2, 900, 256), (2, 2, 300, 300), (3, 7, 300, 8)]
 )
