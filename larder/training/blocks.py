@@ -26,9 +26,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from larder.workspace import ScratchFolder
 
 BLOCK_ROWS = 2**15
-# A fit runs hundreds of passes, so the application itself adds up the partial sums of two shards, and of a few more
-# below this size. All others are shuffled in parts, in as many steps as it takes for no task to add up more than about
-# FAN_IN versions of a part. The totals stay on the executors, and only what follows from them is collected.
+# A fit runs hundreds of passes, so for a table of few rows the application itself adds up the partial sums of two
+# shards, and of a few more below this size. Few shards alone do not mean few rows: they may only mean few cores.
+# All other sums are shuffled in parts, in as many steps as it takes for no task to add up more than about FAN_IN
+# versions of a part. The totals stay on the executors, and only what follows from them is collected.
+MAX_COLLECTED_ROWS = 50_000
 MAX_COLLECTED_SHARDS = 4
 MAX_COLLECTED_BYTES = 2**20
 BYTES_PER_CELL = 8
@@ -153,10 +155,11 @@ class Summary(Protocol):
 
 
 class BlockTable(AbstractContextManager):
-    """The blocks of one or more fits, with the rows divided into `n_shards` partitions."""
+    """The blocks of one or more fits, which read `n_rows` rows between them, in `n_shards` partitions."""
 
-    def __init__(self, blocks: DataFrame, n_shards: int):
+    def __init__(self, blocks: DataFrame, n_shards: int, n_rows: int):
         self._n_shards = n_shards
+        self._is_small = n_rows <= MAX_COLLECTED_ROWS and n_shards <= MAX_COLLECTED_SHARDS
         self._context = blocks.sparkSession.sparkContext
         self._n_cores = self._context.defaultParallelism
         self._blocks = blocks
@@ -173,7 +176,7 @@ class BlockTable(AbstractContextManager):
         collectable = summaries if self._collected else standalone
         n_bytes = (self._n_shards - 2) * _count_cells(collectable) * BYTES_PER_CELL
         moves_rows = any(summary.gatherings for summary in summaries.values())
-        if self._n_shards <= MAX_COLLECTED_SHARDS and n_bytes <= MAX_COLLECTED_BYTES and not moves_rows:
+        if self._is_small and n_bytes <= MAX_COLLECTED_BYTES and not moves_rows:
             results = self._collect_sums(collectable)
         else:
             n_saved = _count_cells(standalone) - _count_cells(summaries)

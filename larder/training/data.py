@@ -108,7 +108,7 @@ class TrainingData:
             *(value.alias(f"feature_{number}") for number, value in enumerate(self._values)),
         ).where(" OR ".join(f"in_{subset}" for subset in used))
         packer = _BlockPacker(self.features, self.classes, binnings)
-        return BlockTable(inputs.repartition(n_shards).mapInArrow(packer.pack_rows, PARCEL_SCHEMA), n_shards)
+        return BlockTable(inputs.repartition(n_shards).mapInArrow(packer.pack_rows, PARCEL_SCHEMA), n_shards, n_rows)
 
     def _find_edges(self, max_bins: int) -> dict[tuple[int, str], np.ndarray]:
         def edge_ranks(n_values: int) -> list[int]:
