@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from larder.jobs.end_to_end import RawToModel
 from larder.jobs.merging import merge_labelled_files
 from larder.jobs.training import train_and_evaluate
 from larder.schema import LABEL, NUTRIENTS
@@ -34,3 +35,10 @@ def test_training_on_many_merged_foods_collects_no_histograms(spark, tmp_path, m
     export_raw_files(many_foods, raw, staging)
     merge_labelled_files(spark, raw, merged)
     assert train_and_evaluate(spark, merged, model, params=ONE_ROUND).test_accuracy > 0.95
+
+
+def test_raw_to_model_on_many_foods_collects_no_histograms(spark, tmp_path, many_foods, no_collected_histograms):
+    job = RawToModel(str(tmp_path / "raw"), str(tmp_path / "stages"), params=ONE_ROUND)
+    many_foods.write.parquet(job.raw_path)
+    job.run(spark)
+    assert job.summary(spark).where("item = 'test'").first().score > 0.95
