@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from larder.jobs.datasets import preprocess_dataset
 from larder.jobs.end_to_end import RawToModel
 from larder.jobs.merging import merge_labelled_files
 from larder.jobs.training import train_and_evaluate
@@ -42,3 +43,10 @@ def test_raw_to_model_on_many_foods_collects_no_histograms(spark, tmp_path, many
     many_foods.write.parquet(job.raw_path)
     job.run(spark)
     assert job.summary(spark).where("item = 'test'").first().score > 0.95
+
+
+def test_training_on_many_stored_foods_collects_no_histograms(spark, tmp_path, many_foods, no_collected_histograms):
+    raw, table, model = (str(tmp_path / name) for name in ("raw", "table", "model"))
+    many_foods.write.parquet(raw)
+    preprocess_dataset(spark, raw, table)
+    assert train_and_evaluate(spark, table, model, params=ONE_ROUND).test_accuracy > 0.95
