@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from larder.jobs.datasets import preprocess_dataset
 from larder.jobs.end_to_end import RawToModel
 from larder.jobs.merging import merge_labelled_files
-from larder.jobs.training import train_and_evaluate
+from larder.jobs.training import retrain_and_promote, train_and_evaluate
+from larder.models.store import ModelRegistry
+from larder.operators.cleaning import preprocess
 from larder.schema import LABEL, NUTRIENTS
 from larder.sources.raw_files import export_raw_files
 from larder.training import blocks, data
 from larder.training.params import BoostingParams
+from tests.builders import random_model
 
 N_FOODS = 70_000
 ONE_ROUND = BoostingParams(n_estimators=1, max_depth=2)
@@ -50,3 +53,10 @@ def test_training_on_many_stored_foods_collects_no_histograms(spark, tmp_path, m
     many_foods.write.parquet(raw)
     preprocess_dataset(spark, raw, table)
     assert train_and_evaluate(spark, table, model, params=ONE_ROUND).test_accuracy > 0.95
+
+
+def test_a_challenger_on_many_foods_collects_no_histograms(spark, tmp_path, many_foods, no_collected_histograms):
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.promote(registry.publish(random_model(1)))
+    compared = retrain_and_promote(preprocess(many_foods), registry, params=ONE_ROUND)
+    assert compared.where("is_serving").first().model_role == "challenger"
