@@ -9,11 +9,13 @@ from larder.jobs.merging import merge_labelled_files
 from larder.jobs.training import retrain_and_promote, train_and_evaluate
 from larder.models.store import ModelRegistry
 from larder.operators.cleaning import preprocess
-from larder.schema import LABEL, NUTRIENTS
+from larder.schema import FEATURES, LABEL, NUTRIENTS
 from larder.sources.raw_files import export_raw_files
 from larder.training import blocks, data
+from larder.training.boosting import Fit, fit_together
 from larder.training.params import BoostingParams
 from tests.builders import random_model
+from tests.traffic import measured_traffic
 
 N_FOODS = 70_000
 ONE_ROUND = BoostingParams(n_estimators=1, max_depth=2)
@@ -60,3 +62,15 @@ def test_a_challenger_on_many_foods_collects_no_histograms(spark, tmp_path, many
     registry.promote(registry.publish(random_model(1)))
     compared = retrain_and_promote(preprocess(many_foods), registry, params=ONE_ROUND)
     assert compared.where("is_serving").first().model_role == "challenger"
+
+
+def test_two_large_shards_give_the_same_model_and_send_no_more_than_six(spark, monkeypatch, many_foods):
+    table, models, collected = data.TrainingData(preprocess(many_foods), FEATURES, LABEL), {}, {}
+    table.binning()
+    for n_shards in (2, 6):
+        monkeypatch.setattr(data, "MAX_SHARD_ROWS", table.n_rows[0] // n_shards + 1)
+        with measured_traffic(spark) as traffic:
+            models[n_shards] = dict(fit_together(table, [Fit(ONE_ROUND)]))[0]
+        collected[n_shards] = traffic.collected
+    assert models[2].nodes.equals(models[6].nodes)
+    assert collected[2] <= collected[6]
