@@ -54,7 +54,8 @@ class Pigeonhole:
         """What to look up among the indexed subsets, and among the indexed neighbourhoods.
 
         `others` says how many other sets hold a subset. A second allowance is estimated to meet as many again and costs
-        a signature per token; on a nearly empty segment it would meet every set that has nothing there, and comes last.
+        a signature per token. Allowances that look up an empty subset come last, however few sets hold it: they meet
+        a fixed share of all unrelated sets, so their candidates grow with the square of the corpus.
         """
         in_subsets, in_neighbourhoods = [], []
         for band in self._probed_bands(len(tokens)):
@@ -64,7 +65,8 @@ class Pigeonhole:
             second = np.where(sizes > 1, first + sizes + 1, np.inf)
             largest_partner = min(len(tokens), self._band_starts[band + 1] - 1)
             differences = (len(tokens) + largest_partner) * (100 - self._percent) // (100 + self._percent)
-            cheapest = np.argsort(np.concatenate([first, second]), kind="stable")[: differences + 1]
+            looks_up_empty = np.concatenate([sizes == 0, sizes <= 1])
+            cheapest = np.lexsort((np.concatenate([first, second]), looks_up_empty))[: differences + 1]
             allowance = np.bincount(cheapest % len(signatures), minlength=len(signatures))
             in_subsets += [signatures[allowance > 0], (signatures[of_token] - tokens)[allowance[of_token] == 2]]
             in_neighbourhoods.append(signatures[allowance == 2] ^ _ONE_DELETED)

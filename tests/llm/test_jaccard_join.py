@@ -73,6 +73,18 @@ def test_allocation_avoids_crowded_segments():
     assert not crowded.keys() & set(scheme.probes(tokens, crowded)[0].tolist())
 
 
+@pytest.mark.parametrize("n_near_copies", [0, 500])
+def test_sets_with_nothing_in_common_are_not_candidates(n_near_copies):
+    rng, scheme = np.random.default_rng(1), Pigeonhole(80)
+    sets = [rng.integers(0, 2**64, size, np.uint64) for size in range(450, 700, 5)]
+    holders = Counter(key for tokens in sets for key in scheme.subsets(tokens)[0].tolist())
+    for tokens in sets:
+        own, lower = (side.tolist() for side in scheme.subsets(tokens))
+        strangers = holders - Counter(own)
+        crowds = {key: n_near_copies for key in own + lower if key not in strangers}
+        assert not strangers.keys() & set(scheme.probes(tokens, crowds)[0].tolist())
+
+
 def test_classes_match_brute_force(spark):
     rows = awkward_corpus()
     assert_same_rows(JaccardJoin().classes(table(spark, rows)), brute_force(rows))
