@@ -46,27 +46,32 @@ class BucketLinks:
     def components(self) -> DataFrame:
         """The `component` of every `node` that is linked to a smaller one.
 
-        First every cell links its own sets, and sends a few envoys up a tree of its family's cells. That joins a large
-        group of near copies in linear work. Then each large class gets cells of its own, and cells meet wherever they
-        still share a bucket with sets of different classes. So a candidate is skipped only if it would change nothing.
+        First, in a family of several cells, each links its own sets and sends a few envoys up a tree of those cells.
+        That joins a large group of near copies in linear work. Then each large class gets cells of its own, and cells
+        meet, also themselves, wherever they still share a bucket with sets of different classes. So a candidate is
+        skipped only if it would change nothing, and the texts of a small family travel in the second step only.
         """
         is_envoy = F.pmod(F.hash("node"), F.lit(CELL_WEIGHT)) < ENVOYS_PER_CELL * F.col("weight")
         parent = f"xxhash64(family, part div {ENVOYS_PER_CELL})"
-        at_home = self._nodes.selectExpr("node", "label", "cell AS tile", "false AS is_visitor", "true AS asks")
-        envoys = self._nodes.where(is_envoy & (F.col("part") > 0)).selectExpr("node", "label", parent, "true", "true")
-        components = connected_components(self._compare(at_home.union(envoys), merge_labels))
-
-        nodes = self._nodes.selectExpr("node", "weight", "leader", "cell AS old_cell").join(components, "node", "left")
+        is_divided = F.col("total") > CELL_WEIGHT
+        divided = self._nodes.where(is_divided)
+        at_home = divided.selectExpr("node", "label", "cell AS tile", "false AS is_visitor", "true AS asks")
+        envoys = divided.where(is_envoy & (F.col("part") > 0)).selectExpr("node", "label", parent, "true", "true")
+        members = KeySieve(divided, F.xxhash64("node")).sift(self._members, F.xxhash64("node"))
+        components = connected_components(self._compare(at_home.union(envoys), members, merge_labels))
+
+        old_cell = F.when(is_divided, F.col("cell")).alias("old_cell")
+        nodes = self._nodes.select("node", "weight", "leader", old_cell).join(components, "node", "left")
         nodes = nodes.withColumn("label", F.coalesce("component", "node"))
         nodes = with_group_figures(nodes, "label", (F.sum("weight") > CELL_WEIGHT).alias("is_large"))
         nodes = _with_cells(nodes, F.when(F.col("is_large"), -1 - F.col("label")).otherwise(F.col("leader")))
-        joins = self._compare(_trips(nodes, _unsettled_meetings(self._shares(nodes, "label", "old_cell"))), merge_labels)
-        return connected_components(joins.union(components))
+        trips = _trips(nodes, _unsettled_meetings(self._shares(nodes, "label", "old_cell")))
+        return connected_components(self._compare(trips, self._members, merge_labels).union(components))
 
     def link_counts(self) -> DataFrame:
         """For each `node` with links, `n_links`: the summed copies of its partners. Every candidate is compared."""
         shares = self._shares(self._nodes)
-        counts = self._compare(_trips(self._nodes, _meetings(shares, shares)), count_links)
+        counts = self._compare(_trips(self._nodes, _meetings(shares, shares)), self._members, count_links)
         return counts.groupBy(F.col("label").alias("node")).agg(F.sum("value").alias("n_links"))
 
     def _shares(self, nodes: DataFrame, *traits: str) -> DataFrame:
@@ -75,7 +80,7 @@ class BucketLinks:
         shares = self._entries.join(nodes, "node").groupBy("signature", "holds", "cell")
         return shares.agg(F.struct(F.max("cell_weight").alias("weight"), "cell").alias("end"), *uniform)
 
-    def _compare(self, trips: DataFrame, summarise: Callable) -> DataFrame:
+    def _compare(self, trips: DataFrame, members: DataFrame, summarise: Callable) -> DataFrame:
         """Rows of a `label` and a `value`, which `summarise` makes from the matches of each tile."""
         similarity = self._similarity
 
@@ -83,7 +88,7 @@ class BucketLinks:
             found = chain.from_iterable(map(summarise, matches_by_tile(batches, similarity)))
             yield list(np.fromiter(found, (np.int64, 2)).T)
 
-        travellers = trips.join(self._members.select("node", "copies", "text"), "node")
+        travellers = trips.join(members.select("node", "copies", "text"), "node")
         tiled = travellers.repartition(shuffle_width(trips.sparkSession), "tile")
         return map_batches(tiled.sortWithinPartitions("tile", "is_visitor"), compare, "label long, value long")
 
@@ -107,7 +112,7 @@ def _distinct_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _with_cells(nodes: DataFrame, family: Column) -> DataFrame:
-    """Store the nodes with their `family`, their `part` of it, the id of that `cell`, and its expected weight."""
+    """Store the nodes with their `family`, its `total` weight, their `part` of it, and that `cell` and its weight."""
     sized = with_group_figures(nodes.withColumn("family", family), "family", F.sum("weight").alias("total"))
     n_parts = F.ceil(F.col("total") / CELL_WEIGHT)
     parted = sized.withColumns({"part": F.pmod(F.xxhash64("node"), n_parts), "cell_weight": F.col("total") / n_parts})

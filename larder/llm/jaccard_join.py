@@ -126,8 +126,11 @@ class JaccardJoin:
         linkable = bounded.where(100 * F.col("share") >= self.percent * F.col("size"))
         linkable = materialize_narrow(linkable.selectExpr("key", "node", "size", f"{GROUP_ROWS} AS copies"), "linkable")
 
-        texts = KeySieve(linkable, F.col("key.hash")).sift(rows, F.col("key.hash")).dropDuplicates(["key"])
-        return materialize(linkable.join(texts, "key").drop("key"), "linkable-texts")
+        # One grouping both drops repeated rows and attaches the texts, where a join would shuffle them again.
+        texts = KeySieve(linkable, F.col("key.hash")).sift(rows, F.col("key.hash"))
+        fields = (F.first(name, ignorenulls=True).alias(name) for name in ("node", "size", "copies", "text"))
+        members = linkable.unionByName(texts, allowMissingColumns=True).groupBy("key").agg(*fields)
+        return materialize(members.where("node IS NOT NULL").drop("key"), "linkable-texts")
 
     def _entries(self, members: DataFrame) -> DataFrame:
         """Rows of a `signature`, a `node` and its `size`, and whether it `holds` the signature or probes for it."""

@@ -17,6 +17,7 @@ from larder.operators import joins
 from larder.session import session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table, words
+from tests.traffic import measured_traffic
 
 
 def all_links(rows: list[tuple], n: int, percent: int) -> tuple[list[set], list[tuple[int, int]]]:
@@ -123,6 +124,19 @@ def test_large_group_of_near_copies_is_joined_by_envoys_alone(spark, monkeypatch
     assert remaining[0].isEmpty()
 
 
+def test_texts_of_small_families_are_shuffled_only_four_times(spark, tmp_path):
+    rng, rows = random.Random(15), []
+    for first in range(0, 40, 2):
+        # Made up for the test: huge random words do not compress, and dwarf all else that is shuffled.
+        base = [rng.randbytes(1000).hex() for _ in range(50)]
+        rows += [(first, " ".join(base)), (first + 1, " ".join(base[1:]))]
+    table(spark, rows).write.parquet(path := str(tmp_path / "docs"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured_traffic(spark) as traffic:
+        found = JaccardJoin().classes(spark.read.parquet(path)).collect()
+    assert_same_rows(found, [(n, 46 - n % 2, n - n % 2, 2) for n in range(40)])
+    assert traffic.shuffled < 4.5 * sum(len(text) for _, text in rows)
+
+
 def test_large_classes_that_share_buckets_match_brute_force_when_salted(spark, monkeypatch):
     monkeypatch.setattr(bucket_links, "CELL_WEIGHT", 600)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
