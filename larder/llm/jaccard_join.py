@@ -8,12 +8,13 @@
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.values import column
@@ -24,7 +25,8 @@ from larder.llm.shingles import Similarity, shingle_hashes
 from larder.llm.texts import text_of
 from larder.operators.joins import GROUP_ROWS, GroupSummary
 from larder.operators.sieve import KeySieve
-from larder.workspace import materialize, materialize_narrow
+from larder.session import session_settings
+from larder.workspace import materialize, materialize_narrow, materialized
 
 # The part of the universe in which private shingles are counted, as a multiple of the share that a set may lack.
 CENSUS_MARGIN = 1.5
@@ -101,30 +103,38 @@ class JaccardJoin:
     def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, BucketLinks]:
         """Each document's `key`, `size` and `digest`; the distinct sets, each a `node`; and the links between those."""
         rows = self._rows(docs).select("key", "text")
-        profiles = materialize(self._map_sets(rows, _describe, "size long, digest binary"), "shingle-sets")
-        equal = profiles.where("size > 0").groupBy("digest", "size")
-        sets = equal.agg(F.min("key").alias("key"), F.count("*").alias(GROUP_ROWS))
-        sets = materialize_narrow(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-        members = self._linkable(sets, rows)
+        with materialized(self._census(rows), "census") as census:
+            profiles = materialize(census.select("key", "size", "digest"), "shingle-sets")
+            equal = census.where("size > 0").groupBy("digest", "size")
+            sets = equal.agg(F.min("key").alias("key"), F.count("*").alias(GROUP_ROWS), F.min("row_no").alias("node"))
+            sets = materialize_narrow(sets, "distinct-sets")
+            members = self._linkable(sets, census, rows)
         return profiles, sets, BucketLinks(self._entries(members), members, Similarity(self.n_words, self.percent))
 
-    def _linkable(self, sets: DataFrame, rows: DataFrame) -> DataFrame:
-        """The `node`, `size`, `copies` and one `text` of each set that may have a link."""
+    def _census(self, rows: DataFrame) -> DataFrame:
+        """Each document's `key`, `size` and `digest`, its `shingles` in the counted part, and a unique `row_no`."""
         limit = min(2**64 - 1, int(2**64 * CENSUS_MARGIN * (100 - self.percent) / 100))
 
         def census_part(batch: pa.RecordBatch, hashed: list[np.ndarray]) -> list:
             counted = [tokens[: np.searchsorted(tokens, np.uint64(limit))].view(np.int64) for tokens in hashed]
-            return [_describe(batch, hashed)[1], _lists(counted)]
-
-        tag = F.xxhash64("digest").alias("tag")
-        parts = self._map_sets(rows.select("text"), census_part, "digest binary, shingles array<long>")
-        holders = parts.select(tag, F.explode("shingles").alias("shingle")).groupBy("shingle")
-        private = holders.agg(F.min("tag").alias("tag"), F.max("tag").alias("last")).where("tag = last").groupBy("tag")
-        counted = sets.select("*", tag).join(private.count(), "tag", "left")
-        tag_is_own = F.count("*").over(Window.partitionBy("tag")) == 1
-        bounded = counted.withColumn("share", F.col("size") - F.coalesce(F.when(tag_is_own, F.col("count")), F.lit(0)))
-        linkable = bounded.where(100 * F.col("share") >= self.percent * F.col("size"))
-        linkable = materialize_narrow(linkable.selectExpr("key", "node", "size", f"{GROUP_ROWS} AS copies"), "linkable")
+            return [*_describe(batch, hashed), _lists(counted)]
+
+        parts = self._map_sets(rows, census_part, "size long, digest binary, shingles array<long>")
+        return parts.withColumn("row_no", F.monotonically_increasing_id())
+
+    def _linkable(self, sets: DataFrame, census: DataFrame, rows: DataFrame) -> DataFrame:
+        """The `node`, `size`, `copies` and one `text` of each set that may have a link.
+
+        A shingle is private if it is in no more rows than the set of its first row has copies. Rows go by their
+        numbers, which, unlike hashes, compress well however many partitions a document's shingles are dealt to.
+        """
+        holders = census.select("row_no", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        held = holders.agg(F.min("row_no").alias("node"), F.count("*").alias(GROUP_ROWS))
+        counted = sets.join(held.groupBy("node", GROUP_ROWS).count(), ["node", GROUP_ROWS], "left")
+        share = F.col("size") - F.coalesce("count", F.lit(0))
+        linkable = counted.where(100 * share >= self.percent * F.col("size")).withColumnRenamed(GROUP_ROWS, "copies")
+        with _one_file_per_task(rows.sparkSession):
+            linkable = materialize_narrow(linkable.select("key", "node", "size", "copies"), "linkable")
 
         # One grouping both drops repeated rows and attaches the texts, where a join would shuffle them again.
         texts = KeySieve(linkable, F.col("key.hash")).sift(rows, F.col("key.hash"))
@@ -187,6 +197,12 @@ def _per_document(profiles: DataFrame, by_set: DataFrame) -> DataFrame:
     return everything.withColumn("doc_id", F.col("key.doc_id"))
 
 
+def _one_file_per_task(spark: SparkSession) -> AbstractContextManager:
+    """Keep scans from combining files, so that a task counts the shingles of no more than one split of the texts."""
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": split_bytes})
+
+
 def _describe(batch: pa.RecordBatch, hashed: list[np.ndarray]) -> list:
     """The size and the 128-bit digest of each set."""
     return [[len(tokens) for tokens in hashed], [xxhash.xxh3_128_digest(tokens) for tokens in hashed]]

@@ -85,6 +85,18 @@ def materialize_narrow(df: DataFrame, purpose: str) -> DataFrame:
     return materialize(df.coalesce(max(n_files, n_tasks)), purpose)
 
 
+@contextmanager
+def materialized(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for a large table that no later step reads."""
+    folder = ScratchFolder(df.sparkSession, purpose, scoped=False)
+    path = f"{folder.path}/rows"
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block that runs several actions on it."""

@@ -9,12 +9,14 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from larder.llm import bucket_links, queries
+from larder.llm import bucket_links, jaccard_join, queries
 from larder.llm.components import connected_components
 from larder.llm.jaccard_join import JaccardJoin
 from larder.llm.pigeonhole import Pigeonhole
 from larder.operators import joins
 from larder.session import session_settings
+from larder.sources.filesystem import Location
+from larder.workspace import shared_root
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table, words
 from tests.traffic import measured_traffic
@@ -169,6 +171,22 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_texts_without_a_near_copy_are_hashed_once_whatever_their_ids(spark, monkeypatch):
+    n_hashed, hash_shingles = spark.sparkContext.accumulator(0), jaccard_join.shingle_hashes
+
+    def counting(texts, n_words):
+        n_hashed.add(len(texts))
+        return hash_shingles(texts, n_words)
+
+    monkeypatch.setattr(jaccard_join, "shingle_hashes", counting)
+    rng = random.Random(16)
+    rows = [(doc_id, prose(rng, 400)) for doc_id in [*range(20), 3, 3, None, None]]
+    rows += [rows[0], (50, rows[1][1]), (None, rows[2][1].upper()), (51, None), (52, "")]
+    assert_same_rows(JaccardJoin().classes(table(spark, rows)), brute_force(rows))
+    assert n_hashed.value == len(rows)
+    assert not [name for name in Location(spark, shared_root(spark)).names() if name.startswith("census")]
+
+
 def test_empty_table(spark):
     assert JaccardJoin().classes(table(spark, [])).isEmpty()
 
