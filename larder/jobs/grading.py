replay_requests: shuffle only the bodies of repeated requests

Symptom: Replaying 0.02 GB of captured requests wrote and read 70 MB of shuffle.
Evidence: 37 MB of it was every JSON body passing through a distinct that drops 1,785 of 100,000 rows.
Fix: Count the request ids first, and send only rows whose id may be repeated through the distinct. They are picked by a broadcast bitmap with a fixed upper size, at the price of one more scan of the ids and one of the bodies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 356 -> 295 s, shuffle 0.70 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.41 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 950 -> 939 s, shuffle 4.19 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.47 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 310 -> 235 MB; with hot keys, at 1 GB of input CPU 349 -> 366 s, shuffle 0.70 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.41 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -109,9 +109,10 @@ def answer_batch_requests(requests: DataFrame, predictor: Predictor, replies_pat
     return write_table(answered.drop("endpoint"), replies_path)
 
 
+@scratch_scope()
 def replay_requests(requests: DataFrame, catalog: ModelCatalog, output_path: str) -> DataFrame:
     """Score each captured record with the model that served when it arrived, and store the records by day."""
-    records = parse_records(requests).withColumns(
+    records = parse_records(requests, in_place=True).withColumns(
         {"model_id": catalog.live_at(F.col("received_at")), "request_day": F.to_date("received_at")}
     )
     predictors = PredictorSet(requests.sparkSession, catalog.load(catalog.history))

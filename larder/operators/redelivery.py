@@ -5,23 +5,31 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from larder.operators.sieve import KeySieve
 from larder.session import ship_library
 
 # Watermarks need a zoned timestamp. Counting from the epoch gives one whatever the session's time zone.
 _SHIPPED_SQL = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', logged_at)) AS _shipped"
 
 
-def drop_redelivered(rows: DataFrame, names: Sequence[str], disorder: str | None = None) -> DataFrame:
+def drop_redelivered(
+    rows: DataFrame, names: Sequence[str], disorder: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Each `request_id` once, with the named columns.
 
+    A table is shuffled whole, unless `in_place` is set. Then its ids are counted at once, and only the rows whose id
+    may be repeated are shuffled. That pays for wide rows in a stored table, which is cheap to read several times.
+
     A stream remembers every id, unless it is known to arrive in order of `logged_at`, give or take `disorder`. A copy
     repeats the first `logged_at`, so it is then either still remembered or behind the watermark. A first
     arrival that breaks the bound is dropped as well; `streaming.job.rows_behind_watermark` counts both.
     """
     kept = dict.fromkeys(["request_id", *names])
     if not rows.isStreaming:
-        return rows.selectExpr(*kept).distinct()
+        rows = rows.selectExpr(*kept)
+        return _distinct_in_place(rows) if in_place else rows.distinct()
     rows = rows.selectExpr(*kept, *([_SHIPPED_SQL] if disorder else []))
     # Unlike a table's, a stream's de-duplication has no step before its shuffle to absorb a flood of copies.
     ship_library(rows.sparkSession)
@@ -31,6 +39,14 @@ def drop_redelivered(rows: DataFrame, names: Sequence[str], disorder: str | None
     return rows.withWatermark("_shipped", disorder).dropDuplicates(["request_id", "_shipped"]).drop("_shipped")
 
 
+def _distinct_in_place(rows: DataFrame) -> DataFrame:
+    key = F.xxhash64("request_id")
+    repeated = rows.groupBy("request_id").count().where("count > 1")
+    marked = KeySieve(repeated, key).mark(rows, key, "_suspect")
+    moved = marked.where("_suspect").drop("_suspect").distinct()
+    return marked.where("NOT _suspect").drop("_suspect").union(moved)
+
+
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.take(np.unique(batch["request_id"].to_numpy(zero_copy_only=False), return_index=True)[1])

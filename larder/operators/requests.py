@@ -82,16 +82,24 @@ def explode_records(checked: DataFrame, keep: Sequence[str], keep_refused: bool
     return (records if keep_refused else records.where("record_no IS NOT NULL")).select(*keep, "record_no", "_record.*")
 
 
-def distinct_requests(requests: DataFrame, keep: Sequence[str] = (), disorder: str | None = None) -> DataFrame:
-    """Each request's id, endpoint, body and `keep` columns once."""
-    return drop_redelivered(requests, ["endpoint", "body", *keep], disorder)
+def distinct_requests(
+    requests: DataFrame,
+    keep: Sequence[str] = (),
+    disorder: str | None = None,
+    in_place: bool = False,
+) -> DataFrame:
+    """Each request's id, endpoint, body and `keep` columns once. The options are those of `drop_redelivered`."""
+    return drop_redelivered(requests, ["endpoint", "body", *keep], disorder, in_place)
 
 
 def parse_records(
-    requests: DataFrame, keep: Sequence[str] = ("request_id", "received_at"), disorder: str | None = None
+    requests: DataFrame,
+    keep: Sequence[str] = ("request_id", "received_at"),
+    disorder: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """The typed records of all usable requests in a table or stream, with repeated requests counted once."""
-    return explode_records(check_requests(distinct_requests(requests, keep, disorder)), keep)
+    return explode_records(check_requests(distinct_requests(requests, keep, disorder, in_place)), keep)
 
 
 def single_reply(prediction: Column) -> Column:
